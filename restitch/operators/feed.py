@@ -129,12 +129,13 @@ def continuity_breaks(events: DataFrame, block_ms: int = 60_000) -> DataFrame:
     A row that changes all day is examined in blocks of ``block_ms``, in parallel. A resent body counts once.
     """
 
-    def digest(image: str) -> str:
-        content = json_text.canonical(f"to_json(payload.{image})")
-        return f"IF({json_text.is_object(f'payload.{image}')}, xxhash64({content}), NULL) AS {image}_digest"
+    def digest(side: str) -> str:
+        image = f"variant_get(normalised, '$.payload.{side}')"
+        return f"IF({json_text.is_object(image)}, xxhash64(to_json({image})), NULL) AS {side}_digest"
 
+    normalised = with_computed(events, "normalised", json_text.parse_normalised("body"))
     chained = with_previous(
-        _first_sends(events, ["key", "ts_ms", "op", digest("before"), digest("after")]),
+        _first_sends(normalised, ["key", "ts_ms", "op", digest("before"), digest("after")]),
         group=["key"],
         order=["ts_ms", "seq_no"],
         block=floor_div("ts_ms", block_ms),
