@@ -143,7 +143,7 @@ def _encode_typed(value: str, data_type: T.DataType, column: ColumnSpec, zone: s
             months = f"CAST(CAST({value} AS INTERVAL MONTH) AS INT)"
             return f"IF({value} IS NULL, NULL, {temporal.interval_text(months, '0', '0L')})"
         case "interval", T.DayTimeIntervalType():
-            days = f"extract(DAY FROM {value})"
+            days = f"CAST(CAST({value} AS INTERVAL DAY) AS INT)"
             micros = f"CAST(CAST({value} - make_dt_interval({days}) AS DECIMAL(18, 6)) * 1000000 AS BIGINT)"
             return f"IF({value} IS NULL, NULL, {temporal.interval_text('0', days, micros)})"
         case source_type, T.NumericType() if source_type in NUMERIC_TYPES:

@@ -15,16 +15,21 @@ from pyspark.sql import SparkSession
 
 from restitch.functions.sql import literal
 
-# Starts the strings that stand for numbers. PostgreSQL cannot store NUL in text, so no real string does.
+# Marks that are added to a text before it is parsed. PostgreSQL cannot store NUL, so no real string has them.
+_END_MARK = "\0end"
 _NUMBER_MARK = "\0number:"
 _MARKED_OPENING = json.dumps(_NUMBER_MARK)[:-1]
 
 # Group 2 is the next number outside a string, group 1 is everything before it.
 _NEXT_NUMBER = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r'\G((?:[^"0123456789-]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 )
 
+# A variant holds a number exactly if it has no exponent and at most this many digits.
+_EXACT_DIGITS = 38
+_INEXACT_NUMBER = rf"\d(?:[\d.]{{{_EXACT_DIGITS}}}|[eE][+-]?\d++\s*+(?:[,\]}}]|\z))"
+
 # Explicit nulls, and nested times to the microsecond whatever the session's zone.
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -46,13 +51,12 @@ def allow_repeated_names(spark: SparkSession) -> None:
 def parse_strict(text: str) -> str:
     """The variant for ``text``, or null unless it is exactly one JSON value.
 
-    The text is parsed as the first element of an array whose second is the text's own hash. Whatever
-    follows the value either breaks that array or displaces the hash.
+    The text is parsed as the first element of an array whose second is a mark. Whatever follows the value
+    either breaks that array or displaces the mark.
     """
-    return f"""transform(array({text}), _text -> transform(
-        array(try_parse_json(concat('[', _text, ',', xxhash64(_text), ']'))),
-        _sealed -> IF(try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(_text),
-                      variant_get(_sealed, '$[0]'), NULL))[0])[0]"""
+    sealed = f"try_parse_json(concat('[', {text}, {literal(f',{json.dumps({_END_MARK: 0})}]')}))"
+    is_intact = f"variant_get(_sealed, {literal(f'$[1].{_END_MARK}')}) IS NOT NULL"
+    return f"variant_get(get(filter(array({sealed}), _sealed -> {is_intact}), 0), '$[0]')"
 
 
 def parse_lossless(text: str) -> str:
@@ -61,26 +65,42 @@ def parse_lossless(text: str) -> str:
     return parse_strict(f"regexp_replace({text}, {literal(_NEXT_NUMBER)}, {literal(replacement)})")
 
 
+def needs_normalising(text: str) -> str:
+    """False if `parse_strict` gives the same as `parse_normalised`, as it does for nearly all documents."""
+    return f"({text} RLIKE {literal(_INEXACT_NUMBER)})"
+
+
 def parse_normalised(text: str) -> str:
-    """Like `parse_lossless`, with one spelling for all numbers of the same exact value."""
+    """Like `parse_strict`, such that ``to_json`` spells two numbers alike exactly if their values are equal."""
     # Raw control characters are never valid in JSON, so one of them can fence the numbers off.
-    fenced = rf"""regexp_replace(replace({text}, '\u0001', '\u0002'),
-                                 {literal(_NEXT_NUMBER)}, '$1\u0001$2\u0001')"""
-    marked = f"""concat({literal(_MARKED_OPENING)}, {_scientific("_piece")}, '"')"""
-    pieces = rf"transform(split({fenced}, '\u0001'), (_piece, _place) -> IF(_place % 2 = 0, _piece, {marked}))"
-    return parse_strict(f"array_join({pieces}, '')")
+    cleared = rf"replace({text}, '\u0001', '\u0002')"
+    pieces = rf"split(regexp_replace({cleared}, {literal(_NEXT_NUMBER)}, '$1\u0001$2\u0001'), '\u0001')"
+    respelled = f"transform({pieces}, (_piece, _place) -> IF(_place % 2 = 0, _piece, {_normal_number('_piece')}))"
+    return parse_strict(f"IF({needs_normalising(text)}, array_join({respelled}, ''), {text})")
 
 
-def _scientific(number: str) -> str:
-    """Sign, significant digits and power of ten: 150, 150.0 and 1.5e2 all give ``15e3``."""
+def _normal_number(number: str) -> str:
+    """The number in plain notation if a variant can hold it, otherwise a marked string of its digits and power."""
     mantissa = f"substring_index(replace({number}, 'E', 'e'), 'e', 1)"
-    exponent = f"substr({number}, length({mantissa}) + 2)"
-    digits = f"trim(LEADING '-0' FROM replace({mantissa}, '.', ''))"
+    exponent = f"try_cast(coalesce(nullif(substr({number}, length({mantissa}) + 2), ''), '0') AS BIGINT)"
+    significant = f"trim(LEADING '-0' FROM replace({mantissa}, '.', ''))"
     decimals = f"IF(contains({number}, '.'), length(substring_index({mantissa}, '.', -1)), 0)"
-    power = f"try_add(IF({exponent} = '', 0, try_cast({exponent} AS BIGINT)), length({digits}) - {decimals})"
-    sign = f"IF(startswith({number}, '-'), '-', '')"
-    spelled = f"concat({sign}, trim(TRAILING '0' FROM {digits}), 'e', {power})"
-    return f"IF({digits} = '', '0', coalesce({spelled}, {number}))"
+    # The value is 0.digits times ten to the power.
+    parts = f"""named_struct(
+        'sign', IF(startswith({number}, '-'), '-', ''),
+        'digits', trim(TRAILING '0' FROM {significant}),
+        'power', try_add({exponent}, length({significant}) - {decimals}))"""
+    power = "CAST(_n.power AS INT)"
+    spelled = f"""CASE
+        WHEN _n.digits = '' THEN '0'
+        WHEN _n.power IS NULL OR length(_n.digits) > {_EXACT_DIGITS}
+            OR _n.power NOT BETWEEN length(_n.digits) - {_EXACT_DIGITS} AND {_EXACT_DIGITS}
+            THEN concat({literal(_MARKED_OPENING)}, coalesce(concat(_n.sign, _n.digits, 'e', _n.power), {number}), '"')
+        WHEN _n.power <= 0 THEN concat(_n.sign, '0.', repeat('0', -{power}), _n.digits)
+        WHEN _n.power >= length(_n.digits) THEN concat(_n.sign, rpad(_n.digits, {power}, '0'))
+        ELSE concat(_n.sign, left(_n.digits, {power}), '.', substr(_n.digits, {power} + 1))
+    END"""
+    return f"transform(array({parts}), _n -> {spelled})[0]"
 
 
 def canonical(text: str) -> str:
@@ -118,22 +138,24 @@ def boolean_value(value: str) -> str:
     return f"IF(schema_of_variant({value}) = 'BOOLEAN', CAST({value} AS BOOLEAN), NULL)"
 
 
-def kind_and_text(value: str) -> str:
-    """``struct<kind, text>`` for a part of a `parse_lossless` document.
+def lossless_kind(value: str, content: str) -> str:
+    """The JSON kind of a part of a `parse_lossless` document, given also its ``content``: its cast to a string."""
+    return f"""CASE
+        WHEN {content} IS NULL THEN 'null'
+        WHEN startswith({content}, {literal(_NUMBER_MARK)}) THEN 'number'
+        WHEN left({content}, 1) NOT IN ('{{', '[') AND {content} NOT IN ('true', 'false') THEN 'string'
+        WHEN schema_of_variant({value}) = 'STRING' THEN 'string'
+        ELSE decode(left({content}, 1), '{{', 'object', '[', 'array', 'boolean')
+    END"""
 
-    ``text`` is a string's content, and the JSON text of every other kind, numbers exactly as written.
-    """
-    content = f"CAST({value} AS STRING)"
+
+def lossless_text(kind: str, content: str) -> str:
+    """A string's ``content``, and the JSON text of every other `lossless_kind`, numbers exactly as written."""
     marked_number = literal(re.escape(_MARKED_OPENING) + '([^"]*)"')
-    nested = f"regexp_replace(to_json({value}), {marked_number}, '$1')"
     return f"""CASE
-        WHEN is_variant_null({value}) THEN named_struct('kind', 'null', 'text', 'null')
-        WHEN schema_of_variant({value}) = 'STRING' THEN
-            IF(startswith({content}, {literal(_NUMBER_MARK)}),
-               named_struct('kind', 'number', 'text', substr({content}, {len(_NUMBER_MARK) + 1})),
-               named_struct('kind', 'string', 'text', {content}))
-        WHEN schema_of_variant({value}) = 'BOOLEAN' THEN named_struct('kind', 'boolean', 'text', {content})
-        ELSE named_struct('kind', IF({is_object(value)}, 'object', 'array'), 'text', {nested})
+        WHEN {kind} IN ('string', 'boolean') THEN {content}
+        WHEN {kind} = 'number' THEN substr({content}, {len(_NUMBER_MARK) + 1})
+        ELSE coalesce(regexp_replace({content}, {marked_number}, '$1'), 'null')
     END"""
 
 

@@ -48,10 +48,12 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {literal(anchored)})"
 
 
-def with_computed(frame: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column that is evaluated exactly once per row.
+def with_computed(frame: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly columns that are evaluated exactly once per row. Each may use those before it.
 
     Catalyst copies the expression of an ordinary column into every filter that mentions it, which would
     parse a JSON document once per condition. It does not look through a generator.
     """
-    return frame.selectExpr("*", f"explode(array({expression})) AS {quoted(name)}")
+    for name, expression in expressions.items():
+        frame = frame.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return frame

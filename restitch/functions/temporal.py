@@ -143,12 +143,14 @@ def encode_instant_text(text: str, zone: str | None = None) -> str:
 def clock_change(wall_time: str, zone: str) -> str:
     """``'skipped'`` or ``'repeated'`` if ``zone`` has no or two instants for a wall time, otherwise null.
 
-    A repeated time is recognised by also being valid under the offset that is in force a day later.
+    Converting is slow, so the test is only made where the offset changes within a day either way. A repeated
+    time is recognised by also being valid under the later offset.
     """
-    instant = to_utc(wall_time, zone)
-    next_day = f"({instant} + INTERVAL '24' HOUR)"
-    other = f"({wall_time} - ({from_utc(next_day, zone)} - {next_day}))"
+    day = "INTERVAL '24' HOUR"
+    earlier, later = to_utc(f"{wall_time} - {day}", zone), to_utc(f"{wall_time} + {day}", zone)
+    instant, other = to_utc(wall_time, zone), f"({later} - {day})"
     return f"""CASE
+        WHEN {earlier} + {day} = {other} THEN NULL
         WHEN {from_utc(instant, zone)} <> {wall_time} THEN 'skipped'
         WHEN {other} <> {instant} AND {from_utc(other, zone)} = {wall_time} THEN 'repeated'
     END"""

@@ -11,7 +11,7 @@ from restitch.operators import replica, series
 from restitch.operators.feed import decode_events, table_events
 from restitch.plans.spec import TableSpec
 from restitch.storage.table import StoredTable
-from restitch.storage.workspace import materialize, materialize_counting
+from restitch.storage.workspace import materialize, materialize_summing
 
 
 class Replica:
@@ -46,7 +46,7 @@ class Replica:
         size and can spare the replica's rows the shuffle when they are few.
         """
         stored = self.versions()
-        newer, count = materialize_counting(replica.newer_versions(versions, stored), "newer-versions")
+        newer, count = materialize_summing(replica.newer_versions(versions, stored), "newer-versions", "1")
         if count:
             self.store.replace(replica.overlay(stored, newer))
         return count

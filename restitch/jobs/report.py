@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,8 @@ _LINE = """concat(schema_name, '.', table_name, ': ', CASE
     ELSE concat(rows_sent, ' rows sent')
 END)"""
 
+_RAISED_BY_A_CHECK = re.compile(r"\[USER_RAISED_EXCEPTION\] (.*) SQLSTATE: \w+")
+
 
 def write_report(results: DataFrame, started_at: datetime, output: str) -> DataFrame:
     """Store a report as JSON lines below ``output/reports`` and return it as stored.
@@ -56,4 +59,4 @@ def main_message(error: Exception) -> str:
         text = str(error)
     lines = text.strip().splitlines() or [type(error).__name__]
     from_python_task = isinstance(error, PythonException) or lines[0].startswith("Traceback")
-    return lines[-1] if from_python_task else lines[0]
+    return lines[-1] if from_python_task else _RAISED_BY_A_CHECK.sub(r"\1", lines[0])

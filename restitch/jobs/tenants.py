@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from restitch.jobs.report import OP_COUNTS, write_report
 from restitch.operators.events import EventOptions, event_text, with_envelope
 from restitch.operators.image_diff import diff_images, digest_images, failed_tables
-from restitch.operators.images import COLUMNS_BY_NAME, image_text, with_encoded_fields
-from restitch.operators.skew import join_by_table
+from restitch.operators.images import column_types, image_text, with_encoded_fields
 from restitch.plans.catalog import Catalog
 from restitch.plans.spec import TABLE_ID
 from restitch.storage.workspace import materialize, write_table
@@ -39,7 +38,8 @@ def run_tenant_backfill(
     images = images.where(F.col("snap").isin(*snaps))
     plans = materialize(catalog.table_plans(publications), "table-plans")
     digests = materialize(digest_images(images, plans), "image-digests")
-    events = write_table(image_events(diff_images(digests, *snaps), images, plans, options), f"{output}/events")
+    changes = materialize(diff_images(digests, *snaps), "image-changes")
+    events = write_table(image_events(changes, images, plans, options), f"{output}/events")
 
     counts = events.groupBy(*TABLE_ID).agg(*map(F.expr, OP_COUNTS))
     results = (
@@ -55,25 +55,23 @@ def run_tenant_backfill(
 
 
 def image_events(changes: DataFrame, images: DataFrame, table_plans: DataFrame, options: EventOptions) -> DataFrame:
-    """The event for each change of `diff_images`. Only the images that changed are encoded, live columns only."""
-    sides = changes.selectExpr("op", "before_id", "after_id", "explode(array(before_id, after_id)) AS image_id")
-    described = join_by_table(
-        images.join(sides, "image_id"),
-        table_plans.selectExpr(*TABLE_ID, f"{COLUMNS_BY_NAME} AS column_types", "array_distinct(key.name) AS key_names"),
-    )
-    live_fields = "filter(fields, f -> map_contains_key(column_types, f.name))"
+    """The event for each change of `diff_images`, with live columns only.
+
+    Only the images that changed are encoded, and each once, however many changes it is part of.
+    """
+    sides = changes.selectExpr("*", "stack(2, false, before_id, true, after_id) AS (is_new, image_id)")
+    changed = images.join(sides, "image_id", "left_semi")
+    described = column_types(table_plans, "array_distinct(key.name) AS key_names").join(changed)
+    live_fields = "filter(fields, f -> column_types[f.name] IS NOT NULL)"
     key_fields = "IF(size(key_names) = 0, NULL, transform(key_names, name -> filter(fields, f -> f.name = name)[0]))"
     encoded = with_encoded_fields(described, options.wall_time_zone).selectExpr(
-        *TABLE_ID,
-        "op",
-        "before_id",
-        "after_id",
-        "image_id <=> after_id AS is_new",
+        "image_id",
         f"{image_text(live_fields)} AS image",
         f"{image_text(key_fields)} AS key",
         f"array_join(transform({key_fields}, f -> IF(f.kind = 'null', '', f.text)), '|') AS row_key",
     )
-    paired = encoded.groupBy(*TABLE_ID, "op", "before_id", "after_id").agg(
+    # Spark cannot foresee the size of the encoded images, so it is told not to broadcast them.
+    paired = sides.join(encoded.hint("merge"), "image_id").groupBy(*TABLE_ID, "op", "before_id", "after_id").agg(
         F.expr("max(IF(is_new, NULL, image)) AS before"),
         F.expr("max(IF(is_new, image, NULL)) AS after"),
         F.expr("max_by(key, is_new) AS key"),

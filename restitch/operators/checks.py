@@ -10,9 +10,9 @@ from restitch.functions.encoding import encode_text
 from restitch.functions.sql import literal, quoted, struct_of
 from restitch.operators.image_diff import digest_images
 from restitch.operators.images import column_texts, with_members
-from restitch.operators.skew import join_by_table
+from restitch.operators.skew import TableLookup
 from restitch.plans.catalog import Catalog
-from restitch.plans.spec import TABLE_ID, TIME_TYPES
+from restitch.plans.spec import DATE_AND_TIME_TYPES, TABLE_ID
 
 
 def describe_sides(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def schema_drift(images: DataFrame, catalog: Catalog) -> DataFrame:
     missing = deviations("array_except(column_names, map_keys(members))", "missing")
     extra = deviations("array_except(map_keys(members), column_names)", "extra")
     return (
-        with_members(join_by_table(images, expected))
+        with_members(TableLookup(expected).join(images))
         .selectExpr(*TABLE_ID, "snap", f"inline(concat({missing}, {extra}))")
         .groupBy(*TABLE_ID, "snap", "field_name", "drift")
         .agg(F.expr("count(*) AS image_count"))
@@ -89,8 +89,9 @@ def unconvertible_values(images: DataFrame, catalog: Catalog, zone: str | None =
     Convertible strings are counted together before the shuffle; only the others are counted by value.
     """
     column = [*TABLE_ID, "attnum", "column_name", "type_name"]
-    encoded = encode_text("raw_text", "column.source_type", "column.precision", zone)
-    strings = column_texts(images, catalog, ("date", *TIME_TYPES)).where("raw_text IS NOT NULL")
+    # Precision picks the unit of a value but never rejects one.
+    encoded = encode_text("raw_text", "column.source_type", str(temporal.DEFAULT_PRECISION), zone)
+    strings = column_texts(images, catalog, DATE_AND_TIME_TYPES).where("raw_text IS NOT NULL")
     return (
         strings.selectExpr(
             *TABLE_ID,

@@ -19,6 +19,7 @@ from restitch.operators.skew import with_previous
 from restitch.plans.spec import TableSpec
 
 _PAYLOAD = "STRUCT<op: VARIANT, ts_ms: VARIANT, before: VARIANT, after: VARIANT>"
+_IMAGE = "IF(op = 'd', payload.before, payload.after)"
 _BODY_DIGEST = "unhex(sha2(body, 256)) AS body_digest"
 
 
@@ -29,23 +30,27 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``bad_time``, ``no_image`` and ``valid``. Works on streams, too.
     """
     json_text.allow_repeated_names(messages.sparkSession)
-    op, ts_ms = json_text.string_value("payload.op"), json_text.integer_value("payload.ts_ms")
-    image = f"IF({op} = 'd', payload.before, payload.after)"
     verdict = f"""CASE
         WHEN body IS NULL THEN 'tombstone'
         WHEN document IS NULL THEN 'not_json'
         WHEN payload IS NULL THEN 'no_payload'
-        WHEN ({op} IN ('c', 'u', 'd')) IS NOT TRUE THEN 'bad_op'
-        WHEN {ts_ms} IS NULL THEN 'bad_time'
-        WHEN NOT {json_text.is_object(image)} THEN 'no_image'
+        WHEN (op IN ('c', 'u', 'd')) IS NOT TRUE THEN 'bad_op'
+        WHEN ts_ms IS NULL THEN 'bad_time'
+        WHEN NOT {json_text.is_object(_IMAGE)} THEN 'no_image'
         ELSE 'valid'
     END"""
-    parsed = with_computed(messages, "document", json_text.parse_strict("body"))
-    parsed = with_computed(parsed, "payload", f"try_variant_get(document, '$.payload', '{_PAYLOAD}')")
-    return with_computed(parsed, "verdict", verdict).selectExpr(
-        "* EXCEPT (document)",
-        "IF(verdict = 'valid', CAST(payload.op AS STRING), NULL) AS op",
-        "IF(verdict = 'valid', CAST(payload.ts_ms AS BIGINT), NULL) AS ts_ms",
+    parsed = with_computed(
+        messages,
+        document=json_text.parse_strict("body"),
+        payload=f"try_variant_get(document, '$.payload', '{_PAYLOAD}')",
+        op=json_text.string_value("payload.op"),
+        ts_ms=json_text.integer_value("payload.ts_ms"),
+        verdict=verdict,
+    )
+    return parsed.selectExpr(
+        "* EXCEPT (document, op, ts_ms)",
+        "IF(verdict = 'valid', op, NULL) AS op",
+        "IF(verdict = 'valid', ts_ms, NULL) AS ts_ms",
     )
 
 
@@ -56,10 +61,11 @@ def decode_events(messages: DataFrame, table: TableSpec, zone: str | None = None
     the number of values that had to be replaced with null. A message that is valid but for an incomplete key
     gets the verdict ``bad_key``. Messages that were read twice are not merged. Works on streams, too.
     """
-    image = "IF(op = 'd', payload.before, payload.after)"
-    parsed = parse_messages(messages.where(f"topic = {literal(table.full_name)}"))
-    parsed = with_computed(parsed, "fields", image_fields(image, table.columns))
-    parsed = with_computed(parsed, "row", decoded_row("fields", table.columns, zone))
+    parsed = with_computed(
+        parse_messages(messages.where(f"topic = {literal(table.full_name)}")),
+        fields=image_fields(f"IF(verdict = 'valid', {_IMAGE}, NULL)", table.columns),
+        row=decoded_row("fields", table.columns, zone),
+    )
     has_key = all_of(f"{field_of('row', name)} IS NOT NULL" for name in table.keys)
     return parsed.selectExpr(
         "* EXCEPT (verdict, fields)",
@@ -101,7 +107,7 @@ def compact_events(events: DataFrame, table: TableSpec, zone: str | None = None)
     ``before`` is the first event's and ``after`` the last one's; a row that came and went gives nothing. Also
     returns ``event_count``, ``first_seq_no`` and ``last_seq_no``. A resent body counts once.
     """
-    with_before = with_computed(events, "old_fields", image_fields("payload.before", table.columns))
+    with_before = with_computed(events, old_fields=image_fields("payload.before", table.columns))
     before = f"{decoded_row('old_fields', table.columns, zone)} AS before"
     ends = (
         _first_sends(with_before, ["key", "ts_ms", "op", before, "row"])
@@ -128,14 +134,14 @@ def continuity_breaks(events: DataFrame, block_ms: int = 60_000) -> DataFrame:
 
     A row that changes all day is examined in blocks of ``block_ms``, in parallel. A resent body counts once.
     """
-
-    def digest(side: str) -> str:
-        image = f"variant_get(normalised, '$.payload.{side}')"
-        return f"IF({json_text.is_object(image)}, xxhash64(to_json({image})), NULL) AS {side}_digest"
-
-    normalised = with_computed(events, "normalised", json_text.parse_normalised("body"))
+    normalised = f"variant_get({json_text.parse_normalised('body')}, '$.payload', '{_PAYLOAD}')"
+    exact = with_computed(events, exact=f"IF({json_text.needs_normalising('body')}, {normalised}, payload)")
+    digests = (
+        f"IF({json_text.is_object(f'exact.{side}')}, xxhash64(to_json(exact.{side})), NULL) AS {side}_digest"
+        for side in ("before", "after")
+    )
     chained = with_previous(
-        _first_sends(normalised, ["key", "ts_ms", "op", digest("before"), digest("after")]),
+        _first_sends(exact, ["key", "ts_ms", "op", *digests]),
         group=["key"],
         order=["ts_ms", "seq_no"],
         block=floor_div("ts_ms", block_ms),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from restitch.functions.sql import field_of
 from restitch.operators.diff import CHANGED_ROW
-from restitch.storage.workspace import materialize, materialize_counting
+from restitch.storage.workspace import materialize, materialize_summing
+
+_PENDING = "IF(at_root, 0, 1)"
 
 
 def order_by_parent(changes: DataFrame, id_column: str, parent_column: str) -> DataFrame:
@@ -40,12 +42,12 @@ def order_by_parent(changes: DataFrame, id_column: str, parent_column: str) -> D
             f"NOT ({has_predecessor}) AS at_root",
         )
     )
-    latest, pending = materialize_counting(linked, "hierarchy", "NOT at_root")
+    latest, pending = materialize_summing(linked, "hierarchy", _PENDING)
     settled = latest.limit(0)
     while pending:
         advanced = _jump(latest.where("NOT at_root"), settled.union(latest))
         settled = settled.union(latest.where("at_root"))
-        latest, still_pending = materialize_counting(advanced, "hierarchy", "NOT at_root")
+        latest, still_pending = materialize_summing(advanced, "hierarchy", _PENDING)
         if still_pending == pending:
             break
         pending = still_pending

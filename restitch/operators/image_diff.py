@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from restitch.functions import json_text
 from restitch.operators.images import with_members
-from restitch.operators.skew import join_by_table, with_position
+from restitch.operators.skew import TableLookup, with_position
 from restitch.plans.spec import TABLE_ID
 
 # Equal images are numbered in blocks of 2^20 export lines, which bounds what one task has to sort.
@@ -26,7 +26,7 @@ def digest_images(images: DataFrame, table_plans: DataFrame) -> DataFrame:
     or with a null in it), ``row_digest`` and ``problem``, which says why an image is unusable, if it is.
     """
     plans = table_plans.selectExpr(*TABLE_ID, "columns.name AS column_names", "key.name AS key_names")
-    parsed = with_members(join_by_table(images, plans), json_text.parse_normalised("image"))
+    parsed = with_members(TableLookup(plans).join(images), json_text.parse_normalised("image"))
     missing = "array_except(column_names, map_keys(members))"
     key_is_filled = f"size(key_names) > 0 AND forall(key_names, name -> {json_text.is_present('members[name]')})"
     return parsed.selectExpr(
@@ -66,16 +66,16 @@ def diff_images(digests: DataFrame, old_snap: int, new_snap: int) -> DataFrame:
 
     ``digests`` is read several times, so it should be materialized.
     """
-    both = digests.where(f"snap IN ({old_snap:d}, {new_snap:d})")
-    usable = (
-        join_by_table(both, both.where("problem IS NOT NULL").select(*TABLE_ID).distinct(), "left_anti")
-        .selectExpr("*", f"snap = {new_snap:d} AS is_new")
-    )
-    unmatchable = usable.where("has_key AND key_digest IS NULL")
-    surplus = _surplus_copies(usable.where("NOT has_key"))
-    return _keyed_changes(usable.where("key_digest IS NOT NULL")).unionByName(
-        _one_sided(unmatchable).unionByName(_one_sided(surplus))
+    both = digests.where(f"snap IN ({old_snap:d}, {new_snap:d})").selectExpr("*", f"snap = {new_snap:d} AS is_new")
+    usable = both.where("problem IS NULL")
+    changes = (
+        _keyed_changes(usable.where("key_digest IS NOT NULL"))
+        .union(_one_sided(usable.where("has_key AND key_digest IS NULL")))
+        .union(_one_sided(_surplus_copies(usable.where("NOT has_key"))))
     )
+    # Packing the name gives the join shuffles of its own, in which adaptive execution may split a large table.
+    failed = failed_tables(both).select(F.struct(*TABLE_ID).alias("failed"))
+    return changes.join(failed, F.struct(*TABLE_ID) == F.col("failed"), "left_anti")
 
 
 def _keyed_changes(images: DataFrame) -> DataFrame:

@@ -14,12 +14,12 @@ from restitch.functions import json_text
 from restitch.functions.decoding import decoded_row, image_fields
 from restitch.functions.encoding import NUMBER_ENCODED_TYPES, encode_text
 from restitch.functions.sql import literal, with_computed
-from restitch.operators.skew import join_by_table
+from restitch.operators.skew import TableLookup
 from restitch.plans.catalog import Catalog
-from restitch.plans.spec import NUMERIC_TYPES, TABLE_ID, ColumnSpec
+from restitch.plans.spec import DATE_AND_TIME_TYPES, NUMERIC_TYPES, TABLE_ID, ColumnSpec
 
 # A table's live columns by name. Should a name repeat, its first column counts.
-COLUMNS_BY_NAME = """map_from_entries(transform(
+_COLUMNS_BY_NAME = """map_from_entries(transform(
     filter(columns, (c, place) -> array_position(columns.name, c.name) = place + 1),
     c -> struct(c.name, named_struct('source_type', c.source_type, 'precision', c.precision))))"""
 
@@ -27,13 +27,13 @@ COLUMNS_BY_NAME = """map_from_entries(transform(
 def with_members(images: DataFrame, parsed: str = json_text.parse_strict("image")) -> DataFrame:
     """Add ``members``: the image as a map from field names to variants, or null if it is no JSON object."""
     json_text.allow_repeated_names(images.sparkSession)
-    return with_computed(images, "members", json_text.members(parsed))
+    return with_computed(images, members=json_text.members(parsed))
 
 
 def decode_images(images: DataFrame, columns: Sequence[ColumnSpec]) -> DataFrame:
     """Add ``record``: the named fields as a typed struct, or null if the image is no JSON object."""
     json_text.allow_repeated_names(images.sparkSession)
-    fields = with_computed(images, "fields", image_fields(json_text.parse_strict("image"), columns))
+    fields = with_computed(images, fields=image_fields(json_text.parse_strict("image"), columns))
     return fields.selectExpr("* EXCEPT (fields)", f"{decoded_row('fields', columns)} AS record")
 
 
@@ -43,15 +43,15 @@ def column_texts(images: DataFrame, catalog: Catalog, source_types: Sequence[str
     ``raw_text`` is the string in the field named like the column, or null if there is no such string.
     Images of tables without such a column are never parsed.
     """
-    described = with_members(join_by_table(images, catalog.live_columns(source_types)))
-    return described.selectExpr("image_id", *TABLE_ID, "members", "explode(columns) AS column").selectExpr(
-        "image_id", *TABLE_ID, "column", f"{json_text.string_value('members[column.name]')} AS raw_text"
-    )
+    described = with_members(TableLookup(catalog.live_columns(source_types)).join(images))
+    raw_text = json_text.string_value("members[c.name]")
+    texts = f"transform(columns, c -> named_struct('column', c, 'raw_text', {raw_text}))"
+    return described.selectExpr("image_id", *TABLE_ID, f"inline({texts})")
 
 
-def with_column_types(images: DataFrame, table_columns: DataFrame) -> DataFrame:
-    """Add ``column_types`` for `with_encoded_fields`; it is null for tables that ``table_columns`` lacks."""
-    return join_by_table(images, table_columns.selectExpr(*TABLE_ID, f"{COLUMNS_BY_NAME} AS column_types"), "left")
+def column_types(table_columns: DataFrame, *more_facts: str) -> TableLookup:
+    """A lookup that adds the ``column_types`` which `with_encoded_fields` needs, from per-table ``columns``."""
+    return TableLookup(table_columns.selectExpr(*TABLE_ID, f"{_COLUMNS_BY_NAME} AS column_types", *more_facts))
 
 
 def with_encoded_fields(images: DataFrame, zone: str | None = None) -> DataFrame:
@@ -62,22 +62,22 @@ def with_encoded_fields(images: DataFrame, zone: str | None = None) -> DataFrame
     numerics become strings exactly as written, and everything else stays. ``fields`` is null if the image
     is no JSON object.
     """
-    read = f"""transform(map_entries(members), entry -> named_struct(
-        'name', entry.key, 'value', {json_text.kind_and_text("entry.value")}, 'column', column_types[entry.key]))"""
-    encoded = encode_text("f.value.text", "f.column.source_type", "f.column.precision", zone)
-    converted = f"""transform({read}, f -> named_struct(
-        'name', f.name, 'value', f.value, 'source_type', f.column.source_type,
-        'encoded', IF(f.value.kind = 'string', {encoded}, NULL)))"""
-    fields = f"""transform({converted}, f -> named_struct(
+    kind = json_text.lossless_kind("members[name]", "content")
+    read = f"""zip_with(map_keys(members), CAST(map_values(members) AS ARRAY<STRING>), (name, content) ->
+        named_struct('name', name, 'content', content, 'kind', {kind}, 'source_type', column_types[name].source_type))"""
+    encoded = encode_text("f.content", "f.source_type", "column_types[f.name].precision", zone)
+    converted = f"""transform(array({encoded}), encoded -> named_struct(
         'name', f.name,
-        'kind', CASE
-            WHEN f.encoded IS NOT NULL AND f.source_type IN {_listed(NUMBER_ENCODED_TYPES)} THEN 'number'
-            WHEN f.value.kind = 'number' AND f.source_type IN {_listed(NUMERIC_TYPES)} THEN 'string'
-            ELSE f.value.kind
-        END,
-        'text', coalesce(f.encoded, f.value.text)))"""
+        'kind', IF(encoded IS NOT NULL AND f.source_type IN {_listed(NUMBER_ENCODED_TYPES)}, 'number', 'string'),
+        'text', coalesce(encoded, f.content)))[0]"""
+    kept = f"""named_struct(
+        'name', f.name,
+        'kind', IF(f.kind = 'number' AND f.source_type IN {_listed(NUMERIC_TYPES)}, 'string', f.kind),
+        'text', {json_text.lossless_text("f.kind", "f.content")})"""
+    is_convertible = f"f.kind = 'string' AND f.source_type IN {_listed(DATE_AND_TIME_TYPES)}"
+    fields = f"transform({read}, f -> IF({is_convertible}, {converted}, {kept}))"
     parsed = with_members(images, json_text.parse_lossless("image"))
-    return with_computed(parsed, "fields", fields).drop("members")
+    return with_computed(parsed, fields=fields).drop("members")
 
 
 def image_text(fields: str) -> str:

@@ -56,24 +56,37 @@ def _differences(rows: DataFrame, equality: RowEquality, column_sets: Sequence[C
 
     Groups are found by shuffling 128-bit hashes alone. A bounded number of them is then looked up in the rows.
     """
-    names = equality.columns
-    groups = []
-    for number, places in enumerate(column_sets):
-        high, low = (equality.fingerprint("row", [names[place] for place in places], seed) for seed in (0, 1))
-        groups.append(struct_of({"set_no": str(number), "restore": "restore", "high": high, "low": low}))
-    members = rows.selectExpr("row", f"inline(array({', '.join(groups)}))")
-    group = ["set_no", "restore", "high", "low"]
+    width = len(equality.columns)
+    # Each value is hashed once per half, with a seed of its own, and a set's hash combines those of its values.
+    halves = {"high": 0, "low": width}
+    cells = rows.selectExpr(
+        "restore",
+        *(
+            f"{equality.fingerprint('row', [name], seed=first_seed + place)} AS {half}{place}"
+            for half, first_seed in halves.items()
+            for place, name in enumerate(equality.columns)
+        ),
+    )
+    hashes = (
+        struct_of({half: " ^ ".join(["0L", *(f"{half}{place}" for place in places)]) for half in halves})
+        for places in column_sets
+    )
+    members = cells.selectExpr("*", f"posexplode(array({', '.join(hashes)})) AS (set_no, hash)").select("*", "hash.*")
+    group = ["set_no", "restore", *halves]
     examples = (
         members.groupBy(*group)
         .count()
         .where("count > 1")
-        .groupBy("set_no", F.expr(f"pmod(high, {_EXAMPLES_PER_SET})"))
-        .agg(F.expr("min(struct(count, restore, high, low)) AS smallest"))
-        .select("set_no", "smallest.*")
+        .groupBy("set_no", F.expr(f"pmod(low, {_EXAMPLES_PER_SET})"))
+        .agg(F.expr("min_by(high, count) AS high"))
+    )
+    varies = ", ".join(f"IF(min(low{place}) = max(low{place}), NULL, {place})" for place in range(width))
+    found = (
+        members.join(F.broadcast(examples.select("high")), "high", "left_semi")
+        .groupBy(*group)
+        .agg(F.expr("count(*) AS size"), F.expr(f"array({varies}) AS varying"))
+        .where("size > 1")
     )
-    cells = [equality.fingerprint("row", [name]) for name in names]
-    varies = ", ".join(f"IF(min({cell}) = max({cell}), NULL, {place})" for place, cell in enumerate(cells))
-    found = members.join(F.broadcast(examples), group).groupBy(*group).agg(F.expr(f"array({varies}) AS varying"))
     return sorted({frozenset(example.varying) - {None} for example in found.select("varying").collect()}, key=len)
 
 

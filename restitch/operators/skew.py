@@ -8,8 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restitch.plans.spec import TABLE_ID
+from restitch.storage.workspace import materialize_summing
 
 COPIES_PER_CHUNK = 100_000
+BROADCAST_BYTES = 32 * 2**20
+ROWS_PER_SALT = 5_000
+
+# A table that is not among this many largest holds under a thousandth of the rows, and is joined unsalted.
+_SALTED_TABLES = 1_000
+
+_NOT_WORTH_SPREADING = 512 * 2**10
+_FULL_SPLIT = 128 * 2**20
+
+
+def spread_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal rows out over all cores if their files are too small to be split that far.
+
+    JSON compresses so well that a few megabytes, in a single row group, can take minutes to parse. Anything
+    larger than one full split per core is left alone, so this never shuffles much.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _NOT_WORTH_SPREADING < stored_bytes < cores * _FULL_SPLIT else rows
 
 
 def repeat_rows(rows: DataFrame, copies: str, spread_by: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
@@ -24,16 +43,35 @@ def repeat_rows(rows: DataFrame, copies: str, spread_by: str, chunk_size: int =
     return spread.selectExpr("*", f"explode(array_repeat(true, {in_chunk})) AS _copy").drop("_done", "_copy")
 
 
-def join_by_table(rows: DataFrame, per_table: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows of many source tables to at most one row of facts per table.
+class TableLookup:
+    """Facts about source tables, at most one row each, prepared for joining to the images of those tables.
 
-    Spark broadcasts ``per_table`` while it is below the broadcast threshold. Beyond that, adaptive
-    execution splits the partition of a dominant table, but only if neither side's partitioning is shared
-    with a neighbouring aggregation. Joining on one packed column guarantees that.
+    The facts are stored at once and measured uncompressed, since a catalog compresses too well for its file size
+    to mean much. Up to `BROADCAST_BYTES` they are broadcast and the images stay where they are. Beyond that both
+    sides are shuffled, and the images of the largest tables are salted so that they spread over many tasks.
     """
-    packed = F.struct(*TABLE_ID)
-    lookup = per_table.withColumn("_table", packed).drop(*TABLE_ID)
-    return rows.withColumn("_table", packed).join(lookup, "_table", how).drop("_table")
+
+    def __init__(self, per_table: DataFrame):
+        self._facts, size = materialize_summing(per_table, "table-facts", "octet_length(to_json(struct(*)))")
+        self._is_small = size <= BROADCAST_BYTES
+
+    def join(self, images: DataFrame, how: str = "inner") -> DataFrame:
+        """The images, each with the facts about its table."""
+        if self._is_small:
+            return images.join(F.broadcast(self._facts), TABLE_ID, how)
+        if images.isStreaming:
+            # A stream cannot be counted ahead, but its micro-batches are bounded.
+            return images.join(self._facts.hint("shuffle_hash"), TABLE_ID, how)
+
+        largest = images.groupBy(*TABLE_ID).count().orderBy(F.desc("count"), *TABLE_ID).limit(_SALTED_TABLES)
+        salts = F.broadcast(largest.selectExpr(*TABLE_ID, f"least(ceil(count / {ROWS_PER_SALT}), 65536) AS _salts"))
+        salted = images.join(salts, TABLE_ID, "left").selectExpr(
+            "* EXCEPT (_salts)", "pmod(xxhash64(image_id), coalesce(_salts, 1)) AS _salt"
+        )
+        copied = self._facts.join(salts, TABLE_ID, "left").selectExpr(
+            "* EXCEPT (_salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
+        )
+        return salted.join(copied.hint("shuffle_hash"), [*TABLE_ID, "_salt"], how).drop("_salt")
 
 
 def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], block: str, value: str) -> DataFrame:

@@ -13,6 +13,7 @@ TABLE_ID = ["schema_name", "table_name"]
 
 # PostgreSQL type names, by the treatment that their values get.
 TIME_TYPES = ("time", "timetz", "timestamp", "timestamptz")
+DATE_AND_TIME_TYPES = ("date", *TIME_TYPES)
 NUMERIC_TYPES = ("numeric", "decimal")
 JSON_TYPES = ("json", "jsonb")
 

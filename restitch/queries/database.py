@@ -9,11 +9,13 @@ from pyspark.sql import types as T
 
 from restitch.operators.diff import diff_table
 from restitch.operators.events import EventOptions, epoch_ms
+from restitch.operators.skew import spread_if_small
 from restitch.plans.catalog import Catalog
 from restitch.plans.spec import ColumnSpec, TableSpec
 from restitch.sources import schemas
 from restitch.sources.catalog import read_catalog
 from restitch.sources.restores import RESTORE_COLUMN, FileRestore, one_restore, read_pair
+from restitch.storage.files import SharedPath
 from restitch.streaming.base import arriving_files
 
 NAME = "db1"
@@ -173,15 +175,23 @@ class Database:
 
     def images(self) -> DataFrame:
         """The exported rows of the tenant tables."""
-        return self._read("row_images", schemas.ROW_IMAGES)
+        return self._for_parsing("row_images", self._read("row_images", schemas.ROW_IMAGES))
 
     def messages(self) -> DataFrame:
-        """What the live connector has sent."""
+        """What the live connector has sent, ready for its bodies to be parsed."""
+        return self._for_parsing("feed_messages", self.raw_messages())
+
+    def raw_messages(self) -> DataFrame:
+        """The `messages` as they are stored, for work that does not look inside the bodies."""
         return self._read("feed_messages", schemas.FEED_MESSAGES)
 
     def message_stream(self) -> DataFrame:
         """The `messages` as a stream."""
-        return arriving_files(self.spark, f"{self.folder}/feed_messages.parquet", schemas.FEED_MESSAGES)
+        stream = arriving_files(self.spark, f"{self.folder}/feed_messages.parquet", schemas.FEED_MESSAGES)
+        return self._for_parsing("feed_messages", stream)
+
+    def _for_parsing(self, name: str, rows: DataFrame) -> DataFrame:
+        return spread_if_small(rows, SharedPath(self.spark, f"{self.folder}/{name}.parquet").size())
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

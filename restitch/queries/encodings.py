@@ -91,7 +91,7 @@ def encode_record(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = """balance STRING, fee_rate STRING, opened_on INT, cutoff_time STRING, call_time STRING,
                created_at BIGINT, updated_at BIGINT, last_login STRING, grace_period STRING, badge STRING"""
     return (
-        with_computed(accounts.selectExpr("account_id", "struct(*) AS row"), "image", encoded)
+        with_computed(accounts.selectExpr("account_id", "struct(*) AS row"), image=encoded)
         .selectExpr("account_id", f"from_json(image, '{shown}') AS fields", "image")
         .select("account_id", "fields.*", "image")
     )
@@ -160,7 +160,7 @@ def _exported_texts(database: Database, source_type: str, *results: str) -> Data
 def encode_row_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every exported row, encoded by the type that the catalog gives it."""
     database = Database(spark, data_dir)
-    described = images.with_column_types(database.images(), database.catalog().live_columns())
+    described = images.column_types(database.catalog().live_columns()).join(database.images(), "left")
     return (
         images.with_encoded_fields(described)
         .selectExpr("image_id", "inline(fields)")

@@ -21,6 +21,12 @@ def read_ledger_events(stored: DataFrame) -> DataFrame:
     return stored.selectExpr("*", f"inline(array(from_json(value, '{_LEDGER_EVENT}').payload))")
 
 
+def event_static_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's changes stamped with the default event time: a number of ms, and strings of µs and ns."""
+    stamped = with_envelope(with_table(Database(spark, data_dir).changes(LEDGER), LEDGER), EVENTS)
+    return stamped.selectExpr(*changed_values(LEDGER.keys), "op", "ts_ms", "ts_us", "ts_ns")
+
+
 def event_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope of each changed role grant, flattened. The event time is given in a local zone and cut to ms."""
     options = EventOptions(NAME, event_time="2025-08-22T19:30:00.123999+05:30")
@@ -59,4 +65,4 @@ def initial_snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_size_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the feed's messages, in order within each topic and partition, into batches of at most 16 KiB."""
-    return pack_lanes(Database(spark, data_dir).messages(), limit=16_384)
+    return pack_lanes(Database(spark, data_dir).raw_messages(), limit=16_384)

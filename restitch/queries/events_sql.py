@@ -1,6 +1,11 @@
-"""What a query of `restitch.queries.events` returns, stated independently in DuckDB's SQL."""
+"""What queries of `restitch.queries.events` return, stated independently in DuckDB's SQL."""
 
-from restitch.queries.diffs_sql import ROLE_GRANT_CHANGES
+from restitch.queries.diffs_sql import ROLE_GRANT_CHANGES, WITH_LEDGER_CHANGES
+
+STAMPED_LEDGER_CHANGES = f"""{WITH_LEDGER_CHANGES}
+SELECT account_id, line_no, op, 1755871200000 AS ts_ms, '1755871200000000' AS ts_us, '1755871200000000000' AS ts_ns
+FROM changes
+"""
 
 ROLE_GRANT_ENVELOPES = f"""
 SELECT account_id, role_code, op,

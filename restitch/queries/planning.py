@@ -34,17 +34,17 @@ def hot_change_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of each topic's events, to choose batch limits and broker capacity by."""
-    return estimates.size_quantiles(Database(spark, data_dir).messages())
+    return estimates.size_quantiles(Database(spark, data_dir).raw_messages())
 
 
 def estimate_touched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct rows change per day and in total, which shows how a backfill grows with an outage."""
-    return estimates.touched_rows(Database(spark, data_dir).messages())
+    return estimates.touched_rows(Database(spark, data_dir).raw_messages())
 
 
 def estimate_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's observed and expected messages per hour. In silent hours the latter is what an outage swallowed."""
-    hours = traffic.with_expected_traffic(traffic.hourly_traffic(Database(spark, data_dir).messages()))
+    hours = traffic.with_expected_traffic(traffic.hourly_traffic(Database(spark, data_dir).raw_messages()))
     hour_start = f"timestamp_millis(hour_no * {traffic.MS_PER_HOUR})"
     return hours.selectExpr("topic", f"{hour_start} AS hour_start", "hour_role", "observed", "expected")
 

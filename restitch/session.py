@@ -11,6 +11,8 @@ DEFAULTS = {
     # Hot join keys are left to adaptive execution, even where splitting them costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a table fails if a column has something like ${name} in its name.
+    "spark.sql.variable.substitute": "false",
     # Streams remember every message number, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

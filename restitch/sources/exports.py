@@ -61,10 +61,10 @@ class ExportRestore:
 
     def read(self, spark: SparkSession, table: TableSpec) -> DataFrame:
         """The table under its declared schema. A record without its primary key is unreadable, too."""
-        folder = f"{self.path}/{table.schema}/{table.name}"
-        if table.full_name not in self.schemas or not SharedPath(spark, folder).exists():
+        folder = SharedPath(spark, f"{self.path}/{table.schema}/{table.name}")
+        if table.full_name not in self.schemas or not folder.exists():
             raise MissingTableError(f"no stored source for {table.full_name}")
-        rows = read_export(spark, folder, self.format, StructType.fromDDL(self.schemas[table.full_name]))
+        rows = read_export(spark, folder.escaped(), self.format, StructType.fromDDL(self.schemas[table.full_name]))
         if not (table.keys and table.key_is_primary):
             return rows
         has_key = all_of(f"{quoted(name)} IS NOT NULL" for name in table.keys)

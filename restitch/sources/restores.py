@@ -48,9 +48,10 @@ class FileRestore:
     def read(self, spark: SparkSession, table: TableSpec) -> DataFrame:
         """See `Restore.read`."""
         place = f"{table.schema}/{table.name}" if self.tables is None else self.tables.get(table.full_name)
-        if place is None or not SharedPath(spark, f"{self.path}/{place}").exists():
+        stored = SharedPath(spark, f"{self.path}/{place}")
+        if place is None or not stored.exists():
             raise MissingTableError(f"no stored source for {table.full_name}")
-        rows = spark.read.load(f"{self.path}/{place}", format=self.format)
+        rows = spark.read.load(stored.escaped(), format=self.format)
         if self.number is None or RESTORE_COLUMN not in rows.columns:
             return rows
         return one_restore(rows, self.number)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,10 @@ class SharedPath:
         """The absolute location, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def escaped(self) -> str:
+        """The location for Spark's readers, which would take brackets and the like for a pattern."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self._location)
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._files.exists(self._path)

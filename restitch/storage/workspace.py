@@ -40,8 +40,8 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return write_table(frame, new_folder(frame.sparkSession, purpose))
 
 
-def materialize_counting(frame: DataFrame, purpose: str, condition: str = "true") -> tuple[DataFrame, int]:
-    """`materialize`, also counting the rows that meet ``condition`` while they are written."""
+def materialize_summing(frame: DataFrame, purpose: str, amount: str) -> tuple[DataFrame, int]:
+    """`materialize`, also adding up the integer expression ``amount`` over the rows while they are written."""
     observation = Observation()
-    stored = materialize(frame.observe(observation, F.expr(f"count_if({condition}) AS matching")), purpose)
-    return stored, observation.get["matching"]
+    stored = materialize(frame.observe(observation, F.expr(f"sum({amount}) AS total")), purpose)
+    return stored, observation.get["total"] or 0

@@ -11,7 +11,7 @@ from restitch.functions.comparison import RowEquality
 from restitch.functions.sql import quoted
 from restitch.operators.diff import deletes, keep_changes, match_rows
 from restitch.operators.events import EventOptions, event_text, with_envelope
-from restitch.operators.images import image_text, with_column_types, with_encoded_fields
+from restitch.operators.images import column_types, image_text, with_encoded_fields
 from restitch.plans.catalog import Catalog
 from restitch.plans.spec import TABLE_ID, TableSpec
 from restitch.storage.table import StoredTable
@@ -69,15 +69,13 @@ class ImagePublisher(AppendingJob):
     def __init__(self, images: DataFrame, folder: str, catalog: Catalog, options: EventOptions):
         super().__init__(images, folder)
         self.options = options
-        # Stored once, so that every micro-batch, also after a restart, joins the same prepared table.
-        self.table_columns = StoredTable(self.spark, f"{folder}/catalog")
-        self.table_columns.replace(catalog.table_columns(), "catalog")
+        self.column_types = column_types(catalog.table_columns())
 
     def routed(self, rows: DataFrame) -> DataFrame:
         """See `AppendingJob.routed`."""
         outcome = """CASE WHEN column_types IS NULL THEN 'unknown_table'
                           WHEN fields IS NULL THEN 'bad_image' ELSE 'published' END"""
-        described = with_column_types(rows, self.table_columns.read())
+        described = self.column_types.join(rows, "left")
         inserts = with_encoded_fields(described, self.options.wall_time_zone).selectExpr(
             "*", "'c' AS op", f"{outcome} AS outcome"
         )

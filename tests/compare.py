@@ -1,4 +1,4 @@
-"""Comparing DataFrames with expected rows, in any order."""
+"""Building small DataFrames, and comparing DataFrames with expected rows in any order."""
 
 from __future__ import annotations
 
@@ -6,11 +6,20 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.plain.values import frozen, parse_json
 
 
+def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A DataFrame of literal rows. Going through Arrow spares each test the start of Python workers."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(row_type.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(row_type)), row_type)
+
+
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples. Going through Arrow keeps instants independent of the machine's zone."""
     table = frame.toArrow() if isinstance(frame, DataFrame) else frame

@@ -47,6 +47,7 @@ STATEMENTS = {
     encodings.encode_decimal_string: encodings_sql.DECIMAL_TEXTS,
     encodings.encode_timestamp_utc: encodings_sql.UTC_EPOCHS,
     encodings.encode_time_adaptive: encodings_sql.TIMES_SINCE_MIDNIGHT,
+    events.event_static_time: events_sql.STAMPED_LEDGER_CHANGES,
     events.event_envelope: events_sql.ROLE_GRANT_ENVELOPES,
     history.diff_restore_chain: history_sql.CHANGES_BETWEEN_RESTORES,
     history.compose_change_feeds: history_sql.NET_CHANGES,
