@@ -13,6 +13,7 @@ from restitch.jobs.backfill import dry_run, run_backfill
 from restitch.jobs.settings import SettingsError, load_settings
 from restitch.jobs.staging import listed_tables, stage_restore
 from restitch.jobs.tenants import run_tenant_backfill
+from restitch.jobs.verification import verify_output
 from restitch.operators.events import DEFAULT_EVENT_TIME, EventOptions
 from restitch.plans.spec import TABLE_ID
 from restitch.session import build_session
@@ -36,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("restitch", description="Mend a change feed from two restores of a database.")
     commands = parser.add_subparsers(required=True)
     parsers = {}
-    for run in (plan, stage, diff, backfill, tenants):
+    for run in (plan, stage, diff, backfill, verify, tenants):
         parsers[run] = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         parsers[run].set_defaults(run=run)
         if run is not tenants:
@@ -90,6 +91,16 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> int:
     return _print_report(run_backfill(spark, load_settings(spark, options.settings)).report)
 
 
+def verify(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Check that the stored events of each complete table turn its old rows into its new ones."""
+    status = 0
+    for table in verify_output(spark, load_settings(spark, options.settings)).toLocalIterator():
+        flow = f"{table.old_rows} old - {table.out_rows} out + {table.in_rows} in, {table.new_rows} new"
+        print(f"{table.schema_name}.{table.table_name}: {'verified' if table.verified else 'MISMATCH'} ({flow})")
+        status = status if table.verified else 1
+    return status
+
+
 def tenants(spark: SparkSession, options: argparse.Namespace) -> int:
     """Backfill any number of tables at once from exported row images."""
     events = EventOptions(options.db, options.event_time, options.wall_time_zone)
@@ -99,9 +110,10 @@ def tenants(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _print_report(report: DataFrame) -> int:
-    status, last = 0, None
-    for last in report.orderBy(*TABLE_ID).toLocalIterator():
-        print(last.report_line)
-        status = 1 if last.status == "error" else status
-    print(f"Ran from {last.started_at} to {last.ended_at}, {last.elapsed_seconds:.1f} s" if last else "No tables selected")
+    status, summary = 0, "No tables selected"
+    for table in report.orderBy(*TABLE_ID).toLocalIterator():
+        print(table.report_line)
+        status = 1 if table.status == "error" else status
+        summary = f"Ran from {table.started_at} to {table.ended_at}, {table.elapsed_seconds:.1f} s"
+    print(summary)
     return status

@@ -7,7 +7,7 @@ does not parse gives null and never fails the job.
 
 from __future__ import annotations
 
-from restitch.functions.sql import floor_div, literal, matches
+from restitch.functions.sql import literal, matches
 
 # The fraction digits that PostgreSQL keeps when a column declares none.
 DEFAULT_PRECISION = 6

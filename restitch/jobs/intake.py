@@ -15,6 +15,6 @@ def validate_feed(messages: DataFrame, output: str) -> DataFrame:
     One pass writes three Parquet tables below the new folder ``output``: ``route=events`` for valid messages,
     ``route=tombstones``, which are harmless, and ``route=quarantine`` for the rest.
     """
-    judged = parse_messages(messages.distinct()).selectExpr("* EXCEPT (payload)", f"{_ROUTE} AS route")
+    judged = parse_messages(messages).selectExpr("* EXCEPT (payload)", f"{_ROUTE} AS route").distinct()
     judged.write.partitionBy("route").parquet(output)
     return messages.sparkSession.read.schema(judged.schema).parquet(output)

@@ -68,13 +68,14 @@ def stage_restore(spark: SparkSession, restore: Restore, tables: Sequence[TableS
 def _empty_schema(spark: SparkSession, schema: str, folder: str) -> None:
     location = literal(f"{folder}/{schema}")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {location}")
-    earlier = [table for table in spark.catalog.listTables(quoted(schema)) if not table.isTemporary]
+    listed = spark.sql(f"SHOW TABLES IN {quoted(schema)}").where("NOT isTemporary").collect()
+    earlier = [StagedTable(schema, row.tableName) for row in listed]
     # Dropping a managed table would delete its files. Staging makes none, so it is somebody else's.
-    foreign = [table.name for table in earlier if table.tableType != "EXTERNAL"]
+    foreign = [table.name for table in earlier if spark.catalog.getTable(table.identifier).tableType != "EXTERNAL"]
     if foreign:
         raise RuntimeError(f"schema {schema} holds tables that were not staged: {', '.join(foreign)}")
     for table in earlier:
-        spark.sql(f"DROP TABLE {StagedTable(schema, table.name).identifier}")
+        spark.sql(f"DROP TABLE {table.identifier}")
 
 
 def describe_staged(spark: SparkSession, staged: Sequence[StagedTable]) -> DataFrame:

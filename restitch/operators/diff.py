@@ -42,10 +42,10 @@ def diff_table(old: DataFrame, new: DataFrame, table: TableSpec, null_safe_keys:
     """Compare a table in the way that suits its key, or its lack of one."""
     if not table.keys:
         return diff_as_bags(old, new, table.json_columns)
-    if not table.value_names:
-        return diff_keys_only(old, new, table.json_columns, null_safe_keys)
     if table.key_is_primary:
         return diff_by_primary_key(old, new, table.keys, table.json_columns)
+    if not table.value_names:
+        return diff_keys_only(old, new, table.json_columns, null_safe_keys)
     return diff_by_unique_key(old, new, table.keys, table.json_columns, null_safe_keys)
 
 
@@ -93,10 +93,16 @@ def diff_as_bags(old: DataFrame, new: DataFrame, json_columns: Collection[str] =
     )
 
 
+def diff_as_sets(old: DataFrame, new: DataFrame, json_columns: Collection[str] = ()) -> DataFrame:
+    """Compare a link table: each distinct row that only one side holds is one insert or one delete."""
+    one_sided = count_copies(old, new, json_columns).where("old_copies = 0 OR new_copies = 0")
+    return _one_sided(one_sided.selectExpr("row", "IF(old_copies = 0, 'c', 'd') AS op"))
+
+
 def diff_keys_only(
     old: DataFrame, new: DataFrame, json_columns: Collection[str] = (), null_safe_keys: bool = False
 ) -> DataFrame:
-    """Compare a table whose columns are all key: rows come and go but are never updated."""
+    """`diff_by_unique_key` for a table whose columns are all key. Without updates, counting replaces the join."""
     null_key = any_of(f"{field_of('row', name)} IS NULL" for name in new.columns)
 
     def unmatched(op: str, own: str, other: str) -> str:

@@ -134,12 +134,10 @@ def _signatures(rates: Sequence[float]) -> list[list[int]]:
 
 def _proposals(rows: DataFrame, rates: Sequence[float]) -> DataFrame:
     """The pairs of ``old`` and ``new`` rows that are alone under some signature, with their ``cost``."""
-    signatures = ", ".join(
-        f"xxhash64({', '.join([str(number), *(f'cells[{place}]' for place in subset)])})"
-        for number, subset in enumerate(_signatures(rates))
-    )
+    subsets = f"from_json('{_signatures(rates)}', 'ARRAY<ARRAY<INT>>')"
+    signatures = f"transform({subsets}, (subset, number) -> xxhash64(number, transform(subset, place -> cells[place])))"
     pairs = (
-        rows.selectExpr("is_new", "id", f"explode(array({signatures})) AS signature")
+        rows.selectExpr("is_new", "id", f"explode({signatures}) AS signature")
         .groupBy("signature")
         .agg(
             F.expr("count(*) = 2 AND count_if(is_new) = 1 AS is_pair"),

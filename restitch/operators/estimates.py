@@ -26,23 +26,30 @@ def change_volume(old: DataFrame, new: DataFrame, table: TableSpec) -> DataFrame
     """``estimated_changes`` per ``op``, from a comparison of 64-bit fingerprints instead of rows.
 
     Only the fingerprints are shuffled and nothing is sorted, so the cost hardly depends on the table's width.
-    Every row is counted: the estimate is off only by hash collisions, and by pairs under a repeated key.
+    Every row is counted: the estimate is off only by hash collisions, and in that a repeated key counts once.
     """
     equality = RowEquality(new, table.json_columns)
-    both = old.selectExpr("struct(*) AS row", "-1 AS side").union(new.selectExpr("struct(*)", "1"))
-    identity = equality.fingerprint("row", table.keys or None)
-    if table.keys:
-        # A null key matches nothing, so each side's rows without one are set apart.
-        identity = f"IF({any_of(f'{field_of('row', name)} IS NULL' for name in table.keys)}, side, {identity})"
-    content = equality.fingerprint("row", table.value_names) if table.keys and table.value_names else "0L"
+    both = old.selectExpr("struct(*) AS row", "false AS is_new").union(new.selectExpr("struct(*)", "true"))
+    null_key = any_of(f"{field_of('row', name)} IS NULL" for name in table.keys)
+    identity = f"IF({null_key}, NULL, {equality.fingerprint('row', table.keys or None)})"
+    content = equality.fingerprint("row", table.value_names if table.keys else ())
+
+    def unmatched(own: str, other: str) -> str:
+        by_key = f"IF(identity IS NULL, {own}, IF({other} = 0, 1, 0))"
+        return f"coalesce(sum({by_key if table.keys else f'greatest({own} - {other}, 0)'}), 0)"
+
     return (
-        both.selectExpr("side", f"{identity} AS identity", f"{content} AS content")
+        both.selectExpr("is_new", f"{identity} AS identity", f"{content} AS content")
         .groupBy("identity")
-        .agg(F.expr("sum(side) AS surplus"), F.expr("bit_xor(content) <> 0 AS differs"))
         .agg(
-            F.expr("coalesce(sum(greatest(surplus, 0)), 0) AS c"),
-            F.expr("count_if(surplus = 0 AND differs) AS u"),
-            F.expr("coalesce(sum(greatest(-surplus, 0)), 0) AS d"),
+            F.expr("count_if(NOT is_new) AS olds"),
+            F.expr("count_if(is_new) AS news"),
+            F.expr("min(content) <> max(content) AS differs"),
+        )
+        .agg(
+            F.expr(f"{unmatched('news', 'olds')} AS c"),
+            F.expr("count_if(olds > 0 AND news > 0 AND differs) AS u"),
+            F.expr(f"{unmatched('olds', 'news')} AS d"),
         )
         .selectExpr("stack(3, 'c', c, 'u', u, 'd', d) AS (op, estimated_changes)")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from restitch.functions.sql import field_of
 from restitch.operators.diff import CHANGED_ROW
 from restitch.storage.workspace import materialize, materialize_summing
 
+_JUMPS_PER_PASS = 3
 _PENDING = "IF(at_root, 0, 1)"
 
 
@@ -18,9 +21,9 @@ def order_by_parent(changes: DataFrame, id_column: str, parent_column: str) -> D
     The wave is the length of the chain of parents above a row that have the same op, and the root is where that
     chain ends. Inserts are safe by rising wave and deletes by falling wave. Rows on or below a loop get nulls.
 
-    Every row points at an ancestor and jumps to that ancestor's ancestor in each pass, so chains of depth d take
-    about log2(d) passes. A pass rewrites only the rows that have not found their root. When it finds no new
-    ones, the rest are caught in loops.
+    Every row points at an ancestor, and each pass follows those pointers a few times and stores where that leads.
+    Their reach multiplies, so the number of passes grows with the logarithm of the depth. A pass rewrites only the
+    rows that have not found their root. When it finds no new ones, the rest are caught in loops.
     """
     nodes = materialize(
         changes.where("op <> 'u'").selectExpr(
@@ -45,7 +48,7 @@ def order_by_parent(changes: DataFrame, id_column: str, parent_column: str) -> D
     latest, pending = materialize_summing(linked, "hierarchy", _PENDING)
     settled = latest.limit(0)
     while pending:
-        advanced = _jump(latest.where("NOT at_root"), settled.union(latest))
+        advanced = reduce(_jump, [settled.union(latest)] * _JUMPS_PER_PASS, latest.where("NOT at_root"))
         settled = settled.union(latest.where("at_root"))
         latest, still_pending = materialize_summing(advanced, "hierarchy", _PENDING)
         if still_pending == pending:

@@ -81,34 +81,27 @@ def diff_images(digests: DataFrame, old_snap: int, new_snap: int) -> DataFrame:
 def _keyed_changes(images: DataFrame) -> DataFrame:
     """Pair the distinct versions of each key, and only then the images that hold those versions.
 
-    Equal images under one key are thus never compared with each other, however many there are.
+    Equal images under one key are thus never compared with each other, however many there are. No join is a full
+    outer one, so adaptive execution can split a key that many images share.
     """
-    old = images.where("NOT is_new").selectExpr("*", "row_digest AS old_version", "image_id AS before_id")
-    new = images.where("is_new").selectExpr("*", "row_digest AS new_version", "image_id AS after_id")
-    key = [*TABLE_ID, "key_digest"]
-    versions = (
-        old.select(*key, "old_version")
-        .distinct()
-        .join(new.select(*key, "new_version").distinct(), key, "full_outer")
+    old, new = images.where("NOT is_new"), images.where("is_new")
+    old_versions = old.selectExpr("key_digest", "row_digest AS old_version").distinct()
+    new_versions = new.selectExpr("key_digest", "row_digest AS new_version").distinct()
+    differing = (
+        old_versions.join(new_versions, "key_digest", "left")
         .where("NOT old_version <=> new_version")
-        # An absent side is looked up under the other side's digest: it finds nothing, as a null would,
-        # but without sending all inserts or all deletes to the same task.
-        .selectExpr(
-            *TABLE_ID,
-            "coalesce(old_version, new_version) AS old_version",
-            "coalesce(new_version, old_version) AS new_version",
-        )
+        # A deleted row is looked up under its old digest. That finds nothing, as a null would, but without
+        # sending all deletes to the same task.
+        .selectExpr("old_version", "coalesce(new_version, old_version) AS new_version")
     )
-    return (
-        versions.join(old.select("old_version", "before_id"), "old_version", "left")
-        .join(new.select("new_version", "after_id"), "new_version", "left")
-        .selectExpr(
-            *TABLE_ID,
-            "CASE WHEN before_id IS NULL THEN 'c' WHEN after_id IS NULL THEN 'd' ELSE 'u' END AS op",
-            "before_id",
-            "after_id",
-        )
+    updates_and_deletes = (
+        old.selectExpr(*TABLE_ID, "row_digest AS old_version", "image_id AS before_id")
+        .join(differing, "old_version")
+        .join(new.selectExpr("row_digest AS new_version", "image_id AS after_id"), "new_version", "left")
+        .selectExpr(*TABLE_ID, "IF(after_id IS NULL, 'd', 'u') AS op", "before_id", "after_id")
     )
+    inserted = new.join(old.select("key_digest").distinct(), "key_digest", "left_anti")
+    return updates_and_deletes.union(_one_sided(inserted))
 
 
 def _surplus_copies(images: DataFrame) -> DataFrame:

@@ -63,8 +63,8 @@ def with_encoded_fields(images: DataFrame, zone: str | None = None) -> DataFrame
     is no JSON object.
     """
     kind = json_text.lossless_kind("members[name]", "content")
-    read = f"""zip_with(map_keys(members), CAST(map_values(members) AS ARRAY<STRING>), (name, content) ->
-        named_struct('name', name, 'content', content, 'kind', {kind}, 'source_type', column_types[name].source_type))"""
+    read = f"""zip_with(map_keys(members), CAST(map_values(members) AS ARRAY<STRING>), (name, content) -> named_struct(
+        'name', name, 'content', content, 'kind', {kind}, 'source_type', column_types[name].source_type))"""
     encoded = encode_text("f.content", "f.source_type", "column_types[f.name].precision", zone)
     converted = f"""transform(array({encoded}), encoded -> named_struct(
         'name', f.name,

@@ -12,8 +12,8 @@ from restitch.functions import json_text
 from restitch.functions.comparison import RowEquality
 from restitch.functions.sql import field_of, literal, quoted
 
-# Fences per range for `split_ranges`. The widest gap between them is expected to be 2% of a range.
-FENCES_PER_RANGE = 512
+# Rows picked as fences per range of `split_ranges`. The widest gap between them is 1% to 2% of a range.
+FENCES_PER_RANGE = 1024
 
 
 def changed_ranges(
@@ -28,14 +28,11 @@ def changed_ranges(
     if not widths or any(wider <= narrower or wider % narrower for wider, narrower in pairwise(widths)):
         raise ValueError("widths must decrease, and each must divide the one before it")
 
-    def start_of(value: str, width: int | str) -> str:
-        return f"{value} - pmod({value}, {width})"
-
     fingerprint = RowEquality(new, json_columns).fingerprint("row")
     both = old.selectExpr("struct(*) AS row", "false AS is_new").union(new.selectExpr("struct(*)", "true"))
     leaves = (
         both.selectExpr("is_new", f"CAST({field_of('row', key)} AS BIGINT) AS id", f"{fingerprint} AS fingerprint")
-        .groupBy(F.expr(f"{start_of('id', widths[-1])} AS leaf"))
+        .groupBy(F.expr(f"{_start_of('id', widths[-1])} AS leaf"))
         .agg(
             F.expr("count_if(NOT is_new) AS old_rows"),
             F.expr("count_if(is_new) AS new_rows"),
@@ -48,14 +45,14 @@ def changed_ranges(
     )
     ranges = (
         leaves.selectExpr("*", f"inline(array({levels}))")
-        .groupBy("width", "parent_width", F.expr(f"{start_of('leaf', 'width')} AS range_start"))
+        .groupBy("width", "parent_width", F.expr(f"{_start_of('leaf', 'width')} AS range_start"))
         .agg(
             F.expr("sum(old_rows) AS old_rows"),
             F.expr("sum(new_rows) AS new_rows"),
             F.expr("bool_or(differs) AS differs"),
         )
     )
-    siblings = f"PARTITION BY width, {start_of('range_start', 'parent_width')}"
+    siblings = f"PARTITION BY width, {_start_of('range_start', 'parent_width')}"
     return (
         ranges.selectExpr("*", f"bool_or(differs) OVER ({siblings}) AS parent_differs")
         .where(f"width = {widths[0]:d} OR parent_differs")
@@ -63,19 +60,32 @@ def changed_ranges(
     )
 
 
+def rows_in_changed_ranges(rows: DataFrame, ranges: DataFrame, key: str, width: int) -> DataFrame:
+    """The rows that lie in a differing range of ``width``, out of stored `changed_ranges`.
+
+    Few such ranges are broadcast, by their stored size, and then the rest of the table is never shuffled.
+    """
+    differing = ranges.where(f"width = {width:d} AND differs").selectExpr("range_start AS _range_start")
+    return rows.join(differing, F.expr(f"{_start_of(quoted(key), width)} = _range_start"), "left_semi")
+
+
+def _start_of(value: str, width: int | str) -> str:
+    return f"{value} - pmod({value}, {width})"
+
+
 def split_ranges(rows: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
     """Cut rows into key ranges of near-equal size, each with ``range_no``, ``first_key`` and ``row_count``.
 
-    Rows with the same key stay together, and there are fewer ranges only if there are fewer keys. The table is
-    neither sorted nor shuffled. One scan of the key columns picks a fixed number of keys as fences, a second
-    counts every row into the cell between two fences, and the cells are then dealt out to the ranges in order.
+    Rows with the same key stay together, and there are fewer ranges only if there are fewer keys. Only the key
+    columns are read, and they are neither sorted nor shuffled: a bounded number of keys is picked as fences, every
+    row is counted into the cell that starts at its fence, and the cells are dealt out to the ranges in order.
     """
     keyed = rows.selectExpr(f"struct({', '.join(map(quoted, keys))}) AS key")
-    cell = _count_at_most("key", _fences(keyed, 2 * FENCES_PER_RANGE * ranges), 2 * FENCES_PER_RANGE * ranges)
+    fences, fence_count = _fences(keyed, FENCES_PER_RANGE * ranges)
     cells = (
-        keyed.selectExpr("key", f"{cell} AS cell")
-        .groupBy("cell")
-        .agg(F.expr("min(key) AS first_key"), F.expr("count(*) AS row_count"))
+        keyed.groupBy(F.expr(f"{_count_at_most('key', fences, fence_count)} AS cell"))
+        .agg(F.expr("count(*) AS row_count"))
+        .selectExpr("*", f"get({fences}, cell - 1) AS first_key")
     )
 
     # From here on there is at most one row per fence, so unpartitioned windows are safe.
@@ -97,12 +107,14 @@ def split_ranges(rows: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame
     )
 
 
-def _fences(keyed: DataFrame, limit: int) -> str:
-    """A constant, sorted array of the at most ``limit`` keys with the lowest hashes."""
-    chosen = keyed.orderBy(F.expr("xxhash64(key)")).limit(limit)
-    text = chosen.selectExpr(json_text.to_json("collect_set(key)")).first()[0]
-    key_type = keyed.schema["key"].dataType
-    return f"sort_array(from_json({literal(text)}, {literal(f'ARRAY<STRUCT<{key_type.toNullable().toDDL()}>>')}))"
+def _fences(keyed: DataFrame, wanted: int) -> tuple[str, int]:
+    """A constant sorted array of the lowest key and those of about ``wanted`` rows, picked by hash; and its size."""
+    total, lowest = keyed.selectExpr("count(*)", json_text.to_json("array(min(key))")).first()
+    picked = keyed.where(f"pmod(xxhash64(key), {max(total // wanted, 1)}) = 0")
+    count, others = picked.selectExpr("size(collect_set(key))", json_text.to_json("collect_set(key)")).first()
+    array_type = literal(f"ARRAY<STRUCT<{keyed.schema['key'].dataType.toNullable().toDDL()}>>")
+    arrays = ", ".join(f"from_json({literal(text)}, {array_type})" for text in (lowest, others))
+    return f"sort_array(concat({arrays}))", count + 1
 
 
 def _count_at_most(value: str, fences: str, limit: int) -> str:

@@ -26,7 +26,10 @@ _UNIQUE_RANK = "struct(NOT is_replica_identity, NOT all_not_null, size(attnums),
 
 @dataclass(frozen=True)
 class Catalog:
-    """The catalog of the new restore, with the schemas of `restitch.sources.catalog`. Names match exactly."""
+    """The catalog of the new restore, with the schemas of `restitch.sources.schemas`.
+
+    Names match exactly. A table or a membership that is listed twice counts once.
+    """
 
     tables: DataFrame
     publications: DataFrame
@@ -54,7 +57,7 @@ class Catalog:
 
     def table_columns(self) -> DataFrame:
         """`live_columns` for exactly the existing tables, with an empty array for a table without any."""
-        return self.tables.join(self.live_columns(), TABLE_ID, "left").selectExpr(
+        return self.tables.distinct().join(self.live_columns(), TABLE_ID, "left").selectExpr(
             *TABLE_ID, "coalesce(columns, array()) AS columns"
         )
 

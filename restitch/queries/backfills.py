@@ -11,6 +11,7 @@ from restitch.jobs.backfill import BackfillRun, dry_run, run_backfill
 from restitch.jobs.settings import Settings, load_settings, parse_settings
 from restitch.jobs.staging import describe_staged, listed_tables, stage_restore
 from restitch.jobs.tenants import run_tenant_backfill
+from restitch.jobs.verification import verify_output
 from restitch.plans.spec import TABLE_ID
 from restitch.queries.database import EVENTS, NEW, OLD, RESTORE_TIMES, TENANT_PUBLICATIONS, ZONE, Database
 from restitch.storage.files import SharedPath
@@ -60,6 +61,13 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_backfill(spark, backfill_settings(spark, data_dir)).report.select(*_RESULT, "rows_sent", "report_line")
 
 
+def verify_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the core publications, then prove per table that the stored events turn the old rows into the new."""
+    settings = backfill_settings(spark, data_dir, wall_time_zone=ZONE)
+    run_backfill(spark, settings)
+    return verify_output(spark, settings)
+
+
 def diff_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dry run: one list of the changes in all tables of the core publications. Failed tables are logged."""
     settings = parse_settings(Database(spark, data_dir).settings(new_folder(spark, "backfill")))

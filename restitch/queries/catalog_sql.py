@@ -1,21 +1,23 @@
 """What the queries of `restitch.queries.catalog` return, stated independently in DuckDB's SQL."""
 
 PUBLISHED_TABLES = """
-SELECT schema_name, table_name, count(*)::INT AS publication_count
+SELECT schema_name, table_name, count(DISTINCT pubname)::INT AS publication_count
 FROM cat_tables JOIN cat_publications USING (schema_name, table_name)
 WHERE pubname IN ('pub1', 'pub2', 'pub_tenants', 'pub_billing')
 GROUP BY ALL
 """
 
 _WITH_KEYS = """
-WITH live AS (SELECT * FROM cat_columns WHERE attnum > 0 AND NOT is_dropped),
+WITH existing AS (SELECT DISTINCT * FROM cat_tables),
+live AS (SELECT * FROM cat_columns WHERE attnum > 0 AND NOT is_dropped),
 entries AS (SELECT *, unnest(attnums) AS attnum, generate_subscripts(attnums, 1) AS place FROM cat_indexes),
 index_keys AS (
     SELECT index_id, string_agg(column_name, ',' ORDER BY place) AS key_columns, list(attnum) AS key_attnums,
            bool_and(not_null) AS all_not_null
     FROM entries JOIN live USING (schema_name, table_name, attnum) GROUP BY index_id),
 primaries AS (
-    SELECT * FROM (SELECT schema_name, table_name, min(index_id) AS index_id FROM cat_indexes WHERE is_primary GROUP BY ALL)
+    SELECT * FROM (SELECT schema_name, table_name, min(index_id) AS index_id
+                   FROM cat_indexes WHERE is_primary GROUP BY ALL)
     LEFT JOIN index_keys USING (index_id)),
 uniques AS (
     SELECT * FROM cat_indexes JOIN index_keys USING (index_id)
@@ -31,12 +33,12 @@ chosen AS (
 PRIMARY_KEYS = f"""{_WITH_KEYS}
 SELECT schema_name, table_name, index_id, coalesce(key_columns, '') AS key_columns,
        coalesce(len(key_attnums), 0)::INT AS key_width
-FROM cat_tables LEFT JOIN primaries USING (schema_name, table_name)
+FROM existing LEFT JOIN primaries USING (schema_name, table_name)
 """
 
 BEST_UNIQUE_KEYS = f"""{_WITH_KEYS}
 SELECT schema_name, table_name, index_id, key_columns, is_replica_identity, all_not_null
-FROM cat_tables JOIN uniques USING (schema_name, table_name)
+FROM existing JOIN uniques USING (schema_name, table_name)
 """
 
 COLUMN_ROLES = f"""{_WITH_KEYS}
@@ -47,7 +49,7 @@ SELECT schema_name, table_name, attnum,
             THEN coalesce(time_precision, 6) END AS effective_precision,
        coalesce(list_contains(key_attnums, attnum), false) AS is_key,
        coalesce(NOT list_contains(key_attnums, attnum), false) AS is_compared
-FROM cat_tables JOIN live USING (schema_name, table_name) LEFT JOIN chosen USING (schema_name, table_name)
+FROM existing JOIN live USING (schema_name, table_name) LEFT JOIN chosen USING (schema_name, table_name)
 """
 
 DIFF_PLAN = f"""{_WITH_KEYS},
@@ -58,6 +60,6 @@ SELECT schema_name, table_name, coalesce(key_source, 'none') AS key_source, coal
        CASE WHEN key_attnums IS NULL THEN 'keyless' WHEN compares THEN 'keyed' ELSE 'keys_only' END AS diff_kind,
        coalesce(NOT all_not_null, false) AS nullable_key, coalesce(width, 0)::INT AS live_columns,
        publication_count IS NOT NULL AS selected
-FROM cat_tables LEFT JOIN chosen USING (schema_name, table_name) LEFT JOIN roles USING (schema_name, table_name)
+FROM existing LEFT JOIN chosen USING (schema_name, table_name) LEFT JOIN roles USING (schema_name, table_name)
 LEFT JOIN ({PUBLISHED_TABLES}) USING (schema_name, table_name)
 """

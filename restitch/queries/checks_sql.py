@@ -49,7 +49,8 @@ cells AS (
           FROM pairs))
 SELECT column_name, count(pair_no) AS pair_count,
        count(a) FILTER (b IS NULL) AS set_count, count(b) FILTER (a IS NULL) AS cleared_count,
-       count(*) FILTER (a <> b) AS altered_count, count(*) FILTER (b IS DISTINCT FROM a AND differences = 1) AS sole_count
+       count(*) FILTER (a <> b) AS altered_count,
+       count(*) FILTER (b IS DISTINCT FROM a AND differences = 1) AS sole_count
 FROM (SELECT unnest({DEVICES.value_names}) AS column_name) LEFT JOIN cells USING (column_name)
 GROUP BY column_name
 """

@@ -64,7 +64,8 @@ def diff_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_keys_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roles granted and revoked. All columns are key, so there are no updates."""
-    return Database(spark, data_dir).changes(ROLE_GRANTS).selectExpr(*changed_values(ROLE_GRANTS.keys), "op")
+    changes = diff.diff_as_sets(*Database(spark, data_dir).pair(ROLE_GRANTS))
+    return changes.selectExpr(*changed_values(ROLE_GRANTS.keys), "op")
 
 
 def diff_keyless(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restitch.operators.diff import changed_values, side_values
+from restitch.operators.diff import changed_values, diff_as_sets, side_values
 from restitch.operators.events import EventOptions, snapshot_events, to_events, with_envelope, with_table
 from restitch.queries.database import EVENTS, LEDGER, NAME, NEW, ROLE_GRANTS, Database
 from restitch.sinks.batches import pack_lanes
@@ -30,7 +30,8 @@ def event_static_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope of each changed role grant, flattened. The event time is given in a local zone and cut to ms."""
     options = EventOptions(NAME, event_time="2025-08-22T19:30:00.123999+05:30")
-    wrapped = with_envelope(with_table(Database(spark, data_dir).changes(ROLE_GRANTS), ROLE_GRANTS), options)
+    changes = diff_as_sets(*Database(spark, data_dir).pair(ROLE_GRANTS))
+    wrapped = with_envelope(with_table(changes, ROLE_GRANTS), options)
     return wrapped.selectExpr(
         *changed_values(ROLE_GRANTS.keys),
         "op",

@@ -6,7 +6,8 @@ WITH held AS (
     SELECT account_id, line_no, snap, struct_pack(amount, currency, stage, booked_at, value_date, memo) AS content
     FROM ledger_lines),
 grid AS (
-    SELECT *, unnest((SELECT list(DISTINCT snap) FROM held)) AS snap FROM (SELECT DISTINCT account_id, line_no FROM held)),
+    SELECT *, unnest((SELECT list(DISTINCT snap) FROM held)) AS snap
+    FROM (SELECT DISTINCT account_id, line_no FROM held)),
 states AS (
     SELECT *, lag(snap) OVER by_key AS from_snap, lag(content) OVER by_key AS earlier
     FROM grid LEFT JOIN held USING (account_id, line_no, snap)
@@ -28,7 +29,8 @@ ends AS (
     SELECT account_id, line_no, first(content ORDER BY snap) AS b, last(content ORDER BY snap) AS a
     FROM states GROUP BY ALL)
 SELECT account_id, line_no, op_path,
-       CASE WHEN b IS NOT DISTINCT FROM a THEN NULL WHEN b IS NULL THEN 'c' WHEN a IS NULL THEN 'd' ELSE 'u' END AS net_op
+       CASE WHEN b IS NOT DISTINCT FROM a THEN NULL
+            WHEN b IS NULL THEN 'c' WHEN a IS NULL THEN 'd' ELSE 'u' END AS net_op
 FROM paths JOIN ends USING (account_id, line_no)
 """
 

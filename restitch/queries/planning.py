@@ -12,10 +12,12 @@ from restitch.operators import diff, estimates, traffic
 from restitch.operators.edit_pairing import learn_edits, pair_edits
 from restitch.operators.hierarchy import order_by_parent
 from restitch.operators.key_discovery import discover_keys
-from restitch.operators.ranges import changed_ranges, split_ranges
+from restitch.operators.ranges import changed_ranges, rows_in_changed_ranges, split_ranges
 from restitch.queries.database import ACCESS_LOG, ACCOUNTS, DEVICES, LEDGER, NEW, OLD, ROLE_GRANTS, Database
 from restitch.storage.workspace import materialize
 
+_RANGE_WIDTHS = (1_048_576, 65_536, 4_096, 256, 16)
+
 
 def estimate_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many inserts, updates and deletes a backfill would send for each of the three longest tables."""
@@ -52,7 +54,15 @@ def estimate_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def locate_changed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of account ids, from about a million wide down to 16, that need a full comparison."""
     old, new = Database(spark, data_dir).accounts()
-    return changed_ranges(old, new, "account_id", [16**level for level in (5, 4, 3, 2, 1)], ACCOUNTS.json_columns)
+    return changed_ranges(old, new, "account_id", _RANGE_WIDTHS, ACCOUNTS.json_columns)
+
+
+def diff_changed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changed accounts, found by joining whole rows only inside the id ranges whose hashes differ."""
+    sides, width = Database(spark, data_dir).accounts(), _RANGE_WIDTHS[-1]
+    ranges = materialize(changed_ranges(*sides, "account_id", [width], ACCOUNTS.json_columns), "changed-ranges")
+    old, new = (rows_in_changed_ranges(side, ranges, "account_id", width) for side in sides)
+    return diff.diff_table(old, new, ACCOUNTS).selectExpr(*diff.changed_values(ACCOUNTS.keys), "op")
 
 
 def split_table_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

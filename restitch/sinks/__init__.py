@@ -4,6 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# This is the only package whose Python runs inside tasks. Its code travels with them, so executors need no copy
-# of the library.
+# This package's functions run inside tasks. Their code travels with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

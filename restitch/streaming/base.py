@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -25,6 +28,22 @@ def arriving_files(spark: SparkSession, path: str, schema: StructType, max_bytes
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
+def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row to arrive for each value of ``keys``, which Spark's state store remembers for good.
+
+    A streaming ``dropDuplicates`` sends every copy through the shuffle, so a row that repeats very often would
+    swamp one task. Each chunk of rows is therefore thinned out where it is read.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            places = pa.table(chunk.select(keys)).append_column("place", pa.array(np.arange(len(chunk))))
+            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield chunk.take(firsts["place_min"].combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
+
+
 class StreamJob(ABC):
     """A job that consumes ``stream`` and keeps its progress and results below ``folder``."""
 

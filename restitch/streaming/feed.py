@@ -9,7 +9,7 @@ from restitch.operators import replica, traffic
 from restitch.operators.feed import parse_messages, table_events
 from restitch.plans.spec import TableSpec
 from restitch.storage.table import StoredTable
-from restitch.streaming.base import AppendingJob, FoldingJob
+from restitch.streaming.base import AppendingJob, FoldingJob, first_arrivals
 
 
 class Deduplication(AppendingJob):
@@ -23,7 +23,7 @@ class Deduplication(AppendingJob):
     def routed(self, rows: DataFrame) -> DataFrame:
         """See `AppendingJob.routed`."""
         identity = "to_json(array(topic, message_key, IF(message_key IS NULL, CAST(seq_no AS STRING), body)))"
-        return (
+        bodies_and_receipts = (
             rows.where("body IS NOT NULL")
             .selectExpr("*", f"unhex(sha2({identity}, 256)) AS copy_set")
             .selectExpr(
@@ -32,8 +32,8 @@ class Deduplication(AppendingJob):
                 "stack(2, 'bodies', NULL, message_key, body, 'receipts', seq_no, NULL, NULL)"
                 " AS (route, seq_no, message_key, body)",
             )
-            .dropDuplicates(["copy_set", "seq_no"])
         )
+        return first_arrivals(bodies_and_receipts, ["copy_set", "seq_no"])
 
     def bodies(self) -> DataFrame:
         """The ``topic``, ``message_key`` and ``body`` of each set of copies."""
@@ -76,7 +76,7 @@ class ChangeRates(FoldingJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         """See `FoldingJob.prepare`."""
         valid = parse_messages(rows).where("verdict = 'valid'")
-        return traffic.rate_counts(valid, self.late_after_ms).dropDuplicates(["seq_no"]).drop("seq_no")
+        return first_arrivals(traffic.rate_counts(valid, self.late_after_ms), ["seq_no"]).drop("seq_no")
 
     def fold(self, rows: DataFrame) -> DataFrame:
         """See `FoldingJob.fold`."""
@@ -92,7 +92,7 @@ class OutageWatch(FoldingJob):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """See `FoldingJob.prepare`."""
-        return traffic.arrival_periods(rows.select("seq_no", "topic", "enqueued_at").dropDuplicates(["seq_no"]))
+        return traffic.arrival_periods(first_arrivals(rows.select("seq_no", "topic", "enqueued_at"), ["seq_no"]))
 
     def fold(self, rows: DataFrame) -> DataFrame:
         """See `FoldingJob.fold`."""
@@ -116,7 +116,7 @@ class SupersededChanges(FoldingJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         """See `FoldingJob.prepare`."""
         newer = table_events(rows, self.table).where(f"ts_ms > {self.backfill_ms:d}")
-        return newer.select("seq_no", "key", "ts_ms", "op").dropDuplicates(["seq_no"])
+        return first_arrivals(newer.select("seq_no", "key", "ts_ms", "op"), ["seq_no"])
 
     def contributions(self, batch: DataFrame) -> DataFrame:
         """Events are reduced per key before the join, so a busy row meets the backfill once."""

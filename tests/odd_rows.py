@@ -15,42 +15,62 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 NOT_OBJECTS = [
-    None, "", " ", "null", "7", '"text"', '[{"id": 1}]', '{"id": 1', '{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1}]',
-    '{"id": 1}, 2', "{'id': 1}", '{"id": NaN}', '{"id": 01}', '{"id": 1.}', '{"id": -}', '{"id": +1}', "{1: 2}",
-    '{"id": 1,}', '{"id": "a\tb"}', '{"id": \x011\x01}', '{"id": 1 2}', '{"id": "\\x"}', '﻿{"id": 1}',
+    *(None, "", " ", "null", "7", '"text"', '[{"id": 1}]'),
+    *('{"id": 1', '{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1}]', '{"id": 1}, 2', '﻿{"id": 1}'),
+    *('{"id": NaN}', '{"id": 01}', '{"id": 1.}', '{"id": -}', '{"id": +1}', '{"id": 1 2}', '{"id": \x011\x01}'),
+    *("{'id': 1}", "{1: 2}", '{"id": 1,}', '{"id": "a\tb"}', '{"id": "\\x"}'),
 ]
 
-# Pairs of JSON values: first those that are equal although spelled differently, then those that differ narrowly.
 JSON_PAIRS = [
-    ("100", "1e2"), ("0.5", "5E-1"), ("-0.0", "0"), ("1.50", "1.5"), ('"\\u00e9\\/"', '"é/"'), ("[1,\n2]", "[1, 2.0]"),
-    ('{"a": 1, "b": {"c": 2, "d": [3]}}', '{"b":{"d":[3.0],"c":2},"a":1}'), ('{"a": 1, "a": 2}', '{"a": 2}'),
-    ("1" + "0" * 45, "1e45"), ("1e400", "10e399"),
-    ("1", '"1"'), ("1", "true"), ("10", "1"), ("-1", "1"), ("0.01", "0.1"), ("[1, 2]", "[2, 1]"), ("null", '"null"'),
-    ('{"a": null}', "{}"), ("1" + "0" * 45, "1" + "0" * 44 + "1"), ("[0.1000000000000000055511151231257827021181583404541]", "[0.1]"),
-    ('"a \\" 1.0"', '"a \\" 1"'), ('"é"', '"é"'),
+    # Equal, although spelled differently.
+    ("100", "1e2"),
+    ("0.5", "5E-1"),
+    ("-0.0", "0"),
+    ("1.50", "1.5"),
+    ("1" + "0" * 45, "1e45"),
+    ("1e400", "10e399"),
+    ('"\\u00e9\\/"', '"é/"'),
+    ("[1,\n2]", "[1, 2.0]"),
+    ('{"a": 1, "b": {"c": 2, "d": [3]}}', '{"b":{"d":[3.0],"c":2},"a":1}'),
+    ('{"a": 1, "a": 2}', '{"a": 2}'),
+    # Narrowly different.
+    ("1", '"1"'),
+    ("1", "true"),
+    ("10", "1"),
+    ("-1", "1"),
+    ("0.01", "0.1"),
+    ("1" + "0" * 45, "1" + "0" * 44 + "1"),
+    ("[0.1000000000000000055511151231257827021181583404541]", "[0.1]"),
+    ("[1, 2]", "[2, 1]"),
+    ("null", '"null"'),
+    ('{"a": null}', "{}"),
+    ('"a \\" 1.0"', '"a \\" 1"'),
+    ('"é"', '"é"'),
 ]
 
 DATES = [
-    "2025-08-22", "1969-12-31", "0001-01-01", "9999-12-31", "1582-10-10", "0000-01-01", "2025-02-29", "2025-8-22", "2025",
-    "2025-08-22\n", " 2025-08-22", "2025-08-22 BC", "infinity", "٢٠٢٥-08-22", "",
+    *("2025-08-22", "1969-12-31", "0001-01-01", "9999-12-31", "1582-10-10", "0000-01-01", "2025-02-29"),
+    *("2025-8-22", "2025", "2025-08-22\n", " 2025-08-22", "2025-08-22 BC", "infinity", "202٥-08-22", ""),
 ]
 TIMES = [
-    "00:00:00", "23:59:59.9999999", "12:34:56.5", "12:34:56.0000001", "24:00:00", "12:60:00", "12:34", "12:34:56.",
-    "12:34:56\n", " 12:34:56Z\t", "12:34:56.5-08", "12:34:56-00:00", "12:34:56+05:41:16", "12:34:56+23:59", "12:34:56+24",
-    "12:34:56+0530", "12:34:56z", " 12:34:56",
+    *("00:00:00", "23:59:59.9999999", "12:34:56.5", "12:34:56.0000001", "24:00:00", "12:60:00", "12:34", "12:34:56."),
+    *("12:34:56.5-08", "12:34:56-00:00", "12:34:56+05:41:16", "12:34:56+23:59", "12:34:56+24", "12:34:56+0530"),
+    *("12:34:56\n", " 12:34:56Z\t", "12:34:56z", " 12:34:56"),
 ]
 TIMESTAMPS = [
-    "2025-03-09 02:30:00", "2025-11-02T01:30:00", "1969-12-31 23:59:59.9995", "2025-08-22 14:00:00.120", "1883-11-18 12:01:00",
-    "0001-01-01 00:00:00+01:00", "9999-12-31 23:59:59.999999", "9999-12-31 23:59:59-01:00", "2025-08-22t14:00:00",
-    "2025-08-22  14:00:00", "2025-02-30 00:00:00", "2025-08-22 14:00:00+99:99", "\t2025-08-22 14:00:00.1234567890123456789012Z ",
-    *(f"2025-08-22 {text}" for text in TIMES), *DATES,
+    *("2025-03-09 02:30:00", "2025-11-02T01:30:00", "1883-11-18 12:01:00", "1969-12-31 23:59:59.9995"),
+    *("0001-01-01 00:00:00+01:00", "9999-12-31 23:59:59.999999", "9999-12-31 23:59:59-01:00"),
+    *("2025-08-22t14:00:00", "2025-08-22  14:00:00", "2025-02-30 00:00:00", "2025-08-22 14:00:00+99:99"),
+    *("2025-08-22 14:00:00.120", "\t2025-08-22 14:00:00.1234567890123456789012Z "),
+    *(f"2025-08-22 {text}" for text in TIMES),
+    *DATES,
 ]
 WALL_TIMES = [
-    datetime(2025, 3, 9, 2), datetime(2025, 3, 9, 3), datetime(2025, 11, 2, 1), datetime(2025, 11, 2, 2),
-    datetime(1883, 11, 18, 12, 1), datetime(1969, 12, 31, 23, 59, 59, 999500), datetime(1, 1, 3), datetime(1582, 10, 10),
-    datetime(9999, 12, 29, 23, 59, 59, 999999),
+    *(datetime(2025, 3, 9, 2), datetime(2025, 3, 9, 3), datetime(2025, 11, 2, 1), datetime(2025, 11, 2, 2)),
+    *(datetime(1883, 11, 18, 12, 1), datetime(1969, 12, 31, 23, 59, 59, 999500)),
+    *(datetime(1, 1, 3), datetime(1582, 10, 10), datetime(9999, 12, 29, 23, 59, 59, 999999)),
 ]
-TEXTS = [None, "", " ", "NULL", '"', '""', "\\", "\\N", "a,b", "a\nb", "a\r\nb", "a\rb", "\n", "#a", " 😀", "[x]", "}"]
+TEXTS = [None, "", " ", "NULL", '"', '""', "\\", "\\N", "a,b", "a\nb", "a\r\nb", "a\rb", "\n", "#a", " 😀", "[x]", "}"]
 
 
 def write_with_odd_rows(source: Path, target: Path) -> None:
@@ -58,7 +78,8 @@ def write_with_odd_rows(source: Path, target: Path) -> None:
     added = {"nation": [], "region": [], **_accounts(), **_stored_tables(), **_tenant(), "feed_messages": _messages()}
     for name, rows in added.items():
         stored = pq.read_table(source / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([stored, pa.Table.from_pylist(rows, stored.schema)]), target / f"{name}.parquet")
+        odd = pa.Table.from_pylist(rows, stored.schema)
+        pq.write_table(pa.concat_tables([stored, odd]), target / f"{name}.parquet")
 
 
 def _accounts() -> dict[str, list[dict]]:
@@ -104,18 +125,21 @@ def _stored_tables() -> dict[str, list[dict]]:
         if values is not None
     ]
     for line_no, memos in enumerate(product(TEXTS, repeat=2)):
-        ledger += [{"account_id": -2, "line_no": line_no, "memo": memo, "snap": snap} for snap, memo in enumerate(memos, 1)]
+        key = {"account_id": -2, "line_no": line_no}
+        ledger += [key | {"memo": memo, "snap": snap} for snap, memo in enumerate(memos, 1)]
     for line_no, at in enumerate(WALL_TIMES):
-        ledger += [{"account_id": 2**63 - 1, "line_no": line_no + snap, "booked_at": at, "snap": snap} for snap in (1, 2)]
+        moving = {"account_id": 2**63 - 1, "booked_at": at}
+        ledger += [moving | {"line_no": line_no + snap, "snap": snap} for snap in (1, 2)]
 
     crowd = [(1, 1, None), (1, 1, None), (1, 2, 2), (1, None, 2), (2, 1, None), (2, 1, 3), (2, 2, 3), (2, 2, 3)]
     devices = [{"serial_no": "crowded", "snap": snap, "opt_001": a, "opt_118": b} for snap, a, b in crowd]
     devices += 2 * [{"serial_no": "gone", "snap": 1}, {"serial_no": "", "snap": 2}, {"snap": 1}, {"snap": 2}]
     devices += [{"serial_no": "twice", "opt_002": snap, "snap": snap} for snap in (1, 1, 2, 2, 2)]
+    grants = [{"account_id": -1, "role_code": text, "snap": 1 + n % 2} for n, text in enumerate(TEXTS[1:])]
     return {
         "ledger_lines": ledger,
         "devices": devices,
-        "role_grants": [{"account_id": -1, "role_code": text, "snap": 1 + n % 2} for n, text in enumerate(TEXTS[1:])],
+        "role_grants": grants + grants[:4] + [grants[0] | {"snap": 2}],
         "access_log": [{"http_status": 1, "snap": 1}, {"elapsed_ms": 1, "snap": 2}, {"endpoint": "later", "snap": 3}],
     }
 
@@ -127,7 +151,7 @@ def _tenant() -> dict[str, list[dict]]:
     time_images = [json.dumps({name: text for name, _, _ in times}) for text in [*TIMES, *TIMESTAMPS, 5, None, ["x"]]]
     id_and_value = [("id", "int8", None), ('a "b".c', "numeric", None)]
     old_values, new_values = (
-        [f'{{"id": {number}, "a \\"b\\".c": {pair[side]}, "dropped": {side}}}' for number, pair in enumerate(JSON_PAIRS)]
+        [f'{{"id": {id_}, "a \\"b\\".c": {pair[side]}, "dropped": {side}}}' for id_, pair in enumerate(JSON_PAIRS)]
         for side in (0, 1)
     )
     rows = [json.dumps({"id": key, 'a "b".c': value}) for key, value in product([1, None], [1, 2, 3])]
@@ -147,8 +171,8 @@ def _tenant() -> dict[str, list[dict]]:
     ids = count(-1, -100_003)
     for table_name, (columns, key, restores) in tables.items():
         table = {"schema_name": "odd.tenant", "table_name": table_name}
-        added["cat_tables"].append(table)
-        added["cat_publications"].append(table | {"pubname": "pub_tenants"})
+        added["cat_tables"] += [table] * 2
+        added["cat_publications"] += [table | {"pubname": "pub_tenants"}] * 2
         for attnum, (name, type_name, digits) in enumerate(columns, 1):
             column = {"attnum": attnum, "column_name": name, "type_name": type_name, "time_precision": digits}
             added["cat_columns"].append(table | column | {"not_null": False, "is_dropped": False})

@@ -105,7 +105,8 @@ class Tables:
         for row in sorted(self.rows("cat_columns"), key=lambda row: row["attnum"]):
             if row["attnum"] > 0 and not row["is_dropped"]:
                 precision = 6 if row["time_precision"] is None else row["time_precision"]
-                live[table_of(row)].append(Column(row["attnum"], row["column_name"], row["type_name"].lower(), precision))
+                column = Column(row["attnum"], row["column_name"], row["type_name"].lower(), precision)
+                live[table_of(row)].append(column)
         return live
 
     @cached_property
@@ -135,13 +136,16 @@ class Tables:
         return list(diff(*self.sides(name), (lambda row: pick(row, keys)) if keys else None))
 
     def ledger_changes(self, old: int = 1, new: int = 2) -> dict[tuple[int, int], Change]:
-        changes = diff(self.rows("ledger_lines", old), self.rows("ledger_lines", new), lambda row: pick(row, LEDGER_KEY))
+        sides = self.rows("ledger_lines", old), self.rows("ledger_lines", new)
+        changes = diff(*sides, lambda row: pick(row, LEDGER_KEY))
         return {pick(change.row, LEDGER_KEY): change for change in changes}
 
     def encoded(self, name: str, row: dict | None, zone: str | None = None) -> dict | None:
         """A row of a stored table as a parsed event holds it."""
+        if row is None:
+            return None
         columns = self.columns["public", name]
-        return row and {each.name: encode_value(row[each.name], each.type_name, each.precision, zone) for each in columns}
+        return {each.name: encode_value(row[each.name], each.type_name, each.precision, zone) for each in columns}
 
     def encoded_image(self, image: dict) -> dict:
         """The fields of an exported image as a parsed event holds them."""

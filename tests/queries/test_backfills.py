@@ -8,6 +8,7 @@ from restitch.jobs.tenants import run_tenant_backfill
 from restitch.queries import backfills, drills
 from restitch.queries.database import EVENTS, ZONE, Database
 from tests.compare import assert_rows
+from tests.plain.tables import typed_content
 from tests.plain.values import envelope
 
 STORED = ("accounts", "ledger_lines", "role_grants", "access_log", "devices", "nation", "region")
@@ -61,6 +62,17 @@ def test_run_summary(spark, tables, changes):
     assert_rows(backfills.run_summary(spark, tables.folder), expected)
 
 
+def test_verify_backfill(spark, tables, changes):
+    expected = []
+    for table in tables.published(["pub1", "pub2"]):
+        if table[1] in STORED:
+            (old, new), own = tables.sides(table[1]), [change for owner, _, change in changes if owner == table]
+            removed, added = [each.before for each in own if each.before], [each.after for each in own if each.after]
+            balances = Counter(map(typed_content, old + added)) == Counter(map(typed_content, new + removed))
+            expected.append((*table, len(old), len(removed), len(added), len(new), balances))
+    assert_rows(backfills.verify_backfill(spark, tables.folder), expected)
+
+
 def test_backfill_resume(spark, tables, changes):
     counts = Counter((*table, change.op) for table, _, change in changes)
     assert_rows(drills.backfill_resume(spark, tables.folder), ((*group, count) for group, count in counts.items()))

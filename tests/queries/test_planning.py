@@ -7,6 +7,7 @@ from itertools import combinations
 from statistics import fmean
 
 from restitch.queries import planning
+from restitch.queries.diffs_sql import ACCESS_LOG_CHANGES, LEDGER_CHANGES, ROLE_GRANT_CHANGES
 from tests.compare import assert_rows, rows_of
 from tests.plain.feed import messages
 from tests.plain.tables import LEDGER_KEY, LEDGER_VALUES, diff, grouped, pick
@@ -24,6 +25,11 @@ def test_locate_changed_ranges(spark, tables):
     assert_rows(planning.locate_changed_ranges(spark, tables.folder), expected)
 
 
+def test_diff_changed_ranges(spark, tables):
+    expected = ((change.row["account_id"], change.op) for change in tables.changes("accounts", ["account_id"]))
+    assert_rows(planning.diff_changed_ranges(spark, tables.folder), expected)
+
+
 def test_discover_row_keys(spark, tables):
     def found(condition):
         return len(tables.sql(f"SELECT 1 FROM ledger_lines WHERE snap IN (1, 2) {condition} LIMIT 1")) > 0
@@ -51,9 +57,9 @@ def test_split_table_ranges(spark, tables):
 
 
 def test_estimate_change_volume(spark, tables):
-    keys = {"ledger_lines": LEDGER_KEY, "role_grants": ("account_id", "role_code"), "access_log": ()}
-    counts = Counter((name, change.op) for name in keys for change in tables.changes(name, keys[name]))
-    expected = ((name, op, counts[name, op]) for name in keys for op in "cud")
+    diffs = {"ledger_lines": LEDGER_CHANGES, "role_grants": ROLE_GRANT_CHANGES, "access_log": ACCESS_LOG_CHANGES}
+    counts = Counter((name, op) for name, sql in diffs.items() for op in tables.sql(sql)["op"].to_pylist())
+    expected = ((name, op, counts[name, op]) for name in diffs for op in "cud")
     assert_rows(planning.estimate_change_volume(spark, tables.folder), expected)
 
 
@@ -102,7 +108,8 @@ def test_estimate_missed_events(spark, tables):
     }
     result = rows_of(planning.estimate_missed_events(spark, tables.folder))
     rows = sorted((topic, hour_of(start), *rest) for topic, start, *rest in result)
-    assert [row[:4] for row in rows] == sorted((t, hour, roles[hour], observed[t, hour]) for t in topics for hour in roles)
+    grid = [(topic, hour, roles[hour], observed[topic, hour]) for topic in sorted(topics) for hour in roles]
+    assert [row[:4] for row in rows] == grid
     assert all(math.isfinite(expected) and expected >= 0 for *_, expected in rows)
 
     def baseline(topic, hour):
@@ -110,9 +117,9 @@ def test_estimate_missed_events(spark, tables):
         alike = [each for each in trained if each % 24 == hour % 24]
         return fmean([observed[topic, each] for each in alike or trained] or [0])
 
-    held_out = [(count, expected, baseline(topic, hour)) for topic, hour, role, count, expected in rows if role == "test"]
-    model_error = sum((count - expected) ** 2 for count, expected, _ in held_out)
-    assert model_error <= 1.25 * sum((count - mean) ** 2 for count, _, mean in held_out)
+    held_out = [row for row in rows if row[2] == "test"]
+    model_error = sum((count - expected) ** 2 for *_, count, expected in held_out)
+    assert model_error <= 1.25 * sum((count - baseline(topic, hour)) ** 2 for topic, hour, _, count, _ in held_out)
 
 
 def test_pair_keyless_edits_pairs_real_surplus_rows_at_most_once(spark, tables):

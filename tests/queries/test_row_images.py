@@ -119,7 +119,8 @@ def test_check_schema_drift(spark, tables):
 
 
 def test_check_unconvertible_values(spark, tables):
-    strings = [each for each in texts(tables, "date", "time", "timetz", "timestamp", "timestamptz") if each[2] is not None]
+    fields = texts(tables, "date", "time", "timetz", "timestamp", "timestamptz")
+    strings = [each for each in fields if each[2] is not None]
     expected = []
     for (table, column), found in grouped(strings, lambda each: (table_of(each[0]), each[1])).items():
         bad = Counter(text for _, _, text in found if encode_text(text, column.type_name, zone=ZONE) is None)

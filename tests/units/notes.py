@@ -17,7 +17,8 @@ def hour(number: int) -> datetime:
 
 
 def event(op: str, ts_ms: int, id_: int | None, text: str | None = None) -> str:
-    return json.dumps({"payload": {"op": op, "ts_ms": ts_ms, "before" if op == "d" else "after": {"id": id_, "text": text}}})
+    side = "before" if op == "d" else "after"
+    return json.dumps({"payload": {"op": op, "ts_ms": ts_ms, side: {"id": id_, "text": text}}})
 
 
 def message(seq_no: int, body: str | None, key: str | None = None, at_hour: int = 0) -> tuple:

@@ -35,10 +35,8 @@ class Shop:
         table = {"schema_name": "shop", "table_name": name}
         self._catalog["tables"].append(table)
         self._catalog["publications"].append(table | {"pubname": "all"})
-        self._catalog["columns"] += [
-            table | {"attnum": attnum, "column_name": column, "type_name": "text", "not_null": False, "is_dropped": False}
-            for attnum, column in enumerate(new, 1)
-        ]
+        live = table | {"type_name": "text", "not_null": False, "is_dropped": False}
+        self._catalog["columns"] += [live | {"attnum": place, "column_name": each} for place, each in enumerate(new, 1)]
         flags = dict.fromkeys(["is_partial", "has_expressions", "is_replica_identity"], False)
         flags |= {"is_primary": key == "primary", "is_unique": key is not None, "is_valid": True}
         self._catalog["indexes"].append(table | flags | {"index_id": len(self._catalog["indexes"]), "attnums": [1]})

@@ -27,6 +27,10 @@ def run(spark, shop, **overrides):
     return run_backfill(spark, load_settings(spark, shop.settings_file(**overrides)))
 
 
+def folder_broker(uri):
+    return {"kind": "producer", "factory": "restitch.sinks.brokers:FolderProducer", "options": {"uri": uri}}
+
+
 def lines(backfill):
     return sorted(line for (line,) in rows_of(backfill.report.select("report_line")))
 
@@ -57,17 +61,16 @@ def test_failing_tables_publish_nothing_and_stop_nobody(spark, shop):
 def test_events_are_stored_and_delivered_in_batches_within_the_limit(spark, shop, tmp_path):
     shop.add("long", {"id": [0], "v": ["a"]}, {"id": list(range(200)), "v": ["b"] * 200})
     delivered = tmp_path / "delivered"
-    broker = {"kind": "producer", "factory": "restitch.sinks.brokers:FolderProducer", "options": {"uri": str(delivered)}}
-    events = run(spark, shop, max_batch_bytes=2000, broker=broker).events
-    batches = events.selectExpr("lane", "batch_no", "octet_length(value) AS size").groupBy("lane", "batch_no").sum("size")
+    events = run(spark, shop, max_batch_bytes=2000, broker=folder_broker(str(delivered))).events
+    sizes = events.selectExpr("lane", "batch_no", "octet_length(value) AS size")
+    batches = sizes.groupBy("lane", "batch_no").sum("size")
     assert 1500 < max(size for *_, size in rows_of(batches)) <= 2000
     assert_rows(read_produced(spark, str(delivered)), rows_of(events.select("key", "value")))
 
 
 def test_a_table_that_the_broker_refuses_is_not_complete(spark, shop):
     shop.add("changed", OLD, NEW)
-    broker = {"kind": "producer", "factory": "restitch.sinks.brokers:FolderProducer", "options": {"uri": "nowhere://x"}}
-    backfill = run(spark, shop, broker=broker)
+    backfill = run(spark, shop, broker=folder_broker("nowhere://x"))
     assert "Unrecognized filesystem" in backfill.results[0].error and backfill.events.isEmpty()
 
 
@@ -91,7 +94,8 @@ def test_a_restart_skips_complete_tables_and_retries_the_rest(spark, shop):
     shop.store("old", "first", NEW)
     run_backfill(spark, settings)
     files = sorted(shop.output.glob("events/*/*"))
-    assert lines(run_backfill(spark, settings)) == [f"shop.{n}: 3 rows sent" for n in ("first", "late", "second", "third")]
+    third_start = run_backfill(spark, settings)
+    assert lines(third_start) == [f"shop.{name}: 3 rows sent" for name in ("first", "late", "second", "third")]
     assert sorted(shop.output.glob("events/*/*")) == files and Outbox(spark, str(shop.output)).read().count() == 12
 
 
@@ -102,7 +106,8 @@ def test_a_folder_is_not_shared_with_another_backfill(spark, shop):
 
 
 def test_tables_and_columns_may_have_any_name(spark, shop):
-    names = ["row", "op", "before", "after", "key0", "c0", "c1", "side", "is_new", "copies", "a.b", "`'\" ${x}", "größe"]
+    names = ["row", "op", "before", "after", "key0", "c0", "c1", "side", "is_new", "copies"]
+    names += ["a.b", "`'\" ${x}", "größe"]
     old, new = ({name: ["same", value] for name in names} | {"row": ["1", "2"]} for value in ("old", "new"))
     for key in ("primary", "unique", None):
         shop.add(f"it's.a [{key}] table=%", old, new, key)
@@ -131,3 +136,7 @@ def test_the_commands(spark, shop, tmp_path, capsys):
 
     status, printed = command("backfill", old={"kind": "tables", "schema_suffix": "_fdw"})
     assert status == 1 and printed[0].startswith("shop.absent: Error") and printed[1] == "shop.changed: 3 rows sent"
+
+    assert command("verify") == (0, ["shop.changed: verified (3 old - 2 out + 2 in, 3 new)"])
+    shop.store("new", "changed", NEW | {"v": ["edited since", "x", "d"]})
+    assert command("verify") == (1, ["shop.changed: MISMATCH (3 old - 2 out + 2 in, 3 new)"])

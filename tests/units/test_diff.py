@@ -70,7 +70,8 @@ def test_an_empty_column_list_keeps_nothing(spark):
 
 def test_maps_and_variants_compare_by_content_at_any_depth(spark):
     def side(entries, number):
-        return spark.sql(f"SELECT array(named_struct('m', map(1, map({entries})))) AS deep, parse_json('{number}') AS v")
+        deep = f"array(named_struct('m', map(1, map({entries}))))"
+        return spark.sql(f"SELECT {deep} AS deep, parse_json('{number}') AS v")
 
     old = side("'a', 1, 'b', 2", "1.0")
     assert ops(diff.diff_as_bags(old, side("'b', 2, 'a', 1", "1"))) == ""
@@ -99,4 +100,5 @@ def test_bucketed_restores_are_compared_without_a_shuffle(spark, tmp_path):
     for name in ("bucketed_old", "bucketed_new"):
         writer = frame_of(spark, [(1, name)], SCHEMA).write.bucketBy(4, "id")
         writer.saveAsTable(name, path=str(tmp_path / name))
-    assert "Exchange" not in final_plan(diff.diff_table(spark.table("bucketed_old"), spark.table("bucketed_new"), PRIMARY))
+    changes = diff.diff_table(spark.table("bucketed_old"), spark.table("bucketed_new"), PRIMARY)
+    assert "Exchange" not in final_plan(changes)

@@ -26,7 +26,8 @@ def test_defaults():
 def test_a_database_is_its_own_catalog_and_its_password_stays_out_of_sight(monkeypatch):
     # The address and the password are made up for the test.
     monkeypatch.setenv("RESTORE_PASSWORD", "made-up")
-    new = {"kind": "jdbc", "url": "jdbc:postgresql://db.example/shop", "properties": {"password": "env:RESTORE_PASSWORD"}}
+    login = {"password": "env:RESTORE_PASSWORD"}
+    new = {"kind": "jdbc", "url": "jdbc:postgresql://db.example/shop", "properties": login}
     settings = parse_settings(MINIMAL | {"new": new, "catalog": None})
     assert settings.catalog is settings.new and settings.new.properties == {"password": "made-up"}
     assert "made-up" not in repr(settings)
@@ -35,7 +36,8 @@ def test_a_database_is_its_own_catalog_and_its_password_stays_out_of_sight(monke
 def test_brokers(tmp_path):
     kafka = {"kind": "kafka", "options": {"topic": "changes"}, "retries": 3}
     assert parse_settings(MINIMAL | {"broker": kafka}).broker == KafkaBroker({"topic": "changes"}, 3)
-    producer = {"kind": "producer", "factory": "restitch.sinks.brokers:FolderProducer", "options": {"uri": str(tmp_path)}}
+    factory = "restitch.sinks.brokers:FolderProducer"
+    producer = {"kind": "producer", "factory": factory, "options": {"uri": str(tmp_path)}}
     assert isinstance(parse_settings(MINIMAL | {"broker": producer}).broker.connect(), FolderProducer)
 
 

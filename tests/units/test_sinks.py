@@ -34,7 +34,9 @@ def send(producer, sizes):
 
 
 @pytest.mark.parametrize(
-    "batches", [[[40, 60], [1]], [[60], [60], [60]], [[0, 100, 0], [100]]], ids=["exact fit", "halves", "empty messages"]
+    "batches",
+    [[[40, 60], [1]], [[60], [60], [60]], [[0, 100, 0], [100]]],
+    ids=["exact fit", "over half", "empty messages"],
 )
 def test_batches_are_greedy(batches):
     sizes, producer = sum(batches, []), RecordingProducer()

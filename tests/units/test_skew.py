@@ -42,7 +42,7 @@ def test_table_facts_are_broadcast_only_while_small(spark, configure, monkeypatc
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     images = spark.range(3000).selectExpr(
-        "id AS image_id", "'s' AS schema_name", "CASE id WHEN 0 THEN 'cold' WHEN 1 THEN 'new' ELSE 'hot' END AS table_name"
+        "id AS image_id", "'s' AS schema_name", "decode(id, 0, 'cold', 1, 'new', 'hot') AS table_name"
     )
     facts = frame_of(spark, [("s", "hot", 1), ("s", "cold", 2)], "schema_name STRING, table_name STRING, fact INT")
     joined = skew.TableLookup(facts).join(images, "left")
