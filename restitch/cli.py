@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from restitch.jobs.backfill import dry_run, run_backfill
-from restitch.jobs.settings import SettingsError, load_settings
+from restitch.jobs.settings import SettingsError, load_settings, load_tenant_settings
 from restitch.jobs.staging import listed_tables, stage_restore
 from restitch.jobs.tenants import run_tenant_backfill
 from restitch.jobs.verification import verify_output
-from restitch.operators.events import DEFAULT_EVENT_TIME, EventOptions
 from restitch.plans.spec import TABLE_ID
 from restitch.session import build_session
 from restitch.sources.catalog import read_catalog
@@ -36,22 +35,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("restitch", description="Mend a change feed from two restores of a database.")
     commands = parser.add_subparsers(required=True)
-    parsers = {}
     for run in (plan, stage, diff, backfill, verify, tenants):
-        parsers[run] = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        parsers[run].set_defaults(run=run)
-        if run is not tenants:
-            parsers[run].add_argument("settings", help="the JSON settings file")
-    parsers[stage].add_argument("folder", help="a new folder for the staged tables")
-    add = parsers[tenants].add_argument
-    add("--images", required=True, help="the Parquet table of exported row images")
-    add("--catalog", required=True, help="the folder of exported catalog tables")
-    add("--publications", required=True, nargs="+", metavar="NAME")
-    add("--db", required=True, help="the database's name in events")
-    add("--output", required=True, help="a new folder for the events and the report")
-    add("--restores", nargs=2, type=int, default=(1, 2), metavar=("OLD", "NEW"), help="the two values of snap")
-    add("--event-time", default=DEFAULT_EVENT_TIME)
-    add("--wall-time-zone")
+        command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        command.add_argument("settings", help="the JSON settings file")
+        if run is stage:
+            command.add_argument("folder", help="a new folder for the staged tables")
     return parser
 
 
@@ -103,9 +92,11 @@ def verify(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def tenants(spark: SparkSession, options: argparse.Namespace) -> int:
     """Backfill any number of tables at once from exported row images."""
-    events = EventOptions(options.db, options.event_time, options.wall_time_zone)
-    images, catalog = spark.read.schema(ROW_IMAGES).parquet(options.images), read_catalog(spark, options.catalog)
-    report = run_tenant_backfill(images, catalog, options.publications, events, options.output, tuple(options.restores))
+    settings = load_tenant_settings(spark, options.settings)
+    images, catalog = spark.read.schema(ROW_IMAGES).parquet(settings.images), read_catalog(spark, settings.catalog)
+    report = run_tenant_backfill(
+        images, catalog, settings.publications, settings.events, settings.output, settings.snaps, settings.broker
+    )
     return _print_report(report)
 
 

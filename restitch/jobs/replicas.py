@@ -13,6 +13,8 @@ from restitch.plans.spec import TableSpec
 from restitch.storage.table import StoredTable
 from restitch.storage.workspace import materialize, materialize_summing
 
+_UP_TO_RESTORE = "up to restore "
+
 
 class Replica:
     """A stored copy of a table with a primary key, made of the versions of `restitch.operators.replica`.
@@ -115,13 +117,12 @@ class History:
     def load(self, rows: DataFrame, restores: Sequence[int]) -> None:
         """Start the history from the given restores of a series, unless it exists already."""
         if not self.store.exists():
-            label = self._label(restores[-1]) if restores else None
+            label = f"{_UP_TO_RESTORE}{restores[-1]}" if restores else None
             self.store.replace(series.version_history(rows, self.table, restores), label)
 
     def merge(self, restore: DataFrame, number: int) -> None:
-        """Merge the next restore, unless that has been done."""
-        self.store.replace(series.extend_history(self.store.read(), restore, number, self.table), self._label(number))
-
-    @staticmethod
-    def _label(number: int) -> str:
-        return f"restore {number}"
+        """Merge the next restore. One that the history has reached or passed is ignored."""
+        labels = (label for label in self.store.labels() if label.startswith(_UP_TO_RESTORE))
+        if all(int(label.removeprefix(_UP_TO_RESTORE)) < number for label in labels):
+            extended = series.extend_history(self.store.read(), restore, number, self.table)
+            self.store.replace(extended, f"{_UP_TO_RESTORE}{number}")

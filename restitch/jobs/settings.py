@@ -53,15 +53,36 @@ class Settings:
         return read_catalog(spark, self.catalog)
 
 
+@dataclass(frozen=True)
+class TenantSettings:
+    """Everything that a backfill from exported row images needs to know. ``snaps`` numbers old and new."""
+
+    images: str
+    snaps: tuple[int, int]
+    catalog: str
+    publications: tuple[str, ...]
+    events: EventOptions
+    output: str
+    broker: Broker | None = None
+
+
 def load_settings(spark: SparkSession, path: str) -> Settings:
     """Read and validate a settings file from any file system that Spark can reach."""
-    file = SharedPath(spark, path)
-    if not file.is_file():
-        raise SettingsError(f"there is no settings file {path}")
-    try:
-        return parse_settings(json.loads(file.read_text()))
-    except json.JSONDecodeError as error:
-        raise SettingsError(f"{path} is not JSON: {error}") from error
+    return parse_settings(_read_json(spark, path))
+
+
+def load_tenant_settings(spark: SparkSession, path: str) -> TenantSettings:
+    """Read and validate the settings file of a backfill from exported row images."""
+    with _Section(_read_json(spark, path), "settings") as root:
+        return TenantSettings(
+            images=root.take("images", str),
+            snaps=(root.take("old", int), root.take("new", int)),
+            catalog=root.take("catalog", str),
+            publications=tuple(root.texts("publications", list, [])),
+            events=_event_options(root),
+            output=root.take("output", str),
+            broker=_broker(root, root.at_least("max_batch_bytes", 1, MAX_BATCH_BYTES)),
+        )
 
 
 def parse_settings(document: Any) -> Settings:
@@ -76,13 +97,23 @@ def parse_settings(document: Any) -> Settings:
             publications=tuple(root.texts("publications", list, [])),
             events=_event_options(root),
             output=root.take("output", str),
-            broker=_broker(root.section("broker"), max_batch_bytes) if root.has("broker") else None,
+            broker=_broker(root, max_batch_bytes),
             null_safe_keys=root.take("null_safe_keys", bool, Settings.null_safe_keys),
             max_batch_bytes=max_batch_bytes,
             max_concurrent_tables=root.at_least("max_concurrent_tables", 1, Settings.max_concurrent_tables),
         )
 
 
+def _read_json(spark: SparkSession, path: str) -> Any:
+    file = SharedPath(spark, path)
+    if not file.is_file():
+        raise SettingsError(f"there is no settings file {path}")
+    try:
+        return json.loads(file.read_text())
+    except json.JSONDecodeError as error:
+        raise SettingsError(f"{path} is not JSON: {error}") from error
+
+
 def _event_options(root: _Section) -> EventOptions:
     event_time, zone = root.take("event_time", str, DEFAULT_EVENT_TIME), root.take("wall_time_zone", str, None)
     try:
@@ -120,8 +151,10 @@ def _restore(section: _Section) -> Restore:
         )
 
 
-def _broker(section: _Section, max_batch_bytes: int) -> Broker:
-    with section:
+def _broker(root: _Section, max_batch_bytes: int) -> Broker | None:
+    if not root.has("broker"):
+        return None
+    with root.section("broker") as section:
         options, retries = section.options("options"), section.at_least("retries", 0, DEFAULT_RETRIES)
         if section.choice("kind", ("kafka", "producer")) == "kafka":
             return KafkaBroker(options, retries)

@@ -18,6 +18,7 @@ from restitch.operators.image_diff import diff_images, digest_images, failed_tab
 from restitch.operators.images import column_types, image_text, with_encoded_fields
 from restitch.plans.catalog import Catalog
 from restitch.plans.spec import TABLE_ID
+from restitch.sinks.brokers import Broker
 from restitch.storage.workspace import materialize, write_table
 
 
@@ -28,11 +29,12 @@ def run_tenant_backfill(
     options: EventOptions,
     output: str,
     snaps: tuple[int, int] = (1, 2),
+    broker: Broker | None = None,
 ) -> DataFrame:
     """Write the events of all published tables to ``output/events``, and return the stored report.
 
     ``snaps`` names the old and the new restore. A table fails, and publishes nothing, if one of its images is no
-    JSON object or lacks a live column.
+    JSON object or lacks a live column. With a ``broker``, the stored events are delivered before the report is made.
     """
     started_at = datetime.now(UTC)
     images = images.where(F.col("snap").isin(*snaps))
@@ -40,6 +42,8 @@ def run_tenant_backfill(
     digests = materialize(digest_images(images, plans), "image-digests")
     changes = materialize(diff_images(digests, *snaps), "image-changes")
     events = write_table(image_events(changes, images, plans, options), f"{output}/events")
+    if broker:
+        broker.publish(events)
 
     counts = events.groupBy(*TABLE_ID).agg(*map(F.expr, OP_COUNTS))
     results = (
@@ -71,7 +75,8 @@ def image_events(changes: DataFrame, images: DataFrame, table_plans: DataFrame,
         f"array_join(transform({key_fields}, f -> IF(f.kind = 'null', '', f.text)), '|') AS row_key",
     )
     # Spark cannot foresee the size of the encoded images, so it is told not to broadcast them.
-    paired = sides.join(encoded.hint("merge"), "image_id").groupBy(*TABLE_ID, "op", "before_id", "after_id").agg(
+    joined = sides.join(encoded.hint("merge"), "image_id")
+    paired = joined.groupBy(*TABLE_ID, "op", "before_id", "after_id").agg(
         F.expr("max(IF(is_new, NULL, image)) AS before"),
         F.expr("max(IF(is_new, image, NULL)) AS after"),
         F.expr("max_by(key, is_new) AS key"),

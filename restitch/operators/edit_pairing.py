@@ -59,6 +59,8 @@ def learn_edits(keyed_changes: DataFrame, table: TableSpec) -> EditModel:
     rates = _change_rates(rows, len(table.value_names))
     outcomes = (
         _proposals(rows, rates)
+        # Rows that differ in nothing but their key teach nothing: without a key they would have cancelled out.
+        .where("cost > 0")
         .groupBy(F.expr("CAST(cost AS INT) + 0.5D AS cost"))
         .agg(F.expr("count_if(old_id = new_id) AS correct"), F.expr("count(*) AS proposed"))
     )
@@ -161,6 +163,7 @@ def _fit_odds(outcomes: np.ndarray) -> tuple[float, float]:
     """Logistic regression on rows of cost, correct and proposed pairs, by Newton's method.
 
     A light ridge keeps the fit finite when cost separates the two perfectly, and gives even odds without data.
+    More differences never make an edit likelier, so a rising fit is replaced by a flat one.
     """
     cost, correct, proposed = outcomes.T
     features, ridge = np.column_stack([np.ones_like(cost), cost]), 0.1
@@ -170,4 +173,6 @@ def _fit_odds(outcomes: np.ndarray) -> tuple[float, float]:
         gradient = features.T @ (correct - proposed * chance) - ridge * weights
         curvature = (features.T * (proposed * chance * (1 - chance))) @ features + ridge * np.eye(2)
         weights += np.linalg.solve(curvature, gradient)
+    if weights[1] > 0:
+        return math.log((correct.sum() + 1) / ((proposed - correct).sum() + 1)), 0.0
     return float(weights[0]), float(weights[1])

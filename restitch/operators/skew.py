@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restitch.plans.spec import TABLE_ID
@@ -16,18 +16,27 @@ ROWS_PER_SALT = 5_000
 
 # A table that is not among this many largest holds under a thousandth of the rows, and is joined unsalted.
 _SALTED_TABLES = 1_000
+_MOST_SALTS = 65_536
 
 _NOT_WORTH_SPREADING = 512 * 2**10
 _FULL_SPLIT = 128 * 2**20
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. Under dynamic allocation most of its cores may be yet to come."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
+
+
 def spread_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
     """Deal rows out over all cores if their files are too small to be split that far.
 
     JSON compresses so well that a few megabytes, in a single row group, can take minutes to parse. Anything
     larger than one full split per core is left alone, so this never shuffles much.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(rows.sparkSession)
     return rows.repartition(cores) if _NOT_WORTH_SPREADING < stored_bytes < cores * _FULL_SPLIT else rows
 
 
@@ -38,7 +47,7 @@ def repeat_rows(rows: DataFrame, copies: str, spread_by: str, chunk_size: int =
     partition count is explicit because the chunks are tiny, and adaptive execution would gather them again.
     """
     chunks = rows.selectExpr("*", f"explode(sequence(0L, {copies} - 1, {chunk_size}L)) AS _done")
-    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, spread_by, "_done")
+    spread = chunks.repartition(core_count(rows.sparkSession), spread_by, "_done")
     in_chunk = f"CAST(least({copies} - _done, {chunk_size}) AS INT)"
     return spread.selectExpr("*", f"explode(array_repeat(true, {in_chunk})) AS _copy").drop("_done", "_copy")
 
@@ -64,7 +73,8 @@ class TableLookup:
             return images.join(self._facts.hint("shuffle_hash"), TABLE_ID, how)
 
         largest = images.groupBy(*TABLE_ID).count().orderBy(F.desc("count"), *TABLE_ID).limit(_SALTED_TABLES)
-        salts = F.broadcast(largest.selectExpr(*TABLE_ID, f"least(ceil(count / {ROWS_PER_SALT}), 65536) AS _salts"))
+        salt_count = f"least(ceil(count / {ROWS_PER_SALT}), {_MOST_SALTS})"
+        salts = F.broadcast(largest.selectExpr(*TABLE_ID, f"{salt_count} AS _salts"))
         salted = images.join(salts, TABLE_ID, "left").selectExpr(
             "* EXCEPT (_salts)", "pmod(xxhash64(image_id), coalesce(_salts, 1)) AS _salt"
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restitch.functions.sql import floor_div
+from restitch.operators.skew import core_count
 
 MS_PER_HOUR = 3_600_000
 
@@ -82,7 +83,7 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
         messages.groupBy("topic")
         .agg(F.expr(f"min({hour_no}) AS first_hour"), F.expr(f"max({hour_no}) AS last_hour"))
         .selectExpr("topic", "min(first_hour) OVER () AS first_hour", "max(last_hour) OVER () AS last_hour")
-        .repartition(messages.sparkSession.sparkContext.defaultParallelism, "topic")
+        .repartition(core_count(messages.sparkSession), "topic")
         .selectExpr("topic", "explode(sequence(first_hour, last_hour)) AS hour_no", "0L AS observed")
     )
     role = f"""CASE WHEN sum(observed) OVER (PARTITION BY hour_no) = 0 THEN 'silent'

@@ -152,6 +152,10 @@ class Database:
         """The accounts of the new restore."""
         return self.restore(NEW).read(self.spark, ACCOUNTS)
 
+    def spread_accounts(self, accounts: DataFrame) -> DataFrame:
+        """Accounts made ready for work that parses the JSON of every one of them."""
+        return self._for_parsing(_ACCOUNT_FILES[NEW], accounts)
+
     def series(self, table: TableSpec) -> DataFrame:
         """All restores of a table that keeps them in one file, numbered by ``snap``."""
         return self._read(table.name, table.row_type.add(RESTORE_COLUMN, T.IntegerType()))

@@ -75,7 +75,8 @@ def diff_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_keyless_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts compared as if they had no key, across their JSON, maps, lists and structs."""
-    changes = diff.diff_as_bags(*Database(spark, data_dir).accounts(), ACCOUNTS.json_columns)
+    database = Database(spark, data_dir)
+    changes = diff.diff_as_bags(*map(database.spread_accounts, database.accounts()), ACCOUNTS.json_columns)
     return changes.selectExpr(*changed_values(["account_id"]), "op", *changed_values(["attrs"]))
 
 

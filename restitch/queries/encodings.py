@@ -86,7 +86,8 @@ def encode_interval_string(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account as the JSON image of an event, beside the fields of that image that were re-encoded."""
     json_text.allow_repeated_names(spark)
-    accounts = Database(spark, data_dir).new_accounts()
+    database = Database(spark, data_dir)
+    accounts = database.spread_accounts(database.new_accounts())
     encoded = encoding.encoded_image("row", accounts.schema, ACCOUNTS.columns)
     shown = """balance STRING, fee_rate STRING, opened_on INT, cutoff_time STRING, call_time STRING,
                created_at BIGINT, updated_at BIGINT, last_login STRING, grace_period STRING, badge STRING"""

@@ -38,6 +38,11 @@ class StoredTable:
         self._catch_up()
         return self._step_count > 0
 
+    def labels(self) -> frozenset[str]:
+        """The labels of all completed steps."""
+        self._catch_up()
+        return frozenset(self._labels)
+
     def has_applied(self, label: str) -> bool:
         """Whether a step with this label has been completed."""
         self._catch_up()

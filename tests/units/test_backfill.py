@@ -11,7 +11,8 @@ from restitch.jobs.outbox import Outbox
 from restitch.jobs.settings import SettingsError, load_settings
 from restitch.sinks.brokers import read_produced
 from restitch.sinks.faults import RunStopped, StoppingBroker
-from tests.compare import assert_rows, rows_of
+from restitch.sources.schemas import ROW_IMAGES
+from tests.compare import assert_rows, frame_of, rows_of
 from tests.plain.values import envelope
 from tests.units.shop import Shop
 
@@ -140,3 +141,18 @@ def test_the_commands(spark, shop, tmp_path, capsys):
     assert command("verify") == (0, ["shop.changed: verified (3 old - 2 out + 2 in, 3 new)"])
     shop.store("new", "changed", NEW | {"v": ["edited since", "x", "d"]})
     assert command("verify") == (1, ["shop.changed: MISMATCH (3 old - 2 out + 2 in, 3 new)"])
+
+
+def test_the_tenants_command(spark, shop, tmp_path, capsys):
+    for name in ("edited", "narrow"):
+        shop.add(name, None, NEW)
+    rows = [("edited", 7, '{"id": 1, "v": "a"}'), ("edited", 8, '{"v": "b", "id": 1.0}'), ("narrow", 7, '{"id": 1}')]
+    images, delivered = str(tmp_path / "images"), str(tmp_path / "delivered")
+    frame_of(spark, [(line, "shop", *row) for line, row in enumerate(rows)], ROW_IMAGES).write.parquet(images)
+    settings = shop.settings_file(images=images, old=7, new=8, broker=folder_broker(delivered))
+    assert cli.main(["tenants", settings], spark) == 1
+    assert capsys.readouterr().out.splitlines()[:2] == [
+        "shop.edited: 1 rows sent",
+        "shop.narrow: Error - image 2 lacks the columns v (unusable images: 1)",
+    ]
+    assert read_produced(spark, delivered).count() == 1

@@ -31,6 +31,12 @@ def test_discovered_keys_are_those_of_an_exhaustive_search(spark, seed, size):
     assert_rows(discover_keys([frame_of(spark, side, schema) for side in sides]), expected)
 
 
+def test_a_key_is_discovered_among_more_columns_than_one_pass_takes(spark):
+    padding = [f"0 AS constant{number}" for number in range(30)]
+    rows = spark.range(100).selectExpr("id % 10 AS ones", *padding, "id div 10 AS tens")
+    assert_rows(discover_keys([rows]), [("ones,tens", 2, False)])
+
+
 @pytest.mark.parametrize("key_count", [1, 15, 16, 19])
 def test_few_keys_still_fill_every_range(spark, key_count):
     rows = [(f"key {key:02}",) for key in range(key_count) for _ in range(2 if key < 9 else 1)]
