@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from restitch.jobs.backfill import dry_run, run_backfill
 from restitch.jobs.settings import SettingsError, load_settings, load_tenant_settings
-from restitch.jobs.staging import listed_tables, stage_restore
+from restitch.jobs.staging import stage_restore
 from restitch.jobs.tenants import run_tenant_backfill
 from restitch.jobs.verification import verify_output
 from restitch.plans.spec import TABLE_ID
@@ -58,7 +58,8 @@ def plan(spark: SparkSession, options: argparse.Namespace) -> int:
 def stage(spark: SparkSession, options: argparse.Namespace) -> int:
     """Copy the old side of all published tables and register it in Spark's catalog."""
     settings = load_settings(spark, options.settings)
-    tables = listed_tables(settings.read_catalog(spark).publications)
+    catalog = settings.read_catalog(spark)
+    tables = catalog.table_specs(catalog.publication_names())
     for table in stage_restore(spark, settings.old, tables, options.folder):
         print(f"staged {table.schema}.{table.name}")
     return 0

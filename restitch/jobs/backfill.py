@@ -4,23 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import reduce
-from threading import Event
-from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from restitch.jobs.concurrency import Result, map_concurrently
 from restitch.jobs.outbox import Outbox, TableResult
 from restitch.jobs.report import OP_COUNTS, main_message, write_report
 from restitch.jobs.settings import Settings
 from restitch.operators.diff import diff_table
-from restitch.operators.events import to_events, with_table
+from restitch.operators.events import EventOptions, to_events, with_table
 from restitch.plans.spec import TABLE_ID, TableSpec
 from restitch.sinks.batches import number_batches
 from restitch.sinks.lines import write_lines
@@ -29,8 +26,6 @@ from restitch.storage.workspace import write_table
 
 log = logging.getLogger(__name__)
 
-_Outcome = TypeVar("_Outcome")
-
 _RESULT_SCHEMA = pa.schema(
     {
         "schema_name": pa.string(),
@@ -120,40 +115,30 @@ def table_changes(spark: SparkSession, settings: Settings, table: TableSpec) ->
 
 def _publish_table(spark: SparkSession, settings: Settings, table: TableSpec, outbox: Outbox) -> TableResult:
     events = to_events(table_changes(spark, settings, table), table, settings.events)
-    counts, draft = Observation(), outbox.new_draft()
-    number_batches(events, settings.max_batch_bytes).observe(counts, *map(F.expr, OP_COUNTS)).write.parquet(str(draft))
-    if settings.broker and any(counts.get.values()):
+    observation, draft = Observation(), outbox.new_draft()
+    batched = number_batches(events, settings.max_batch_bytes)
+    batched.observe(observation, *map(F.expr, OP_COUNTS)).write.parquet(str(draft))
+    counts = observation.get
+    if settings.broker and any(counts.values()):
         settings.broker.publish(outbox.read(draft))
-    result = TableResult(table.schema, table.name, **counts.get)
+    result = TableResult(table.schema, table.name, **counts)
     outbox.complete(table, draft, result)
-    log.info("%s: %d events", table.full_name, sum(counts.get.values()))
+    log.info("%s: %d events", table.full_name, sum(counts.values()))
     return result
 
 
 def _for_each_table(
-    spark: SparkSession, tables: Sequence[TableSpec], work: Callable[[TableSpec], _Outcome], concurrency: int
-) -> list[_Outcome | TableResult]:
-    """Do ``work`` for several tables at a time, so that small ones fill the cores that large ones leave idle.
-
-    An error becomes that table's result. An interruption lets the running tables end and starts no more.
-    """
-    interrupted = Event()
+    spark: SparkSession, tables: Sequence[TableSpec], work: Callable[[TableSpec], Result], at_a_time: int
+) -> list[Result | TableResult]:
+    """Do ``work`` for every table. An error becomes that table's result instead of ending the run."""
 
-    def attempt(table: TableSpec) -> _Outcome | TableResult | None:
+    def attempt(table: TableSpec) -> Result | TableResult:
         try:
-            return None if interrupted.is_set() else work(table)
+            return work(table)
         except Exception as error:
-            log.error("%s failed: %s", table.full_name, main_message(error))
+            message = main_message(error)
+            log.error("%s failed: %s", table.full_name, message)
             log.debug("details for %s", table.full_name, exc_info=True)
-            return TableResult(table.schema, table.name, error=main_message(error))
-        except BaseException:
-            interrupted.set()
-            raise
-
-    with ThreadPoolExecutor(concurrency) as pool:
-        # Wrapping per table gives each its own copy of the caller's job group and other local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(attempt), table) for table in tables]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            interrupted.set()
+            return TableResult(table.schema, table.name, error=message)
+
+    return map_concurrently(spark, attempt, tables, at_a_time)

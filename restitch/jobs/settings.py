@@ -13,6 +13,7 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import SparkSession
 
+from restitch.jobs.concurrency import CONCURRENT_TABLES
 from restitch.operators.events import DEFAULT_EVENT_TIME, EventOptions, epoch_ms
 from restitch.plans.catalog import Catalog
 from restitch.sinks.batches import MAX_BATCH_BYTES
@@ -44,7 +45,7 @@ class Settings:
     broker: Broker | None = None
     null_safe_keys: bool = False
     max_batch_bytes: int = MAX_BATCH_BYTES
-    max_concurrent_tables: int = 8
+    max_concurrent_tables: int = CONCURRENT_TABLES
 
     def read_catalog(self, spark: SparkSession) -> Catalog:
         """The catalog of the new restore."""

@@ -10,10 +10,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from restitch.functions.sql import literal, quoted
+from restitch.jobs.concurrency import map_concurrently
 from restitch.plans.catalog import collect_tables
 from restitch.plans.spec import TABLE_ID, TableSpec
 from restitch.sources.restores import MissingTableError, Restore
@@ -51,31 +53,18 @@ def stage_restore(spark: SparkSession, restore: Restore, tables: Sequence[TableS
     for schema in sorted({table.schema for table in tables}):
         _empty_schema(spark, schema + STAGED_SUFFIX, folder)
 
-    staged = []
-    for number, table in enumerate(tables):
+    def stage(table: TableSpec) -> StagedTable | None:
         try:
             rows = restore.read(spark, table)
         except MissingTableError as error:
             log.info("skipped: %s", error)
-            continue
+            return None
         target = StagedTable(table.schema + STAGED_SUFFIX, table.name)
-        rows.write.saveAsTable(target.identifier, format="parquet", path=f"{folder}/table-{number}")
+        rows.write.saveAsTable(target.identifier, format="parquet", path=f"{folder}/{uuid4().hex}")
         spark.sql(f"ANALYZE TABLE {target.identifier} COMPUTE STATISTICS")
-        staged.append(target)
-    return staged
+        return target
 
-
-def _empty_schema(spark: SparkSession, schema: str, folder: str) -> None:
-    location = literal(f"{folder}/{schema}")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {location}")
-    listed = spark.sql(f"SHOW TABLES IN {quoted(schema)}").where("NOT isTemporary").collect()
-    earlier = [StagedTable(schema, row.tableName) for row in listed]
-    # Dropping a managed table would delete its files. Staging makes none, so it is somebody else's.
-    foreign = [table.name for table in earlier if spark.catalog.getTable(table.identifier).tableType != "EXTERNAL"]
-    if foreign:
-        raise RuntimeError(f"schema {schema} holds tables that were not staged: {', '.join(foreign)}")
-    for table in earlier:
-        spark.sql(f"DROP TABLE {table.identifier}")
+    return [target for target in map_concurrently(spark, stage, tables) if target]
 
 
 def describe_staged(spark: SparkSession, staged: Sequence[StagedTable]) -> DataFrame:
@@ -91,3 +80,16 @@ def describe_staged(spark: SparkSession, staged: Sequence[StagedTable]) -> DataF
 
     nothing = describe(StagedTable("", ""), spark.range(0)).limit(0)
     return reduce(DataFrame.union, (describe(table, spark.table(table.identifier)) for table in staged), nothing)
+
+
+def _empty_schema(spark: SparkSession, schema: str, folder: str) -> None:
+    location = literal(f"{folder}/{schema}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {location}")
+    listed = spark.sql(f"SHOW TABLES IN {quoted(schema)}").where("NOT isTemporary").collect()
+    earlier = [StagedTable(schema, row.tableName) for row in listed]
+    # Dropping a managed table would delete its files. Staging makes none, so it is somebody else's.
+    foreign = [table.name for table in earlier if spark.catalog.getTable(table.identifier).tableType != "EXTERNAL"]
+    if foreign:
+        raise RuntimeError(f"schema {schema} holds tables that were not staged: {', '.join(foreign)}")
+    for table in earlier:
+        spark.sql(f"DROP TABLE {table.identifier}")

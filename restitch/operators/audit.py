@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from restitch.functions.comparison import RowEquality
 from restitch.functions.sql import field_of, literal, quoted
-from restitch.operators.diff import CHANGED_ROW, count_copies, key_of, keys_repeat, match_rows, match_versions
+from restitch.operators.changes import CHANGED_ROW, key_of
+from restitch.operators.diff import keyed_versions, keys_repeat, match_rows, match_versions
 from restitch.plans.spec import TableSpec
 
 _FLOWS = ("old", "out", "in", "new")
@@ -119,8 +120,8 @@ def _count_pairs(pairs: DataFrame, equality: RowEquality, names: Sequence[str])
 
 def _count_repeated_keys(old: DataFrame, new: DataFrame, table: TableSpec, equality: RowEquality) -> DataFrame:
     """Partial counts where keys repeat. Rows are paired only under keys with at most two distinct ones."""
-    filled = [side.dropna(subset=[quoted(name) for name in table.keys]) for side in (old, new)]
-    versions = count_copies(*filled, table.json_columns).selectExpr("*", f"{key_of('row', table.keys)} AS key")
+    stored = keyed_versions(old, new, table.keys, table.json_columns)
+    versions = stored.selectExpr("*", f"{key_of('row', table.keys)} AS key")
     crowded = versions.groupBy("key").count().where("count > 2").select("key")
     pairs = match_versions(versions.join(crowded, "key", "left_anti"), equality, table.keys, "inner")
     return _count_pairs(pairs, equality, table.value_names).unionByName(

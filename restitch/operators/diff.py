@@ -1,6 +1,6 @@
 """The changes that turn one state of a table into another.
 
-Every function takes ``old`` and ``new`` with the same columns and returns ``op``, ``before`` and
+Every comparison takes ``old`` and ``new`` with the same columns and returns ``op``, ``before`` and
 ``after``. Values compare as in `restitch.functions.comparison`. A key with a null in it matches nothing.
 """
 
@@ -13,29 +13,10 @@ from pyspark.sql import functions as F
 
 from restitch.functions.comparison import RowEquality
 from restitch.functions.sql import any_of, field_of, quoted, struct_of
+from restitch.operators.changes import as_changes, keep_changes, one_sided
 from restitch.operators.skew import repeat_rows
 from restitch.plans.spec import TableSpec
-
-# The row that a change is about: the new one, or the old one if it was deleted.
-CHANGED_ROW = "coalesce(after, before)"
-
-
-def changed_values(names: Sequence[str]) -> list[str]:
-    """Select expressions for columns of the row that a change is about."""
-    return [
-        f"IF(after IS NULL, {field_of('before', name)}, {field_of('after', name)}) AS {quoted(name)}"
-        for name in names
-    ]
-
-
-def side_values(side: str, names: Sequence[str]) -> list[str]:
-    """Select expressions for columns of ``before`` or ``after``, named like ``before_amount``."""
-    return [f"{field_of(side, name)} AS {quoted(f'{side}_{name}')}" for name in names]
-
-
-def key_of(row: str, keys: Sequence[str]) -> str:
-    """The key columns of the struct ``row``, as a struct."""
-    return struct_of({name: field_of(row, name) for name in keys})
+from restitch.storage.workspace import materialize
 
 
 def diff_table(old: DataFrame, new: DataFrame, table: TableSpec, null_safe_keys: bool = False) -> DataFrame:
@@ -58,7 +39,7 @@ def diff_by_primary_key(
     by the key. Hashing the whole key spreads rows evenly however skewed its first column is.
     """
     pairs = match_rows(old, new, keys, "full_outer", json_columns)
-    return keep_changes(pairs, RowEquality(new, json_columns)).select("op", "before", "after")
+    return keep_changes(pairs, RowEquality(new, json_columns))
 
 
 def diff_by_unique_key(
@@ -74,7 +55,7 @@ def diff_by_unique_key(
     Either way they stay out of the join, where they would all meet in one task. The key columns are
     scanned at once for repeats; if there are any, every differing pair of rows is an update.
     """
-    null_key = any_of(f"{quoted(name)} IS NULL" for name in keys)
+    null_key = _has_null(keys)
     old_keyed, new_keyed = old.where(f"NOT {null_key}"), new.where(f"NOT {null_key}")
     compare = _diff_repeated_keys if keys_repeat(old, new, keys, json_columns) else diff_by_primary_key
     changes = compare(old_keyed, new_keyed, keys, json_columns)
@@ -95,8 +76,8 @@ def diff_as_bags(old: DataFrame, new: DataFrame, json_columns: Collection[str] =
 
 def diff_as_sets(old: DataFrame, new: DataFrame, json_columns: Collection[str] = ()) -> DataFrame:
     """Compare a link table: each distinct row that only one side holds is one insert or one delete."""
-    one_sided = count_copies(old, new, json_columns).where("old_copies = 0 OR new_copies = 0")
-    return _one_sided(one_sided.selectExpr("row", "IF(old_copies = 0, 'c', 'd') AS op"))
+    unmatched = count_copies(old, new, json_columns).where("old_copies = 0 OR new_copies = 0")
+    return one_sided(unmatched.selectExpr("row", "IF(old_copies = 0, 'c', 'd') AS op"))
 
 
 def diff_keys_only(
@@ -116,20 +97,21 @@ def diff_keys_only(
 
 def inserts(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only the inserts. Of the old side just the key columns are read."""
-    return as_changes(without_keys(new, old, keys), "c")
+    return as_changes(_without_keys(new, old, keys), "c")
 
 
 def deletes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only the deletes. Of the new side just the key columns are read."""
-    return as_changes(without_keys(old, new, keys), "d")
+    return as_changes(_without_keys(old, new, keys), "d")
 
 
 def updates(old: DataFrame, new: DataFrame, keys: Sequence[str], json_columns: Collection[str] = ()) -> DataFrame:
     """Only the updates, by a key that may hold nulls or repeat."""
-    if keys_repeat(old, new, keys, json_columns):
-        filled = [side.dropna(subset=[quoted(name) for name in keys]) for side in (old, new)]
-        return _diff_repeated_keys(*filled, keys, json_columns).where("op = 'u'")
-    return changed_pairs(old, new, keys, json_columns=json_columns).selectExpr("'u' AS op", "before", "after")
+    equality = RowEquality(new, json_columns)
+    if not keys_repeat(old, new, keys, json_columns):
+        return keep_changes(match_rows(old, new, keys, "inner", json_columns), equality)
+    versions = keyed_versions(old, new, keys, json_columns)
+    return _expand_pairs(match_versions(versions, equality, keys, "inner"), equality)
 
 
 def changed_pairs(
@@ -155,24 +137,6 @@ def match_rows(
     return befores.join(afters, list(join_keys), how).select("before", "after")
 
 
-def keep_changes(pairs: DataFrame, equality: RowEquality) -> DataFrame:
-    """Add ``op`` to pairs of ``before`` and ``after``, at least one of them present, and drop equal pairs."""
-    return pairs.where(f"before IS NULL OR after IS NULL OR {equality.differs()}").selectExpr(
-        "CASE WHEN before IS NULL THEN 'c' WHEN after IS NULL THEN 'd' ELSE 'u' END AS op", "*"
-    )
-
-
-def as_changes(rows: DataFrame, op: str) -> DataFrame:
-    """Every row as an insert (``'c'``) or as a delete (``'d'``)."""
-    return _one_sided(rows.selectExpr(f"'{op}' AS op", "struct(*) AS row"))
-
-
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``, with their columns in the same order."""
-    names = [quoted(name) for name in keys]
-    return rows.join(others.select(*names), list(keys), "left_anti").selectExpr(*map(quoted, rows.columns))
-
-
 def keys_repeat(old: DataFrame, new: DataFrame, keys: Sequence[str], json_columns: Collection[str] = ()) -> bool:
     """Whether a key without nulls occurs twice on one side. Runs a job over the key columns alone."""
     join_keys = _join_keys(RowEquality(new, json_columns), keys)
@@ -214,8 +178,16 @@ def count_copies(old: DataFrame, new: DataFrame, json_columns: Collection[str] =
     )
 
 
+def keyed_versions(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], json_columns: Collection[str] = ()
+) -> DataFrame:
+    """`count_copies` of the rows whose key holds no null, stored at once because it is read several times."""
+    filled = (side.where(f"NOT {_has_null(keys)}") for side in (old, new))
+    return materialize(count_copies(*filled, json_columns), "row-versions")
+
+
 def match_versions(versions: DataFrame, equality: RowEquality, keys: Sequence[str], how: str) -> DataFrame:
-    """Pair the old and new rows of a `count_copies` result by key; ``copies`` is what each pair stands for."""
+    """Pair the old and new rows of `keyed_versions` by key; ``copies`` is what each pair stands for."""
     join_keys = _join_keys(equality, keys, row="row")
     befores = versions.where("old_copies > 0").selectExpr(
         *join_keys.values(), "row AS before", "old_copies", "row_hash AS old_hash"
@@ -239,19 +211,29 @@ def _diff_repeated_keys(
     Two one-sided joins stand in for the full outer join, whose hot keys adaptive execution cannot split.
     """
     equality = RowEquality(new, json_columns)
-    versions = count_copies(old, new, json_columns)
+    versions = keyed_versions(old, new, keys, json_columns)
     pairs = match_versions(versions, equality, keys, "left").union(
         match_versions(versions, equality, keys, "right").where("before IS NULL")
     )
+    return _expand_pairs(pairs, equality)
+
+
+def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``, with their columns in the same order."""
+    names = [quoted(name) for name in keys]
+    return rows.join(others.select(*names), list(keys), "left_anti").selectExpr(*map(quoted, rows.columns))
+
+
+def _expand_pairs(pairs: DataFrame, equality: RowEquality) -> DataFrame:
     return repeat_rows(keep_changes(pairs, equality), "copies", "row_hash").select("op", "before", "after")
 
 
 def _expand(counted: DataFrame) -> DataFrame:
-    return _one_sided(repeat_rows(counted, "copies", "row_hash"))
+    return one_sided(repeat_rows(counted, "copies", "row_hash"))
 
 
-def _one_sided(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("op", "IF(op = 'd', row, NULL) AS before", "IF(op = 'c', row, NULL) AS after")
+def _has_null(keys: Sequence[str]) -> str:
+    return any_of(f"{quoted(name)} IS NULL" for name in keys)
 
 
 def _join_keys(equality: RowEquality, keys: Sequence[str], row: str | None = None) -> dict[str, str]:

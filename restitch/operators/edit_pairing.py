@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restitch.functions.comparison import RowEquality
-from restitch.operators.diff import CHANGED_ROW
+from restitch.operators.changes import CHANGED_ROW
 from restitch.plans.spec import TableSpec
 from restitch.storage.workspace import materialize
 

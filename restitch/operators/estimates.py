@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from restitch.functions.comparison import RowEquality
 from restitch.functions.sql import any_of, field_of, floor_div, quoted
-from restitch.operators.diff import CHANGED_ROW
+from restitch.operators.changes import CHANGED_ROW
 from restitch.plans.spec import TableSpec
 
 _MICROS_PER_DAY = 86_400_000_000

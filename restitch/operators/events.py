@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from restitch.functions import json_text
 from restitch.functions.encoding import encoded_image
 from restitch.functions.sql import field_of, literal, quoted, struct_of
-from restitch.operators.diff import CHANGED_ROW, as_changes, key_of
+from restitch.operators.changes import CHANGED_ROW, as_changes, key_of
 from restitch.plans.spec import TABLE_ID, TableSpec
 
 DEFAULT_EVENT_TIME = "2025-08-22T14:00:00Z"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from restitch.functions import json_text
 from restitch.functions.decoding import decoded_row, image_fields, undecoded_count
 from restitch.functions.sql import all_of, field_of, floor_div, literal, with_computed
-from restitch.operators.diff import key_of
+from restitch.operators.changes import key_of
 from restitch.operators.skew import with_previous
 from restitch.plans.spec import TableSpec
 

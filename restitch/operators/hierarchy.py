@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restitch.functions.sql import field_of
-from restitch.operators.diff import CHANGED_ROW
+from restitch.operators.changes import CHANGED_ROW
 from restitch.storage.workspace import materialize, materialize_summing
 
 _JUMPS_PER_PASS = 3

@@ -15,8 +15,8 @@ from restitch.operators.images import with_members
 from restitch.operators.skew import TableLookup, with_position
 from restitch.plans.spec import TABLE_ID
 
-# Equal images are numbered in blocks of 2^20 export lines, which bounds what one task has to sort.
-_BLOCK_BITS = 20
+# Equal images are numbered in blocks of 2^16 export lines, which bounds what one task has to sort.
+_BLOCK_BITS = 16
 
 
 def digest_images(images: DataFrame, table_plans: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from restitch.functions.comparison import RowEquality
 from restitch.functions.sql import field_of, literal, quoted, struct_of
-from restitch.operators.diff import CHANGED_ROW, key_of
+from restitch.operators.changes import CHANGED_ROW, key_of
 from restitch.plans.spec import TableSpec
 
 # A restored row has no time and is oldest. At the same time a backfill, which shows the outcome of all

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from restitch.functions.comparison import RowEquality
 from restitch.functions.sql import field_of, quoted
-from restitch.operators.diff import keep_changes, key_of
+from restitch.operators.changes import keep_changes, key_of
 from restitch.plans.spec import TableSpec
 
 

@@ -36,6 +36,10 @@ class Catalog:
     columns: DataFrame
     indexes: DataFrame
 
+    def publication_names(self) -> list[str]:
+        """The names of all publications."""
+        return self.publications.selectExpr("collect_set(pubname)").first()[0]
+
     def published_tables(self, publications: Sequence[str]) -> DataFrame:
         """The existing tables in any of the named publications, once each, with a ``publication_count``."""
         listed = self.publications.where(F.col("pubname").isin(list(publications)))

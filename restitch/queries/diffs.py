@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from restitch.functions.comparison import RowEquality
 from restitch.operators import diff
-from restitch.operators.diff import changed_values, side_values
+from restitch.operators.changes import changed_values, side_values
 from restitch.operators.image_diff import diff_images, digest_images
 from restitch.queries.database import ACCESS_LOG, ACCOUNTS, DEVICES, LEDGER, NEW, OLD, ROLE_GRANTS, Database
 from restitch.storage.workspace import materialize, new_folder, write_table

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restitch.jobs.backfill import run_backfill
-from restitch.operators.diff import changed_values
+from restitch.operators.changes import changed_values
 from restitch.operators.events import to_events
 from restitch.plans.spec import TABLE_ID
 from restitch.queries.backfills import backfill_settings

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restitch.operators.diff import changed_values, diff_as_sets, side_values
+from restitch.operators.changes import changed_values, side_values
+from restitch.operators.diff import diff_as_sets
 from restitch.operators.events import EventOptions, snapshot_events, to_events, with_envelope, with_table
 from restitch.queries.database import EVENTS, LEDGER, NAME, NEW, ROLE_GRANTS, Database
 from restitch.sinks.batches import pack_lanes

@@ -56,5 +56,5 @@ def backfill_undelivered_changes(spark: SparkSession, data_dir: str) -> DataFram
     )
     missed = materialize(undelivered_changes(database.changes(LEDGER, start, end), events, LEDGER), "undelivered")
     options = EventOptions(NAME, RESTORE_TIMES[end])
-    write_lines(to_events(missed.drop("key"), LEDGER, options), new_folder(spark, "undelivered-events"))
+    write_lines(to_events(missed, LEDGER, options), new_folder(spark, "undelivered-events"))
     return missed.select("key.*", "op", "reason", "last_seq_no")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from restitch.functions import json_text
 from restitch.functions.comparison import RowEquality
 from restitch.operators import diff, estimates, traffic
+from restitch.operators.changes import changed_values
 from restitch.operators.edit_pairing import learn_edits, pair_edits
 from restitch.operators.hierarchy import order_by_parent
 from restitch.operators.key_discovery import discover_keys
@@ -62,7 +63,7 @@ def diff_changed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     sides, width = Database(spark, data_dir).accounts(), _RANGE_WIDTHS[-1]
     ranges = materialize(changed_ranges(*sides, "account_id", [width], ACCOUNTS.json_columns), "changed-ranges")
     old, new = (rows_in_changed_ranges(side, ranges, "account_id", width) for side in sides)
-    return diff.diff_table(old, new, ACCOUNTS).selectExpr(*diff.changed_values(ACCOUNTS.keys), "op")
+    return diff.diff_table(old, new, ACCOUNTS).selectExpr(*changed_values(ACCOUNTS.keys), "op")
 
 
 def split_table_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.types import IntegralType, StringType
 
 from restitch.functions.comparison import RowEquality
 from restitch.functions.sql import quoted
-from restitch.operators.diff import deletes, keep_changes, match_rows
+from restitch.operators.changes import keep_changes
+from restitch.operators.diff import deletes, match_rows
 from restitch.operators.events import EventOptions, event_text, with_envelope
 from restitch.operators.images import column_types, image_text, with_encoded_fields
 from restitch.plans.catalog import Catalog

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from restitch.operators.diff import as_changes
+from restitch.operators.changes import as_changes
 from restitch.operators.events import EventOptions, epoch_ms, snapshot_events, to_events
 from restitch.plans.spec import ColumnSpec, TableSpec
 from tests.compare import final_plan, frame_of

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from restitch.operators import skew
-from restitch.operators.diff import as_changes
+from restitch.operators.changes import as_changes
 from restitch.operators.events import EventOptions
 from restitch.sources.catalog import read_catalog
 from restitch.sources.schemas import FEED_MESSAGES, ROW_IMAGES
