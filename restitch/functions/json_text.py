@@ -54,8 +54,9 @@ def parse_strict(text: str) -> str:
     The text is parsed as the first element of an array whose second is a mark. Whatever follows the value
     either breaks that array or displaces the mark.
     """
-    sealed = f"try_parse_json(concat('[', {text}, {literal(f',{json.dumps({_END_MARK: 0})}]')}))"
-    is_intact = f"variant_get(_sealed, {literal(f'$[1].{_END_MARK}')}) IS NOT NULL"
+    mark, path_to_mark = literal(json.dumps({_END_MARK: 0})), literal(f"$[1].{_END_MARK}")
+    sealed = f"try_parse_json(concat('[', {text}, ',', {mark}, ']'))"
+    is_intact = f"variant_get(_sealed, {path_to_mark}) IS NOT NULL"
     return f"variant_get(get(filter(array({sealed}), _sealed -> {is_intact}), 0), '$[0]')"
 
 

@@ -68,11 +68,7 @@ class Replica:
             ),
             "decoded-messages",
         )
-        unusable = decoded.where("verdict NOT IN ('valid', 'tombstone')").select("seq_no", "verdict", "body").distinct()
-        if self.quarantine.exists():
-            unusable = unusable.join(self.quarantine.read(), "seq_no", "left_anti")
-        self.quarantine.append(unusable)
-
+        self._set_aside(decoded.where("verdict NOT IN ('valid', 'tombstone')").select("seq_no", "verdict", "body"))
         live = replica.event_versions(decoded.where(f"verdict = 'valid' AND ts_ms > {restored_ms:d}"))
         stamped = (replica.change_versions(changes, self.table, ts_ms) for ts_ms, changes in backfills.items())
         return self.merge(reduce(DataFrame.unionByName, stamped, live))
@@ -85,6 +81,14 @@ class Replica:
         self.store.replace(replica.overlay(stored, replica.undo_versions(plan)))
         return plan
 
+    def _set_aside(self, unusable: DataFrame) -> None:
+        """Add to the quarantine, once each, the messages that it does not hold yet."""
+        if self.quarantine.exists():
+            unusable = unusable.join(self.quarantine.read(), "seq_no", "left_anti")
+            if unusable.isEmpty():
+                return
+        self.quarantine.append(unusable.distinct())
+
 
 class KeylessReplica:
     """A stored copy of a table without a key: each distinct row with its number of copies."""

@@ -3,4 +3,6 @@
 Most of them make or take *changes*: rows of ``op`` (``'c'`` insert, ``'u'`` update, ``'d'`` delete) with
 the structs ``before`` and ``after``, of which the absent side is null. Source columns stay inside those
 structs, so they may have any name.
+
+Most are lazy. Those that iterate, check keys for repeats or join catalog facts run Spark jobs when called.
 """

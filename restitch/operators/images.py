@@ -1,7 +1,7 @@
 """Exported row images of many tables, decoded and encoded by what the catalog says about their columns.
 
-*Images* are rows of `restitch.sources.schemas.ROW_IMAGES`. Column types arrive as data, through one join by
-table, so thousands of tables with different columns share a single Spark plan.
+*Images* are rows of `restitch.sources.schemas.ROW_IMAGES`. Column types are stored first and then
+joined by table, so thousands of tables with different columns share a single Spark plan.
 """
 
 from __future__ import annotations

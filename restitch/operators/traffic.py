@@ -104,7 +104,9 @@ def with_expected_traffic(hours: DataFrame) -> DataFrame:
     """
 
     def trained(aggregate: str, value: str, by: str) -> str:
-        return f"{aggregate}(IF(hour_role = 'train', {value}, NULL)) OVER (PARTITION BY {by})"
+        # Adding up in a fixed order makes the floating-point result the same in every run.
+        whole_group = f"PARTITION BY {by} ORDER BY hour_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        return f"{aggregate}(IF(hour_role = 'train', {value}, NULL)) OVER ({whole_group})"
 
     by_hour, by_day_kind = "topic, hour_of_day", "topic, is_weekend"
     # Day 0 was a Thursday.

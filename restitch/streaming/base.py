@@ -18,9 +18,13 @@ from restitch.storage.table import StoredTable
 BYTES_PER_BATCH = 16 * 2**30
 
 
-def arriving_files(spark: SparkSession, path: str, schema: StructType, max_bytes: int = BYTES_PER_BATCH) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, path: str, schema: StructType, max_bytes: int | None = BYTES_PER_BATCH
+) -> DataFrame:
     """The rows of the Parquet files that are in a folder or land there later, or those of a single file."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
+    reader = spark.readStream.schema(schema)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if not SharedPath(spark, path).is_file():
         return reader.parquet(path)
     # The file source takes a plain path for a folder, so a single file is named by a pattern.

@@ -24,10 +24,13 @@ class ArrivingRestoreDiff(StreamJob):
 
     Inserts and updates are stored as their rows arrive. A missing row may still come, so deletes are stored only
     by `finish`. The table needs a primary key and declared Spark types.
+
+    A micro-batch may have to scan all of the old restore, so each takes every file that has arrived. Bucketing the
+    old restore by its key spares it the shuffle.
     """
 
     def __init__(self, old: DataFrame, landing: str, folder: str, table: TableSpec):
-        super().__init__(arriving_files(old.sparkSession, landing, table.row_type), folder)
+        super().__init__(arriving_files(old.sparkSession, landing, table.row_type, max_bytes=None), folder)
         self.old = old
         self.landing = landing
         self.table = table

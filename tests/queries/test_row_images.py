@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+
+from restitch.operators import skew
 from restitch.queries import checks, diffs, encodings
 from restitch.queries.database import ZONE
 from tests.compare import assert_rows
@@ -87,7 +90,11 @@ def test_encode_row_images(spark, tables):
     assert_rows(encodings.encode_row_images(spark, tables.folder), expected)
 
 
-def test_diff_auto(spark, tables):
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, -1], ids=["small catalog", "nothing broadcast"])
+def test_diff_auto(spark, tables, configure, monkeypatch, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes)})
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
     expected = (
         (*table, op, before and before["image_id"], after and after["image_id"])
         for table, changes in tables.image_changes.items()
