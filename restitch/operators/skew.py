@@ -18,6 +18,7 @@ ROWS_PER_SALT = 5_000
 _SALTED_TABLES = 1_000
 _MOST_SALTS = 65_536
 
+# Files below the first size are parsed sooner than they are shuffled. The second is Spark's default split size.
 _NOT_WORTH_SPREADING = 512 * 2**10
 _FULL_SPLIT = 128 * 2**20
 
