@@ -63,11 +63,15 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """`create_bytes` for UTF-8 text."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Write a new small file, which appears whole or not at all."""
         draft = SharedPath(self._spark, self._path.getParent().toString()) / f"_draft-{uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename_to(self)

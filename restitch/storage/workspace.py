@@ -27,7 +27,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def write_table(frame: DataFrame, folder: str) -> DataFrame:
     """Write ``frame`` to a new Parquet folder and return what is stored there."""
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
