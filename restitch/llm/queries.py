@@ -13,12 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restitch.llm.decontamination import find_matches, summarize_matches
+from restitch.llm.embedding_dedup import group_embeddings
 from restitch.llm.html_text import extract_main_text
 from restitch.llm.language import identify_languages, train_language_model
+from restitch.llm.lm_scoring import score_texts, train_text_model
 from restitch.llm.packing import pack_pieces
 from restitch.llm.postings import PositionalIndex
+from restitch.llm.quality import QualityModel, score_quality, train_quality_model
 from restitch.llm.sharding import assign_shards, fit_shard_tree
+from restitch.llm.simhash import group_near_duplicates
 from restitch.llm.tokens import tokenize_into_pieces
+from restitch.llm.toxicity import score_toxicity, train_lexicon
 from restitch.storage.workspace import materialize
 
 SHARDS = 24
@@ -29,6 +34,15 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_LENGTH = 2048
 
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
+
+# For each model, the number of folds and the one that is held out of its training.
+LANGUAGE_FOLD = (4, 2)
+TEXT_MODEL_FOLD = (7, 2)
+TOXICITY_FOLD = (4, 2)
+QUALITY_FOLD = (3, 1)
+
 # What `benchmark_contamination` returns, in DuckDB's SQL and without an index.
 CONTAMINATION_SQL = r"""
 WITH texts AS (
@@ -72,6 +86,11 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
+def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
+    """The classifier, trained on those of the documents that have a quality label outside the held-out fold."""
+    return train_quality_model(documents, _training_labels(documents.sparkSession, data_dir, "quality", QUALITY_FOLD))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, in shards of near-equal bytes that group similar languages, sources and lengths.
 
@@ -88,7 +107,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every text, by a model that has seen three quarters of the documents."""
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_FOLD)
     model = train_language_model(documents.where(~held_out))
     return identify_languages(documents, model).select("doc_id", held_out, "lang_pred", "score")
 
@@ -119,6 +138,48 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(materialize(pieces, "pieces"), SEQUENCE_LENGTH)
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every text by word counts and by the neural model, both learned from six sevenths."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(*TEXT_MODEL_FOLD)
+    model = train_text_model(documents.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    scores = score_texts(documents, model)
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
+    groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every text is to be toxic, by a lexicon fitted to three quarters of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    lexicon = train_lexicon(documents, _training_labels(spark, data_dir, "toxic", TOXICITY_FOLD))
+    return _decisions(score_toxicity(documents, lexicon), TOXICITY_FOLD, TOXIC_FROM)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every text is to be good, by a discriminant fitted to two thirds of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    return _decisions(score_quality(documents, quality_model(documents, data_dir)), QUALITY_FOLD, GOOD_FROM)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding, how many others have a cosine of 0.95 or more with it, its group, and whether it is kept."""
+    return group_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: tuple[int, int]) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~in_fold(*held_out)).select("doc_id", F.col(column).alias("label"))
+
+
+def _decisions(scored: DataFrame, held_out: tuple[int, int], threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(*held_out), "score", predicted)
+
+
 def _text_checksum() -> Column:
     """The CRC-32 of the text's bytes, of which a null text has none."""
     return F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
