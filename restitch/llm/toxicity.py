@@ -70,6 +70,8 @@ _MINING_BYTES = 2**20
 # In log likelihood: how much more a term must favour toxic texts than chance would have it.
 _MIN_SURPRISE = 10.0
 _MIN_PRECISION = 0.6
+# What a mined term weighs even if other terms explain every text that it was seen in.
+_MINED_WEIGHT = 0.15
 _PRIOR_STRENGTH = 1.0
 _FIT_STEPS = 300
 _MIN_WEIGHT = 0.01
@@ -130,7 +132,7 @@ def train_lexicon(
     if len(sizes) < 2:
         return seed
     mined = _telling_terms(examples, sizes[1] / (sizes[0] + sizes[1]), max_terms)
-    prior = replace(seed, weights=dict.fromkeys(mined, 0.0) | dict(seed.weights))
+    prior = replace(seed, weights=dict.fromkeys(mined, _MINED_WEIGHT) | dict(seed.weights))
     matches = per_text(documents.sparkSession, prior.assess, "terms ARRAY<STRING>, densities ARRAY<DOUBLE>")
     return _fit(prior, examples.withColumns(matches).drop("text").toArrow().combine_chunks())
 
