@@ -4,20 +4,25 @@ Spark's parser needs help in two ways. It stops after the first value, so traili
 and it turns numbers of over 38 digits into doubles and forgets how the others were written. Here a text
 is JSON only if it is one value with nothing after it, and numbers can be carried through the parser as
 marked strings, so that no digit is lost.
+
+Three of the parser's own limits remain, beyond which a text counts as no JSON: 999 levels of nesting, names of
+50,000 characters, and strings of 20 million.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import secrets
 
 from pyspark.sql import SparkSession
 
 from restitch.functions.sql import literal
 
-# Marks that are added to a text before it is parsed. PostgreSQL cannot store NUL, so no real string has them.
-_END_MARK = "\0end"
-_NUMBER_MARK = "\0number:"
+# Marks that are added to a text before it is parsed. They never reach a result, and being drawn afresh in every
+# process, they cannot be forged by any input.
+_END_MARK = f"end{secrets.token_hex(8)}"
+_NUMBER_MARK = f"number{secrets.token_hex(8)}:"
 _MARKED_OPENING = json.dumps(_NUMBER_MARK)[:-1]
 
 # Group 2 is the next number outside a string, group 1 is everything before it.
@@ -30,6 +35,10 @@ _NEXT_NUMBER = (
 _EXACT_DIGITS = 38
 _INEXACT_NUMBER = rf"\d(?:[\d.]{{{_EXACT_DIGITS}}}|[eE][+-]?\d++\s*+(?:[,\]}}]|\z))"
 
+# The parser refuses a number of more characters than this.
+_LONGEST_NUMBER = 1_000
+_MAYBE_TOO_LONG = rf"(?<!\d)\d{{{_LONGEST_NUMBER // 4}}}"
+
 # Explicit nulls, and nested times to the microsecond whatever the session's zone.
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -51,8 +60,18 @@ def allow_repeated_names(spark: SparkSession) -> None:
 def parse_strict(text: str) -> str:
     """The variant for ``text``, or null unless it is exactly one JSON value.
 
-    The text is parsed as the first element of an array whose second is a mark. Whatever follows the value
-    either breaks that array or displaces the mark.
+    A number that is too long for the parser becomes the nearest double, as any of over 38 digits does.
+    """
+    nearest = "replace(CAST(CAST(_piece AS DOUBLE) AS STRING), 'Infinity', '1e999')"
+    shortened = _respell_numbers(text, f"IF(length(_piece) > {_LONGEST_NUMBER}, {nearest}, _piece)")
+    is_suspect = f"octet_length({text}) > {_LONGEST_NUMBER} AND {text} RLIKE {literal(_MAYBE_TOO_LONG)}"
+    return _parse_sealed(f"IF({is_suspect}, {shortened}, {text})")
+
+
+def _parse_sealed(text: str) -> str:
+    """Parse the text as the first element of an array whose second is a mark.
+
+    Whatever follows the value either breaks that array or displaces the mark.
     """
     mark, path_to_mark = literal(json.dumps({_END_MARK: 0})), literal(f"$[1].{_END_MARK}")
     sealed = f"try_parse_json(concat('[', {text}, ',', {mark}, ']'))"
@@ -63,7 +82,7 @@ def parse_strict(text: str) -> str:
 def parse_lossless(text: str) -> str:
     """Like `parse_strict`, with every number held as a marked string of its digits as written."""
     replacement = "$1" + _MARKED_OPENING.replace("\\", "\\\\") + '$2"'
-    return parse_strict(f"regexp_replace({text}, {literal(_NEXT_NUMBER)}, {literal(replacement)})")
+    return _parse_sealed(f"regexp_replace({text}, {literal(_NEXT_NUMBER)}, {literal(replacement)})")
 
 
 def needs_normalising(text: str) -> str:
@@ -73,11 +92,15 @@ def needs_normalising(text: str) -> str:
 
 def parse_normalised(text: str) -> str:
     """Like `parse_strict`, such that ``to_json`` spells two numbers alike exactly if their values are equal."""
+    return _parse_sealed(f"IF({needs_normalising(text)}, {_respell_numbers(text, _normal_number('_piece'))}, {text})")
+
+
+def _respell_numbers(text: str, spelling: str) -> str:
+    """The text with each number, named ``_piece`` in ``spelling``, replaced. A space keeps what follows from joining it."""
     # Raw control characters are never valid in JSON, so one of them can fence the numbers off.
     cleared = rf"replace({text}, '\u0001', '\u0002')"
     pieces = rf"split(regexp_replace({cleared}, {literal(_NEXT_NUMBER)}, '$1\u0001$2\u0001'), '\u0001')"
-    respelled = f"transform({pieces}, (_piece, _place) -> IF(_place % 2 = 0, _piece, {_normal_number('_piece')}))"
-    return parse_strict(f"IF({needs_normalising(text)}, array_join({respelled}, ''), {text})")
+    return f"array_join(transform({pieces}, (_piece, _place) -> IF(_place % 2 = 0, _piece, {spelling})), ' ')"
 
 
 def _normal_number(number: str) -> str:

@@ -116,9 +116,9 @@ def encode_time(text: str, precision: str) -> str:
 
 
 def encode_zoned_time(text: str) -> str:
-    """A time of day as HH:MM:SS[.ffffff][+HH:MM], keeping its own offset."""
+    """A time of day as HH:MM:SS[.ffffff][+HH:MM], keeping its own offset and that offset's sign."""
     fraction = f"nullif(concat('.', rpad({_fraction_digits(text)}, 6, '0')), '.000000')"
-    offset = f"replace(left({_full_offset(_group(text, _ZONED_TIME, 2))}, 6), '-00:00', '+00:00')"
+    offset = f"left(replace({_full_offset(_group(text, _ZONED_TIME, 2))}, '-00:00:00', '+00:00:00'), 6)"
     return f"concat({_group(text, _ZONED_TIME, 1)}, concat_ws('', {fraction}, {offset}))"
 
 

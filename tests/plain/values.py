@@ -39,6 +39,13 @@ def of_kind(value, kind: type):
     return value if isinstance(value, kind) else None
 
 
+def scalar_text(value) -> str | None:
+    """A string's content, or how a number or boolean is written."""
+    if isinstance(value, bool):
+        return str(value).lower()
+    return value.text if isinstance(value, Number) else of_kind(value, str)
+
+
 def json_integer(value, bits: int = 64) -> int | None:
     if isinstance(value, Number) and value.text.lstrip("-").isdigit() and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1):
         return int(value)
@@ -126,7 +133,7 @@ def _encode_zoned_time(text: str) -> str | None:
     clock, offset = zoned
     if offset is None:
         return clock.isoformat()
-    return f"{clock.isoformat()}{'-' if offset <= -60 else '+'}{abs(offset) // 3600:02}:{abs(offset) // 60 % 60:02}"
+    return f"{clock.isoformat()}{'-' if offset < 0 else '+'}{abs(offset) // 3600:02}:{abs(offset) // 60 % 60:02}"
 
 
 def _encode_instant(text: str, zone: str | None) -> str | None:

@@ -9,7 +9,16 @@ from restitch.queries import checks, diffs, encodings
 from restitch.queries.database import ZONE
 from tests.compare import assert_rows
 from tests.plain.tables import grouped, table_of
-from tests.plain.values import Number, encode_text, frozen, json_integer, of_kind, read_wall_time, wall_unit
+from tests.plain.values import (
+    Number,
+    encode_text,
+    frozen,
+    json_integer,
+    of_kind,
+    read_wall_time,
+    scalar_text,
+    wall_unit,
+)
 
 
 def texts(tables, *type_names):
@@ -76,14 +85,8 @@ def test_encode_timestamptz_iso(spark, tables):
 
 def test_encode_row_images(spark, tables):
     kinds = {type(None): "null", bool: "boolean", Number: "number", str: "string", list: "array", dict: "object"}
-
-    def text_of(value):
-        if isinstance(value, bool):
-            return str(value).lower()
-        return value.text if isinstance(value, Number) else of_kind(value, str)
-
     expected = (
-        (image["image_id"], name, kinds[type(value)], text_of(value))
+        (image["image_id"], name, kinds[type(value)], scalar_text(value))
         for image in tables.images
         for name, value in tables.encoded_image(image).items()
     )

@@ -115,6 +115,19 @@ def test_exactly_the_texts_that_python_parses_are_json(spark):
     assert_rows(verdicts, ((text, *[parse_json(text) is not NOT_JSON] * 3) for text in texts))
 
 
+def test_extreme_documents_are_judged_rightly_up_to_the_stated_depth(spark):
+    # Made up to reach the parser's limits, or to pass for its marks.
+    long = "7" * 1_001
+    valid = [f'{{"n": {number}, "id": 1}}' for number in (long, f"-0.{long}", f"1e-{long}", f'"{long}"')]
+    valid += ['{"id": 1, "n": ' + "[" * 998 + "]" * 998 + "}"]
+    broken = [f'{{"n": {number}, "id": 1}}' for number in (f"0{long}", f"{long}.", f"0.{long}e1e1")]
+    broken += ['{"id": 1},{"\\u0000end":0}] junk']
+    parsers = (json_text.parse_strict, json_text.parse_lossless, json_text.parse_normalised)
+    has_id = (f"variant_get({parse('text')}, '$.id') IS NOT NULL AS {parse.__name__}" for parse in parsers)
+    verdicts = frame_of(spark, zip(valid + broken), "text STRING").selectExpr("text", *has_id)
+    assert_rows(verdicts, ((text, *[text in valid] * 3) for text in valid + broken))
+
+
 def test_numbers_are_canonical_exactly_by_value(spark):
     spellings = set()
     for sign, digits, power in product("+-", ["0", "1", "15", "9" * 37, "9" * 38, "9" * 39], range(-41, 42)):
