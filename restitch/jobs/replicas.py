@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from restitch.operators import replica, series
+from restitch.operators.changes import key_of
 from restitch.operators.feed import decode_events, table_events
 from restitch.plans.spec import TableSpec
-from restitch.storage.table import StoredTable
+from restitch.storage.table import KeyedTable, StoredTable
 from restitch.storage.workspace import materialize, materialize_summing
 
 _UP_TO_RESTORE = "up to restore "
@@ -24,33 +25,28 @@ class Replica:
 
     def __init__(self, spark: SparkSession, folder: str, table: TableSpec):
         self.table = table
-        self.store = StoredTable(spark, f"{folder}/versions")
+        self.store = KeyedTable(spark, f"{folder}/versions", lambda _: "key")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         self.conflicts = StoredTable(spark, f"{folder}/conflicts")
 
     def load(self, restore: DataFrame) -> None:
         """Start the replica from a restore, unless it exists already."""
         if not self.store.exists():
-            self.store.replace(replica.restored_versions(restore, self.table))
+            self.store.upsert(replica.restored_versions(restore, self.table))
 
     def versions(self) -> DataFrame:
         """The current version of every key, deleted ones included."""
-        return self.store.read_merged(replica.latest_versions)
+        return self.store.read()
 
     def rows(self) -> DataFrame:
         """The `versions` that hold a row."""
         return self.versions().where("row IS NOT NULL")
 
     def merge(self, versions: DataFrame) -> int:
-        """Merge a large set of versions and return how many were newer than the stored ones.
-
-        The replica is rewritten only if there are any. They are written down first, so that Spark knows their
-        size and can spare the replica's rows the shuffle when they are few.
-        """
-        stored = self.versions()
-        newer, count = materialize_summing(replica.newer_versions(versions, stored), "newer-versions", "1")
+        """Store those of the versions that are newer than the replica's, and return how many they were."""
+        newer, count = materialize_summing(replica.newer_versions(versions, self.versions()), "newer-versions", "1")
         if count:
-            self.store.replace(replica.overlay(stored, newer))
+            self.store.upsert(newer)
         return count
 
     def apply_backfill(self, messages: DataFrame) -> int:
@@ -75,10 +71,9 @@ class Replica:
 
     def roll_back(self, changes: DataFrame) -> DataFrame:
         """Undo the changes of a backfill wherever nothing later has touched the row, and return the outcomes."""
-        stored = self.versions()
-        plan = materialize(replica.plan_undo(changes, stored, self.table), "undo-plan")
+        plan = materialize(replica.plan_undo(changes, self.versions(), self.table), "undo-plan")
         self.conflicts.replace(plan.where("outcome = 'conflict'"))
-        self.store.replace(replica.overlay(stored, replica.undo_versions(plan)))
+        self.store.upsert(replica.undo_versions(plan))
         return plan
 
     def _set_aside(self, unusable: DataFrame) -> None:
@@ -95,12 +90,16 @@ class KeylessReplica:
 
     def __init__(self, spark: SparkSession, folder: str, table: TableSpec):
         self.table = table
-        self.store = StoredTable(spark, folder)
+        self.store = KeyedTable(spark, folder, lambda counted: replica.row_identity(counted, table))
 
     def load(self, restore: DataFrame) -> None:
         """Start the replica from a restore, unless it exists already."""
         if not self.store.exists():
-            self.store.replace(replica.counted_rows(restore, self.table))
+            self.store.upsert(replica.counted_rows(restore, self.table))
+
+    def rows(self) -> DataFrame:
+        """Each ``row`` that the replica holds, with its ``copies`` and their ``net_change`` since the restore."""
+        return self.store.read().where("copies > 0")
 
     def apply(self, changes: DataFrame, delivery: str) -> None:
         """Apply inserts and deletes once per ``delivery``.
@@ -108,25 +107,28 @@ class KeylessReplica:
         Without a key a repeated change cannot be told from a new one, so the delivery's name is recorded in the
         same step as its effect, and a delivery that is on record is skipped.
         """
-        self.store.replace(replica.apply_to_counted_rows(self.store.read(), changes, self.table), label=delivery)
+        self.store.upsert(replica.recounted_rows(self.store.read(), changes, self.table), label=delivery)
 
 
 class History:
-    """A stored `restitch.operators.series.version_history`, which grows one restore at a time."""
+    """A stored `restitch.operators.series.version_history`, which grows one restore at a time.
+
+    A version is written when it opens and once more when it closes, and no part of the history is ever rewritten.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, table: TableSpec):
         self.table = table
-        self.store = StoredTable(spark, folder)
+        self.store = KeyedTable(spark, folder, lambda _: f"struct({key_of('row', table.keys)}, valid_from)")
 
     def load(self, rows: DataFrame, restores: Sequence[int]) -> None:
         """Start the history from the given restores of a series, unless it exists already."""
         if not self.store.exists():
             label = f"{_UP_TO_RESTORE}{restores[-1]}" if restores else None
-            self.store.replace(series.version_history(rows, self.table, restores), label)
+            self.store.upsert(series.version_history(rows, self.table, restores), label)
 
     def merge(self, restore: DataFrame, number: int) -> None:
         """Merge the next restore. One that the history has reached or passed is ignored."""
         labels = (label for label in self.store.labels() if label.startswith(_UP_TO_RESTORE))
         if all(int(label.removeprefix(_UP_TO_RESTORE)) < number for label in labels):
-            extended = series.extend_history(self.store.read(), restore, number, self.table)
-            self.store.replace(extended, f"{_UP_TO_RESTORE}{number}")
+            versions = series.next_versions(self.store.read(), restore, number, self.table)
+            self.store.upsert(versions, f"{_UP_TO_RESTORE}{number}", may_rewrite=False)

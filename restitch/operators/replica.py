@@ -72,11 +72,6 @@ def newer_versions(incoming: DataFrame, replica: DataFrame) -> DataFrame:
     )
 
 
-def overlay(replica: DataFrame, versions: DataFrame) -> DataFrame:
-    """The replica with ``versions``, at most one per key, in place of its own."""
-    return replica.join(versions.select("key"), "key", "left_anti").unionByName(versions)
-
-
 def plan_undo(changes: DataFrame, replica: DataFrame, table: TableSpec) -> DataFrame:
     """Add ``key``, ``undo_op`` and ``outcome`` to the changes of a backfill that is to be taken back.
 
@@ -126,17 +121,35 @@ def counted_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
     return _sum_copies(rows.selectExpr(f"{row} AS row", "1L AS copies", "0L AS net_change"), table)
 
 
-def apply_to_counted_rows(replica: DataFrame, changes: DataFrame, table: TableSpec) -> DataFrame:
-    """Add one copy per insert and remove one per delete. Deletes of copies that are not there have no effect."""
-    weight = "IF(op = 'd', -1L, 1L)"
-    weighted = changes.selectExpr(f"{CHANGED_ROW} AS row", f"{weight} AS copies", f"{weight} AS net_change")
-    return _sum_copies(replica.unionByName(weighted), table).where("copies > 0")
+def recounted_rows(replica: DataFrame, changes: DataFrame, table: TableSpec) -> DataFrame:
+    """The `counted_rows` that changes touch, with one copy more per insert and one less per delete.
+
+    Deletes of copies that are not there have no effect, and a row without copies starts afresh.
+    """
+    weight, same = "IF(op = 'd', -1L, 1L)", row_identity(replica, table)
+    net = _sum_copies(changes.selectExpr(f"{CHANGED_ROW} AS row", f"{weight} AS copies", "0L AS net_change"), table)
+    stored = replica.selectExpr(f"{same} AS same", "struct(*) AS stored")
+    return (
+        net.selectExpr(f"{same} AS same", "row", "copies AS added")
+        .join(stored, "same", "left")
+        .selectExpr(
+            "coalesce(stored.row, row) AS row",
+            "greatest(coalesce(stored.copies, 0) + added, 0) AS copies",
+            "IF(coalesce(stored.copies, 0) + added > 0, coalesce(stored.net_change, 0) + added, 0) AS net_change",
+        )
+    )
+
+
+def row_identity(counted: DataFrame, table: TableSpec) -> str:
+    """An expression that is equal for the equal rows of `counted_rows`."""
+    equality = RowEquality(counted.select("row.*"), table.json_columns)
+    if all(map(equality.is_plain, equality.columns)):
+        return "row"
+    return struct_of({name: equality.comparable(name, field_of("row", name)) for name in equality.columns})
 
 
 def _sum_copies(weighted: DataFrame, table: TableSpec) -> DataFrame:
-    equality = RowEquality(weighted.select("row.*"), table.json_columns)
     totals = [F.expr("sum(copies) AS copies"), F.expr("sum(net_change) AS net_change")]
-    if all(map(equality.is_plain, equality.columns)):
+    if (same := row_identity(weighted, table)) == "row":
         return weighted.groupBy("row").agg(*totals)
-    comparable = struct_of({name: equality.comparable(name, field_of("row", name)) for name in equality.columns})
-    return weighted.groupBy(F.expr(f"{comparable} AS same")).agg(F.expr("first(row) AS row"), *totals).drop("same")
+    return weighted.groupBy(F.expr(f"{same} AS same")).agg(F.expr("first(row) AS row"), *totals).drop("same")

@@ -95,20 +95,17 @@ def version_history(series: DataFrame, table: TableSpec, restores: Sequence[int]
     )
 
 
-def extend_history(history: DataFrame, restore: DataFrame, number: int, table: TableSpec) -> DataFrame:
-    """A `version_history` with one more restore merged in. Closed versions pass through unshuffled."""
+def next_versions(history: DataFrame, restore: DataFrame, number: int, table: TableSpec) -> DataFrame:
+    """The versions of a `version_history` that one more restore closes, and those that it opens."""
     open_versions = history.where("valid_to IS NULL").selectExpr("row AS before", "valid_from")
     arrived = restore.selectExpr(f"{_row(table)} AS after")
     same_key = " AND ".join(f"{field_of('before', name)} = {field_of('after', name)}" for name in table.keys)
     pairs = open_versions.join(arrived, F.expr(same_key), "full_outer").selectExpr(
         "*", f"{_equality(restore, table).op()} AS op"
     )
-    kept_or_closed = f"""named_struct(
-        'row', before, 'valid_from', valid_from, 'valid_to', IF(op IS NULL, NULL, {number:d}), 'ended_by', op)"""
-    opened = f"""named_struct(
-        'row', IF(op IS NULL, NULL, after), 'valid_from', {number:d}, 'valid_to', NULL, 'ended_by', NULL)"""
-    versions = pairs.selectExpr(f"inline(array({kept_or_closed}, {opened}))").where("row IS NOT NULL")
-    return history.where("valid_to IS NOT NULL").unionByName(versions)
+    closed = f"named_struct('row', before, 'valid_from', valid_from, 'valid_to', {number:d}, 'ended_by', op)"
+    opened = f"named_struct('row', after, 'valid_from', {number:d}, 'valid_to', NULL, 'ended_by', NULL)"
+    return pairs.where("op IS NOT NULL").selectExpr(f"inline(array({closed}, {opened}))").where("row IS NOT NULL")
 
 
 def _steps(series: DataFrame, table: TableSpec, restores: Sequence[int]) -> DataFrame:

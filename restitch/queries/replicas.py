@@ -30,7 +30,7 @@ def apply_keyless_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     changes, delivery = database.changes(ACCESS_LOG), f"restore {OLD} to {NEW}"
     replica.apply(changes, delivery)
     replica.apply(changes, delivery)
-    return replica.store.read().select("row.*", "copies", "net_change")
+    return replica.rows().select("row.*", "copies", "net_change")
 
 
 def rollback_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from restitch.storage.files import SharedPath
@@ -52,7 +53,7 @@ class StoredTable:
         """The rows as of now. Later steps do not affect the returned DataFrame."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been stored in {self._folder}")
-        return self._spark.read.schema(self._schema).parquet(*map(self._part_path, self._parts))
+        return self._read_parts(self._parts)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -68,9 +69,7 @@ class StoredTable:
         ``fold`` combines rows of the same key and must be associative. To keep frequent small steps cheap,
         they are only appended until together they outweigh the rest; then the table is rewritten.
         """
-        self._catch_up()
-        sizes = list(self._parts.values())
-        if sizes and (sum(sizes[1:]) >= sizes[0] or len(sizes) >= MAX_PARTS):
+        if self._is_due_for_rewrite():
             self.replace(fold(self.read().unionByName(rows)), label)
         else:
             self.append(fold(rows), label)
@@ -85,6 +84,14 @@ class StoredTable:
         self._catch_up()
         return [self._part_path(name) for name in (self._folder / "parts").names() if name not in self._parts]
 
+    def _is_due_for_rewrite(self) -> bool:
+        self._catch_up()
+        sizes = list(self._parts.values())
+        return bool(sizes) and (sum(sizes[1:]) >= sizes[0] or len(sizes) >= MAX_PARTS)
+
+    def _read_parts(self, names: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._part_path, names))
+
     def _part_path(self, name: str) -> str:
         return f"{self._folder}/parts/{name}"
 
@@ -109,3 +116,40 @@ class StoredTable:
         parts = self._parts | written if keep_parts else written
         step = {"label": label, "parts": parts, "schema": rows.schema.jsonValue()}
         self._next_record().create_text(json.dumps(step))
+
+
+class KeyedTable(StoredTable):
+    """A `StoredTable` with one row per value of the expression ``key``, in which a step writes only the rows it changes."""
+
+    def __init__(self, spark: SparkSession, folder: str, key: Callable[[DataFrame], str]):
+        """``key`` gives the expression for rows like those that it is passed."""
+        super().__init__(spark, folder)
+        self._key = key
+
+    def upsert(self, rows: DataFrame, label: str | None = None, may_rewrite: bool = True) -> None:
+        """Store ``rows``, at most one per key, in place of those with the same keys.
+
+        They are appended. Only once all changes together outweigh the rest is the table rewritten, if it may be.
+        """
+        if may_rewrite and self._is_due_for_rewrite():
+            self.replace(self._stamped(self._overlay(self.read(), rows)), label)
+        else:
+            self.append(self._stamped(rows), label)
+
+    def read(self) -> DataFrame:
+        """The latest row of each key. While the changes are few, Spark need not shuffle the rest."""
+        everything = super().read()
+        first, *later = self._parts
+        if not later:
+            return everything.drop("_step")
+        by_key = self._read_parts(later).groupBy(F.expr(self._key(everything)))
+        changed = by_key.agg(F.expr("max_by(struct(*), _step) AS latest")).select("latest.*")
+        return self._overlay(self._read_parts([first]), changed).drop("_step")
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        self._catch_up()
+        return rows.withColumn("_step", F.lit(self._step_count))
+
+    def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        key = F.expr(self._key(rows))
+        return rows.join(changed.select(key.alias("_changed")), key == F.col("_changed"), "left_anti").unionByName(changed)
