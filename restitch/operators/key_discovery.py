@@ -4,23 +4,32 @@ Two rows that agree on a set of columns rule out that set and all its subsets, s
 in which they differ. The search alternates between listing the smallest sets that no known pair rules out
 and testing all of them on the whole data at once, which either proves them or yields new pairs. See Birnick
 et al., "Hitting Set Enumeration with Partial Information for Unique Column Combination Discovery" (2020).
+
+Values are hashed once. Most sets are then refuted by rows that lie in the same chunk, which takes no shuffle; only
+the sets that survive this are shuffled, to be proved on all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restitch.functions.comparison import RowEquality
 from restitch.functions.sql import any_of, field_of, literal, struct_of
+from restitch.storage.workspace import materialize
 
 ColumnSet = frozenset[int]
 
 # Sets tested by one job, which shuffles that many short records per row. Any others wait for the next job.
 SETS_PER_PASS = 16
+SETS_PER_LOCAL_PASS = 256
+
+_HALVES = ("high", "low")
 
 # Groups of agreeing rows looked at per refuted set. One is enough to make progress; more save passes.
 _EXAMPLES_PER_SET = 64
@@ -37,42 +46,74 @@ def discover_keys(restores: Sequence[DataFrame], json_columns: Collection[str] =
         DataFrame.union,
         (restore.selectExpr("struct(*) AS row", f"{place} AS restore") for place, restore in enumerate(restores)),
     )
-    places = frozenset(range(len(names)))
+    # Each value is hashed once per half, with a seed of its own, and a set's hash combines those of its values.
+    hashed = (
+        f"{equality.fingerprint('row', [name], seed=2 * place + number)} AS {half}{place}"
+        for number, half in enumerate(_HALVES)
+        for place, name in enumerate(names)
+    )
+    cells, places = materialize(rows.selectExpr("restore", *hashed), "cell-hashes"), frozenset(range(len(names)))
     candidates = {frozenset([place]) for place in places}
+    unrefuted: set[ColumnSet] = set()
     proven: set[ColumnSet] = set()
 
+    def rule_out(differences: Iterable[ColumnSet]) -> set[ColumnSet]:
+        return reduce(_separating, sorted(differences, key=len), candidates)
+
     # Nearly equal rows rule out the most, so the first pass looks for those, leaving out a few columns at a time.
     batch = [places.difference(range(skip, len(names), SETS_PER_PASS)) for skip in sorted(places)[:SETS_PER_PASS]]
-    while batch:
-        for difference in _differences(rows, equality, batch):
-            candidates = _separating(candidates, difference)
-        proven |= candidates.intersection(batch)
-        batch = sorted(candidates - proven, key=lambda columns: (len(columns), sorted(columns)))[:SETS_PER_PASS]
+    candidates = rule_out(_differences(cells, len(names), batch))
+    while candidates - proven:
+        if batch := _smallest(candidates - unrefuted, SETS_PER_LOCAL_PASS):
+            candidates = rule_out(_local_differences(cells, len(names), batch))
+            unrefuted.update(batch)
+        else:
+            batch = _smallest(candidates - proven, SETS_PER_PASS)
+            candidates = rule_out(_differences(cells, len(names), batch))
+            proven |= candidates.intersection(batch)
     return _describe(rows, names, proven)
 
 
-def _differences(rows: DataFrame, equality: RowEquality, column_sets: Sequence[ColumnSet]) -> list[ColumnSet]:
+def _smallest(column_sets: Iterable[ColumnSet], count: int) -> list[ColumnSet]:
+    return sorted(column_sets, key=lambda columns: (len(columns), sorted(columns)))[:count]
+
+
+def _local_differences(cells: DataFrame, width: int, column_sets: Sequence[ColumnSet]) -> set[ColumnSet]:
+    """For each set on which two rows of one chunk agree, the columns in which the most similar such pair differs."""
+
+    def refute(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_sets = dict(enumerate(map(sorted, column_sets)))
+        for chunk in chunks:
+            values = np.array([column.to_numpy() for column in chunk.columns], np.int64)
+            restores, highs, lows = values[0], values[1 : width + 1], values[width + 1 :]
+            for set_no, places in list(open_sets.items()):
+                hashes = restores ^ np.bitwise_xor.reduce(lows[places], axis=0)
+                order = np.argsort(hashes)
+                ties = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])[:_EXAMPLES_PER_SET]
+                these, those = order[ties], order[ties + 1]
+                varies = (highs[:, these] != highs[:, those]) | (lows[:, these] != lows[:, those])
+                varies = varies[:, ~varies[places].any(axis=0) & (restores[these] == restores[those])]
+                if varies.size:
+                    del open_sets[set_no]
+                    closest = np.flatnonzero(varies[:, varies.sum(axis=0).argmin()])
+                    yield pa.record_batch({"set_no": [set_no], "varying": [closest]})
+
+    found = cells.mapInArrow(refute, "set_no BIGINT, varying ARRAY<BIGINT>")
+    closest_pairs = found.groupBy("set_no").agg(F.expr("min_by(varying, size(varying)) AS varying"))
+    return {frozenset(example.varying) for example in closest_pairs.collect()}
+
+
+def _differences(cells: DataFrame, width: int, column_sets: Sequence[ColumnSet]) -> set[ColumnSet]:
     """For each set that is not unique, the columns that vary within some groups of rows that agree on it.
 
     Groups are found by shuffling 128-bit hashes alone. A bounded number of them is then looked up in the rows.
     """
-    width = len(equality.columns)
-    # Each value is hashed once per half, with a seed of its own, and a set's hash combines those of its values.
-    halves = {"high": 0, "low": width}
-    cells = rows.selectExpr(
-        "restore",
-        *(
-            f"{equality.fingerprint('row', [name], seed=first_seed + place)} AS {half}{place}"
-            for half, first_seed in halves.items()
-            for place, name in enumerate(equality.columns)
-        ),
-    )
     hashes = (
-        struct_of({half: " ^ ".join(["0L", *(f"{half}{place}" for place in places)]) for half in halves})
+        struct_of({half: " ^ ".join(["0L", *(f"{half}{place}" for place in places)]) for half in _HALVES})
         for places in column_sets
     )
     members = cells.selectExpr("*", f"posexplode(array({', '.join(hashes)})) AS (set_no, hash)").select("*", "hash.*")
-    group = ["set_no", "restore", *halves]
+    group = ["set_no", "restore", *_HALVES]
     examples = (
         members.groupBy(*group)
         .count()
@@ -87,7 +128,7 @@ def _differences(rows: DataFrame, equality: RowEquality, column_sets: Sequence[C
         .agg(F.expr("count(*) AS size"), F.expr(f"array({varies}) AS varying"))
         .where("size > 1")
     )
-    return sorted({frozenset(example.varying) - {None} for example in found.select("varying").collect()}, key=len)
+    return {frozenset(example.varying) - {None} for example in found.select("varying").collect()}
 
 
 def _separating(candidates: set[ColumnSet], difference: ColumnSet) -> set[ColumnSet]:

@@ -13,6 +13,9 @@ MS_PER_HOUR = 3_600_000
 # Every fifth hour is kept out of training, to judge the traffic model by.
 _TEST_EVERY = 5
 
+# A stray arrival time may stretch the feed's span by centuries, so its hours are listed in chunks.
+_HOURS_PER_CHUNK = 10_000
+
 _RATE_COUNTS = ("inserts", "updates", "deletes", "body_bytes", "late_count")
 
 
@@ -83,8 +86,9 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
         messages.groupBy("topic")
         .agg(F.expr(f"min({hour_no}) AS first_hour"), F.expr(f"max({hour_no}) AS last_hour"))
         .selectExpr("topic", "min(first_hour) OVER () AS first_hour", "max(last_hour) OVER () AS last_hour")
-        .repartition(core_count(messages.sparkSession), "topic")
-        .selectExpr("topic", "explode(sequence(first_hour, last_hour)) AS hour_no", "0L AS observed")
+        .selectExpr("topic", "last_hour", f"explode(sequence(first_hour, last_hour, {_HOURS_PER_CHUNK})) AS start")
+        .repartition(core_count(messages.sparkSession), "topic", "start")
+        .selectExpr("topic", f"explode(sequence(start, least(start + {_HOURS_PER_CHUNK - 1}, last_hour)))", "0L")
     )
     role = f"""CASE WHEN sum(observed) OVER (PARTITION BY hour_no) = 0 THEN 'silent'
                     WHEN hour_no % {_TEST_EVERY} = 0 THEN 'test' ELSE 'train' END"""
