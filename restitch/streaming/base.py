@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -18,13 +19,9 @@ from restitch.storage.table import StoredTable
 BYTES_PER_BATCH = 16 * 2**30
 
 
-def arriving_files(
-    spark: SparkSession, path: str, schema: StructType, max_bytes: int | None = BYTES_PER_BATCH
-) -> DataFrame:
+def arriving_files(spark: SparkSession, path: str, schema: StructType, max_bytes: int = BYTES_PER_BATCH) -> DataFrame:
     """The rows of the Parquet files that are in a folder or land there later, or those of a single file."""
-    reader = spark.readStream.schema(schema)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
     if not SharedPath(spark, path).is_file():
         return reader.parquet(path)
     # The file source takes a plain path for a folder, so a single file is named by a pattern.
@@ -36,16 +33,17 @@ def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The first row to arrive for each value of ``keys``, which Spark's state store remembers for good.
 
     A streaming ``dropDuplicates`` sends every copy through the shuffle, so a row that repeats very often would
-    swamp one task. Each chunk of rows is therefore thinned out where it is read.
+    swamp one task. Each chunk of rows is therefore thinned out where it is read, for which Python sees only the keys.
     """
 
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            places = pa.table(chunk.select(keys)).append_column("place", pa.array(np.arange(len(chunk))))
-            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
-            yield chunk.take(firsts["place_min"].combine_chunks())
+    def is_first_in_chunk(chunk: pa.Array) -> pa.Array:
+        places = np.arange(len(chunk))
+        numbered = pa.Table.from_struct_array(chunk).append_column("place", pa.array(places))
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
+        return pa.array(np.isin(places, firsts["place_min"]))
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
+    is_first = F.arrow_udf(is_first_in_chunk, "BOOLEAN").asNondeterministic()
+    return rows.where(is_first(F.struct(*keys))).dropDuplicates(keys)
 
 
 class StreamJob(ABC):

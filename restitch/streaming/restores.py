@@ -15,8 +15,12 @@ from restitch.operators.events import EventOptions, event_text, with_envelope
 from restitch.operators.images import column_types, image_text, with_encoded_fields
 from restitch.plans.catalog import Catalog
 from restitch.plans.spec import TABLE_ID, TableSpec
+from restitch.storage.buckets import bucketed_copy
+from restitch.storage.files import SharedPath
 from restitch.storage.table import StoredTable
-from restitch.streaming.base import AppendingJob, StreamJob, arriving_files
+from restitch.streaming.base import BYTES_PER_BATCH, AppendingJob, StreamJob, arriving_files
+
+_BATCHES_PER_RESTORE = 8
 
 
 class ArrivingRestoreDiff(StreamJob):
@@ -25,13 +29,15 @@ class ArrivingRestoreDiff(StreamJob):
     Inserts and updates are stored as their rows arrive. A missing row may still come, so deletes are stored only
     by `finish`. The table needs a primary key and declared Spark types.
 
-    A micro-batch may have to scan all of the old restore, so each takes every file that has arrived. Bucketing the
-    old restore by its key spares it the shuffle.
+    The old restore is copied once, bucketed by its key, so that only the arriving rows are ever shuffled. A micro-batch
+    may still have to scan all of it, so its size limit grows to a fixed share of that copy.
     """
 
     def __init__(self, old: DataFrame, landing: str, folder: str, table: TableSpec):
-        super().__init__(arriving_files(old.sparkSession, landing, table.row_type, max_bytes=None), folder)
-        self.old = old
+        copy = SharedPath(old.sparkSession, folder) / "old"
+        self.old = bucketed_copy(old, table.keys, copy)
+        max_bytes = max(BYTES_PER_BATCH, copy.size() // _BATCHES_PER_RESTORE)
+        super().__init__(arriving_files(old.sparkSession, landing, table.row_type, max_bytes), folder)
         self.landing = landing
         self.table = table
         self.store = StoredTable(self.spark, f"{folder}/changes")
