@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from restitch.jobs.backfill import dry_run, run_backfill
-from restitch.jobs.settings import SettingsError, load_settings, load_tenant_settings
+from restitch.jobs.settings import SettingsError, TenantSettings, load_settings, load_tenant_settings
 from restitch.jobs.staging import stage_restore
 from restitch.jobs.tenants import run_tenant_backfill
 from restitch.jobs.verification import verify_output
+from restitch.jobs.widened import run_widened_backfill
 from restitch.plans.spec import TABLE_ID
 from restitch.session import build_session
-from restitch.sources.catalog import read_catalog
+from restitch.sources.catalog import read_catalog, read_column_defaults
 from restitch.sources.schemas import ROW_IMAGES
 
 
@@ -35,7 +36,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("restitch", description="Mend a change feed from two restores of a database.")
     commands = parser.add_subparsers(required=True)
-    for run in (plan, stage, diff, backfill, verify, tenants):
+    for run in (plan, stage, diff, backfill, verify, tenants, widened):
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("settings", help="the JSON settings file")
@@ -82,23 +83,32 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def verify(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Check that the stored events of each complete table turn its old rows into its new ones."""
+    """Check that the stored events of every selected table turn its old rows into its new ones."""
     status = 0
     for table in verify_output(spark, load_settings(spark, options.settings)).toLocalIterator():
         flow = f"{table.old_rows} old - {table.out_rows} out + {table.in_rows} in, {table.new_rows} new"
-        print(f"{table.schema_name}.{table.table_name}: {'verified' if table.verified else 'MISMATCH'} ({flow})")
-        status = status if table.verified else 1
+        detail = table.error if table.old_rows is None else flow
+        print(f"{table.schema_name}.{table.table_name}: {table.status}" + (f" ({detail})" if detail else ""))
+        status = status if table.status == "verified" else 1
     return status
 
 
 def tenants(spark: SparkSession, options: argparse.Namespace) -> int:
     """Backfill any number of tables at once from exported row images."""
     settings = load_tenant_settings(spark, options.settings)
-    images, catalog = spark.read.schema(ROW_IMAGES).parquet(settings.images), read_catalog(spark, settings.catalog)
-    report = run_tenant_backfill(
-        images, catalog, settings.publications, settings.events, settings.output, settings.snaps, settings.broker
-    )
-    return _print_report(report)
+    return _print_report(run_tenant_backfill(**_tenant_arguments(spark, settings)))
+
+
+def widened(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Backfill from row images the tables that gained a column, taking its default as the old value."""
+    settings = load_tenant_settings(spark, options.settings)
+    defaults = read_column_defaults(spark, settings.catalog)
+    return _print_report(run_widened_backfill(defaults=defaults, **_tenant_arguments(spark, settings)))
+
+
+def _tenant_arguments(spark: SparkSession, settings: TenantSettings) -> dict[str, object]:
+    images = spark.read.schema(ROW_IMAGES).parquet(settings.images)
+    return vars(settings) | {"images": images, "catalog": read_catalog(spark, settings.catalog)}
 
 
 def _print_report(report: DataFrame) -> int:

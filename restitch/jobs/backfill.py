@@ -3,46 +3,37 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from restitch.jobs.concurrency import Result, map_concurrently
 from restitch.jobs.outbox import Outbox, TableResult
-from restitch.jobs.report import OP_COUNTS, main_message, write_report
+from restitch.jobs.report import OP_COUNTS, frame_of_records, main_message, undelivered_message, write_report
 from restitch.jobs.settings import Settings
 from restitch.operators.diff import diff_table
 from restitch.operators.events import EventOptions, to_events, with_table
 from restitch.plans.spec import TABLE_ID, TableSpec
-from restitch.sinks.batches import number_batches
+from restitch.sinks.batches import number_batches, refuse_oversized
 from restitch.sinks.lines import write_lines
 from restitch.sources.restores import Restore, read_pair
-from restitch.storage.workspace import write_table
+from restitch.storage.files import SharedPath
+from restitch.storage.workspace import materialize, new_folder, write_table
 
 log = logging.getLogger(__name__)
 
-_RESULT_SCHEMA = pa.schema(
-    {
-        "schema_name": pa.string(),
-        "table_name": pa.string(),
-        "inserts": pa.int64(),
-        "updates": pa.int64(),
-        "deletes": pa.int64(),
-        "error": pa.string(),
-    }
-)
+_RESULT_SCHEMA = "schema_name STRING, table_name STRING, inserts BIGINT, updates BIGINT, deletes BIGINT, error STRING"
+_CHANGE_SCHEMA = "schema_name STRING, table_name STRING, op STRING, row_key STRING"
 
 
 @dataclass(frozen=True)
 class BackfillRun:
-    """A finished run: the selected ``tables``, their ``results`` in the same order, and what was stored."""
+    """A finished run: the ``results`` of the selected tables in order of their names, and what was stored."""
 
-    tables: list[TableSpec]
     results: list[TableResult]
     report: DataFrame
     events: DataFrame
@@ -56,42 +47,49 @@ class DryRun:
     failures: list[TableResult]
 
 
-def run_backfill(spark: SparkSession, settings: Settings) -> BackfillRun:
+def run_backfill(spark: SparkSession, settings: Settings, outbox: Outbox | None = None) -> BackfillRun:
     """Run a backfill, or finish the one that was started in the same output folder.
 
     Each table is a Spark job of its own, so that a failing table does not stop the others. Its events are first
     stored in size-limited batches and only then handed to the broker, if there is one; a table that cannot be
-    compared or holds an oversized event therefore sends nothing. Tables that are complete are skipped.
+    compared or holds an oversized event therefore sends nothing. A stored table is never compared again, but it is
+    delivered to any broker that has not yet taken it, and until then it counts as failed.
     """
     started_at = datetime.now(UTC)
-    tables = settings.read_catalog(spark).table_specs(settings.publications)
-    log.info("%d tables selected", len(tables))
-    outbox = Outbox(spark, settings.output)
-    outbox.open(asdict(settings.events) | {"null_safe_keys": settings.null_safe_keys})
+    settings = settings.with_zone(spark)
+    outbox = outbox or Outbox(spark, settings.output)
+    outbox.open(settings.identity())
 
     def run(table: TableSpec) -> TableResult:
-        return outbox.result_of(table) or _publish_table(spark, settings, table, outbox)
+        result = outbox.result_of(table) or _store_table(spark, settings, table, outbox)
+        if settings.broker and result.has_events:
+            try:
+                outbox.parcel_of(table).deliver(settings.broker)
+            except Exception as error:
+                raise RuntimeError(undelivered_message(error)) from error
+        return result
 
-    results = _for_each_table(spark, tables, run, settings.max_concurrent_tables)
-    rows = pa.Table.from_pylist([asdict(result) for result in results], _RESULT_SCHEMA)
-    report = write_report(spark.createDataFrame(rows), started_at, settings.output)
-    return BackfillRun(tables, results, report, outbox.read())
+    results = for_each_table(spark, settings, run)
+    rows = frame_of_records(spark, map(asdict, results), _RESULT_SCHEMA)
+    return BackfillRun(results, write_report(rows, started_at, settings.events, settings.output), outbox.read())
 
 
 def dry_run(spark: SparkSession, settings: Settings) -> DryRun:
-    """List ``op`` and ``row_key`` of the changes in all selected tables, without encoding or sending any."""
-    columns = [*TABLE_ID, "op", "row_key"]
+    """List ``op`` and ``row_key`` of the changes in all selected tables, without encoding or sending any.
 
-    def describe(table: TableSpec) -> DataFrame:
-        return with_table(table_changes(spark, settings, table), table).selectExpr(*columns)
+    Each table is compared to the end before its changes join the list, so one that fails midway adds none.
+    """
+    folder = SharedPath(spark, new_folder(spark, "dry-run"))
+    (folder / "changes").make_folder()
 
-    tables = settings.read_catalog(spark).table_specs(settings.publications)
-    outcomes = _for_each_table(spark, tables, describe, settings.max_concurrent_tables)
-    nothing = spark.range(0).selectExpr(*(f"CAST(NULL AS STRING) AS {name}" for name in columns))
-    return DryRun(
-        changes=reduce(DataFrame.union, [each for each in outcomes if isinstance(each, DataFrame)] or [nothing]),
-        failures=[each for each in outcomes if isinstance(each, TableResult)],
-    )
+    def compare(table: TableSpec) -> None:
+        changes, name = with_table(table_changes(spark, settings, table), table), uuid4().hex
+        changes.select(*TABLE_ID, "op", "row_key").write.parquet(str(folder / name))
+        (folder / name).rename_to(folder / "changes" / name)
+
+    failures = list(filter(None, for_each_table(spark, settings, compare)))
+    changes = spark.read.schema(_CHANGE_SCHEMA).parquet(str(folder / "changes"), recursiveFileLookup=True)
+    return DryRun(changes, failures)
 
 
 def backfill_table(
@@ -108,29 +106,21 @@ def backfill_table(
 
 
 def table_changes(spark: SparkSession, settings: Settings, table: TableSpec) -> DataFrame:
-    """The typed changes of one table between the two restores."""
-    old, new = read_pair(spark, settings.old, settings.new, table)
-    return diff_table(old, new, table, settings.null_safe_keys)
-
+    """The typed changes of one table between the two restores.
 
-def _publish_table(spark: SparkSession, settings: Settings, table: TableSpec, outbox: Outbox) -> TableResult:
-    events = to_events(table_changes(spark, settings, table), table, settings.events)
-    observation, draft = Observation(), outbox.new_draft()
-    batched = number_batches(events, settings.max_batch_bytes)
-    batched.observe(observation, *map(F.expr, OP_COUNTS)).write.parquet(str(draft))
-    counts = observation.get
-    if settings.broker and any(counts.values()):
-        settings.broker.publish(outbox.read(draft))
-    result = TableResult(table.schema, table.name, **counts)
-    outbox.complete(table, draft, result)
-    log.info("%s: %d events", table.full_name, sum(counts.values()))
-    return result
+    A comparison by a unique key passes over each side several times, so a side that is slow to read is first
+    copied to Parquet.
+    """
+    sides = zip(read_pair(spark, settings.old, settings.new, table), (settings.old, settings.new), strict=True)
+    rereads = table.keys and table.value_names and not table.key_is_primary
+    old, new = (materialize(rows, "landed") if rereads and restore.is_slow else rows for rows, restore in sides)
+    return diff_table(old, new, table, settings.null_safe_keys)
 
 
-def _for_each_table(
-    spark: SparkSession, tables: Sequence[TableSpec], work: Callable[[TableSpec], Result], at_a_time: int
+def for_each_table(
+    spark: SparkSession, settings: Settings, work: Callable[[TableSpec], Result]
 ) -> list[Result | TableResult]:
-    """Do ``work`` for every table. An error becomes that table's result instead of ending the run."""
+    """Do ``work`` for every selected table. An error becomes that table's result instead of ending the run."""
 
     def attempt(table: TableSpec) -> Result | TableResult:
         try:
@@ -141,4 +131,17 @@ def _for_each_table(
             log.debug("details for %s", table.full_name, exc_info=True)
             return TableResult(table.schema, table.name, error=message)
 
-    return map_concurrently(spark, attempt, tables, at_a_time)
+    tables = settings.read_catalog(spark).table_specs(settings.publications)
+    return map_concurrently(spark, attempt, tables, settings.max_concurrent_tables)
+
+
+def _store_table(spark: SparkSession, settings: Settings, table: TableSpec, outbox: Outbox) -> TableResult:
+    events = to_events(table_changes(spark, settings, table), table, settings.events)
+    batched = number_batches(refuse_oversized(events, settings.max_batch_bytes), settings.max_batch_bytes)
+    observation, draft = Observation(), outbox.new_draft()
+    batched.observe(observation, *map(F.expr, OP_COUNTS)).write.parquet(str(draft))
+    counts = observation.get
+    result = TableResult(table.schema, table.name, **counts)
+    outbox.store(table, draft, result)
+    log.info("%s: %d events stored", table.full_name, sum(counts.values()))
+    return result

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from threading import Event
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,20 +18,22 @@ Result = TypeVar("Result")
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_a_time: int = CONCURRENT_TABLES
 ) -> list[Result]:
-    """The results of ``work``, in order. After an error or an interrupt, running items end and no more start."""
-    stopping = Event()
+    """The results of ``work``, in order. After an error or an interrupt, running items end and no more start.
 
-    def attempt(item: Item) -> Result | None:
-        try:
-            return None if stopping.is_set() else work(item)
-        except BaseException:
-            stopping.set()
-            raise
+    Items are drawn only as threads fall free, so there may be any number of them.
+    """
+    results: dict[int, Result] = {}
+    running: dict[Future[Result], int] = {}
+
+    def wait_until_running(at_most: int) -> None:
+        while len(running) > at_most:
+            for future in wait(running, return_when=FIRST_COMPLETED).done:
+                results[running.pop(future)] = future.result()
 
     with ThreadPoolExecutor(at_a_time) as pool:
-        # Wrapping per item gives each its own copy of the caller's job group and other local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            stopping.set()
+        for place, item in enumerate(items):
+            # Wrapping per item gives each its own copy of the caller's job group and other local properties.
+            running[pool.submit(inheritable_thread_target(spark)(work), item)] = place
+            wait_until_running(at_a_time - 1)
+        wait_until_running(0)
+    return [results[place] for place in range(len(results))]

@@ -1,4 +1,4 @@
-"""The output folder of a backfill, which is also its record of progress."""
+"""The output folder of a backfill, which is also its record of what has been stored and what has been delivered."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from restitch.jobs.settings import SettingsError
 from restitch.operators.events import EVENT_SCHEMA
 from restitch.plans.spec import TableSpec
+from restitch.sinks.brokers import Broker
 from restitch.storage.files import SharedPath
+from restitch.storage.identity import digest_of
 
 _STORED_SCHEMA = f"{EVENT_SCHEMA}, batch_no BIGINT, lane INT"
 _RESULT_FILE = "_result.json"
@@ -30,47 +32,79 @@ class TableResult:
     deletes: int | None = None
     error: str | None = None
 
+    @property
+    def has_events(self) -> bool:
+        """Whether there is anything to deliver."""
+        return bool(self.inserts or self.updates or self.deletes)
 
-class Outbox:
-    """Holds the events of every complete table, as Parquet below ``events``.
 
-    A table is written below ``_unfinished`` and enters ``events`` together with its result, by one rename. So
-    readers never see part of a table, and a table is on record as complete exactly if its events are visible.
-    The file system must rename folders atomically. Whatever a stopped run leaves in ``_unfinished`` is ignored.
+class Parcel:
+    """Events that are stored in one step and then delivered as a whole, at most once to each destination that took them.
+
+    A parcel is written elsewhere and enters its ``place`` by one rename, so readers never see part of it. The file
+    system must rename folders atomically. Each finished delivery leaves a receipt beside the events.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, place: SharedPath):
         self._spark = spark
-        self._folder = SharedPath(spark, folder)
-        self._events = self._folder / "events"
+        self.place = place
+
+    def events(self) -> DataFrame:
+        """The stored events, with their ``lane`` and ``batch_no``."""
+        return self._spark.read.schema(_STORED_SCHEMA).parquet(self.place.escaped()).drop("table")
+
+    def is_delivered(self, broker: Broker) -> bool:
+        """Whether the broker's destination has taken all the events."""
+        return self._receipt(broker).exists()
+
+    def deliver(self, broker: Broker) -> None:
+        """Send the stored events unless they are delivered already. A delivery that broke off starts over."""
+        if not self.is_delivered(broker):
+            broker.publish(self.events())
+            self._receipt(broker).create_text("")
+
+    def _receipt(self, broker: Broker) -> SharedPath:
+        return self.place / f"_delivered-{digest_of(broker.destination)}"
+
+
+class Outbox:
+    """Holds a `Parcel` for every stored table below ``events``. What a stopped run leaves in ``_unfinished`` is ignored."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = SharedPath(spark, folder)
+        self.all_tables = Parcel(spark, self.folder / "events")
 
     def open(self, identity: Mapping[str, object]) -> None:
         """Prepare the folder for a run, refusing to mix its events with those of a different backfill."""
-        record = self._folder / "_backfill.json"
+        record = self.folder / "_backfill.json"
         if not record.exists():
             record.create_text(json.dumps(identity))
-        elif json.loads(record.read_text()) != identity:
-            raise SettingsError(f"{self._folder} holds a backfill with other settings: {record.read_text()}")
-        self._events.make_folder()
+        earlier = json.loads(record.read_text())
+        if differing := [name for name, value in identity.items() if earlier.get(name) != value]:
+            raise SettingsError(f"{self.folder} holds a backfill with other settings: {', '.join(differing)}")
+
+    def parcel_of(self, table: TableSpec) -> Parcel:
+        """Where a table's events lie once they are stored."""
+        schema, name = (quote(part, safe="").replace(".", "%2E") for part in (table.schema, table.name))
+        return Parcel(self.spark, self.all_tables.place / f"table={schema}.{name}")
 
     def result_of(self, table: TableSpec) -> TableResult | None:
-        """The result of a complete table; None if it has yet to be run."""
-        record = self._place_of(table) / _RESULT_FILE
+        """The result of a stored table; None if it has yet to be compared."""
+        record = self.parcel_of(table).place / _RESULT_FILE
         return TableResult(**json.loads(record.read_text())) if record.exists() else None
 
     def new_draft(self) -> SharedPath:
-        """An unused place to write one table's events to."""
-        return self._folder / f"_unfinished/{uuid4().hex}"
+        """An unused place to write a parcel to."""
+        return self.folder / f"_unfinished/{uuid4().hex}"
 
-    def complete(self, table: TableSpec, draft: SharedPath, result: TableResult) -> None:
-        """Reveal a draft as the table's events."""
+    def store(self, table: TableSpec, draft: SharedPath, result: TableResult) -> None:
+        """Reveal a draft as the table's events, together with its result."""
         (draft / _RESULT_FILE).create_text(json.dumps(asdict(result)))
-        draft.rename_to(self._place_of(table))
+        self.all_tables.place.make_folder()
+        draft.rename_to(self.parcel_of(table).place)
 
-    def read(self, draft: SharedPath | None = None) -> DataFrame:
-        """The events of all complete tables, or those of one draft, with their ``lane`` and ``batch_no``."""
-        return self._spark.read.schema(_STORED_SCHEMA).parquet(str(draft or self._events)).drop("table")
-
-    def _place_of(self, table: TableSpec) -> SharedPath:
-        schema, name = (quote(part, safe="").replace(".", "%2E") for part in (table.schema, table.name))
-        return self._events / f"table={schema}.{name}"
+    def read(self) -> DataFrame:
+        """The events of all stored tables."""
+        self.all_tables.place.make_folder()
+        return self.all_tables.events()

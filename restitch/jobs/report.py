@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from restitch.functions.sql import literal
+from restitch.operators.events import EventOptions
 from restitch.plans.spec import TABLE_ID
 
 # Aggregates that count a table's events.
@@ -24,10 +30,16 @@ END)"""
 _RAISED_BY_A_CHECK = re.compile(r"\[USER_RAISED_EXCEPTION\] (.*) SQLSTATE: \w+")
 
 
-def write_report(results: DataFrame, started_at: datetime, output: str) -> DataFrame:
+def frame_of_records(spark: SparkSession, records: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
+    """Per-table results that the driver holds, as a DataFrame. A field that a record lacks is null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schema))))
+
+
+def write_report(results: DataFrame, started_at: datetime, options: EventOptions, output: str) -> DataFrame:
     """Store a report as JSON lines below ``output/reports`` and return it as stored.
 
-    ``results`` holds per table its `OP_COUNTS`, or null counts and an ``error``. Each run gets a folder of its own.
+    ``results`` holds per table its `OP_COUNTS`, or null counts and an ``error``; further columns are passed on.
+    Each run gets a folder of its own.
     """
     ended_at = datetime.now(UTC)
     report = results.selectExpr("*", "inserts + updates + deletes AS rows_sent").selectExpr(
@@ -42,12 +54,19 @@ def write_report(results: DataFrame, started_at: datetime, output: str) -> DataF
         f"TIMESTAMP'{started_at.isoformat()}' AS started_at",
         f"TIMESTAMP'{ended_at.isoformat()}' AS ended_at",
         f"{(ended_at - started_at).total_seconds()}D AS elapsed_seconds",
+        f"{literal(options.wall_time_zone or 'UTC')} AS wall_time_zone",
+        f"* EXCEPT ({', '.join(TABLE_ID)}, inserts, updates, deletes, rows_sent, error)",
     )
     folder = f"{output}/reports/{started_at:%Y%m%dT%H%M%S.%fZ}"
     report.write.json(folder, ignoreNullFields=False)
     return results.sparkSession.read.json(folder, report.schema)
 
 
+def undelivered_message(error: Exception) -> str:
+    """What the report says about a table whose events a broker did not take."""
+    return f"stored but not delivered: {main_message(error)}"
+
+
 def main_message(error: Exception) -> str:
     """The one line of an error that says what went wrong, without Spark's wrappers and stack traces."""
     if isinstance(error, Py4JJavaError):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from pkgutil import resolve_name
 from typing import Any
@@ -19,10 +19,12 @@ from restitch.plans.catalog import Catalog
 from restitch.sinks.batches import MAX_BATCH_BYTES
 from restitch.sinks.brokers import DEFAULT_RETRIES, Broker, KafkaBroker, ProducerBroker
 from restitch.sources.catalog import read_catalog, read_postgres_catalog
+from restitch.sources.dumps import DumpRestore
 from restitch.sources.exports import FORMATS, ExportRestore
 from restitch.sources.jdbc import JdbcRestore
-from restitch.sources.restores import FileRestore, Restore, TableRestore
+from restitch.sources.restores import FileRestore, Restore, TableRestore, UnknownZoneError
 from restitch.storage.files import SharedPath
+from restitch.storage.identity import digest_of
 
 _REQUIRED = object()
 _JSON_KINDS = {str: "a string", int: "an integer", bool: "true or false", list: "a list", dict: "an object"}
@@ -53,6 +55,23 @@ class Settings:
             return read_postgres_catalog(spark, self.catalog)
         return read_catalog(spark, self.catalog)
 
+    def with_zone(self, spark: SparkSession) -> Settings:
+        """These settings with the time zone of the new restore, unless they name one themselves."""
+        try:
+            zone = self.events.wall_time_zone or self.new.time_zone(spark)
+        except UnknownZoneError as error:
+            raise SettingsError(f"settings.wall_time_zone is needed, because {error}") from error
+        if zone and not _is_zone(zone):
+            raise SettingsError(f"settings.wall_time_zone is needed, because {zone} is not the name of a time zone")
+        return replace(self, events=replace(self.events, wall_time_zone=zone))
+
+    def identity(self) -> dict[str, object]:
+        """All that decides which events a table has. It holds no secret, and an output folder serves just one."""
+        catalog = self.catalog.identity() if isinstance(self.catalog, JdbcRestore) else self.catalog
+        sources = {"old": self.old.identity(), "new": self.new.identity(), "catalog": catalog}
+        digests = {name: digest_of(source) for name, source in sources.items()}
+        return asdict(self.events) | digests | {"null_safe_keys": self.null_safe_keys}
+
 
 @dataclass(frozen=True)
 class TenantSettings:
@@ -62,9 +81,10 @@ class TenantSettings:
     snaps: tuple[int, int]
     catalog: str
     publications: tuple[str, ...]
-    events: EventOptions
+    options: EventOptions
     output: str
     broker: Broker | None = None
+    max_batch_bytes: int = MAX_BATCH_BYTES
 
 
 def load_settings(spark: SparkSession, path: str) -> Settings:
@@ -75,14 +95,16 @@ def load_settings(spark: SparkSession, path: str) -> Settings:
 def load_tenant_settings(spark: SparkSession, path: str) -> TenantSettings:
     """Read and validate the settings file of a backfill from exported row images."""
     with _Section(_read_json(spark, path), "settings") as root:
+        max_batch_bytes = root.at_least("max_batch_bytes", 1, MAX_BATCH_BYTES)
         return TenantSettings(
             images=root.take("images", str),
             snaps=(root.take("old", int), root.take("new", int)),
             catalog=root.take("catalog", str),
             publications=tuple(root.texts("publications", list, [])),
-            events=_event_options(root),
+            options=_event_options(root),
             output=root.take("output", str),
-            broker=_broker(root, root.at_least("max_batch_bytes", 1, MAX_BATCH_BYTES)),
+            broker=_broker(root, max_batch_bytes),
+            max_batch_bytes=max_batch_bytes,
         )
 
 
@@ -121,18 +143,24 @@ def _event_options(root: _Section) -> EventOptions:
         epoch_ms(event_time)
     except ValueError as error:
         raise root.problem("event_time", "must be an ISO 8601 instant") from error
-    try:
-        ZoneInfo(zone or "UTC")
-    except (ZoneInfoNotFoundError, ValueError, OSError) as error:
-        raise root.problem("wall_time_zone", "must name a time zone, such as Europe/Paris") from error
+    if zone and not _is_zone(zone):
+        raise root.problem("wall_time_zone", "must name a time zone, such as Europe/Paris")
     return EventOptions(root.take("db", str), event_time, zone)
 
 
+def _is_zone(name: str) -> bool:
+    try:
+        ZoneInfo(name)
+    except (ZoneInfoNotFoundError, ValueError, OSError):
+        return False
+    return True
+
+
 def _restore(section: _Section) -> Restore:
     with section:
-        kind = section.choice("kind", ("files", "exports", "tables", "jdbc"))
-        if kind == "files":
-            return FileRestore(
+        kind = section.choice("kind", ("files", "dump", "exports", "tables", "jdbc"))
+        if kind in ("files", "dump"):
+            return (FileRestore if kind == "files" else DumpRestore)(
                 section.take("path", str),
                 section.take("format", str, FileRestore.format),
                 section.texts("tables", dict, None),
@@ -164,7 +192,7 @@ def _broker(root: _Section, max_batch_bytes: int) -> Broker | None:
             factory = resolve_name(name)
         except (ImportError, AttributeError, ValueError) as error:
             raise section.problem("factory", f"cannot be imported: {error}") from error
-        return ProducerBroker(partial(factory, **options), retries, max_batch_bytes)
+        return ProducerBroker(partial(factory, **options), retries, max_batch_bytes, destination=[name, options])
 
 
 class _Section:

@@ -7,18 +7,17 @@ a `restitch.sources.restores.TableRestore` with `STAGED_SUFFIX`.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from restitch.functions.sql import literal, quoted
 from restitch.jobs.concurrency import map_concurrently
-from restitch.plans.catalog import collect_tables
+from restitch.jobs.report import frame_of_records
 from restitch.plans.spec import TABLE_ID, TableSpec
-from restitch.sources.restores import MissingTableError, Restore
+from restitch.sources.restores import MissingTableError, Restore, catalog_name
 
 log = logging.getLogger(__name__)
 
@@ -39,19 +38,27 @@ class StagedTable:
         return f"{quoted(self.schema)}.{quoted(self.name)}"
 
 
-def listed_tables(publications: DataFrame) -> list[TableSpec]:
+def listed_tables(publications: DataFrame) -> Iterator[TableSpec]:
     """Every table that any publication lists, once, by name alone."""
-    return [TableSpec(*names, columns=()) for names in collect_tables(publications.select(*TABLE_ID).distinct())]
+    for names in publications.select(*TABLE_ID).distinct().orderBy(*TABLE_ID).toLocalIterator():
+        yield TableSpec(*names, columns=())
 
 
-def stage_restore(spark: SparkSession, restore: Restore, tables: Sequence[TableSpec], folder: str) -> list[StagedTable]:
+def stage_restore(spark: SparkSession, restore: Restore, tables: Iterable[TableSpec], folder: str) -> list[StagedTable]:
     """Copy tables, with all their stored columns, to the new ``folder`` and register them with size statistics.
 
     Tables that an earlier run staged in the same schemas are unregistered; their files stay. A table that the
-    restore does not hold is skipped, and any other error ends the job.
+    restore does not hold is skipped, and any other error ends the job. Names that Spark's catalog cannot hold are
+    replaced by their `catalog_name`.
     """
-    for schema in sorted({table.schema for table in tables}):
-        _empty_schema(spark, schema + STAGED_SUFFIX, folder)
+
+    def into_empty_schemas() -> Iterator[TableSpec]:
+        emptied = set()
+        for table in tables:
+            if table.schema not in emptied:
+                _empty_schema(spark, catalog_name(table.schema + STAGED_SUFFIX), folder)
+                emptied.add(table.schema)
+            yield table
 
     def stage(table: TableSpec) -> StagedTable | None:
         try:
@@ -59,27 +66,24 @@ def stage_restore(spark: SparkSession, restore: Restore, tables: Sequence[TableS
         except MissingTableError as error:
             log.info("skipped: %s", error)
             return None
-        target = StagedTable(table.schema + STAGED_SUFFIX, table.name)
+        target = StagedTable(catalog_name(table.schema + STAGED_SUFFIX), catalog_name(table.name))
         rows.write.saveAsTable(target.identifier, format="parquet", path=f"{folder}/{uuid4().hex}")
         spark.sql(f"ANALYZE TABLE {target.identifier} COMPUTE STATISTICS")
         return target
 
-    return [target for target in map_concurrently(spark, stage, tables) if target]
+    return [target for target in map_concurrently(spark, stage, into_empty_schemas()) if target]
 
 
-def describe_staged(spark: SparkSession, staged: Sequence[StagedTable]) -> DataFrame:
+def describe_staged(spark: SparkSession, staged: Iterable[StagedTable]) -> DataFrame:
     """The ``row_count`` and ``column_count`` of staged tables, measured by reading them under their new names."""
 
-    def describe(table: StagedTable, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            f"{literal(table.schema)} AS staged_schema",
-            f"{literal(table.name)} AS table_name",
-            "count(*) AS row_count",
-            f"{len(rows.columns)} AS column_count",
-        )
+    def describe(table: StagedTable) -> dict[str, object]:
+        rows = spark.table(table.identifier)
+        sizes = {"row_count": rows.count(), "column_count": len(rows.columns)}
+        return {"staged_schema": table.schema, "table_name": table.name, **sizes}
 
-    nothing = describe(StagedTable("", ""), spark.range(0)).limit(0)
-    return reduce(DataFrame.union, (describe(table, spark.table(table.identifier)) for table in staged), nothing)
+    schema = "staged_schema STRING, table_name STRING, row_count BIGINT, column_count INT"
+    return frame_of_records(spark, map_concurrently(spark, describe, staged), schema)
 
 
 def _empty_schema(spark: SparkSession, schema: str, folder: str) -> None:

@@ -6,21 +6,33 @@ a table's failure is a row of data instead of an exception.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from restitch.jobs.report import OP_COUNTS, write_report
+from restitch.jobs.outbox import Outbox
+from restitch.jobs.report import OP_COUNTS, undelivered_message, write_report
 from restitch.operators.events import EventOptions, event_text, with_envelope
 from restitch.operators.image_diff import diff_images, digest_images, failed_tables
 from restitch.operators.images import column_types, image_text, with_encoded_fields
+from restitch.operators.skew import TableLookup
 from restitch.plans.catalog import Catalog
 from restitch.plans.spec import TABLE_ID
+from restitch.sinks.batches import MAX_BATCH_BYTES, MESSAGE_BYTES, number_batches, oversize_message
 from restitch.sinks.brokers import Broker
+from restitch.storage.files import SharedPath
+from restitch.storage.identity import digest_of
 from restitch.storage.workspace import materialize, write_table
 
+log = logging.getLogger(__name__)
+
+_RESULTS = "_results/tables"
+_COUNTS = ("inserts", "updates", "deletes")
+
 
 def run_tenant_backfill(
     images: DataFrame,
@@ -30,58 +42,107 @@ def run_tenant_backfill(
     output: str,
     snaps: tuple[int, int] = (1, 2),
     broker: Broker | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Write the events of all published tables to ``output/events``, and return the stored report.
 
     ``snaps`` names the old and the new restore. A table fails, and publishes nothing, if one of its images is no
-    JSON object or lacks a live column. With a ``broker``, the stored events are delivered before the report is made.
+    JSON object or lacks a live column, or if one of its events is too large. See `TenantBackfill` for restarts.
     """
-    started_at = datetime.now(UTC)
-    images = images.where(F.col("snap").isin(*snaps))
-    plans = materialize(catalog.table_plans(publications), "table-plans")
-    digests = materialize(digest_images(images, plans), "image-digests")
-    changes = materialize(diff_images(digests, *snaps), "image-changes")
-    events = write_table(image_events(changes, images, plans, options), f"{output}/events")
-    if broker:
-        broker.publish(events)
-
-    counts = events.groupBy(*TABLE_ID).agg(*map(F.expr, OP_COUNTS))
-    results = (
-        plans.join(counts, TABLE_ID, "left")
-        .join(failed_tables(digests), TABLE_ID, "left")
-        .selectExpr(
-            *TABLE_ID,
-            *(f"IF(reason IS NULL, coalesce({op}, 0), NULL) AS {op}" for op in ("inserts", "updates", "deletes")),
-            "reason AS error",
-        )
-    )
-    return write_report(results, started_at, output)
+    backfill = TenantBackfill(Outbox(images.sparkSession, output), options, snaps, max_batch_bytes)
+    if backfill.open([images, catalog.tables, catalog.columns], publications):
+        backfill.store(images, materialize(catalog.table_plans(publications), "table-plans"))
+    return backfill.finish(broker)
+
+
+class TenantBackfill:
+    """The steps of a backfill from images. The events of all tables are stored at once, with each table's result.
+
+    A run on a folder that holds them already compares nothing, and delivers them unless the broker has them.
+    """
+
+    def __init__(self, outbox: Outbox, options: EventOptions, snaps: tuple[int, int], max_batch_bytes: int):
+        self._outbox = outbox
+        self._options = options
+        self._snaps = snaps
+        self._limit = max_batch_bytes
+        self._started_at = datetime.now(UTC)
+
+    def open(self, inputs: Sequence[DataFrame], publications: Sequence[str]) -> bool:
+        """Claim the output folder for these input files, and tell whether the events have yet to be stored."""
+        files = digest_of([sorted(each.inputFiles()) for each in inputs])
+        selection = {"inputs": files, "snaps": list(self._snaps), "publications": sorted(publications)}
+        self._outbox.open(asdict(self._options) | selection)
+        return not self._outbox.all_tables.place.exists()
+
+    def store(self, images: DataFrame, plans: DataFrame, notes: DataFrame | None = None) -> None:
+        """Compare the planned tables and store their events and results.
+
+        ``notes`` has a row for every table that is to be reported, with an ``error`` if it has failed already and
+        whatever else the report should say about it.
+        """
+        images = images.where(F.col("snap").isin(*self._snaps))
+        digests = materialize(digest_images(images, plans), "image-digests")
+        changes = materialize(diff_images(digests, *self._snaps), "image-changes")
+        draft, counts = self._draft(image_events(changes, images, plans, self._options))
+
+        notes = plans.selectExpr(*TABLE_ID, "CAST(NULL AS STRING) AS error") if notes is None else notes
+        results = notes.join(counts, TABLE_ID, "left").join(failed_tables(digests), TABLE_ID, "left")
+        results = results.withColumn("error", F.coalesce("error", "reason", "oversize")).drop("reason", "oversize")
+        results.fillna(0, _COUNTS).write.parquet(str(draft / _RESULTS))
+        draft.rename_to(self._outbox.all_tables.place)
+
+    def finish(self, broker: Broker | None) -> DataFrame:
+        """Deliver the stored events and write the report. If the broker fails, so does every table that has events."""
+        parcel = self._outbox.all_tables
+        results = self._outbox.spark.read.parquet((parcel.place / _RESULTS).escaped())
+        if broker:
+            try:
+                parcel.deliver(broker)
+            except Exception as error:
+                log.debug("details of the failed delivery", exc_info=True)
+                undelivered = F.when(F.expr(" + ".join(_COUNTS)) > 0, undelivered_message(error))
+                results = results.withColumn("error", F.coalesce("error", undelivered))
+        results = results.withColumns({name: F.when(F.col("error").isNull(), F.col(name)) for name in _COUNTS})
+        return write_report(results, self._started_at, self._options, str(self._outbox.folder))
+
+    def _draft(self, events: DataFrame) -> tuple[SharedPath, DataFrame]:
+        """Write the events of the tables that have no oversized one, and count those of all."""
+        draft, sizes = self._outbox.new_draft(), Observation()
+        measured = number_batches(events, self._limit).observe(sizes, F.expr(f"max({MESSAGE_BYTES}) AS largest"))
+        stored, largest = write_table(measured, str(draft)), f"max({MESSAGE_BYTES})"
+        oversize = f"IF({largest} > {self._limit:d}, {oversize_message(largest, self._limit)}, NULL) AS oversize"
+        counts = stored.groupBy(*TABLE_ID).agg(*map(F.expr, (*OP_COUNTS, oversize)))
+        if (sizes.get["largest"] or 0) > self._limit:
+            draft = self._outbox.new_draft()
+            failed = TableLookup(counts.where("oversize IS NOT NULL").select(*TABLE_ID))
+            failed.join(stored, "left_anti", spread_by="value").write.parquet(str(draft))
+        return draft, counts
 
 
 def image_events(changes: DataFrame, images: DataFrame, table_plans: DataFrame, options: EventOptions) -> DataFrame:
-    """The event for each change of `diff_images`, with live columns only.
+    """The event for each change of `diff_images`, with live columns only, and its ``before_id`` and ``after_id``.
 
-    Only the images that changed are encoded, and each once, however many changes it is part of.
+    The images that changed are paired first and encoded last, so no encoded text is shuffled.
     """
     sides = changes.selectExpr("*", "stack(2, false, before_id, true, after_id) AS (is_new, image_id)")
-    changed = images.join(sides, "image_id", "left_semi")
-    described = column_types(table_plans, "array_distinct(key.name) AS key_names").join(changed)
-    live_fields = "filter(fields, f -> column_types[f.name] IS NOT NULL)"
-    key_fields = "IF(size(key_names) = 0, NULL, transform(key_names, name -> filter(fields, f -> f.name = name)[0]))"
-    encoded = with_encoded_fields(described, options.wall_time_zone).selectExpr(
-        "image_id",
-        f"{image_text(live_fields)} AS image",
-        f"{image_text(key_fields)} AS key",
-        f"array_join(transform({key_fields}, f -> IF(f.kind = 'null', '', f.text)), '|') AS row_key",
+    paired = (
+        sides.join(images.select("image_id", "image"), "image_id")
+        .groupBy(*TABLE_ID, "op", "before_id", "after_id")
+        .agg(F.expr("max(IF(is_new, NULL, image)) AS before"), F.expr("max(IF(is_new, image, NULL)) AS after"))
     )
-    # Spark cannot foresee the size of the encoded images, so it is told not to broadcast them.
-    joined = sides.join(encoded.hint("merge"), "image_id")
-    paired = joined.groupBy(*TABLE_ID, "op", "before_id", "after_id").agg(
-        F.expr("max(IF(is_new, NULL, image)) AS before"),
-        F.expr("max(IF(is_new, image, NULL)) AS after"),
-        F.expr("max_by(key, is_new) AS key"),
-        F.expr("max_by(row_key, is_new) AS row_key"),
-    )
-    return with_envelope(paired, options).selectExpr(
-        *TABLE_ID, "op", "row_key", "key", f"{event_text('before', 'after')} AS value"
+    encoded = column_types(table_plans, "array_distinct(key.name) AS key_names").join(paired, spread_by="before_id, after_id")
+    for side in ("before", "after"):
+        encoded = with_encoded_fields(encoded.withColumnRenamed(side, "image"), options.wall_time_zone).selectExpr(
+            "* EXCEPT (image, fields)", f"filter(fields, f -> column_types[f.name] IS NOT NULL) AS {side}"
+        )
+    key = "IF(size(key_names) = 0, NULL, transform(key_names, name -> filter(coalesce(after, before), f -> f.name = name)[0]))"
+    return with_envelope(encoded, options).selectExpr(
+        *TABLE_ID,
+        "op",
+        f"array_join(transform({key}, f -> IF(f.kind = 'null', '', f.text)), '|') AS row_key",
+        f"{image_text(key)} AS key",
+        f"{event_text(image_text('before'), image_text('after'))} AS value",
+        "before_id",
+        "after_id",
     )

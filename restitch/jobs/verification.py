@@ -1,52 +1,92 @@
-"""Proving a finished backfill from what it stored, independently of the comparison that produced it."""
+"""Proving a backfill from what it stored, without the keys and joins of the comparison that produced it."""
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restitch.functions import json_text
 from restitch.functions.encoding import encoded_image
-from restitch.functions.sql import literal, with_computed
-from restitch.jobs.outbox import Outbox
+from restitch.functions.sql import with_computed
+from restitch.jobs.backfill import for_each_table
+from restitch.jobs.outbox import Outbox, TableResult
+from restitch.jobs.report import frame_of_records
 from restitch.jobs.settings import Settings
-from restitch.plans.spec import TABLE_ID, TableSpec
+from restitch.operators.diff import count_copies, keys_repeat
+from restitch.plans.spec import TableSpec
 from restitch.sources.restores import read_pair
 
+_TOTALS = ("old_rows", "out_rows", "in_rows", "new_rows", "bad_events")
+_VERDICTS = f"schema_name STRING, table_name STRING, status STRING, {' BIGINT, '.join(_TOTALS)} BIGINT, error STRING"
+
 
 def verify_output(spark: SparkSession, settings: Settings) -> DataFrame:
-    """For each complete table with any rows, whether its events turn the old restore into the new one.
+    """One row for every selected table, whose ``status`` says whether its events turn the old restore into the new.
+
+    Every row is hashed as the image that a consumer would hold, and the hashes must add up to ``old - out + in = new``,
+    where out and in are the events' ``before`` and ``after``. Rows that both restores hold cancel before anything is
+    encoded. The counts of all four are returned, too.
 
-    Returns ``old_rows``, ``out_rows`` (the events' ``before``), ``in_rows`` (their ``after``), ``new_rows`` and
-    ``verified``. Every row is hashed as the image that a consumer would hold, and the hashes must add up to
-    ``old - out + in = new``. That needs no key, and only one sum per task is shuffled.
+    ==================  =========================================================================
+    ``verified``        the sums agree, and the broker, if there is one, has taken the events
+    ``not_backfilled``  nothing is stored for the table, because it failed or was never run
+    ``bad_events``      an event is no JSON, or its ``op`` does not fit the images that it has
+    ``repeated_keys``   the sums disagree, as they must where a key is held by several rows
+    ``mismatch``        the sums disagree for no such reason
+    ``undelivered``     the events are right, but the broker has not taken them
+    ``error``           the table could not be checked, for the reason in ``error``
+    ==================  =========================================================================
     """
     json_text.allow_repeated_names(spark)
-    outbox = Outbox(spark, settings.output)
-    tables = settings.read_catalog(spark).table_specs(settings.publications)
-    restored = [_restored_images(spark, settings, table) for table in tables if outbox.result_of(table)]
-
-    sign = "IF(flow IN ('old', 'in'), 1, -1)"
-    counts = (F.expr(f"count_if(flow = '{flow}') AS {flow}_rows") for flow in ("old", "out", "in", "new"))
-    balanced = F.expr(f"sum({sign} * CAST(xxhash64(to_json(image)) AS DECIMAL(20))) = 0 AS verified")
-    return reduce(DataFrame.union, restored, _sent_images(outbox.read())).groupBy(*TABLE_ID).agg(*counts, balanced)
-
-
-def _sent_images(events: DataFrame) -> DataFrame:
-    before, after = (f"variant_get(event, '$.payload.{side}')" for side in ("before", "after"))
-    return (
-        with_computed(events, event=json_text.parse_normalised("value"))
-        .selectExpr(*TABLE_ID, f"stack(2, 'out', {before}, 'in', {after}) AS (flow, image)")
-        .where(json_text.is_present("image"))
+    settings, outbox = settings.with_zone(spark), Outbox(spark, settings.output)
+
+    def verify(table: TableSpec) -> dict[str, object]:
+        found = _prove(spark, settings, table, outbox) if outbox.result_of(table) else {"status": "not_backfilled"}
+        return {"schema_name": table.schema, "table_name": table.name, **found}
+
+    outcomes = for_each_table(spark, settings, verify)
+    verdicts = (asdict(each) | {"status": "error"} if isinstance(each, TableResult) else each for each in outcomes)
+    return frame_of_records(spark, verdicts, _VERDICTS)
+
+
+def _prove(spark: SparkSession, settings: Settings, table: TableSpec, outbox: Outbox) -> dict[str, object]:
+    parcel, (old, new) = outbox.parcel_of(table), read_pair(spark, settings.old, settings.new, table)
+    restored = _restored_flows(old, new, table, settings.events.wall_time_zone)
+    flows = restored.unionByName(_sent_flows(parcel.events()), allowMissingColumns=True)
+    totals = flows.agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*_TOTALS, "balance"))).first()
+    if totals.bad_events:
+        status = "bad_events"
+    elif totals.balance:
+        status = "repeated_keys" if table.keys and keys_repeat(old, new, table.keys, table.json_columns) else "mismatch"
+    elif settings.broker and totals.out_rows + totals.in_rows and not parcel.is_delivered(settings.broker):
+        status = "undelivered"
+    else:
+        status = "verified"
+    return totals.asDict() | {"status": status}
+
+
+def _weight(image: str) -> str:
+    return f"IF({json_text.is_present(image)}, CAST(xxhash64(to_json({image})) AS DECIMAL(20)), 0)"
+
+
+def _sent_flows(events: DataFrame) -> DataFrame:
+    parts = {name: f"variant_get(event, '$.payload.{name}')" for name in ("before", "after", "op")}
+    has_before, has_after = json_text.is_present("before"), json_text.is_present("after")
+    fitting_op = f"CASE WHEN {has_before} THEN IF({has_after}, 'u', 'd') WHEN {has_after} THEN 'c' END"
+    parsed = with_computed(events.selectExpr("value", "op AS listed_op"), event=json_text.parse_normalised("value"), **parts)
+    return parsed.selectExpr(
+        f"CAST({has_before} AS BIGINT) AS out_rows",
+        f"CAST({has_after} AS BIGINT) AS in_rows",
+        f"IF({json_text.string_value('op')} = listed_op AND listed_op = {fitting_op}, 0L, 1L) AS bad_events",
+        f"{_weight('after')} - {_weight('before')} AS balance",
     )
 
 
-def _restored_images(spark: SparkSession, settings: Settings, table: TableSpec) -> DataFrame:
-    old, new = read_pair(spark, settings.old, settings.new, table)
-    rows = old.selectExpr("'old' AS flow", "struct(*) AS row").union(new.selectExpr("'new'", "struct(*)"))
-    encoded = encoded_image("row", new.schema, table.columns, settings.events.wall_time_zone)
-    return with_computed(rows, text=encoded, image=json_text.parse_normalised("text")).selectExpr(
-        f"{literal(table.schema)} AS schema_name", f"{literal(table.name)} AS table_name", "flow", "image"
+def _restored_flows(old: DataFrame, new: DataFrame, table: TableSpec, zone: str | None) -> DataFrame:
+    text = f"IF(old_copies = new_copies, NULL, {encoded_image('row', new.schema, table.columns, zone)})"
+    rows = with_computed(count_copies(old, new, table.json_columns), text=text, image=json_text.parse_normalised("text"))
+    return rows.selectExpr(
+        "old_copies AS old_rows", "new_copies AS new_rows", f"(old_copies - new_copies) * {_weight('image')} AS balance"
     )

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from restitch.functions import json_text
 from restitch.operators.images import with_members
-from restitch.operators.skew import TableLookup, with_position
+from restitch.operators.skew import TableLookup, for_each_salt, salt, used_salts, with_position
 from restitch.plans.spec import TABLE_ID
+from restitch.storage.workspace import materialize, materialize_summing
 
 # Equal images are numbered in blocks of 2^16 export lines, which bounds what one task has to sort.
 _BLOCK_BITS = 16
@@ -64,20 +65,43 @@ def failed_tables(digests: DataFrame) -> DataFrame:
 def diff_images(digests: DataFrame, old_snap: int, new_snap: int) -> DataFrame:
     """The changes of every table as ``op``, ``before_id`` and ``after_id``; failed tables give none.
 
-    ``digests`` is read several times, so it should be materialized.
+    Images are grouped once, by key or else by content. That settles every group with at most one image on each
+    side, and every keyless one with as many on both. Only the images of the remaining groups are looked at again.
+    ``digests`` is read more than once, so it should be materialized.
     """
     both = digests.where(f"snap IN ({old_snap:d}, {new_snap:d})").selectExpr("*", f"snap = {new_snap:d} AS is_new")
-    usable = both.where("problem IS NULL")
-    changes = (
-        _keyed_changes(usable.where("key_digest IS NOT NULL"))
-        .union(_one_sided(usable.where("has_key AND key_digest IS NULL")))
-        .union(_one_sided(_surplus_copies(usable.where("NOT has_key"))))
-    )
+    # An image with a null in its key matches nothing, and so is a group of its own.
+    identity = "IF(has_key, coalesce(key_digest, CAST(CAST(image_id AS STRING) AS BINARY)), row_digest) AS identity"
+    usable = both.where("problem IS NULL").select("*", F.expr(identity), salt("image_id"))
+    groups, contested = materialize_summing(_unequal_groups(usable), "image-groups", "CAST(is_contested AS INT)")
+
+    op = "CASE WHEN before_id IS NULL THEN 'c' WHEN after_id IS NULL THEN 'd' ELSE 'u' END AS op"
+    changes = groups.where("NOT is_contested").selectExpr(*TABLE_ID, op, "before_id", "after_id")
+    if contested:
+        wanted = for_each_salt(groups.where("is_contested").select("identity", "_salts"))
+        images = materialize(usable.join(wanted, ["identity", "_salt"], "left_semi"), "contested-images")
+        changes = changes.union(_keyed_changes(images.where("has_key")))
+        changes = changes.union(_one_sided(_surplus_copies(images.where("NOT has_key"))))
     # Packing the name gives the join shuffles of its own, in which adaptive execution may split a large table.
     failed = failed_tables(both).select(F.struct(*TABLE_ID).alias("failed"))
     return changes.join(failed, F.struct(*TABLE_ID) == F.col("failed"), "left_anti")
 
 
+def _unequal_groups(images: DataFrame) -> DataFrame:
+    """The groups whose sides differ. One ``is_contested`` if it has several images on a side."""
+    return (
+        images.groupBy("identity", *TABLE_ID)
+        .agg(
+            F.expr("count_if(is_new) <> count_if(NOT is_new) OR min(row_digest) <> max(row_digest) AS differs"),
+            F.expr("greatest(count_if(is_new), count_if(NOT is_new)) > 1 AS is_contested"),
+            F.expr("max(IF(is_new, NULL, image_id)) AS before_id"),
+            F.expr("max(IF(is_new, image_id, NULL)) AS after_id"),
+            used_salts(),
+        )
+        .where("differs")
+    )
+
+
 def _keyed_changes(images: DataFrame) -> DataFrame:
     """Pair the distinct versions of each key, and only then the images that hold those versions.
 

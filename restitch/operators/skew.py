@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restitch.plans.spec import TABLE_ID
@@ -18,9 +18,12 @@ ROWS_PER_SALT = 5_000
 _SALTED_TABLES = 1_000
 _MOST_SALTS = 65_536
 
-# Files below the first size are parsed sooner than they are shuffled. The second is Spark's default split size.
-_NOT_WORTH_SPREADING = 512 * 2**10
-_FULL_SPLIT = 128 * 2**20
+# A stream cannot be counted ahead, so all its tables get this many salts.
+_STREAM_SALTS = 32
+
+# The salts that a group uses are the bits of this many longs.
+_SALT_WORDS = 4
+_SALTS = 64 * _SALT_WORDS
 
 
 def core_count(spark: SparkSession) -> int:
@@ -31,14 +34,37 @@ def core_count(spark: SparkSession) -> int:
     return cores
 
 
-def spread_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Deal rows out over all cores if their files are too small to be split that far.
+def salt(spread_by: str) -> Column:
+    """``_salt``: a small number that deals out the rows of a group, the same on every attempt of a task."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int").alias("_salt")
+
+
+def used_salts() -> Column:
+    """``_salts``: an aggregate of fixed size that says which values of `salt` occur in a group."""
+    words = (f"bit_or(IF(_salt div 64 = {word}, shiftleft(1L, _salt % 64), 0L))" for word in range(_SALT_WORDS))
+    return F.expr(f"array({', '.join(words)}) AS _salts")
+
+
+def for_each_salt(groups: DataFrame) -> DataFrame:
+    """Copy each row to its `used_salts`, ready to be joined back to its group by key and ``_salt``.
+
+    A group of one row is copied once, so only large groups pay for being spread.
+    """
+    words = groups.selectExpr("*", "posexplode(_salts) AS (_word, _bits)").where("_bits != 0")
+    bits = words.selectExpr("*", "explode(sequence(0, 63)) AS _bit").where("bit_get(_bits, _bit) = 1")
+    return bits.selectExpr("* EXCEPT (_salts, _word, _bits, _bit)", "64 * _word + _bit AS _salt")
+
+
+def with_group_values(
+    rows: DataFrame, key: str, spread_by: str, *, having: str = "true", **aggregates: Column
+) -> DataFrame:
+    """Add to each row aggregates over the rows with its never-null ``key``, and keep the groups that pass ``having``.
 
-    JSON compresses so well that a few megabytes, in a single row group, can take minutes to parse. Anything
-    larger than one full split per core is left alone, so this never shuffles much.
+    A window would gather each group in one task. Here the rows of a group are dealt out by ``spread_by``.
     """
-    cores = core_count(rows.sparkSession)
-    return rows.repartition(cores) if _NOT_WORTH_SPREADING < stored_bytes < cores * _FULL_SPLIT else rows
+    salted = rows.select("*", salt(spread_by))
+    values = salted.groupBy(key).agg(used_salts(), *(value.alias(name) for name, value in aggregates.items()))
+    return salted.join(for_each_salt(values.where(having)), [key, "_salt"]).drop("_salt")
 
 
 def repeat_rows(rows: DataFrame, copies: str, spread_by: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
@@ -65,23 +91,19 @@ class TableLookup:
         self._facts, size = materialize_summing(per_table, "table-facts", "octet_length(to_json(struct(*)))")
         self._is_small = size <= BROADCAST_BYTES
 
-    def join(self, images: DataFrame, how: str = "inner") -> DataFrame:
-        """The images, each with the facts about its table."""
+    def join(self, images: DataFrame, how: str = "inner", spread_by: str = "image_id") -> DataFrame:
+        """The images, or other rows that differ in the columns ``spread_by``, each with the facts about its table."""
         if self._is_small:
             return images.join(F.broadcast(self._facts), TABLE_ID, how)
         if images.isStreaming:
-            # A stream cannot be counted ahead, but its micro-batches are bounded.
-            return images.join(self._facts.hint("shuffle_hash"), TABLE_ID, how)
-
-        largest = images.groupBy(*TABLE_ID).count().orderBy(F.desc("count"), *TABLE_ID).limit(_SALTED_TABLES)
-        salt_count = f"least(ceil(count / {ROWS_PER_SALT}), {_MOST_SALTS})"
-        salts = F.broadcast(largest.selectExpr(*TABLE_ID, f"{salt_count} AS _salts"))
-        salted = images.join(salts, TABLE_ID, "left").selectExpr(
-            "* EXCEPT (_salts)", "pmod(xxhash64(image_id), coalesce(_salts, 1)) AS _salt"
-        )
-        copied = self._facts.join(salts, TABLE_ID, "left").selectExpr(
-            "* EXCEPT (_salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
-        )
+            images, facts = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (images, self._facts))
+        else:
+            largest = images.groupBy(*TABLE_ID).count().orderBy(F.desc("count"), *TABLE_ID).limit(_SALTED_TABLES)
+            salt_count = f"least(ceil(count / {ROWS_PER_SALT}), {_MOST_SALTS})"
+            salts = F.broadcast(largest.selectExpr(*TABLE_ID, f"{salt_count} AS _salts"))
+            images, facts = (side.join(salts, TABLE_ID, "left") for side in (images, self._facts))
+        salted = images.selectExpr("* EXCEPT (_salts)", f"pmod(xxhash64({spread_by}), coalesce(_salts, 1)) AS _salt")
+        copied = facts.selectExpr("* EXCEPT (_salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt")
         return salted.join(copied.hint("shuffle_hash"), [*TABLE_ID, "_salt"], how).drop("_salt")
 
 

@@ -6,19 +6,16 @@ joined and grouped by table, so each catalog table is shuffled once however many
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restitch.functions.sql import literal
 from restitch.functions.temporal import DEFAULT_PRECISION
 from restitch.plans.spec import TABLE_ID, TIME_TYPES, ColumnSpec, TableSpec
 
-# Beyond this many tables one Spark job per table is the wrong tool; see `restitch.jobs.tenants`.
-MAX_SEPARATE_TABLES = 10_000
-
 _UNIQUE_CANDIDATE = """is_unique AND is_valid AND NOT (is_primary OR is_partial OR has_expressions)
     AND size(key) > 0"""
 _UNIQUE_RANK = "struct(NOT is_replica_identity, NOT all_not_null, size(attnums), index_id)"
@@ -139,26 +136,13 @@ class Catalog:
             )
         )
 
-    def table_specs(self, publications: Sequence[str]) -> list[TableSpec]:
-        """A `TableSpec` for each table of the named publications, in order of their names."""
-        return [
-            TableSpec(
+    def table_specs(self, publications: Sequence[str]) -> Iterator[TableSpec]:
+        """A `TableSpec` for each table of the named publications, in order of their names and fetched as needed."""
+        for plan in self.table_plans(publications).orderBy(*TABLE_ID).toLocalIterator():
+            yield TableSpec(
                 plan.schema_name,
                 plan.table_name,
                 tuple(ColumnSpec(each.name, each.type_name, precision=each.precision) for each in plan.columns),
                 keys=tuple(each.name for each in plan.key),
                 key_is_primary=plan.key_source == "primary",
             )
-            for plan in collect_tables(self.table_plans(publications))
-        ]
-
-
-def collect_tables(tables: DataFrame) -> list[Row]:
-    """Fetch one row of metadata per table, in order of their names, for work that is done table by table."""
-    rows = tables.orderBy(*TABLE_ID).limit(MAX_SEPARATE_TABLES + 1).collect()
-    if len(rows) > MAX_SEPARATE_TABLES:
-        raise ValueError(
-            f"over {MAX_SEPARATE_TABLES} tables are selected; run fewer publications at a time, "
-            "or export the rows as images and compare all tables at once"
-        )
-    return rows

@@ -6,16 +6,21 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restitch.functions.sql import field_of, literal, quoted
-from restitch.jobs.backfill import BackfillRun, dry_run, run_backfill
+from restitch.functions import json_text
+from restitch.functions.sql import with_computed
+from restitch.jobs.backfill import dry_run, run_backfill
 from restitch.jobs.settings import Settings, load_settings, parse_settings
 from restitch.jobs.staging import describe_staged, listed_tables, stage_restore
 from restitch.jobs.tenants import run_tenant_backfill
 from restitch.jobs.verification import verify_output
+from restitch.jobs.widened import run_widened_backfill
+from restitch.operators.image_diff import digest_images
+from restitch.operators.skew import TableLookup
 from restitch.plans.spec import TABLE_ID
 from restitch.queries.database import EVENTS, NEW, OLD, RESTORE_TIMES, TENANT_PUBLICATIONS, ZONE, Database
+from restitch.sources.catalog import read_column_defaults
 from restitch.storage.files import SharedPath
-from restitch.storage.workspace import new_folder
+from restitch.storage.workspace import materialize, new_folder
 
 _RESULT = (*TABLE_ID, "status", "inserts", "updates", "deletes")
 
@@ -31,29 +36,23 @@ def backfill_settings(spark: SparkSession, data_dir: str, **overrides: object) -
 def backfill_zoned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the core publications, reading wall times in the database's zone, and return the stored events."""
     settings = backfill_settings(spark, data_dir, event_time=RESTORE_TIMES[NEW], wall_time_zone=ZONE)
-    return _events_with_wall_code(run_backfill(spark, settings))
+    return _backfill_with_wall_code(spark, settings)
 
 
 def backfill_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the core publications, reading wall times as UTC, and return the stored events."""
-    return _events_with_wall_code(run_backfill(spark, backfill_settings(spark, data_dir)))
-
-
-def _events_with_wall_code(run: BackfillRun) -> DataFrame:
-    """The events, with ``wall_code``: what each carries for the first wall-time column of its table."""
-    codes = []
-    for table in run.tables:
-        column = next((each.name for each in table.columns if each.source_type == "timestamp"), None)
-        if column is not None:
-            image = f"STRUCT<{quoted(column)}: BIGINT>"
-            before, after = (
-                field_of(f"from_json(value, {literal(f'payload STRUCT<{side}: {image}>')}).payload.{side}", column)
-                for side in ("before", "after")
-            )
-            is_table = f"schema_name = {literal(table.schema)} AND table_name = {literal(table.name)}"
-            codes.append(f"IF({is_table}, IF(op = 'd', {before}, {after}), NULL)")
-    wall_code = f"coalesce({', '.join([*codes, 'CAST(NULL AS BIGINT)'])})"
-    return run.events.selectExpr(*TABLE_ID, "op", "row_key", f"{wall_code} AS wall_code", "value AS event_text")
+    return _backfill_with_wall_code(spark, backfill_settings(spark, data_dir))
+
+
+def _backfill_with_wall_code(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The events of a backfill, with ``wall_code``: what each carries for the first wall-time column of its table."""
+    events = run_backfill(spark, settings).events
+    wall_columns = settings.read_catalog(spark).live_columns(["timestamp"]).selectExpr(*TABLE_ID, "columns[0].name AS name")
+    payload = "from_json(value, 'payload STRUCT<before: MAP<STRING, STRING>, after: MAP<STRING, STRING>>').payload"
+    wall_code = f"transform(array({payload}), images -> try_cast(coalesce(images.after, images.before)[name] AS BIGINT))[0]"
+    return TableLookup(wall_columns).join(events, "left", spread_by="value").selectExpr(
+        *TABLE_ID, "op", "row_key", f"IF(name IS NULL, NULL, {wall_code}) AS wall_code", "value AS event_text"
+    )
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +81,44 @@ def backfill_tenant_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(*_RESULT)
 
 
+def backfill_widened_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the tenant tables that gained a column, and return the stored events.
+
+    ``old_value`` is what an event gives as the old value of the first gained column, and ``only_gained`` marks the
+    updates that would not exist without the gained columns.
+    """
+    database, output = Database(spark, data_dir), new_folder(spark, "widened-backfill")
+    images, catalog, defaults = database.images(), database.catalog(), read_column_defaults(spark, data_dir)
+    report = run_widened_backfill(images, catalog, defaults, TENANT_PUBLICATIONS, EVENTS, output)
+    gained = report.where("status = 'sent'").select(*TABLE_ID, "gained_columns")
+
+    older_columns = "filter(columns, c -> NOT array_contains(gained_columns, c.name)) AS columns"
+    plans = catalog.table_plans().join(gained, TABLE_ID).selectExpr(*TABLE_ID, "key", older_columns)
+    rests = materialize(digest_images(images, plans).select("image_id", "row_digest"), "older-columns")
+    events = TableLookup(gained).join(spark.read.parquet(f"{output}/events"), spread_by="value")
+    for side, other in (("before", "after"), ("after", "before")):
+        # An absent side is looked up under the other one, because nulls would all meet in one task.
+        keyed = events.selectExpr("*", f"coalesce({side}_id, {other}_id) AS image_id")
+        events = keyed.join(rests.withColumnRenamed("row_digest", f"{side}_rest"), "image_id").drop("image_id")
+
+    before = json_text.members(f"variant_get({json_text.parse_lossless('value')}, '$.payload.before')")
+    read = with_computed(
+        events,
+        old=f"{before}[gained_columns[0]]",
+        content="CAST(old AS STRING)",
+        kind=json_text.lossless_kind("old", "content"),
+    )
+    return read.selectExpr(
+        *TABLE_ID,
+        "op",
+        "before_id",
+        "after_id",
+        f"IF(kind IN ('string', 'number', 'boolean'), {json_text.lossless_text('kind', 'content')}, NULL) AS old_value",
+        "op = 'u' AND before_rest = after_rest AS only_gained",
+        "value AS event_text",
+    )
+
+
 def stage_old_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the old side of every published table of schema ``public``, and measure each under its new name."""
     database = Database(spark, data_dir)

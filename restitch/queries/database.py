@@ -9,13 +9,12 @@ from pyspark.sql import types as T
 
 from restitch.operators.diff import diff_table
 from restitch.operators.events import EventOptions, epoch_ms
-from restitch.operators.skew import spread_if_small
+from restitch.operators.references import usable_foreign_keys
 from restitch.plans.catalog import Catalog
 from restitch.plans.spec import ColumnSpec, TableSpec
 from restitch.sources import schemas
-from restitch.sources.catalog import read_catalog
+from restitch.sources.catalog import read_catalog, read_foreign_keys
 from restitch.sources.restores import RESTORE_COLUMN, FileRestore, one_restore, read_pair
-from restitch.storage.files import SharedPath
 from restitch.streaming.base import arriving_files
 
 NAME = "db1"
@@ -152,10 +151,6 @@ class Database:
         """The accounts of the new restore."""
         return self.restore(NEW).read(self.spark, ACCOUNTS)
 
-    def spread_accounts(self, accounts: DataFrame) -> DataFrame:
-        """Accounts made ready for work that parses the JSON of every one of them."""
-        return self._for_parsing(_ACCOUNT_FILES[NEW], accounts)
-
     def series(self, table: TableSpec) -> DataFrame:
         """All restores of a table that keeps them in one file, numbered by ``snap``."""
         return self._read(table.name, table.row_type.add(RESTORE_COLUMN, T.IntegerType()))
@@ -177,25 +172,21 @@ class Database:
         """The catalog of the new restore."""
         return read_catalog(self.spark, self.folder)
 
+    def foreign_keys(self) -> DataFrame:
+        """The foreign keys that can be followed."""
+        return usable_foreign_keys(read_foreign_keys(self.spark, self.folder), self.catalog().live_columns())
+
     def images(self) -> DataFrame:
         """The exported rows of the tenant tables."""
-        return self._for_parsing("row_images", self._read("row_images", schemas.ROW_IMAGES))
+        return self._read("row_images", schemas.ROW_IMAGES)
 
     def messages(self) -> DataFrame:
-        """What the live connector has sent, ready for its bodies to be parsed."""
-        return self._for_parsing("feed_messages", self.raw_messages())
-
-    def raw_messages(self) -> DataFrame:
-        """The `messages` as they are stored, for work that does not look inside the bodies."""
+        """What the live connector has sent."""
         return self._read("feed_messages", schemas.FEED_MESSAGES)
 
     def message_stream(self) -> DataFrame:
         """The `messages` as a stream."""
-        stream = arriving_files(self.spark, f"{self.folder}/feed_messages.parquet", schemas.FEED_MESSAGES)
-        return self._for_parsing("feed_messages", stream)
-
-    def _for_parsing(self, name: str, rows: DataFrame) -> DataFrame:
-        return spread_if_small(rows, SharedPath(self.spark, f"{self.folder}/{name}.parquet").size())
+        return arriving_files(self.spark, f"{self.folder}/feed_messages.parquet", schemas.FEED_MESSAGES)
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -10,18 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restitch.jobs.backfill import run_backfill
+from restitch.jobs.outbox import Outbox, TableResult
 from restitch.operators.changes import changed_values
 from restitch.operators.events import to_events
-from restitch.plans.spec import TABLE_ID
+from restitch.plans.spec import TABLE_ID, TableSpec
 from restitch.queries.backfills import backfill_settings
 from restitch.queries.database import EVENTS, LEDGER, Database
 from restitch.queries.events import read_ledger_events
 from restitch.sinks.brokers import ProducerBroker, read_produced
-from restitch.sinks.faults import RefusingProducer, RunStopped, StoppingBroker
+from restitch.sinks.faults import RefusingProducer, RunStopped
 from restitch.storage.files import SharedPath
 from restitch.storage.workspace import new_folder
 
 
+class StoppingOutbox(Outbox):
+    """An outbox that stores one table and stops the run when the next has been written but not yet revealed."""
+
+    def store(self, table: TableSpec, draft: SharedPath, result: TableResult) -> None:
+        """Store the first table, or raise `RunStopped`."""
+        if self.all_tables.place.names():
+            raise RunStopped
+        super().store(table, draft, result)
+
+
 def sink_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the ledger's events through a producer that refuses every batch twice, and count what arrived."""
     folder = SharedPath(spark, new_folder(spark, "delivered-events")).uri()
@@ -37,8 +48,8 @@ def sink_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a backfill with one changed table complete and the next unfinished, start it again, and count its events."""
+    """Stop a backfill with one table complete and the next unfinished, start it again, and count its events."""
     settings = backfill_settings(spark, data_dir)
     with suppress(RunStopped):
-        run_backfill(spark, replace(settings, broker=StoppingBroker(after_tables=1), max_concurrent_tables=1))
+        run_backfill(spark, replace(settings, max_concurrent_tables=1), StoppingOutbox(spark, settings.output))
     return run_backfill(spark, settings).events.groupBy(*TABLE_ID, "op").agg(F.expr("count(*) AS event_count"))

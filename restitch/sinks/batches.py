@@ -8,15 +8,17 @@ that passes from one stretch of messages to the next.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_BATCH_BYTES = 1_048_576
 
+# What an event weighs, wherever it is checked, stored or sent.
+MESSAGE_BYTES = "(coalesce(octet_length(key), 0) + octet_length(value))"
+
 # The room before the first message: nothing fits, not even an empty message.
 NO_OPEN_BATCH = -1
 
@@ -41,29 +43,33 @@ def pack(sizes: np.ndarray, room: int, limit: int) -> tuple[np.ndarray, int]:
     return starts, int(reach - totals[-1])
 
 
+def oversize_message(size: str, limit: int) -> str:
+    """The expression that says that an event of ``size`` bytes cannot be sent."""
+    return f"format_string('an event of %d bytes exceeds the batch limit of {limit:d} bytes', {size})"
+
+
 def refuse_oversized(events: DataFrame, limit: int) -> DataFrame:
-    """Fail the job, reporting the size, on an event whose ``value`` cannot fit any batch."""
-    problem = f"format_string('an event of %d bytes exceeds the batch limit of {limit:d} bytes', octet_length(value))"
-    checked = f"IF(octet_length(value) <= {limit:d}, value, raise_error({problem}))"
-    return events.selectExpr("* EXCEPT (value)", f"{checked} AS value")
+    """Fail the job, reporting the size, on an event that cannot fit any batch."""
+    checked = f"IF({MESSAGE_BYTES} <= {limit:d}, value, raise_error({oversize_message(MESSAGE_BYTES, limit)}))"
+    return events.withColumn("value", F.expr(checked))
 
 
 def number_batches(events: DataFrame, limit: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Add ``batch_no`` and ``lane``, which together name a batch of at most ``limit`` bytes of ``value``.
+    """Add ``batch_no`` and ``lane``, which together name a batch of at most ``limit`` `MESSAGE_BYTES`.
 
-    The events of a backfill have no order, so each task is a lane of its own and nothing is shuffled.
+    The events of a backfill have no order, so each task is a lane of its own and nothing is shuffled. Only their
+    sizes go to Python. An event above the limit is a batch by itself; see `refuse_oversized`.
     """
-    checked = refuse_oversized(events, limit)
-    numbered = checked.mapInArrow(partial(_number_batches, limit), f"{checked.schema.toDDL()}, batch_no BIGINT")
-    return numbered.selectExpr("*", "spark_partition_id() AS lane")
 
+    def numbers(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        room, opened = NO_OPEN_BATCH, 0
+        for sizes in chunks:
+            starts, room = pack(np.minimum(sizes.to_numpy(), limit, dtype=np.int64), room, limit)
+            yield pa.array(opened + np.cumsum(starts))
+            opened += starts.sum()
 
-def _number_batches(limit: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    room, opened = NO_OPEN_BATCH, 0
-    for chunk in chunks:
-        starts, room = pack(pc.binary_length(chunk["value"]).to_numpy(), room, limit)
-        yield chunk.append_column("batch_no", pa.array(opened + np.cumsum(starts)))
-        opened += starts.sum()
+    batch_no = F.arrow_udf(numbers, "BIGINT").asNondeterministic()(F.expr(MESSAGE_BYTES))
+    return events.withColumns({"batch_no": batch_no, "lane": F.spark_partition_id()})
 
 
 def pack_lanes(messages: DataFrame, limit: int, segment_span: int = SEGMENT_SPAN) -> DataFrame:

@@ -11,7 +11,8 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Protocol
 from uuid import uuid4
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from restitch.sinks.batches import MAX_BATCH_BYTES
+from restitch.sinks.batches import MAX_BATCH_BYTES, number_batches, refuse_oversized
 from restitch.storage.files import SharedPath
 
 DEFAULT_RETRIES = 8
@@ -42,6 +43,10 @@ class Producer(Protocol):
 class Broker(Protocol):
     """A destination for events."""
 
+    @property
+    def destination(self) -> object:
+        """A JSON-like description of where events go. A backfill delivers each table once to each destination."""
+
     def publish(self, events: DataFrame) -> None:
         """Deliver the ``key`` and ``value`` of every event, or raise."""
 
@@ -56,6 +61,11 @@ class KafkaBroker:
     options: Mapping[str, str] = field(repr=False)
     retries: int = DEFAULT_RETRIES
 
+    @property
+    def destination(self) -> object:
+        """See `Broker.destination`."""
+        return [self.options.get(name) for name in ("kafka.bootstrap.servers", "topic")]
+
     def publish(self, events: DataFrame) -> None:
         """See `Broker.publish`."""
         records = events.selectExpr("concat(schema_name, '.', table_name) AS topic", "key", "value")
@@ -74,15 +84,18 @@ class ProducerBroker:
     retries: int = DEFAULT_RETRIES
     max_batch_bytes: int = MAX_BATCH_BYTES
     first_pause_seconds: float = 0.5
+    destination: object = field(default="producer", repr=False)
 
     def publish(self, events: DataFrame) -> None:
-        """See `Broker.publish`."""
-        encoded = events.selectExpr("CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value")
+        """Send events in the batches that they were stored in; those without a ``batch_no`` are packed first."""
+        if "batch_no" not in events.columns:
+            events = number_batches(refuse_oversized(events, self.max_batch_bytes), self.max_batch_bytes)
+        encoded = events.selectExpr("lane", "batch_no", "CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value")
         encoded.mapInArrow(self._send_chunks, "sent BIGINT").write.format("noop").mode("append").save()
 
-    def send_all(self, messages: Iterable[Message]) -> int:
-        """Deliver messages through one producer and return their number."""
-        batches = _batches(messages, self.max_batch_bytes)
+    def send_batches(self, batches: Iterable[Sequence[Message]]) -> int:
+        """Deliver batches through one producer and return the number of their messages."""
+        batches = iter(batches)
         first = next(batches, None)
         if first is None:
             return 0
@@ -94,8 +107,9 @@ class ProducerBroker:
         return sent
 
     def _send_chunks(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (zip(chunk["key"].to_pylist(), chunk["value"].to_pylist(), strict=True) for chunk in chunks)
-        yield pa.record_batch({"sent": [self.send_all(chain.from_iterable(pairs))]})
+        rows = chain.from_iterable(zip(*chunk.to_pydict().values(), strict=True) for chunk in chunks)
+        batches = ([row[2:] for row in batch] for _, batch in groupby(rows, itemgetter(0, 1)))
+        yield pa.record_batch({"sent": [self.send_batches(batches)]})
 
     def _send(self, producer: Producer, batch: Sequence[Message]) -> None:
         for attempt in range(self.retries):
@@ -106,22 +120,6 @@ class ProducerBroker:
         return producer.send(batch)
 
 
-def _batches(messages: Iterable[Message], limit: int) -> Iterator[list[Message]]:
-    """Greedy, non-empty batches whose keys and values take at most ``limit`` bytes."""
-    batch, room = [], limit
-    for key, value in messages:
-        size = len(key or b"") + len(value)
-        if size > limit:
-            raise ValueError(f"a message of {size} bytes exceeds the batch limit of {limit} bytes")
-        if size > room:
-            yield batch
-            batch, room = [], limit
-        batch.append((key, value))
-        room -= size
-    if batch:
-        yield batch
-
-
 class FolderProducer:
     """A producer that stores each batch as one file of JSON lines, for consumers that collect files.
 

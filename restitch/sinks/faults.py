@@ -34,10 +34,12 @@ class RunStopped(BaseException):
 class StoppingBroker:
     """A broker that accepts and discards the events of ``after_tables`` tables, then stops the run."""
 
+    destination = "nowhere"
+
     def __init__(self, after_tables: int):
         self._tables_left = count(after_tables, -1)
 
     def publish(self, events: DataFrame) -> None:
-        """Let a table pass, or raise `RunStopped` while its output is still unfinished."""
+        """Let a table pass, or raise `RunStopped` while it is stored but not yet delivered."""
         if next(self._tables_left) <= 0:
             raise RunStopped

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from restitch.plans.catalog import Catalog
 from restitch.sources import schemas
@@ -49,6 +49,16 @@ def read_catalog(spark: SparkSession, folder: str) -> Catalog:
     )
 
 
+def read_column_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared defaults of columns, exported beside the catalog."""
+    return spark.read.schema(schemas.COLUMN_DEFAULTS).parquet(f"{folder}/cat_column_defaults.parquet")
+
+
+def read_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The foreign keys, exported beside the catalog."""
+    return spark.read.schema(schemas.FOREIGN_KEYS).parquet(f"{folder}/cat_foreign_keys.parquet")
+
+
 def read_postgres_catalog(spark: SparkSession, database: JdbcRestore) -> Catalog:
     """The catalog of a PostgreSQL database of version 11 or later."""
     return Catalog(**{name: database.query(spark, sql) for name, sql in POSTGRES_CATALOG.items()})

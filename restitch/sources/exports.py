@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from restitch.functions.sql import all_of, literal, quoted
 from restitch.plans.spec import TableSpec
-from restitch.sources.restores import MissingTableError
+from restitch.sources.restores import MissingTableError, Restore
 from restitch.storage.files import SharedPath
 
 FORMATS = ("csv", "json")
@@ -46,7 +46,7 @@ _MICROSECONDS = {
 
 
 @dataclass(frozen=True)
-class ExportRestore:
+class ExportRestore(Restore):
     """A restore of text exports in ``path/schema/table``.
 
     ``schemas`` declares the columns of each ``schema.table`` in file order, as in ``"id BIGINT, note STRING"``.
@@ -56,6 +56,8 @@ class ExportRestore:
     format: str
     schemas: Mapping[str, str]
 
+    is_slow = True
+
     def __post_init__(self) -> None:
         _require_format(self.format)
 

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import re
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from dataclasses import asdict, dataclass
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from restitch.functions.sql import quoted
+from restitch.functions.comparison import RowEquality
+from restitch.functions.sql import literal, quoted
 from restitch.plans.spec import TableSpec
 from restitch.storage.files import SharedPath
 
 # The column that numbers the restores where several of them share the same files.
 RESTORE_COLUMN = "snap"
 
+_MOST_DIGITS = 38
+
 
 class MissingTableError(LookupError):
     """A restore does not hold a table."""
@@ -25,15 +31,31 @@ class MissingColumnsError(LookupError):
     """A restore holds a table without some of the columns that are to be compared."""
 
 
-class Restore(Protocol):
-    """Anything that yields the tables of one frozen state of a database."""
+class UnknownZoneError(LookupError):
+    """A restore may have a time zone, but does not reveal it."""
+
+
+class Restore(ABC):
+    """A dataclass that yields the tables of one frozen state of a database."""
 
+    # Whether a second pass over a table costs more than copying it to Parquet.
+    is_slow = False
+
+    @abstractmethod
     def read(self, spark: SparkSession, table: TableSpec) -> DataFrame:
         """The table with all its stored source columns. Raises `MissingTableError` if it is not there."""
 
+    def identity(self) -> object:
+        """A JSON-like description that tells this restore from others."""
+        return asdict(self)
+
+    def time_zone(self, spark: SparkSession) -> str | None:
+        """The zone in which the database reads wall times, if the restore sets one."""
+        return None
+
 
 @dataclass(frozen=True)
-class FileRestore:
+class FileRestore(Restore):
     """A restore stored as files of a self-describing format, such as Parquet or ORC.
 
     A table lies in ``path/schema/table``, unless ``tables`` maps each ``schema.table`` to its place below
@@ -58,21 +80,34 @@ class FileRestore:
 
 
 @dataclass(frozen=True)
-class TableRestore:
-    """A restore whose tables are registered in a Spark catalog, in schemas ending in ``schema_suffix``."""
+class TableRestore(Restore):
+    """A restore whose tables are registered in a Spark catalog, in schemas ending in ``schema_suffix``.
+
+    With a suffix, as staged tables have, schemas and tables are looked up under their `catalog_name`.
+    """
 
     catalog: str | None = None
     schema_suffix: str = ""
 
     def read(self, spark: SparkSession, table: TableSpec) -> DataFrame:
         """See `Restore.read`."""
-        parts = (self.catalog, table.schema + self.schema_suffix, table.name)
+        names = (table.schema + self.schema_suffix, table.name)
+        parts = (self.catalog, *(map(catalog_name, names) if self.schema_suffix else names))
         name = ".".join(quoted(part) for part in parts if part)
         if not spark.catalog.tableExists(name):
             raise MissingTableError(f"no stored source for {table.full_name}: {name} does not exist")
         return spark.table(name)
 
 
+def catalog_name(name: str) -> str:
+    """``name`` itself if Spark's catalog can hold it as it is; otherwise a likeness, kept distinct by a hash.
+
+    That catalog ignores case and refuses most signs, while a database may hold both ``parcels`` and ``"Parcels"``.
+    """
+    likeness = re.sub("[^a-z0-9_]", "_", name.lower())
+    return name if likeness == name else f"{likeness}_{sha256(name.encode()).hexdigest()[:12]}"
+
+
 def one_restore(rows: DataFrame, number: int) -> DataFrame:
     """The source columns of one restore, out of rows of several."""
     return rows.where(f"{RESTORE_COLUMN} = {number:d}").drop(RESTORE_COLUMN)
@@ -86,10 +121,12 @@ def read_pair(spark: SparkSession, old: Restore, new: Restore, table: TableSpec)
 
 
 def align(old: DataFrame, new: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Give both sides the same ``columns``, by default the new side's, with the new side's types.
+    """Give both sides the same ``columns``, by default the new side's, and the same types.
 
     Columns match by exact name. Those dropped since the old restore are ignored; one that a side lacks is an
-    error, because its old values cannot be known.
+    error, because its old values cannot be known. A column whose type changed takes the new type, or a wider
+    number if that would round old values. Where no type holds both, the first value that would be altered fails
+    the job and names the column, so that no change can hide behind a conversion.
     """
     wanted = new.columns if columns is None else list(columns)
     old_types, new_types = ({field.name: field.dataType for field in side.schema} for side in (old, new))
@@ -99,9 +136,38 @@ def align(old: DataFrame, new: DataFrame, columns: Sequence[str] | None = None)
             raise MissingColumnsError(f"columns missing in the {side} restore: {', '.join(missing)}")
 
     old, new = (side.selectExpr(*map(quoted, wanted)) for side in (old, new))
-    retyped = {
-        name: F.col(quoted(name)).cast(new_types[name])
-        for name in wanted
-        if old_types[name].simpleString() != new_types[name].simpleString()
-    }
-    return (old.withColumns(retyped) if retyped else old), new
+    retyped = [name for name in wanted if old_types[name].simpleString() != new_types[name].simpleString()]
+    if not retyped:
+        return old, new
+    targets = {name: _common_type(old_types[name], new_types[name]) for name in retyped}
+    old, new = (side.withColumns({name: _checked_cast(side, name, targets[name]) for name in retyped}) for side in (old, new))
+    return old, new
+
+
+def _common_type(old: T.DataType, new: T.DataType) -> T.DataType:
+    if isinstance(old, T.IntegralType) and isinstance(new, T.IntegralType):
+        return T.LongType()
+    if isinstance(old, T.DoubleType) and isinstance(new, T.FloatType):
+        return old
+    if isinstance(old, T.DecimalType) and isinstance(new, T.DecimalType):
+        scale = max(old.scale, new.scale)
+        precision = scale + max(old.precision - old.scale, new.precision - new.scale)
+        return T.DecimalType(precision, scale) if precision <= _MOST_DIGITS else new
+    return new
+
+
+def _checked_cast(rows: DataFrame, name: str, target: T.DataType) -> Column:
+    """The column as ``target``, provided that each value survives the way there and back."""
+    own = next(field.dataType for field in rows.schema if field.name == name)
+    value, equality = quoted(name), RowEquality(rows)
+    if own.simpleString() == target.simpleString():
+        return F.col(value)
+    there = f"try_cast({value} AS {_type_sql(target)})"
+    back = f"try_cast({there} AS {_type_sql(own)})"
+    problem = literal(f"column {name} has values of type {own.simpleString()} that {target.simpleString()} cannot hold")
+    survives = f"{equality.comparable(name, back)} <=> {equality.comparable(name, value)}"
+    return F.expr(f"IF({survives}, {there}, raise_error({problem}))")
+
+
+def _type_sql(data_type: T.DataType) -> str:
+    return T.StructType().add("value", data_type).toDDL().removeprefix("value ")

@@ -39,6 +39,19 @@ CATALOG_INDEXES = _schema(
     is_replica_identity=T.BooleanType(),
 )
 
+# One row per column that declares a default. default_json is null where that is no constant, such as the clock.
+COLUMN_DEFAULTS = _schema(**_TABLE_ID, attnum=T.IntegerType(), default_json=T.StringType())
+
+# One row per foreign key. Its columns and those of the referenced table pair up by position.
+FOREIGN_KEYS = _schema(
+    constraint_id=T.LongType(),
+    **_TABLE_ID,
+    attnums=T.ArrayType(T.IntegerType()),
+    ref_schema_name=T.StringType(),
+    ref_table_name=T.StringType(),
+    ref_attnums=T.ArrayType(T.IntegerType()),
+)
+
 # One exported row of any table as a JSON object. image_id is its unique line in the export, snap its restore.
 ROW_IMAGES = _schema(image_id=T.LongType(), **_TABLE_ID, snap=T.IntegerType(), image=T.StringType())
 

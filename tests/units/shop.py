@@ -27,16 +27,22 @@ class Shop:
         self.output = folder / "output"
         self._catalog = {name: [] for name in _CATALOG}
 
-    def add(self, name: str, old: dict | None, new: dict, key: str | None = "primary") -> None:
-        """Add a table given as columns of values. Its first column is a ``primary`` or ``unique`` key, or none."""
+    def add(self, name: str, old: dict | None, new: dict, key: str | None = "primary", **types: str) -> None:
+        """Add a table given as columns of values. Its first column is a ``primary`` or ``unique`` key, or none.
+
+        The catalog gives a column the type ``text`` unless ``types`` names another.
+        """
         for side, columns in (("old", old), ("new", new)):
             if columns is not None:
                 self.store(side, name, columns)
         table = {"schema_name": "shop", "table_name": name}
         self._catalog["tables"].append(table)
         self._catalog["publications"].append(table | {"pubname": "all"})
-        live = table | {"type_name": "text", "not_null": False, "is_dropped": False}
-        self._catalog["columns"] += [live | {"attnum": place, "column_name": each} for place, each in enumerate(new, 1)]
+        live = table | {"not_null": False, "is_dropped": False}
+        self._catalog["columns"] += [
+            live | {"attnum": place, "column_name": each, "type_name": types.get(each, "text")}
+            for place, each in enumerate(new, 1)
+        ]
         flags = dict.fromkeys(["is_partial", "has_expressions", "is_replica_identity"], False)
         flags |= {"is_primary": key == "primary", "is_unique": key is not None, "is_valid": True}
         self._catalog["indexes"].append(table | flags | {"index_id": len(self._catalog["indexes"]), "attnums": [1]})

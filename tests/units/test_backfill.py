@@ -3,12 +3,18 @@
 import json
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from restitch import cli
-from restitch.jobs.backfill import dry_run, run_backfill
+from restitch.jobs.backfill import dry_run, for_each_table, run_backfill
+from restitch.jobs.concurrency import map_concurrently
 from restitch.jobs.outbox import Outbox
 from restitch.jobs.settings import SettingsError, load_settings
+from restitch.jobs.verification import verify_output
+from restitch.queries.drills import StoppingOutbox
 from restitch.sinks.brokers import read_produced
 from restitch.sinks.faults import RunStopped, StoppingBroker
 from restitch.sources.schemas import ROW_IMAGES
@@ -44,7 +50,7 @@ def test_failing_tables_publish_nothing_and_stop_nobody(spark, shop):
     shop.add("widened", {"id": [1]}, NEW)
     backfill = run(spark, shop, max_batch_bytes=1000)
     oversized = envelope(("shop", "oversized"), "u", {"id": 2, "v": "b"}, {"id": 2, "v": "x" * 2000}, db="shop")
-    size = len(json.dumps(oversized, separators=(",", ":")))
+    size = len('{"id":2}') + len(json.dumps(oversized, separators=(",", ":")))
     assert lines(backfill) == [
         "shop.absent: Error - no stored source for shop.absent",
         "shop.changed: 3 rows sent",
@@ -63,16 +69,105 @@ def test_events_are_stored_and_delivered_in_batches_within_the_limit(spark, shop
     shop.add("long", {"id": [0], "v": ["a"]}, {"id": list(range(200)), "v": ["b"] * 200})
     delivered = tmp_path / "delivered"
     events = run(spark, shop, max_batch_bytes=2000, broker=folder_broker(str(delivered))).events
-    sizes = events.selectExpr("lane", "batch_no", "octet_length(value) AS size")
-    batches = sizes.groupBy("lane", "batch_no").sum("size")
-    assert 1500 < max(size for *_, size in rows_of(batches)) <= 2000
+    sizes = events.selectExpr("lane", "batch_no", "octet_length(key || value) AS size")
+    stored = sorted(size for *_, size in rows_of(sizes.groupBy("lane", "batch_no").sum("size")))
+    batches = (map(json.loads, file.read_text().splitlines()) for file in delivered.glob("batch-*"))
+    assert stored == sorted(sum(len(each["key"] + each["value"]) for each in batch) for batch in batches)
+    assert 1500 < stored[-1] <= 2000
     assert_rows(read_produced(spark, str(delivered)), rows_of(events.select("key", "value")))
 
 
-def test_a_table_that_the_broker_refuses_is_not_complete(spark, shop):
+def test_stored_events_reach_each_later_broker_once_without_a_new_comparison(spark, shop, tmp_path):
     shop.add("changed", OLD, NEW)
-    backfill = run(spark, shop, broker=folder_broker("nowhere://x"))
-    assert "Unrecognized filesystem" in backfill.results[0].error and backfill.events.isEmpty()
+    run(spark, shop)
+    # Were the table compared again, it would now have no differences.
+    shop.store("old", "changed", NEW)
+    (refused,) = lines(run(spark, shop, broker=folder_broker("nowhere://x")))
+    assert refused.startswith("shop.changed: Error - stored but not delivered") and "Unrecognized filesystem" in refused
+    for destination in ("first", "first", "second"):
+        assert lines(run(spark, shop, broker=folder_broker(str(tmp_path / destination)))) == ["shop.changed: 3 rows sent"]
+        assert read_produced(spark, str(tmp_path / destination)).count() == 3
+
+
+def test_a_run_that_stops_in_mid_delivery_delivers_the_rest_later(spark, shop):
+    for name in ("first", "second"):
+        shop.add(name, OLD, NEW)
+    settings = load_settings(spark, shop.settings_file(max_concurrent_tables=1))
+    for accepted in (1, 0):
+        with pytest.raises(RunStopped):
+            run_backfill(spark, replace(settings, broker=StoppingBroker(accepted)))
+    for accepted in (1, 0):
+        finished = run_backfill(spark, replace(settings, broker=StoppingBroker(accepted)))
+        assert [result.error for result in finished.results] == [None, None]
+
+
+def test_a_dry_run_reports_a_table_that_fails_while_it_is_read(spark, shop):
+    for name in ("damaged", "sound"):
+        shop.add(name, OLD, NEW)
+    # Damaged on purpose, behind a sound file from which the schema is taken.
+    (shop.folder / "old/shop/damaged/second.parquet").write_text("no Parquet")
+    result = dry_run(spark, load_settings(spark, shop.settings_file()))
+    assert [failure.table_name for failure in result.failures] == ["damaged"]
+    assert_rows(result.changes.select("table_name", "op"), [("sound", op) for op in "cud"])
+
+
+def test_any_number_of_tables_passes_through_a_few_threads(spark, shop):
+    shop.add("t", None, NEW)
+    settings = load_settings(spark, shop.settings_file())
+    names = [f"t{number:05}" for number in range(10_050)]
+    for file in shop.folder.glob("cat_*.parquet"):
+        rows = pq.read_table(file)
+        pq.write_table(pa.Table.from_pylist([row | {"table_name": n} for row in rows.to_pylist() for n in names], rows.schema), file)
+    assert for_each_table(spark, settings, lambda table: table.name) == names
+
+
+def test_items_are_drawn_only_as_threads_fall_free(spark):
+    done = []
+
+    def items():
+        for number in range(50):
+            assert number - len(done) < 3
+            yield number
+
+    assert len(map_concurrently(spark, done.append, items(), at_a_time=3)) == 50
+
+
+def test_the_proof_has_a_verdict_for_every_table(spark, shop, tmp_path):
+    for name in ("sound", "wrong_op", "unreadable"):
+        shop.add(name, OLD, NEW)
+    shop.add("failed", None, NEW)
+    shop.add("repeated", OLD, {"id": [1, 1], "v": ["x", "y"]}, key="unique")
+    run(spark, shop)
+    shop.add("never_run", OLD, NEW)
+    # The events of one table and the old rows of another are damaged on purpose.
+    shop.store("old", "unreadable", {"id": [1]})
+    for file in shop.output.glob("events/*wrong_op/*.parquet"):
+        events = pq.read_table(file)
+        wrong = pc.replace_substring(events["value"], '"op":"u"', '"op":"x"')
+        pq.write_table(events.drop_columns("value").append_column("value", wrong), file)
+        file.with_name(f".{file.name}.crc").unlink()
+
+    expected = {"sound": "verified", "wrong_op": "bad_events", "unreadable": "error", "repeated": "repeated_keys"}
+    expected |= dict.fromkeys(["failed", "never_run"], "not_backfilled")
+    for broker, changed in ((None, {}), (folder_broker(str(tmp_path / "unused")), {"sound": "undelivered"})):
+        verdicts = verify_output(spark, load_settings(spark, shop.settings_file(broker=broker)))
+        assert dict(rows_of(verdicts.select("table_name", "status"))) == expected | changed
+
+
+@pytest.mark.parametrize(
+    ("stored", "given", "used", "hours"),
+    [({"TimeZone": "Asia/Tokyo"}, None, "Asia/Tokyo", -9), ({"TimeZone": "Asia/Tokyo"}, "UTC", "UTC", 0), ({}, None, "UTC", 0)],
+)
+def test_the_zone_of_the_new_restore_is_used_and_reported(spark, shop, stored, given, used, hours):
+    old, new = ({"id": [1], "at": ["1970-01-01 00:00:00"], "flags": [text]} for text in ('"a"=>"1"', '"a"=>NULL'))
+    shop.add("timed", old, new, at="timestamp", flags="hstore")
+    for side, settings in (("old", {"TimeZone": "Europe/Oslo"}), ("new", stored)):
+        (shop.folder / side / "database.json").write_text(json.dumps({"settings": settings}))
+    dumps = {side: {"kind": "dump", "path": str(shop.folder / side)} for side in ("old", "new")}
+    backfill = run(spark, shop, wall_time_zone=given, **dumps)
+    after = json.loads(backfill.events.first().value)["payload"]["after"]
+    assert after == {"id": 1, "at": hours * 3_600_000_000, "flags": {"a": None}}
+    assert backfill.report.first().wall_time_zone == used
 
 
 def test_an_empty_selection_ends_cleanly(spark, shop):
@@ -86,7 +181,7 @@ def test_a_restart_skips_complete_tables_and_retries_the_rest(spark, shop):
         shop.add(name, old, NEW)
     settings = load_settings(spark, shop.settings_file())
     with pytest.raises(RunStopped):
-        run_backfill(spark, replace(settings, broker=StoppingBroker(after_tables=1), max_concurrent_tables=1))
+        run_backfill(spark, replace(settings, max_concurrent_tables=1), StoppingOutbox(spark, settings.output))
     assert list(shop.output.glob("_unfinished/*/*.parquet"))
     assert_rows(spark.read.parquet(str(shop.output / "events")).groupBy("table_name").count(), [("first", 3)])
 
@@ -104,6 +199,8 @@ def test_a_folder_is_not_shared_with_another_backfill(spark, shop):
     run(spark, shop)
     with pytest.raises(SettingsError, match="other settings"):
         run(spark, shop, event_time="2030-01-01T00:00:00Z")
+    with pytest.raises(SettingsError, match="other settings: new"):
+        run(spark, shop, new={"kind": "files", "path": str(shop.folder / "next outage")})
 
 
 def test_tables_and_columns_may_have_any_name(spark, shop):
@@ -138,21 +235,36 @@ def test_the_commands(spark, shop, tmp_path, capsys):
     status, printed = command("backfill", old={"kind": "tables", "schema_suffix": "_fdw"})
     assert status == 1 and printed[0].startswith("shop.absent: Error") and printed[1] == "shop.changed: 3 rows sent"
 
-    assert command("verify") == (0, ["shop.changed: verified (3 old - 2 out + 2 in, 3 new)"])
+    unproven, flow = "shop.absent: not_backfilled", "(3 old - 2 out + 2 in, 3 new)"
+    assert command("verify") == (1, [unproven, f"shop.changed: verified {flow}"])
+    shop.store("old", "absent", OLD)
+    complete = {"output": str(tmp_path / "complete")}
+    assert command("backfill", **complete)[0] == command("verify", **complete)[0] == 0
     shop.store("new", "changed", NEW | {"v": ["edited since", "x", "d"]})
-    assert command("verify") == (1, ["shop.changed: MISMATCH (3 old - 2 out + 2 in, 3 new)"])
+    assert command("verify") == (1, [unproven, f"shop.changed: mismatch {flow}"])
 
 
-def test_the_tenants_command(spark, shop, tmp_path, capsys):
-    for name in ("edited", "narrow"):
+def test_tables_of_any_name_can_be_staged_and_compared(spark, shop, tmp_path):
+    for name, old in (("parcels", OLD), ("Parcels", NEW), ("größe (alt)", OLD)):
+        shop.add(name, old, NEW)
+    assert cli.main(["stage", shop.settings_file(), str(tmp_path / "staged")], spark) == 0
+    backfill = run(spark, shop, old={"kind": "tables", "schema_suffix": "_fdw"})
+    assert lines(backfill) == ["shop.Parcels: No differences", "shop.größe (alt): 3 rows sent", "shop.parcels: 3 rows sent"]
+
+
+def test_the_tenants_command_isolates_failures_and_resumes(spark, shop, tmp_path, capsys):
+    for name in ("edited", "huge", "narrow", "same"):
         shop.add(name, None, NEW)
     rows = [("edited", 7, '{"id": 1, "v": "a"}'), ("edited", 8, '{"v": "b", "id": 1.0}'), ("narrow", 7, '{"id": 1}')]
+    rows += [("huge", 8, json.dumps({"id": id_, "v": "x" * size})) for id_, size in enumerate([1, 1_100_000])]
     images, delivered = str(tmp_path / "images"), str(tmp_path / "delivered")
     frame_of(spark, [(line, "shop", *row) for line, row in enumerate(rows)], ROW_IMAGES).write.parquet(images)
-    settings = shop.settings_file(images=images, old=7, new=8, broker=folder_broker(delivered))
-    assert cli.main(["tenants", settings], spark) == 1
-    assert capsys.readouterr().out.splitlines()[:2] == [
-        "shop.edited: 1 rows sent",
-        "shop.narrow: Error - image 2 lacks the columns v (unusable images: 1)",
-    ]
+
+    for uri, outcome in (("nowhere://x", "Error - stored but not delivered"), *[(delivered, "1 rows sent")] * 2):
+        assert cli.main(["tenants", shop.settings_file(images=images, old=7, new=8, broker=folder_broker(uri))], spark) == 1
+        edited, huge, narrow, same = capsys.readouterr().out.splitlines()[:4]
+        assert edited.startswith(f"shop.edited: {outcome}") and huge.startswith("shop.huge: Error - an event of 1100")
+        assert narrow == "shop.narrow: Error - image 2 lacks the columns v (unusable images: 1)"
+        assert same == "shop.same: No differences"
     assert read_produced(spark, delivered).count() == 1
+    assert cli.main(["tenants", shop.settings_file(images=images, old=8, new=7)], spark) == 2

@@ -45,7 +45,7 @@ def test_keys_follow_the_ranking(spark):
         frame_of(spark, columns, schemas.CATALOG_COLUMNS),
         frame_of(spark, [(index_id, *row) for index_id, row in enumerate(indexes)], schemas.CATALOG_INDEXES),
     )
-    specs = catalog.table_specs(["one", "two"])
+    specs = list(catalog.table_specs(["one", "two"]))
     assert [(spec.name, spec.keys) for spec in specs] == sorted((table, key) for table, (_, key) in TABLES.items())
     assert all(spec.column_names == ["a", "b", "nullable"] for spec in specs)
     assert catalog.published_tables([]).isEmpty() and catalog.published_tables(["ONE"]).isEmpty()

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from restitch.sinks.batches import NO_OPEN_BATCH, number_batches, pack, pack_lanes
+from restitch.sinks.batches import NO_OPEN_BATCH, number_batches, pack, pack_lanes, refuse_oversized
 from restitch.sinks.brokers import FolderProducer, ProducerBroker, read_produced
 from restitch.sinks.faults import RefusingProducer
-from tests.compare import assert_rows, frame_of, rows_of
+from tests.compare import assert_rows, final_plan, frame_of, rows_of
 from tests.plain.feed import batched
 
 
@@ -28,9 +28,9 @@ class RecordingProducer:
         self.closed = True
 
 
-def send(producer, sizes):
-    broker = ProducerBroker(lambda: producer, max_batch_bytes=100, first_pause_seconds=0)
-    return broker.send_all((None, b"x" * size) for size in sizes)
+def send(producer, *batches):
+    broker = ProducerBroker(lambda: producer, first_pause_seconds=0)
+    return broker.send_batches([(None, b"x" * size) for size in batch] for batch in batches)
 
 
 @pytest.mark.parametrize(
@@ -43,7 +43,7 @@ def test_batches_are_greedy(batches):
     starts, room = pack(np.array(sizes), NO_OPEN_BATCH, 100)
     assert list(starts) == [place == 0 for batch in batches for place in range(len(batch))]
     assert room == 100 - sum(batches[-1])
-    assert send(producer, sizes) == len(sizes) and producer.batches == batches and producer.closed
+    assert send(producer, *batches) == len(sizes) and producer.batches == batches and producer.closed
 
 
 def test_a_batch_is_retried_eight_times_and_no_more():
@@ -54,11 +54,17 @@ def test_a_batch_is_retried_eight_times_and_no_more():
     assert producer.attempts == 9 and producer.closed
 
 
-def test_an_oversized_message_is_reported_and_the_producer_closed():
-    producer = RecordingProducer()
-    with pytest.raises(ValueError, match="101 bytes"):
-        send(producer, [60, 60, 101])
-    assert producer.closed
+def test_a_message_that_is_oversized_only_with_its_key_is_reported(spark, tmp_path):
+    broker = ProducerBroker(partial(FolderProducer, tmp_path.as_uri()), max_batch_bytes=100)
+    with pytest.raises(PySparkException, match="101 bytes"):
+        broker.publish(frame_of(spark, [("k", "v" * 100)], "key STRING, value STRING"))
+
+
+def test_only_sizes_go_to_python_to_be_batched(spark):
+    events = spark.range(7).selectExpr("CAST(id AS STRING) AS key", "to_json(struct(id)) AS value")
+    plan = final_plan(number_batches(refuse_oversized(events, 100), 100))
+    assert plan.count("ArrowEvalPython") == 1 and "MapInArrow" not in plan and "Exchange" not in plan
+    assert plan.count("StructsToJson") == 1
 
 
 def test_no_producer_is_opened_without_events(spark, tmp_path):
@@ -79,8 +85,8 @@ def test_events_arrive_despite_refusals_until_the_retries_run_out(spark, tmp_pat
 
 def test_batch_numbers_carry_over_between_arrow_chunks(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
-    events = spark.range(7, numPartitions=1).selectExpr("repeat('é', 15) AS value")
-    assert [number for _, number, _ in rows_of(number_batches(events, limit=100))] == [1, 1, 1, 2, 2, 2, 3]
+    events = spark.range(7, numPartitions=1).selectExpr("'é' AS key", "repeat('é', 14) AS value")
+    assert [number for *_, number, _ in rows_of(number_batches(events, limit=100))] == [1, 1, 1, 2, 2, 2, 3]
 
 
 @pytest.mark.parametrize("segment_span", [3, 40, 10**6])

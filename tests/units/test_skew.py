@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from restitch.operators import skew
 from tests.compare import assert_rows, final_plan, frame_of, rows_of
@@ -50,7 +51,22 @@ def test_table_facts_are_broadcast_only_while_small(spark, configure, monkeypatc
     assert join in final_plan(joined) and largest_share(joined) < 0.7
 
 
-def test_only_small_inputs_are_spread(spark):
-    rows = spark.range(100, numPartitions=1)
-    assert skew.spread_if_small(rows, 2**50) is rows
-    assert largest_share(skew.spread_if_small(rows, 2**22)) < 0.7
+def test_the_largest_table_of_a_stream_is_spread(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    images = spark.range(3000, numPartitions=1).selectExpr("id AS image_id", "'s' AS schema_name", "'hot' AS table_name")
+    images.write.parquet(str(tmp_path / "images"))
+    facts = skew.TableLookup(frame_of(spark, [("s", "hot", 1)], "schema_name STRING, table_name STRING, fact INT"))
+    joined = facts.join(spark.readStream.schema(images.schema).parquet(str(tmp_path / "images")))
+    shares = []
+    writer = joined.writeStream.foreachBatch(lambda batch, _: shares.append(largest_share(batch)))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert len(shares) == 1 and shares[0] < 0.4
+
+
+def test_a_hot_group_gets_its_aggregate_and_is_spread(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(6_000).selectExpr("id", "IF(id < 5000, -1, id) AS key")
+    sized = skew.with_group_values(rows, "key", "id", size=F.count("*"))
+    assert_rows(sized.groupBy("size").count(), [(5_000, 5_000), (1, 1_000)])
+    assert largest_share(sized) < 0.25

@@ -1,5 +1,6 @@
 """Reading restores from files, text exports and a database."""
 
+import json
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from uuid import uuid4
@@ -8,9 +9,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from restitch.functions.nested_text import as_json
 from restitch.plans.spec import ColumnSpec, TableSpec
 from restitch.sources.exports import FORMATS, ExportRestore, read_export, write_export
-from restitch.sources.jdbc import JdbcRestore, even_cuts, postgres_subquery
+from restitch.sources.jdbc import JdbcRestore, even_cuts, page_slices
+from restitch.sources.postgres import rows_subquery
 from restitch.sources.restores import FileRestore, MissingColumnsError, MissingTableError, TableRestore, align
 from tests.compare import assert_rows, frame_of, rows_of
 from tests.odd_rows import TEXTS
@@ -24,6 +27,20 @@ def test_sides_are_aligned_by_name_to_the_new_types(spark):
     assert old.dtypes == new.dtypes and rows_of(old) == [(1, "a")]
 
 
+@pytest.mark.parametrize(("old", "new"), [("12.3456BD", "12.35BD"), ("4294967297L", "1"), ("0.1D", "0.1F")])
+def test_a_narrowed_column_cannot_hide_a_change(spark, old, new):
+    sides = [spark.range(1).selectExpr(f"{value} AS v") for value in (old, new)]
+    aligned = align(*sides)
+    assert aligned[0].dtypes == aligned[1].dtypes and list(map(rows_of, aligned)) == list(map(rows_of, sides))
+
+
+def test_a_value_that_the_new_type_would_alter_fails_and_names_its_column(spark):
+    new = frame_of(spark, [], "v INT")
+    assert rows_of(align(frame_of(spark, [("7",), (None,)], "v STRING"), new)[0]) == [(7,), (None,)]
+    with pytest.raises(PySparkException, match="column v has values of type string that int cannot hold"):
+        align(frame_of(spark, [("007",)], "v STRING"), new)[0].collect()
+
+
 def test_a_column_that_the_old_side_lacks_is_named(spark):
     with pytest.raises(MissingColumnsError, match="old restore: v"):
         align(frame_of(spark, [], "id BIGINT, V STRING"), frame_of(spark, [], SCHEMA))
@@ -85,12 +102,57 @@ def test_a_database_table_is_read_in_slices_that_cover_every_row(spark):
         JdbcRestore(url).read(spark, TableSpec("s", "absent", ()))
 
 
+@pytest.mark.parametrize("keys", [("owner", "id"), ("name",), ("day", "at", "amount"), ()], ids=str)
+def test_slices_are_even_whatever_the_key(spark, keys):
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    rows = spark.range(600, numPartitions=1).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN NULL WHEN id % 2 = 0 THEN 7 ELSE id * id * id END AS owner",
+        "nullif(id, 1) AS id",
+        """concat("it's ", id) AS name""",
+        "date_from_unix_date(CAST(id % 2 AS INT)) AS day",
+        "TIMESTAMP_NTZ'2025-01-01 00:00:00' + make_dt_interval(0, 0, 0, id % 7 / 1000) AS at",
+        "CAST(id / 8 AS DECIMAL(9, 3)) AS amount",
+    )
+    rows.write.option("createTableColumnTypes", "name VARCHAR(20)").jdbc(url, '"s"."t"')
+    table = TableSpec("s", "t", tuple(ColumnSpec(name, "any") for name in rows.columns), keys)
+    read = JdbcRestore(url, connections=6).read(spark, table)
+    assert_rows(read.selectExpr("spark_partition_id() AS task").groupBy("task").count(), [(n, 100) for n in range(6)])
+    assert_rows(read.select("name"), rows_of(rows.select("name")))
+
+
 def test_a_narrow_span_gives_fewer_slices():
     assert even_cuts(10, 12, slices=8) == [11, 12]
     assert even_cuts(0, -1, slices=8) == even_cuts(5, 5, slices=8) == []
 
 
-def test_postgres_types_that_jdbc_would_alter_are_fetched_as_text():
-    table = TableSpec("s", "t", (ColumnSpec("id", "int8"), ColumnSpec('a "b"', "NUMERIC")))
-    subquery = postgres_subquery('"s"."t"', ["id", 'a "b"', "dropped"], table)
-    assert subquery == '(SELECT ctid, "id", "a ""b"""::text, "dropped" FROM "s"."t") AS fetched'
+def test_postgres_types_that_jdbc_would_alter_are_fetched_as_text_or_json():
+    table = TableSpec("s", "t", (ColumnSpec("id", "int8"), ColumnSpec('a "b"', "NUMERIC"), ColumnSpec("h", "hstore")))
+    columns = '"id", "a ""b"""::text, to_jsonb("h")::text AS "h", "dropped"'
+    assert rows_subquery(["s.one", "s.two"], ["id", 'a "b"', "h", "dropped"], ["h"], table) == (
+        f"(SELECT 0 AS tableoid, ctid, {columns} FROM ONLY s.one"
+        f" UNION ALL SELECT 1 AS tableoid, ctid, {columns} FROM ONLY s.two) AS fetched"
+    )
+
+
+def test_pages_are_shared_out_across_the_leaves_of_a_table():
+    assert page_slices([10, 0, 90], 2) == [
+        "tableoid <= 2 AND (tableoid < 2 OR ctid < '(40,0)'::tid)",
+        "tableoid >= 2 AND (tableoid > 2 OR ctid >= '(40,0)'::tid)",
+    ]
+    assert page_slices([], 4) == page_slices([0], 4) == []
+
+
+@pytest.mark.parametrize(
+    ("type_name", "values"),
+    [
+        ("_text", {r'{a,"b c",NULL,"NULL","","\"\\,{}"}': ["a", "b c", None, "NULL", "", '"\\,{}'], "{}": []}),
+        ("_float8", {"[0:1][1:2]={{1.5,NULL},{NaN,-2e+30}}": [[1.5, None], ["NaN", -2e30]]}),
+        ("hstore", {r'"k"=>"v, \"=>", "NULL"=>NULL, ""=>""': {"k": 'v, "=>', "NULL": None, "": ""}, "": {}}),
+        ("spot", {r'("a ""b"" \\)",t)': {"name": 'a "b" \\)', "open": True}, "(,)": {"name": None, "open": None}}),
+        ("_spot", {r'{"(\"\",f)",NULL,"(NULL,)"}': [{"name": "", "open": False}, None, {"name": "NULL", "open": None}]}),
+    ],
+)
+def test_the_databases_text_for_nested_values_becomes_json(spark, type_name, values):
+    written = as_json("text", type_name, {"spot": {"name": "text", "open": "bool"}})
+    found = rows_of(frame_of(spark, zip([*values, None]), "text STRING").selectExpr("text", f"{written} AS written"))
+    assert {text: document and json.loads(document) for text, document in found} == values | {None: None}
