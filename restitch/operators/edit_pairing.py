@@ -5,7 +5,7 @@ look like: how often each column changes, and how far two rows can be apart and
 
 Rows are never compared all against all. Each is filed under a few *signatures*, hashes of column subsets
 that an edit probably leaves alone, and a signature proposes a pair if exactly one deleted and one inserted
-row have it. A signature that more rows share identifies none of them.
+row have it. A signature that more rows share identifies none of them; such rows are reported as ambiguous.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from restitch.functions.comparison import RowEquality
 from restitch.operators.changes import CHANGED_ROW
+from restitch.operators.skew import with_group_values
 from restitch.plans.spec import TableSpec
 from restitch.storage.workspace import materialize
 
@@ -69,9 +70,11 @@ def learn_edits(keyed_changes: DataFrame, table: TableSpec) -> EditModel:
 
 
 def pair_edits(keyless_changes: DataFrame, table: TableSpec, model: EditModel) -> DataFrame:
-    """``before``, ``after``, ``probability`` and ``copies`` of the deletes and inserts that are probably edits.
+    """Account for every delete and insert by ``outcome``, ``before``, ``after``, ``probability``, ``candidates`` and ``copies``.
 
-    A pair is kept if it is more likely than not and each of its rows has no cheaper proposal.
+    A delete and an insert are ``paired`` if that is more likely than not and neither has a cheaper proposal. Any other
+    row keeps its one side. It is ``ambiguous`` if it shares a signature with rows of the other side, and ``unmatched``
+    otherwise. ``candidates`` counts those rows under its most selective shared signature; they are never listed.
     """
     equality = RowEquality(keyless_changes.select("after.*"), table.json_columns)
     rows = materialize(
@@ -93,9 +96,33 @@ def pair_edits(keyless_changes: DataFrame, table: TableSpec, model: EditModel) -
         )
         .where("probability > 0.5 AND old_choice = 1 AND new_choice = 1")
     )
-    return best.selectExpr(
-        "old.row AS before", "new.row AS after", "probability", "least(old.copies, new.copies) AS copies"
+    best = materialize(best.selectExpr("*", "least(old.copies, new.copies) AS paired"), "paired-rows")
+    pairs = best.selectExpr(
+        "'paired' AS outcome", "old.row AS before", "new.row AS after", "probability", "1L AS candidates", "paired AS copies"
     )
+    return pairs.union(_unpaired(rows, best, model.change_rates))
+
+
+def _unpaired(rows: DataFrame, pairs: DataFrame, rates: Sequence[float]) -> DataFrame:
+    shared = with_group_values(
+        _signed(rows, rates),
+        "signature",
+        "id",
+        having="old_rows > 0 AND new_rows > 0",
+        old_rows=F.expr("count_if(NOT is_new)"),
+        new_rows=F.count_if("is_new"),
+    )
+    candidates = shared.groupBy("is_new", "id").agg(F.expr("min(IF(is_new, old_rows, new_rows)) AS candidates"))
+    used = pairs.selectExpr("stack(2, false, old_id, true, new_id) AS (is_new, id)", "paired")
+    left = rows.join(used, ["is_new", "id"], "left").join(candidates, ["is_new", "id"], "left")
+    return left.selectExpr(
+        "IF(candidates IS NULL, 'unmatched', 'ambiguous')",
+        "IF(is_new, NULL, row)",
+        "IF(is_new, row, NULL)",
+        "NULL",
+        "coalesce(candidates, 0)",
+        "copies - coalesce(paired, 0) AS copies",
+    ).where("copies > 0")
 
 
 def _cells(equality: RowEquality, table: TableSpec) -> str:
@@ -134,12 +161,16 @@ def _signatures(rates: Sequence[float]) -> list[list[int]]:
     return subsets
 
 
-def _proposals(rows: DataFrame, rates: Sequence[float]) -> DataFrame:
-    """The pairs of ``old`` and ``new`` rows that are alone under some signature, with their ``cost``."""
+def _signed(rows: DataFrame, rates: Sequence[float]) -> DataFrame:
     subsets = f"from_json('{_signatures(rates)}', 'ARRAY<ARRAY<INT>>')"
     signatures = f"transform({subsets}, (subset, number) -> xxhash64(number, transform(subset, place -> cells[place])))"
+    return rows.selectExpr("is_new", "id", f"explode({signatures}) AS signature")
+
+
+def _proposals(rows: DataFrame, rates: Sequence[float]) -> DataFrame:
+    """The pairs of ``old`` and ``new`` rows that are alone under some signature, with their ``cost``."""
     pairs = (
-        rows.selectExpr("is_new", "id", f"explode({signatures}) AS signature")
+        _signed(rows, rates)
         .groupBy("signature")
         .agg(
             F.expr("count(*) = 2 AND count_if(is_new) = 1 AS is_pair"),

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from restitch.operators import audit, checks
 from restitch.operators.diff import diff_table
+from restitch.operators.references import dangling_references, image_targets
 from restitch.queries.database import ACCOUNTS, DEVICES, LEDGER, NEW, OLD, ZONE, Database
 from restitch.sources.restores import align
+from restitch.storage.workspace import materialize
 
 
 def scan_snapshot_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +24,13 @@ def check_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.key_uniqueness(database.images(), database.catalog())
 
 
+def check_dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported rows that a replica with foreign keys refuses in any order, since what they refer to is missing."""
+    database = Database(spark, data_dir)
+    targets = materialize(image_targets(database.images(), database.foreign_keys()), "reference-targets")
+    return dangling_references(targets, OLD, NEW)
+
+
 def check_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that were added or dropped between restores, as the exported rows show them."""
     database = Database(spark, data_dir)

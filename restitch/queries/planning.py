@@ -14,7 +14,9 @@ from restitch.operators.edit_pairing import learn_edits, pair_edits
 from restitch.operators.hierarchy import order_by_parent
 from restitch.operators.key_discovery import discover_keys
 from restitch.operators.ranges import changed_ranges, rows_in_changed_ranges, split_ranges
+from restitch.operators.references import image_targets, order_by_references
 from restitch.queries.database import ACCESS_LOG, ACCOUNTS, DEVICES, LEDGER, NEW, OLD, ROLE_GRANTS, Database
+from restitch.queries.diffs import diff_auto
 from restitch.storage.workspace import materialize
 
 _RANGE_WIDTHS = (1_048_576, 65_536, 4_096, 256, 16)
@@ -37,17 +39,17 @@ def hot_change_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of each topic's events, to choose batch limits and broker capacity by."""
-    return estimates.size_quantiles(Database(spark, data_dir).raw_messages())
+    return estimates.size_quantiles(Database(spark, data_dir).messages())
 
 
 def estimate_touched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct rows change per day and in total, which shows how a backfill grows with an outage."""
-    return estimates.touched_rows(Database(spark, data_dir).raw_messages())
+    return estimates.touched_rows(Database(spark, data_dir).messages())
 
 
 def estimate_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's observed and expected messages per hour. In silent hours the latter is what an outage swallowed."""
-    hours = traffic.with_expected_traffic(traffic.hourly_traffic(Database(spark, data_dir).raw_messages()))
+    hours = traffic.with_expected_traffic(traffic.hourly_traffic(Database(spark, data_dir).messages()))
     hour_start = f"timestamp_millis(hour_no * {traffic.MS_PER_HOUR})"
     return hours.selectExpr("topic", f"{hour_start} AS hour_start", "hour_role", "observed", "expected")
 
@@ -81,23 +83,36 @@ def order_changes_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves.selectExpr("id AS account_id", "op", "wave", "root_id")
 
 
+def order_changes_across_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of all exported tables, in waves that a replica which enforces their foreign keys accepts."""
+    database, changes = Database(spark, data_dir), materialize(diff_auto(spark, data_dir), "image-changes")
+    changed_ids = changes.selectExpr("explode(array_compact(array(before_id, after_id))) AS image_id")
+    changed = database.images().join(changed_ids, "image_id", "left_semi")
+    return order_by_references(changes, image_targets(changed, database.foreign_keys()))
+
+
 def discover_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest column sets that identify ledger lines in both restores, found without the declared key."""
     return discover_keys(Database(spark, data_dir).pair(LEDGER))
 
 
 def pair_keyless_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probable edits among the devices without a serial number, learned from the devices that have one."""
+    """Probable edits among the devices without a serial number, learned from the devices that have one.
+
+    The deletes and inserts that could not be paired are listed as well, as ambiguous or unmatched.
+    """
     old, new = Database(spark, data_dir).pair(DEVICES)
     changes = materialize(diff.diff_table(old, new, DEVICES, null_safe_keys=True), "device-changes")
     has_serial = "coalesce(after.serial_no, before.serial_no) IS NOT NULL"
     model = learn_edits(changes.where(has_serial), DEVICES)
     return pair_edits(changes.where(f"NOT {has_serial}"), DEVICES, model).selectExpr(
+        "outcome",
         "before.account_id AS before_account_id",
         "after.account_id AS after_account_id",
-        "after.model_name",
-        f"array_join({RowEquality(new).changed_columns()}, ',') AS changed_columns",
+        "coalesce(after, before).model_name",
+        f"IF(outcome = 'paired', array_join({RowEquality(new).changed_columns()}, ','), NULL) AS changed_columns",
         "probability",
+        "candidates",
         "copies",
         f"{json_text.to_json('before')} AS before_image",
         f"{json_text.to_json('after')} AS after_image",

@@ -8,16 +8,19 @@ from __future__ import annotations
 import json
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
-from itertools import count, product
+from itertools import count, pairwise, product
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from restitch.sources.schemas import COLUMN_DEFAULTS, FOREIGN_KEYS
+
 NOT_OBJECTS = [
     *(None, "", " ", "null", "7", '"text"', '[{"id": 1}]'),
     *('{"id": 1', '{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1}]', '{"id": 1}, 2', '﻿{"id": 1}'),
     *('{"id": NaN}', '{"id": 01}', '{"id": 1.}', '{"id": -}', '{"id": +1}', '{"id": 1 2}', '{"id": \x011\x01}'),
+    '{"id": 1},{"\\u0000end":0}] junk',
     *("{'id': 1}", "{1: 2}", '{"id": 1,}', '{"id": "a\tb"}', '{"id": "\\x"}'),
 ]
 
@@ -41,6 +44,8 @@ JSON_PAIRS = [
     ("0.01", "0.1"),
     ("1" + "0" * 45, "1" + "0" * 44 + "1"),
     ("[0.1000000000000000055511151231257827021181583404541]", "[0.1]"),
+    ("1" * 1_001, "1" * 1_000 + "2"),
+    ('"\\u0000number:7"', "7"),
     ("[1, 2]", "[2, 1]"),
     ("null", '"null"'),
     ('{"a": null}', "{}"),
@@ -55,7 +60,7 @@ DATES = [
 TIMES = [
     *("00:00:00", "23:59:59.9999999", "12:34:56.5", "12:34:56.0000001", "24:00:00", "12:60:00", "12:34", "12:34:56."),
     *("12:34:56.5-08", "12:34:56-00:00", "12:34:56+05:41:16", "12:34:56+23:59", "12:34:56+24", "12:34:56+0530"),
-    *("12:34:56\n", " 12:34:56Z\t", "12:34:56z", " 12:34:56"),
+    *("12:34:56\n", " 12:34:56Z\t", "12:34:56-00:00:30", "12:34:56-00:00:00", "12:34:56z", " 12:34:56"),
 ]
 TIMESTAMPS = [
     *("2025-03-09 02:30:00", "2025-11-02T01:30:00", "1883-11-18 12:01:00", "1969-12-31 23:59:59.9995"),
@@ -76,6 +81,7 @@ TEXTS = [None, "", " ", "NULL", '"', '""', "\\", "\\N", "a,b", "a\nb", "a\r\nb",
 def write_with_odd_rows(source: Path, target: Path) -> None:
     """Copy the tables that the queries read from ``source`` to ``target``, adding the odd rows."""
     added = {"nation": [], "region": [], **_accounts(), **_stored_tables(), **_tenant(), "feed_messages": _messages()}
+    added |= {"cat_column_defaults": _column_defaults(), "cat_foreign_keys": _foreign_keys()}
     for name, rows in added.items():
         stored = pq.read_table(source / f"{name}.parquet")
         odd = pa.Table.from_pylist(rows, stored.schema)
@@ -97,6 +103,9 @@ def _accounts() -> dict[str, list[dict]]:
         ("postal", {"town": "a", "zip": None}, {"town": None, "zip": "a"}),
         ("badge", None, b""),
         *(("display_name", text, "renamed") for text in TEXTS),
+        ("tag_list", None, TEXTS),
+        ("flags", None, [(key, value) for key, value in zip(TEXTS[1:], TEXTS)]),
+        *(("postal", None, {"town": town, "zip": code}) for town, code in pairwise(TEXTS)),
     ]
     old = [{"account_id": -number, column: value} for number, (column, value, _) in enumerate(edits, 1)]
     new = [{"account_id": -number, column: value} for number, (column, _, value) in enumerate(edits, 1)]
@@ -156,7 +165,23 @@ def _tenant() -> dict[str, list[dict]]:
     )
     rows = [json.dumps({"id": key, 'a "b".c': value}) for key, value in product([1, None], [1, 2, 3])]
     common = '{"id": 9223372036854775808, "site": 2147483648, "seq": 1.0, "code": 5, "paid": "true", "ID": 1}'
+    # A chain, a loop with a row behind it, rows that are their own parent, and parents that are missing or repeated.
+    family = [(1, None), (2, 1.0), (3, 2), (4, 5), (5, 4), (6, 5), (7, 7), (8, 8), (8, 3), (9, "1"), (10, 99)]
+    ids_and_parents = [("id", "int8", None), ("parent", "int8", None)]
+    old_family, new_family = ([json.dumps({"id": id_, "parent": parent}) for id_, parent in own] for own in (
+        [(-1, None), (-2, -1), (-3, -2), (-4, -1), (-5, -1)],
+        [*family, (-4, 3), (-5, -1)],
+    ))
+    wider = [*id_and_value, ("due", "date", None), ("note", "text", None)]
+    wider_rows = [
+        json.dumps({"id": id_, 'a "b".c': value, "due": "1970-01-03", "note": None})
+        for id_, value in ((1, 1.5), (2, 2), (4, 1.5))
+    ]
     tables = {
+        "family": (ids_and_parents, [1], {1: old_family, 2: new_family}),
+        "wider": (wider, [1], {1: [' {"id": 1}', '{"id": 2}', '{"id": 3}'], 2: wider_rows}),
+        "wider from nothing": (wider, [], {1: ["{ }"], 2: wider_rows}),
+        "wider by the clock": (wider, [1], {1: ['{"id": 1}'], 2: wider_rows}),
         "times": (times, [], {1: time_images[::2], 2: time_images}),
         "keyed": (id_and_value, [1], {1: old_values, 2: new_values, 3: ["broken later"]}),
         "Keyed": (id_and_value, [2], {1: old_values, 2: new_values}),
@@ -184,6 +209,18 @@ def _tenant() -> dict[str, list[dict]]:
     return added
 
 
+def _column_defaults() -> list[dict]:
+    defaults = [("wider", 2, " 1.50 "), ("wider", 3, '"1970-01-03"'), ("wider by the clock", 3, None)]
+    return [dict(zip(COLUMN_DEFAULTS.names, ("odd.tenant", *each), strict=True)) for each in defaults * 2]
+
+
+def _foreign_keys() -> list[dict]:
+    keys = [([2], "family", [1])] * 2 + [([2], "wider", [1]), ([2, 1], "family", [1]), ([], "family", [])]
+    keys += [([9], "family", [1]), ([2], "gone", [1]), ([1, 2], "repeats", [2, 1])]
+    rows = ((-number, "odd.tenant", "family", own, "odd.tenant", *other) for number, (own, *other) in enumerate(keys, 1))
+    return [dict(zip(FOREIGN_KEYS.names, row, strict=True)) for row in rows]
+
+
 def _messages() -> list[dict]:
     line_numbers = count()
 

@@ -8,8 +8,8 @@ from restitch.jobs.tenants import run_tenant_backfill
 from restitch.queries import backfills, drills
 from restitch.queries.database import EVENTS, ZONE, Database
 from tests.compare import assert_rows
-from tests.plain.tables import typed_content
-from tests.plain.values import envelope
+from tests.plain.tables import diff, grouped, pick, table_of, typed_content
+from tests.plain.values import NOT_JSON, envelope, frozen, parse_json, scalar_text
 
 STORED = ("accounts", "ledger_lines", "role_grants", "access_log", "devices", "nation", "region")
 TENANT_PUBLICATIONS = ["pub_tenants", "pub_billing"]
@@ -69,7 +69,10 @@ def test_verify_backfill(spark, tables, changes):
             (old, new), own = tables.sides(table[1]), [change for owner, _, change in changes if owner == table]
             removed, added = [each.before for each in own if each.before], [each.after for each in own if each.after]
             balances = Counter(map(typed_content, old + added)) == Counter(map(typed_content, new + removed))
-            expected.append((*table, len(old), len(removed), len(added), len(new), balances))
+            status = "verified" if balances else "repeated_keys"
+            expected.append((*table, status, len(old), len(removed), len(added), len(new), 0, None))
+        else:
+            expected.append((*table, "not_backfilled", *[None] * 6))
     assert_rows(backfills.verify_backfill(spark, tables.folder), expected)
 
 
@@ -115,3 +118,35 @@ def test_tenant_events_hold_the_encoded_live_columns(spark, tables, tmp_path):
     assert_rows(stored, expected, as_json=["key", "value"])
     reasons = [row.error for row in report.where("status = 'error'").collect()]
     assert all("is no JSON object" in reason or "lacks the columns" in reason for reason in reasons)
+
+
+def widened_events(tables, table, old, new, defaults):
+    """The expected rows for one table, which has none unless it gained columns with usable defaults."""
+    names, keys = [column.name for column in tables.columns[table]], tables.keys[table]
+    if not old or any(image["fields"] is None for image in old + new):
+        return
+    held = {name for image in old for name in image["fields"]}
+    gained = {each.name: defaults.get((table, each.attnum)) for each in tables.columns[table] if each.name not in held}
+    old = [image | {"fields": image["fields"] | gained} for image in old]
+    if not gained or NOT_JSON in gained.values() or any(set(names) - set(image["fields"]) for image in old + new):
+        return
+
+    def content(image, ignored=()):
+        return frozen(pick(image["fields"], (name for name in names if name not in ignored)))
+
+    for op, *sides in diff(old, new, (lambda image: pick(image["fields"], keys)) if keys else None, content):
+        before, after = (side and {name: tables.encoded_image(side)[name] for name in names} for side in sides)
+        old_value = before and scalar_text(before[next(iter(gained))])
+        only_gained = op == "u" and content(sides[0], gained) == content(sides[1], gained)
+        ids = (side and side["image_id"] for side in sides)
+        yield *table, op, *ids, old_value, only_gained, envelope(table, op, before, after)
+
+
+def test_backfill_widened_table(spark, tables):
+    declared = tables.rows("cat_column_defaults")
+    defaults = {(table_of(row), row["attnum"]): parse_json(row["default_json"]) for row in declared}
+    images = grouped(tables.images, lambda image: (table_of(image), image["snap"]))
+    expected = []
+    for table in tables.published(TENANT_PUBLICATIONS):
+        expected += widened_events(tables, table, images[table, 1], images[table, 2], defaults)
+    assert_rows(backfills.backfill_widened_table(spark, tables.folder), expected, as_json=["event_text"])

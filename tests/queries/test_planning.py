@@ -122,12 +122,16 @@ def test_estimate_missed_events(spark, tables):
     assert model_error <= 1.25 * sum((count - baseline(topic, hour)) ** 2 for topic, hour, _, count, _ in held_out)
 
 
-def test_pair_keyless_edits_pairs_real_surplus_rows_at_most_once(spark, tables):
+def test_pair_keyless_edits_accounts_for_every_surplus_row_once(spark, tables):
     old, new = ([row for row in side if row["serial_no"] is None] for side in tables.sides("devices"))
     surplus = Counter((change.op, frozen(change.row)) for change in diff(old, new, key=None))
+    listed = Counter()
     for pair in planning.pair_keyless_edits(spark, tables.folder).collect():
-        before, after = parse_json(pair.before_image), parse_json(pair.after_image)
-        assert pair.changed_columns.split(",") == [name for name in before if before[name] != after[name]]
-        assert 0.5 < pair.probability <= 1
-        surplus.subtract({("d", frozen(before)): pair.copies, ("c", frozen(after)): pair.copies})
-    assert min(surplus.values(), default=0) >= 0
+        before, after = (image and parse_json(image) for image in (pair.before_image, pair.after_image))
+        assert (pair.outcome == "paired") == bool(before and after)
+        assert (pair.outcome == "unmatched") == (pair.candidates == 0)
+        if before and after:
+            assert pair.changed_columns.split(",") == [name for name in before if before[name] != after[name]]
+            assert 0.5 < pair.probability <= 1
+        listed.update({(op, frozen(row)): pair.copies for op, row in (("d", before), ("c", after)) if row})
+    assert listed == surplus

@@ -12,6 +12,8 @@ from restitch.operators.key_discovery import discover_keys
 from restitch.operators.ranges import changed_ranges, split_ranges
 from restitch.operators.traffic import with_expected_traffic
 from restitch.plans.spec import ColumnSpec, TableSpec
+from restitch.queries.database import DEVICES, Database
+from restitch.storage.workspace import materialize
 from tests.compare import assert_rows, frame_of, rows_of
 
 
@@ -91,6 +93,22 @@ def test_edits_are_paired_accurately_on_held_out_rows(spark):
     old, new = restores()
     keyless = (frame_of(spark, [(None, *row) for row in side.values()], schema) for side in (old, new))
     truth = {(old[id_], new[id_]) for id_ in range(200)}
-    pairs = pair_edits(diff_as_bags(*keyless), table, model).collect()
+    pairs = pair_edits(diff_as_bags(*keyless), table, model).where("outcome = 'paired'").collect()
     verdicts = Counter((pair.before[1:], pair.after[1:]) in truth for pair in pairs)
     assert verdicts[True] >= 190 and verdicts[False] <= 4
+
+
+def test_edits_of_held_out_devices_are_paired_or_reported_as_ambiguous(spark, data_root):
+    old, new = (side.where("serial_no IS NOT NULL") for side in Database(spark, data_root / "sf0.1").pair(DEVICES))
+    held_out = "crc32(lower(serial_no)) % 2 = 0"
+    model = learn_edits(diff_table(old.where(f"NOT {held_out}"), new.where(f"NOT {held_out}"), DEVICES), DEVICES)
+    old, new = old.where(held_out), new.where(held_out)
+    truth = {(each.before[1:], each.after[1:]) for each in diff_table(old, new, DEVICES).where("op = 'u'").collect()}
+
+    hidden = (side.selectExpr("CAST(NULL AS STRING) AS serial_no", *DEVICES.value_names) for side in (old, new))
+    found = pair_edits(materialize(diff_as_bags(*hidden), "changes"), DEVICES, model).collect()
+    paired = {(each.before[1:], each.after[1:]) for each in found if each.outcome == "paired"}
+    ambiguous = {(each.before or each.after)[1:] for each in found if each.outcome == "ambiguous" and each.candidates}
+    reported = {edit for edit in truth if edit in paired or not ambiguous.isdisjoint(edit)}
+    assert len(truth) > 300 and len(paired & truth) >= max(0.95 * len(paired), 0.7 * len(truth))
+    assert len(reported) >= 0.95 * len(truth)
