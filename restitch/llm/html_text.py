@@ -54,10 +54,10 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
 
 
 def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
-    """The weighted mean of each value's neighbourhood, as far as that lies on the page."""
+    """The weighted mean of each value's neighbourhood. Beyond the page's ends there is no text."""
     reach = int(3 * deviation) + 1
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / deviation) ** 2)
-    return np.convolve(values, kernel)[reach:-reach] / np.convolve(np.ones(len(values)), kernel)[reach:-reach]
+    return np.convolve(values, kernel)[reach:-reach]
 
 
 def cluster_threshold(values: np.ndarray) -> float:
