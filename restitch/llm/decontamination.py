@@ -28,7 +28,12 @@ _FAR = 2**31
 
 
 def find_matches(
-    index: PositionalIndex, items: DataFrame, *, window: int = WINDOW_WORDS, slop: int = 0, block_bytes: int = BLOCK_BYTES
+    index: PositionalIndex,
+    items: DataFrame,
+    *,
+    window: int = WINDOW_WORDS,
+    slop: int = 0,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The stretches of indexed documents in which windows of the benchmark ``items`` (``item_id``, ``text``) occur.
 
@@ -36,9 +41,9 @@ def find_matches(
     none. With a ``slop``, its words also match in order with up to that many other words between them in all, and
     the tightest such occurrence around each place of its rarest word is reported.
 
-    Returns ``row``, ``doc_id`` and ``text_hash`` as in `PositionalIndex.documents`, then ``item_id``, the word positions
-    ``start`` and ``stop`` (exclusive), and whether the match is ``exact``. Occurrences of one item that overlap and are
-    equally exact are merged. No match is dropped, however many documents share a passage.
+    Returns ``row``, ``doc_id`` and ``text_hash`` as in `PositionalIndex.documents`, then ``item_id``, the word
+    positions ``start`` and ``stop`` (exclusive), and whether the match is ``exact``. Occurrences of one item that
+    overlap and are equally exact are merged. No match is dropped, however many documents share a passage.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")
@@ -70,7 +75,9 @@ def summarize_matches(index: PositionalIndex, matches: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(documents: DataFrame, items: DataFrame, *, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, items: DataFrame, *, window: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
     """The documents in which no window of any item occurs, with their columns as they were."""
     matches = find_matches(PositionalIndex.build(documents), items, window=window, slop=slop)
     return match_rows(documents, matches, "anti")
@@ -127,7 +134,7 @@ class _Segment:
         return np.searchsorted(self.starts, positions, side="right") - 1
 
     def occurrences(self, windows: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Which windows occur, from where and up to where. The rarest term proposes places; the next rarest thin them."""
+        """Which windows occur, from where and up to where. The rarest term proposes places; the others thin them."""
         by_rarity = np.argsort(self.frequency[windows], axis=1, kind="stable")
         rarest = windows[np.arange(len(windows)), by_rarity[:, 0]]
         for part in slices(self.frequency[rarest], _CANDIDATES_AT_ONCE):

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from restitch.llm.arrays import whole_groups
 from restitch.llm.components import connected_components, spanning_stars
-from restitch.llm.frames import bounded_sample, for_each_salt, salt, used_salts, with_group_values
+from restitch.llm.frames import bounded_sample
 from restitch.llm.lattice import LatticeHashing
 from restitch.llm.tasks import Columns, map_batches
+from restitch.operators.skew import for_each_salt, salt, used_salts, with_group_values
 from restitch.storage.workspace import materialize, materialize_summing
 
 THRESHOLD = 0.95
@@ -63,14 +64,12 @@ def group_embeddings(
 
     sample = bounded_sample(nodes.select("digest", "embedding"), "digest", core_sample, count).toArrow()
     search = _Search(hashing, threshold, _find_centres(sample["embedding"].combine_chunks(), threshold))
-    cored = map_batches(nodes.select("node", "copies", "embedding"), search.members, "node BIGINT, copies BIGINT, core BIGINT")
-    members = with_group_values(materialize(cored, "cores"), "core", "node", size=F.sum("copies"), other=F.min("node"))
-    in_cores = members.selectExpr("node", "size - copies AS links", "other")
-    found = materialize(_compare_in_cells(nodes, search, tile_side).union(in_cores), "vector-links")
+    found = materialize(_links_in_cells(nodes, search, tile_side).union(_links_in_cores(nodes, search)), "vector-links")
 
     roots = connected_components(found.select("node", "other"))
-    linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node")
-    linked = with_group_values(linked.join(nodes.select("node", "first_id"), "node"), "root", "node", least=F.min("first_id"))
+    totals = found.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = nodes.select("node", "first_id").join(totals, "node").join(roots, "node")
+    linked = with_group_values(linked, "root", "node", least=F.min("first_id"))
     results = nodes.join(linked.select("node", "links", "least"), "node", "left").selectExpr(
         "digest", "_salts", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(least, first_id) AS component_id"
     )
@@ -191,7 +190,15 @@ def _calls_on(cells: np.ndarray, visitors: np.ndarray, residents: np.ndarray) ->
     return (cells[visitors] == cells[residents, :1]).any(axis=1)
 
 
-def _compare_in_cells(nodes: DataFrame, search: _Search, tile_side: int) -> DataFrame:
+def _links_in_cores(nodes: DataFrame, search: _Search) -> DataFrame:
+    """For each member of a core: its ``node``, the number of ``links`` to the other members, and one ``other``."""
+    schema = "node BIGINT, copies BIGINT, core BIGINT"
+    members = materialize(map_batches(nodes.select("node", "copies", "embedding"), search.members, schema), "cores")
+    sized = with_group_values(members, "core", "node", size=F.sum("copies"), other=F.min("node"))
+    return sized.selectExpr("node", "size - copies AS links", "other")
+
+
+def _links_in_cells(nodes: DataFrame, search: _Search, tile_side: int) -> DataFrame:
     """Count the visits of each cell without the vectors, and fetch those only for the cells where two can meet."""
     schema = "cell BIGINT, node BIGINT, table SMALLINT, lives BOOLEAN, core BIGINT"
     visits = with_group_values(
@@ -216,15 +223,19 @@ def _seats(visits: DataFrame, side: int) -> DataFrame:
     A cell's visitors and its residents are each dealt into blocks of about ``side``. If just one core has members in
     the cell, they get blocks of their own, which come last, and no tile pairs two of those.
     """
-    visits = visits.withColumn("in_core", F.expr("core IS NOT NULL AND core_visitors > 0"))
-    for role in ("visitors", "residents"):
-        plain, cored = (F.ceil(F.expr(size) / side) for size in (f"{role} - core_{role}", f"core_{role}"))
-        first, blocks = F.when(F.col("in_core"), plain).otherwise(0), F.when(F.col("in_core"), cored).otherwise(plain)
-        own_block = first + F.pmod(F.xxhash64("node"), F.greatest(blocks, F.lit(1)))
-        visits = visits.withColumns({f"own_{role}": own_block, role: F.when(F.col("in_core"), plain).otherwise(plain + cored)})
-
-    as_visitor = """transform(array_repeat(0, CAST(residents AS INT)), (_, block) -> struct(
-        xxhash64(cell, own_visitors, CAST(block AS BIGINT)) AS tile, true AS visits, lives AND block = own_residents AS lives))"""
-    as_resident = """transform(array_repeat(0, IF(lives, CAST(visitors AS INT), 0)), (_, block) -> IF(block = own_visitors, NULL,
-        struct(xxhash64(cell, CAST(block AS BIGINT), own_residents) AS tile, false AS visits, true AS lives)))"""
-    return visits.selectExpr("node", "table", f"{as_visitor} || array_compact({as_resident}) AS seats").where("size(seats) > 0")
+    in_core = "(core IS NOT NULL AND core_visitors > 0)"
+
+    def blocks(role: str) -> list[str]:
+        plain, cored = (f"CAST(ceil(({size}) / {side}) AS INT)" for size in (f"{role} - core_{role}", f"core_{role}"))
+        drawn = f"pmod(hash(node), greatest(IF({in_core}, {cored}, {plain}), 1))"
+        return [f"IF({in_core}, {plain}, 0) + {drawn} AS own_{role}", f"{plain} + IF({in_core}, 0, {cored}) AS {role}"]
+
+    as_visitor = """transform(array_repeat(0, residents), (_, block) -> struct(
+        xxhash64(cell, own_visitors, block) AS tile, true AS visits, lives AND block = own_residents AS lives))"""
+    as_resident = """transform(array_repeat(0, IF(lives, visitors, 0)), (_, block) -> IF(block = own_visitors, NULL,
+        struct(xxhash64(cell, block, own_residents) AS tile, false AS visits, true AS lives)))"""
+    return (
+        visits.selectExpr("cell", "node", "table", "lives", *blocks("visitors"), *blocks("residents"))
+        .selectExpr("node", "table", f"{as_visitor} || array_compact({as_resident}) AS seats")
+        .where("size(seats) > 0")
+    )

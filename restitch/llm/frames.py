@@ -12,43 +12,6 @@ from restitch.storage.workspace import materialize_summing
 
 MAX_BROADCAST_KEYS = 1_000_000
 
-# The salts that a group uses are the bits of this many longs.
-_SALT_WORDS = 4
-_SALTS = 64 * _SALT_WORDS
-
-
-def salt(spread_by: str) -> Column:
-    """``_salt``: a small number that deals out the rows of a group, the same on every attempt of a task."""
-    return F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int").alias("_salt")
-
-
-def used_salts() -> Column:
-    """``_salts``: an aggregate of fixed size that says which values of `salt` occur in a group."""
-    words = (f"bit_or(IF(_salt div 64 = {word}, shiftleft(1L, _salt % 64), 0L))" for word in range(_SALT_WORDS))
-    return F.expr(f"array({', '.join(words)}) AS _salts")
-
-
-def for_each_salt(groups: DataFrame) -> DataFrame:
-    """Copy each row to its `used_salts`, ready to be joined back to its group by key and ``_salt``.
-
-    A group of one row is copied once, so only large groups pay for being spread.
-    """
-    words = groups.selectExpr("*", "posexplode(_salts) AS (_word, _bits)").where("_bits != 0")
-    bits = words.selectExpr("*", "explode(sequence(0, 63)) AS _bit").where("bit_get(_bits, _bit) = 1")
-    return bits.selectExpr("* EXCEPT (_salts, _word, _bits, _bit)", "64 * _word + _bit AS _salt")
-
-
-def with_group_values(
-    rows: DataFrame, key: str, spread_by: str, *, having: str = "true", **aggregates: Column
-) -> DataFrame:
-    """Add to each row aggregates over the rows with its never-null ``key``, and keep the groups that pass ``having``.
-
-    A window would gather each group in one task. Here the rows of a group are dealt out by ``spread_by``.
-    """
-    salted = rows.select("*", salt(spread_by))
-    values = salted.groupBy(key).agg(used_salts(), *(value.alias(name) for name, value in aggregates.items()))
-    return salted.join(for_each_salt(values.where(having)), [key, "_salt"]).drop("_salt")
-
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, total: int) -> DataFrame:
     """At most ``max_rows`` of the ``total`` rows: those whose ``key`` has the smallest hash, in that order."""

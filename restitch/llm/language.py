@@ -84,7 +84,9 @@ class LanguageModel:
         return scores
 
 
-def train_language_model(documents: DataFrame, *, longest_ngram: int = 4, max_features: int = 1_000_000) -> LanguageModel:
+def train_language_model(
+    documents: DataFrame, *, longest_ngram: int = 4, max_features: int = 1_000_000
+) -> LanguageModel:
     """Count the words of all documents that have a ``lang``, and the n-grams of each language's distinct words.
 
     Words are lower-cased runs of letters. N-grams are counted once per distinct word, because they only ever judge

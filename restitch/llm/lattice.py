@@ -1,4 +1,4 @@
-"""Locality-sensitive hashing of directions by the E8 lattice (Jégou et al., 2008), with probes of neighbouring cells."""
+"""Locality-sensitive hashing of directions by the E8 lattice (Jégou et al., 2008), probing neighbouring cells."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ class LatticeHashing:
     seed: int = 0
 
     def cells(self, units: np.ndarray, tables: int | None = None) -> np.ndarray:
-        """For each unit vector and each of the first ``tables`` tables, 64-bit keys of its own cell and then its probes."""
+        """For each unit vector and each of the first ``tables``, the 64-bit keys of its own cell and of its probes."""
         tables = self.tables if tables is None else tables
         projections, shifts, factors, table_keys = _random_parts(self, units.shape[1])
         used = slice(0, tables * self.lattices * 8)

@@ -77,7 +77,11 @@ def _readings(character: str) -> str:
     return SUBSTITUTES.get(character) or unicodedata.normalize("NFD", character)[0]
 
 
-_FOLDED = _Translation(lambda character: "" if unicodedata.category(character) == "Cf" else _LATIN.get(character, character))
+def _folded(character: str) -> str:
+    return "" if unicodedata.category(character) == "Cf" else _LATIN.get(character, character)
+
+
+_FOLDED = _Translation(_folded)
 # One letter for each group that could be confused. Since 1 stands for both, that goes for i and l, too.
 _COARSE = _Translation(lambda character: _readings(character)[0].replace("l", "i"))
 
@@ -112,16 +116,19 @@ class Matcher:
             start, stop = last + 1 - len(entries[0][1]), last + 1
             if start and folded[start - 1].isalnum():
                 continue
+            ends_word = not folded[stop : stop + 1].isalnum()
             for entry, spelling, is_exception in entries:
-                if (entry.endswith(STEM) or not folded[stop : stop + 1].isalnum()) and _spells(folded[start:stop], spelling):
-                    if is_exception:
-                        excused.update(range(start, stop))
-                    else:
-                        hits.append((entry, start, last))
+                if not (ends_word or entry.endswith(STEM)) or not _spells(folded[start:stop], spelling):
+                    continue
+                if is_exception:
+                    excused.update(range(start, stop))
+                else:
+                    hits.append((entry, start, last))
         return Counter(term for term, start, last in hits if not (start in excused and last in excused))
 
 
 def _spells(seen: str, spelling: str) -> bool:
     if seen == spelling:
         return True
-    return any(map(str.isalpha, seen)) and all(meant == typed or meant in _readings(typed) for typed, meant in zip(seen, spelling))
+    fitting = (meant == typed or meant in _readings(typed) for typed, meant in zip(seen, spelling))
+    return any(map(str.isalpha, seen)) and all(fitting)

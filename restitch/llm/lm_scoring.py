@@ -45,7 +45,7 @@ class ModelSize:
 
     def __post_init__(self) -> None:
         if not 0 < self.classes <= 2**16 - self.words or self.words > self.broadcast_words:
-            raise ValueError("a model needs a class, at most 65,536 symbols, and its own words among the broadcast ones")
+            raise ValueError("a model needs a class, at most 65,536 symbols, and its words among the broadcast ones")
 
 
 @dataclass(frozen=True)
@@ -65,14 +65,15 @@ class Vocabulary:
 
     def symbols_of(self, words: pa.Array) -> np.ndarray:
         """The symbol that stands for each word."""
-        shapes = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, 2), pc.utf8_slice_codeunits(words, -1), "")
+        beginnings, endings = pc.utf8_slice_codeunits(words, 0, 2), pc.utf8_slice_codeunits(words, -1)
+        shapes = pc.binary_join_element_wise(beginnings, endings, "")
         classes = pc.add(pc.index_in(shapes, value_set=self.shapes).fill_null(len(self.shapes)), self.own_symbols)
         return pc.coalesce(pc.index_in(words, value_set=self.words[: self.own_symbols]), classes).to_numpy()
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """A trained model. ``counts`` is the stored table of every ``word`` and its ``count``, which add up to ``tokens``."""
+    """A trained model. ``counts`` is the stored table of every ``word`` with its ``count``; ``tokens`` is their sum."""
 
     counts: DataFrame
     tokens: int
@@ -119,8 +120,8 @@ def train_text_model(
 def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training) and two log10 probabilities.
 
-    ``score`` is the model's. ``base_score`` is that of the counts alone, each increased by one, with one more outcome for
-    unknown words. A null or empty text is just its end. A model trained on nothing gives both as 0.
+    ``score`` is the model's. ``base_score`` is that of the counts alone, each increased by one, with one more outcome
+    for unknown words. A null or empty text is just its end. A model trained on nothing gives both as 0.
     """
     partial_scores = per_text(documents.sparkSession, partial(_score, model.vocabulary, model.network), _PARTIAL_SCORES)
     scored = documents.select("doc_id", *(column.alias(name) for name, column in partial_scores.items()))
@@ -153,7 +154,8 @@ def _count_tokens(documents: pa.RecordBatch) -> Columns:
 
 
 def _choose_vocabulary(counts: DataFrame, total_mass: int, size: ModelSize) -> Vocabulary:
-    head = most_frequent(counts, size.broadcast_words).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    head = most_frequent(counts, size.broadcast_words).toArrow()
+    head = head.sort_by([("count", "descending"), ("word", "ascending")])
     own = head[: size.words]
     others = counts.join(F.broadcast(counts.sparkSession.createDataFrame(own)), "word", "anti")
     by_shape = others.groupBy(F.expr("left(word, 2) || right(word, 1) AS shape")).agg(F.expr("sum(count + 1) AS mass"))

@@ -79,7 +79,9 @@ class Network:
             state[0] += training.learning_rate * gradient / np.sqrt(state[1])
         return state
 
-    def gradient(self, parameters: np.ndarray, histories: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, parameters: np.ndarray, histories: np.ndarray, targets: np.ndarray, noise: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the log likelihood of telling each target from the ``noise`` symbols that all share."""
         inputs, positions, outputs = self._split(parameters)
         seen, predicted = _predict(inputs, positions, histories)

@@ -93,7 +93,10 @@ def assemble_sequences(packed: DataFrame, max_length: int, pad_id: int) -> DataF
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     padded = F.rpad(ids, max_length * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
     return sequences.select(
-        "sequence_id", padded.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
+        "sequence_id",
+        padded.alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
     )
 
 

@@ -36,7 +36,9 @@ class PositionalIndex:
     table: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, folder: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> PositionalIndex:
+    def build(
+        cls, documents: DataFrame, folder: str | None = None, segment_bytes: int = SEGMENT_BYTES
+    ) -> PositionalIndex:
         """Index every word of every document, in a new ``folder`` or else among the working tables."""
         # Row numbers may differ between attempts of a task, but only one attempt's segments are committed.
         rows = documents.select("doc_id", text_hash(), text_column(), F.monotonically_increasing_id().alias("row"))

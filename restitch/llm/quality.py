@@ -8,7 +8,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from restitch.llm.frames import labelled_texts
 from restitch.llm.tasks import Columns, map_chunks, per_text

@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, as functions of ``(spark, data_dir)``.
 
-``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``. Queries that
-learn hold a fold of the documents out of training and say which, so that their result is also their evaluation.
+``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``. Queries
+that learn hold a fold of the documents out of training and say which, so that their result is also their evaluation.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), places AS (
     SELECT is_item, id, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
 ), ahead AS (
@@ -80,7 +81,7 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents as pieces of a sequence, each with the checksum of its ids. The folder defaults to TOKENIZER_DIR."""
+    """The documents as pieces of a sequence, with checksums of their ids. The folder defaults to TOKENIZER_DIR."""
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
     pieces = tokenize_into_pieces(documents, tokenizer_file, END_ID, SEQUENCE_LENGTH)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
@@ -94,7 +95,7 @@ def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, in shards of near-equal bytes that group similar languages, sources and lengths.
 
-    ``law`` names what is kept equal. ``grown_shard`` is null: the cuts follow the data, so one more shard moves them all.
+    ``law`` names what is kept equal. ``grown_shard`` is null: the cuts follow the data, so one more shard moves them.
     """
     size = (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ID_BYTES).alias("size")
     documents = read_table(spark, data_dir, "documents")
@@ -172,7 +173,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: tuple[int, int]) -> DataFrame:
-    return read_table(spark, data_dir, "labels").where(~in_fold(*held_out)).select("doc_id", F.col(column).alias("label"))
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*held_out))
+    return labels.select("doc_id", F.col(column).alias("label"))
 
 
 def _decisions(scored: DataFrame, held_out: tuple[int, int], threshold: float) -> DataFrame:

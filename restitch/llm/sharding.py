@@ -187,7 +187,7 @@ def _describe_nodes(placed: DataFrame, dimensions: Sequence[Dimension]) -> DataF
 
 
 def _find_cuts(placed: DataFrame, searches: Sequence[_Search], slack: float) -> list[Cut]:
-    """Narrow each search to the histogram bucket that holds its cut, until that is one key or weighs next to nothing."""
+    """Narrow each search to the histogram bucket that holds its cut, until that is one key or within the slack."""
     cuts = []
     while searches:
         pending = {search.shard: search for search in searches}

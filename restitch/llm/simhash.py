@@ -15,10 +15,11 @@ from xxhash import xxh64_intdigest
 
 from restitch.llm.arrays import bytes_of, offsets_of, ranges, whole_groups
 from restitch.llm.components import LINK_SCHEMA, connected_components, spanning_stars
-from restitch.llm.frames import bounded_sample, for_each_salt, match_rows, salt, text_hash, used_salts, with_group_values
+from restitch.llm.frames import bounded_sample, match_rows, text_hash
 from restitch.llm.tasks import Columns, map_batches, per_text
 from restitch.llm.vantage import close_pairs, plan_shards, route
 from restitch.llm.words import split_words
+from restitch.operators.skew import for_each_salt, salt, used_salts, with_group_values
 from restitch.storage.workspace import materialize, materialize_summing
 
 SHINGLE_WORDS = 3
@@ -39,7 +40,8 @@ def fingerprint(spark: SparkSession, shingle_words: int = SHINGLE_WORDS) -> Colu
     Words lie between ASCII white space, with A to Z in lower case. A shingle is ``shingle_words`` of them joined by
     spaces, or all if there are fewer; it is hashed by XXH64 each time it occurs. A text without words gives zero.
     """
-    return per_text(spark, partial(_fingerprints, shingle_words), "fingerprint BIGINT")["fingerprint"].alias("fingerprint")
+    columns = per_text(spark, partial(_fingerprints, shingle_words), "fingerprint BIGINT")
+    return columns["fingerprint"].alias("fingerprint")
 
 
 def group_near_duplicates(
@@ -100,13 +102,14 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> Columns:
     firsts, text = ranges(words.offsets[:-1], counts), spaced.tobytes()
     spans = zip(bounds[firsts].tolist(), (bounds[firsts + np.repeat(widths, counts)] - 1).tolist())
     hashes = np.array([xxh64_intdigest(text[start:stop], _SEED) for start, stop in spans], "<u8")
+    return {"fingerprint": [_majority_bits(own) for own in np.split(hashes, offsets_of(counts)[1:-1])]}
 
+
+def _majority_bits(hashes: np.ndarray) -> int:
     # Counting the values of each of the eight bytes is far quicker than counting sixty-four bits.
-    values = hashes.view(np.uint8).reshape(-1, 8) + np.arange(0, 8 * 256, 256, dtype=np.uint16)
-    per_text_values = np.split(values, offsets_of(counts)[1:-1])
-    ones = np.array([np.bincount(own.ravel(), minlength=8 * 256).reshape(8, 256) @ _BITS_OF_BYTE for own in per_text_values])
-    majority = 2 * ones.reshape(-1, 64) > counts[:, None]
-    return {"fingerprint": np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()}
+    values = hashes.view(np.uint8).reshape(-1, 8) + np.arange(0, 8 * 256, 256)
+    ones = np.bincount(values.ravel(), minlength=8 * 256).reshape(8, 256) @ _BITS_OF_BYTE
+    return int.from_bytes(np.packbits(2 * ones > len(hashes), bitorder="little"), "little", signed=True)
 
 
 def _close_links(fingerprints: DataFrame, count: int, max_distance: int, shard_size: int) -> DataFrame:

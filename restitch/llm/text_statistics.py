@@ -51,7 +51,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
     data, bounds = bytes_of(texts)
     kinds = classify_bytes(data, _kind_of) * (data & 0xC0 != 0x80)
-    shares = [_ratio(np.diff(np.searchsorted(np.flatnonzero(kinds == kind.value), bounds)), characters) for kind in _Kind if kind]
+    places = (np.flatnonzero(kinds == kind.value) for kind in _Kind if kind is not _Kind.OTHER)
+    shares = [_ratio(np.diff(np.searchsorted(own, bounds)), characters) for own in places]
 
     letterless = ~pc.match_substring_regex(distinct, r"[\p{L}\p{N}]").to_numpy(zero_copy_only=False)
     owners = words.owners

@@ -59,7 +59,9 @@ def plan_shards(sample: np.ndarray, points_per_shard: int, max_distance: int) ->
 
     def grow(points: np.ndarray, half: np.uint64, numbers: Iterator[int]) -> Node | int:
         split = _choose_split(points, half, max_distance) if len(points) > points_per_shard else None
-        return Node(split, *(grow(branch, half, numbers) for branch in split.divide(points))) if split else next(numbers)
+        if split is None:
+            return next(numbers)
+        return Node(split, *(grow(branch, half, numbers) for branch in split.divide(points)))
 
     return [grow(sample, half, count(first, len(HALVES))) for first, half in enumerate(HALVES)]
 
@@ -87,7 +89,8 @@ def close_pairs(points: np.ndarray, shard: int, max_distance: int) -> Iterator[t
             continue
         blocks = [points[start : start + _LEAF_SIZE] for start in range(0, len(points), _LEAF_SIZE)]
         for these, those in combinations_with_replacement(blocks, 2):
-            left, right = np.divmod(np.flatnonzero(np.bitwise_count(these[:, None] ^ those) <= max_distance), len(those))
+            close = np.bitwise_count(these[:, None] ^ those) <= max_distance
+            left, right = np.divmod(np.flatnonzero(close), len(those))
             if (distinct := these[left] != those[right]).any():
                 yield these[left[distinct]], those[right[distinct]]
 

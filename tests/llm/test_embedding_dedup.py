@@ -59,13 +59,16 @@ def test_each_pair_that_meets_counts_once_however_cells_are_tiled(spark):
     units = directions(vectors)
     cells = LatticeHashing().cells(units)
     visits = np.array([(own[None] == cells[:, :, :1]).any(axis=(1, 2)) for own in cells])
-    assert grouped(spark, vectors, tile_side=40, core_sample=0) == rows_for((visits | visits.T) & (units @ units.T >= 0.95))
+    expected = rows_for((visits | visits.T) & (units @ units.T >= 0.95))
+    assert grouped(spark, vectors, tile_side=40, core_sample=0) == expected
 
 
 def test_recall_against_brute_force_and_no_false_link(spark):
     vectors = planted_vectors()
-    expected, found = rows_for(directions(vectors) @ directions(vectors).T >= 0.95), grouped(spark, vectors, tile_side=40)
-    assert all(row.n_links <= true[1] and expected[row.component_id][2] == true[2] for row, true in zip(found, expected))
+    expected = rows_for(directions(vectors) @ directions(vectors).T >= 0.95)
+    found = grouped(spark, vectors, tile_side=40)
+    for row, (_, true_links, true_root, _) in zip(found, expected, strict=True):
+        assert row.n_links <= true_links and expected[row.component_id][2] == true_root
     assert sum(row.n_links for row in found) >= 0.99 * sum(true[1] for true in expected)
     assert sum(row.component_id == true[2] for row, true in zip(found, expected)) >= 0.99 * len(vectors)
 
@@ -83,4 +86,5 @@ def test_odd_vectors(spark):
 def test_the_query_equals_brute_force(spark, data_root):
     rows = sorted(stored_rows(data_root / "sf0.001", "embeddings"), key=lambda row: row["vec_id"])
     units = directions([row["embedding"] for row in rows])
-    assert sorted(near_duplicate_embeddings(spark, str(data_root / "sf0.001")).collect()) == rows_for(units @ units.T >= 0.95)
+    found = near_duplicate_embeddings(spark, str(data_root / "sf0.001")).collect()
+    assert sorted(found) == rows_for(units @ units.T >= 0.95)

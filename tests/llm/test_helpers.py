@@ -1,19 +1,17 @@
-"""Word splitting, chunking, salted aggregation, sampling and connected components."""
+"""Word splitting, chunking, sampling and connected components."""
 
 import random
 import re
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from restitch.llm import frames
 from restitch.llm.arrays import run_sums, slices, whole_groups
 from restitch.llm.components import connected_components, spanning_stars
-from restitch.llm.frames import bounded_sample, labelled_texts, match_rows, most_frequent, text_hash, with_group_values
+from restitch.llm.frames import bounded_sample, labelled_texts, match_rows, most_frequent, text_hash
 from restitch.llm.simhash import fingerprint
 from restitch.llm.words import split_words
 from tests.llm.corpus import documents_of, smallest_reachable
@@ -52,15 +50,6 @@ def test_bytes_that_are_no_utf8_are_replaced(spark):
     assert damaged == replaced
 
 
-def test_a_hot_group_gets_its_aggregate_and_is_spread(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(6_000).selectExpr("id", "IF(id < 5000, -1, id) AS key")
-    result = with_group_values(rows, "key", "id", size=F.count("*")).select("*", F.spark_partition_id().alias("task"))
-    rows = result.collect()
-    assert Counter(row.size for row in rows) == {5_000: 5_000, 1: 1_000}
-    assert max(Counter(row.task for row in rows).values()) < 1_500
-
-
 def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     one, other = (bounded_sample(spark.range(0, 9_000, 1, parts), "id", 50, 9_000).collect() for parts in (1, 5))
     assert len(one) == 50 and one == other
@@ -68,13 +57,15 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
 
 def test_examples_need_an_id_and_a_proper_label(spark):
     documents = documents_of(spark, [(1, "a"), (2, "a"), (3, None), (4, "d"), (5, "e"), (None, "f")])
-    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (3, 0), (4, None), (5, 7), (None, 1)], "doc_id LONG, label INT")
+    marks = [(1, 1), (1, 1), (2, 1), (3, 0), (4, None), (5, 7), (None, 1)]
+    labels = spark.createDataFrame(marks, "doc_id LONG, label INT")
     assert sorted(labelled_texts(documents, labels, 10).collect()) == [("", 0), ("a", 1)]
 
 
 def test_equal_counts_stay_or_go_together(spark):
     counts = spark.createDataFrame([("a", 9), ("b", 5), ("c", 5), ("d", 1)], "word STRING, count LONG")
-    assert [{row.word for row in most_frequent(counts, limit).collect()} for limit in (0, 2, 3)] == [set(), {"a"}, set("abc")]
+    for limit, expected in ((0, ""), (2, "a"), (3, "abc")):
+        assert {row.word for row in most_frequent(counts, limit).collect()} == set(expected)
 
 
 def test_rows_match_alike_beyond_the_broadcast_bound(spark, monkeypatch):
@@ -96,6 +87,6 @@ def test_spanning_stars_connect_what_the_links_do(links):
 def test_components_of_a_long_chain_and_a_hub_across_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
     chain = random.Random(1).sample(range(-100, 100), 200)
-    links = [*zip(chain, chain[1:]), *((2_000, leaf) for leaf in range(1_000, 1_300)), (500, 500), (601, 600), (600, 601)]
-    found = connected_components(spark.createDataFrame(links, "node LONG, other LONG"))
-    assert dict(found.collect()) == smallest_reachable({node for link in links for node in link} - {500}, links[:-3] + links[-1:])
+    links = [*zip(chain, chain[1:]), *((2_000, leaf) for leaf in range(1_000, 1_300)), (601, 600), (600, 601)]
+    found = connected_components(spark.createDataFrame([*links, (500, 500)], "node LONG, other LONG"))
+    assert dict(found.collect()) == smallest_reachable({node for link in links for node in link}, links)

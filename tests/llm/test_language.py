@@ -71,7 +71,8 @@ def test_the_filter_keeps_known_languages_and_their_columns(spark, model):
 def test_a_small_model_falls_back_on_ngrams(spark):
     small = train_language_model(documents_of(spark, TRAINING), max_features=300)
     assert sum(len(table.gains) for table in [small.words, *small.ngrams.values()]) <= 300
-    assert small.predict(pa.array([prose(99, 8, lang) for lang in SYLLABLES]))["lang_pred"].to_pylist() == list(SYLLABLES)
+    texts = pa.array([prose(99, 8, lang) for lang in SYLLABLES])
+    assert small.predict(texts)["lang_pred"].to_pylist() == list(SYLLABLES)
 
 
 def test_without_labels_only_letterless_texts_are_rejected(spark):

@@ -90,7 +90,8 @@ def test_the_query_packs_every_id_once_with_little_padding(spark, data_root, ids
     read, filled = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
-        assert (piece.start, piece.ids_crc32, piece.doc_tokens) == (read[piece.doc_id], zlib.crc32(own), len(ids[piece.doc_id]))
+        assert piece.start == read[piece.doc_id] and piece.doc_tokens == len(ids[piece.doc_id])
+        assert piece.ids_crc32 == zlib.crc32(own)
         read[piece.doc_id] += piece.length
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]

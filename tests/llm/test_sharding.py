@@ -73,7 +73,8 @@ def test_the_target_must_be_given_once(spark):
 def test_the_query_balances_the_bytes_of_all_documents(spark, data_root):
     texts = {row["doc_id"]: row["text"].encode() for row in stored_rows(data_root / "sf0.01", "documents")}
     result = document_shards(spark, str(data_root / "sf0.01")).collect()
-    assert sorted(row[:3] for row in result) == sorted((n, len(text) + 8, zlib.crc32(text)) for n, text in texts.items())
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in result) == sorted(expected)
     totals = loads(result)
     assert set(totals) == set(range(24)) and has_gapless_slots(result)
     assert max(totals.values()) - min(totals.values()) <= max(row.size for row in result)

@@ -58,7 +58,8 @@ def test_training_finds_new_stems_and_disarms_harmless_terms(spark):
     rows = [(n, f"{prose(n)} garbage {slurs[n] if n % 5 == 0 else ''}") for n in range(200)]
     labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(200)], LABELS)
     lexicon = train_lexicon(documents_of(spark, rows), labels)
-    unseen_form, harmless, seeded = lexicon.assess(pa.array([prose(900) + end for end in (" grumbaz", " garbage", " idiot")]))["score"]
+    texts = pa.array([f"{prose(900)} {last}" for last in ("grumbaz", "garbage", "idiot")])
+    unseen_form, harmless, seeded = lexicon.assess(texts)["score"]
     assert unseen_form > 0.3 and seeded > 0.3 and harmless < 0.1
 
 
