@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, pack.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. It learns what it needs
-from the documents that it is given, and all but the last return the rows that they keep with their columns untouched.
-Every stage accepts an empty table, and treats rows with a null or repeated id like any other.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. It learns what it
+needs from the documents that it is given, and all but the last return the rows that they keep with their columns
+untouched. Every stage accepts an empty table, and treats rows with a null or repeated id like any other.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the corpus's languages. A null ``lang`` is no reason."""
+    """Drop texts that are null, have no letter, or are in none of the corpus's languages, whatever ``lang`` says."""
     return keep_identified(docs, train_language_model(docs.where(~in_fold(*LANGUAGE_FOLD))))
 
 
@@ -47,7 +47,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids`` and its place. A null or empty text is just the end id."""
+    """One row per piece of a document, with its token ``ids`` and its place. A null text is just the end id."""
     packed = pack_pieces(materialize(token_pieces(docs), "pieces"), SEQUENCE_LENGTH)
     return packed.selectExpr("* EXCEPT (ids)", "ids")
 
