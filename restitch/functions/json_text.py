@@ -96,7 +96,7 @@ def parse_normalised(text: str) -> str:
 
 
 def _respell_numbers(text: str, spelling: str) -> str:
-    """The text with each number, named ``_piece`` in ``spelling``, replaced. A space keeps what follows from joining it."""
+    """The text with each number, named ``_piece`` in ``spelling``, replaced and set off by spaces."""
     # Raw control characters are never valid in JSON, so one of them can fence the numbers off.
     cleared = rf"replace({text}, '\u0001', '\u0002')"
     pieces = rf"split(regexp_replace({cleared}, {literal(_NEXT_NUMBER)}, '$1\u0001$2\u0001'), '\u0001')"

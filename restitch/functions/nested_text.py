@@ -26,7 +26,7 @@ _ESCAPE = literal(r'\\([\s\S])|"(")')
 
 
 def is_nested(type_name: str, composites: Composites) -> bool:
-    """Whether values of the type are arrays, maps or composites. The name of an array type begins with an underscore."""
+    """Whether values of the type are arrays, maps or composites. An array type's name begins with an underscore."""
     return type_name in composites or type_name.lower() == "hstore" or type_name.startswith("_")
 
 
@@ -35,31 +35,44 @@ def as_json(text: str, type_name: str, composites: Composites) -> str:
     if type_name in composites:
         written = _composite(text, composites[type_name], composites)
     elif type_name.startswith("_"):
-        element = _member("IF(_token = 'NULL', NULL, _token)", type_name[1:], composites)
-        # Bounds such as [0:2]= may come before the first brace.
-        tokens = f"regexp_extract_all(substr({text}, instr({text}, '{{')), {_ARRAY_TOKEN}, 0)"
-        written = f"array_join(transform({tokens}, _token -> IF(_token IN ('{{', '}}', ','), translate(_token, '{{}}', '[]'), {element})), '')"
+        written = _array(text, type_name.removeprefix("_"), composites)
     elif type_name.lower() == "hstore":
-        token = f"decode(_token, '=>', ':', ',', ',', 'NULL', 'null', {_member('_token', 'text', composites)})"
-        written = f"concat('{{', array_join(transform(regexp_extract_all({text}, {_HSTORE_TOKEN}, 0), _token -> {token}), ''), '}}')"
+        written = _hstore(text)
     else:
         written = _scalar(text, type_name.lower())
     return f"IF({text} IS NULL, NULL, {written})"
 
 
+def _array(text: str, element_type: str, composites: Composites) -> str:
+    element = _member("nullif(_token, 'NULL')", element_type, composites)
+    # Bounds such as [0:2]= may come before the first brace.
+    braced = f"substr({text}, instr({text}, '{{'))"
+    return _rewrite_tokens(braced, _ARRAY_TOKEN, f"decode(_token, '{{', '[', '}}', ']', ',', ',', {element})")
+
+
+def _hstore(text: str) -> str:
+    token = f"decode(_token, '=>', ':', ',', ',', 'NULL', 'null', {_member('_token', 'text', {})})"
+    return f"concat('{{', {_rewrite_tokens(text, _HSTORE_TOKEN, token)}, '}}')"
+
+
+def _rewrite_tokens(text: str, pattern: str, rewritten: str) -> str:
+    return f"array_join(transform(regexp_extract_all({text}, {pattern}, 0), _token -> {rewritten}), '')"
+
+
 def _composite(text: str, fields: Mapping[str, str], composites: Composites) -> str:
-    members = (
-        f"concat({literal(json.dumps(name) + ':')}, {_member(f"nullif(get(_fields, {place}), '')", type_name, composites)})"
-        for place, (name, type_name) in enumerate(fields.items())
-    )
+    members = []
+    for place, (name, type_name) in enumerate(fields.items()):
+        value = _member(f"nullif(get(_fields, {place}), '')", type_name, composites)
+        members.append(f"concat({literal(json.dumps(name))}, ':', {value})")
     whole = f"concat('{{', array_join(array({', '.join(members)}), ','), '}}')"
     return f"transform(array(regexp_extract_all({text}, {_COMPOSITE_FIELD}, 1)), _fields -> {whole})[0]"
 
 
 def _member(token: str, type_name: str, composites: Composites) -> str:
     """The JSON text for one part of a nested value, which may be quoted or null."""
-    unquoted = f"""IF(startswith({token}, '"'), regexp_replace(substr({token}, 2, length({token}) - 2), {_ESCAPE}, '$1$2'), {token})"""
-    return f"transform(array({unquoted}), _text -> coalesce({as_json('_text', type_name, composites)}, 'null'))[0]"
+    unquoted = f"regexp_replace(substr({token}, 2, length({token}) - 2), {_ESCAPE}, '$1$2')"
+    content = f"""IF(startswith({token}, '"'), {unquoted}, {token})"""
+    return f"transform(array({content}), _text -> coalesce({as_json('_text', type_name, composites)}, 'null'))[0]"
 
 
 def _scalar(text: str, source_type: str) -> str:

@@ -39,7 +39,7 @@ class TableResult:
 
 
 class Parcel:
-    """Events that are stored in one step and then delivered as a whole, at most once to each destination that took them.
+    """Events that are stored in one step and then delivered as a whole, and not again to a destination that has them.
 
     A parcel is written elsewhere and enters its ``place`` by one rename, so readers never see part of it. The file
     system must rename folders atomically. Each finished delivery leaves a receipt beside the events.
@@ -68,7 +68,7 @@ class Parcel:
 
 
 class Outbox:
-    """Holds a `Parcel` for every stored table below ``events``. What a stopped run leaves in ``_unfinished`` is ignored."""
+    """Holds a `Parcel` for every stored table below ``events``, and ignores what is left in ``_unfinished``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

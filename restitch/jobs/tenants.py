@@ -131,12 +131,14 @@ def image_events(changes: DataFrame, images: DataFrame, table_plans: DataFrame,
         .groupBy(*TABLE_ID, "op", "before_id", "after_id")
         .agg(F.expr("max(IF(is_new, NULL, image)) AS before"), F.expr("max(IF(is_new, image, NULL)) AS after"))
     )
-    encoded = column_types(table_plans, "array_distinct(key.name) AS key_names").join(paired, spread_by="before_id, after_id")
+    types = column_types(table_plans, "array_distinct(key.name) AS key_names")
+    encoded = types.join(paired, spread_by="before_id, after_id")
     for side in ("before", "after"):
         encoded = with_encoded_fields(encoded.withColumnRenamed(side, "image"), options.wall_time_zone).selectExpr(
             "* EXCEPT (image, fields)", f"filter(fields, f -> column_types[f.name] IS NOT NULL) AS {side}"
         )
-    key = "IF(size(key_names) = 0, NULL, transform(key_names, name -> filter(coalesce(after, before), f -> f.name = name)[0]))"
+    key_field = "filter(coalesce(after, before), f -> f.name = name)[0]"
+    key = f"IF(size(key_names) = 0, NULL, transform(key_names, name -> {key_field}))"
     return with_envelope(encoded, options).selectExpr(
         *TABLE_ID,
         "op",

@@ -75,7 +75,8 @@ def _sent_flows(events: DataFrame) -> DataFrame:
     parts = {name: f"variant_get(event, '$.payload.{name}')" for name in ("before", "after", "op")}
     has_before, has_after = json_text.is_present("before"), json_text.is_present("after")
     fitting_op = f"CASE WHEN {has_before} THEN IF({has_after}, 'u', 'd') WHEN {has_after} THEN 'c' END"
-    parsed = with_computed(events.selectExpr("value", "op AS listed_op"), event=json_text.parse_normalised("value"), **parts)
+    listed = events.selectExpr("value", "op AS listed_op")
+    parsed = with_computed(listed, event=json_text.parse_normalised("value"), **parts)
     return parsed.selectExpr(
         f"CAST({has_before} AS BIGINT) AS out_rows",
         f"CAST({has_after} AS BIGINT) AS in_rows",
@@ -86,7 +87,8 @@ def _sent_flows(events: DataFrame) -> DataFrame:
 
 def _restored_flows(old: DataFrame, new: DataFrame, table: TableSpec, zone: str | None) -> DataFrame:
     text = f"IF(old_copies = new_copies, NULL, {encoded_image('row', new.schema, table.columns, zone)})"
-    rows = with_computed(count_copies(old, new, table.json_columns), text=text, image=json_text.parse_normalised("text"))
+    counted = count_copies(old, new, table.json_columns)
+    rows = with_computed(counted, text=text, image=json_text.parse_normalised("text"))
     return rows.selectExpr(
         "old_copies AS old_rows", "new_copies AS new_rows", f"(old_copies - new_copies) * {_weight('image')} AS balance"
     )

@@ -57,7 +57,7 @@ def run_widened_backfill(
 
 
 def gained_columns(old_images: DataFrame, table_plans: DataFrame) -> DataFrame:
-    """``attnum`` and ``name`` of the live columns that no old image holds, in tables whose old images are all objects."""
+    """``attnum`` and ``name`` of the live columns that no old image holds, where all old images are objects."""
     parsed = with_members(TableLookup(table_plans.select(*TABLE_ID, "columns")).join(old_images))
     # An image that is no object rules out every column.
     cells = """transform(columns, c -> named_struct(
@@ -67,18 +67,20 @@ def gained_columns(old_images: DataFrame, table_plans: DataFrame) -> DataFrame:
 
 
 def _with_defaults(gained: DataFrame, defaults: DataFrame) -> DataFrame:
-    """Per table its ``gained_columns``, their defaults as the ``members`` of a JSON object, and an ``error`` if any is unusable."""
+    """Per table its ``gained_columns``, their defaults as ``members`` of a JSON object, and any ``error`` in those."""
     declared = defaults.selectExpr("*", "true AS is_declared").distinct()
-    valued = gained.join(declared, [*TABLE_ID, "attnum"], "left").selectExpr("*", "IF(is_declared, default_json, 'null') AS value")
-    column = f"struct(attnum, name, value, {json_text.parse_strict('value')} IS NULL AS is_unusable)"
-    unusable = "transform(filter(gained, c -> c.is_unusable), c -> c.name)"
+    value = "IF(is_declared, default_json, 'null')"
+    member = f"concat({json_text.json_string('name')}, ':', {value}) AS member"
+    column = f"struct(attnum, name, {member}, IF({json_text.parse_strict(value)} IS NULL, name, NULL) AS unusable)"
+    problem = "concat('no constant default for ', array_join(gained.unusable, ', '))"
     return (
-        valued.groupBy(*TABLE_ID)
+        gained.join(declared, [*TABLE_ID, "attnum"], "left")
+        .groupBy(*TABLE_ID)
         .agg(F.expr(f"sort_array(collect_list({column})) AS gained"))
         .selectExpr(
             *TABLE_ID,
             "gained.name AS gained_columns",
-            f"array_join(transform(gained, c -> concat({json_text.json_string('c.name')}, ':', c.value)), ',') AS members",
-            f"IF(size({unusable}) = 0, NULL, concat('no constant default for ', array_join({unusable}, ', '))) AS error",
+            "array_join(gained.member, ',') AS members",
+            f"IF(size(array_compact(gained.unusable)) = 0, NULL, {problem}) AS error",
         )
     )

@@ -70,7 +70,7 @@ def learn_edits(keyed_changes: DataFrame, table: TableSpec) -> EditModel:
 
 
 def pair_edits(keyless_changes: DataFrame, table: TableSpec, model: EditModel) -> DataFrame:
-    """Account for every delete and insert by ``outcome``, ``before``, ``after``, ``probability``, ``candidates`` and ``copies``.
+    """Account for all ``copies`` of every delete (``before``) and insert (``after``) with an ``outcome``.
 
     A delete and an insert are ``paired`` if that is more likely than not and neither has a cheaper proposal. Any other
     row keeps its one side. It is ``ambiguous`` if it shares a signature with rows of the other side, and ``unmatched``
@@ -98,7 +98,12 @@ def pair_edits(keyless_changes: DataFrame, table: TableSpec, model: EditModel) -
     )
     best = materialize(best.selectExpr("*", "least(old.copies, new.copies) AS paired"), "paired-rows")
     pairs = best.selectExpr(
-        "'paired' AS outcome", "old.row AS before", "new.row AS after", "probability", "1L AS candidates", "paired AS copies"
+        "'paired' AS outcome",
+        "old.row AS before",
+        "new.row AS after",
+        "probability",
+        "1L AS candidates",
+        "paired AS copies",
     )
     return pairs.union(_unpaired(rows, best, model.change_rates))
 

@@ -21,7 +21,7 @@ _CHANGE = ["before_id", "after_id"]
 
 
 def usable_foreign_keys(foreign_keys: DataFrame, live_columns: DataFrame) -> DataFrame:
-    """The keys whose two lists are equally long, not empty and all live, with the ``names`` and ``ref_names`` in them."""
+    """The keys whose two lists are equally long, not empty and all live, with their ``names`` and ``ref_names``."""
     for side in ("", "ref_"):
         columns = live_columns.toDF(*(side + name for name in TABLE_ID), "columns")
         names = f"transform({side}attnums, n -> get(filter(columns, c -> c.attnum = n), 0).name) AS {side}names"
@@ -70,7 +70,7 @@ def dangling_references(targets: DataFrame, old_snap: int, new_snap: int) -> Dat
 
 
 def order_by_references(changes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add to the stored changes of `restitch.operators.image_diff.diff_images` the ``wave`` in which each may be applied.
+    """Add to stored changes of `restitch.operators.image_diff.diff_images` the ``wave`` in which each may be applied.
 
     An insert or update waits for the inserts of the rows that it refers to. A delete waits for the deletes and updates
     of the rows that referred to it. Each pass releases the changes that wait for nothing, and rewrites only the ties

@@ -47,11 +47,15 @@ def backfill_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 def _backfill_with_wall_code(spark: SparkSession, settings: Settings) -> DataFrame:
     """The events of a backfill, with ``wall_code``: what each carries for the first wall-time column of its table."""
     events = run_backfill(spark, settings).events
-    wall_columns = settings.read_catalog(spark).live_columns(["timestamp"]).selectExpr(*TABLE_ID, "columns[0].name AS name")
-    payload = "from_json(value, 'payload STRUCT<before: MAP<STRING, STRING>, after: MAP<STRING, STRING>>').payload"
-    wall_code = f"transform(array({payload}), images -> try_cast(coalesce(images.after, images.before)[name] AS BIGINT))[0]"
-    return TableLookup(wall_columns).join(events, "left", spread_by="value").selectExpr(
-        *TABLE_ID, "op", "row_key", f"IF(name IS NULL, NULL, {wall_code}) AS wall_code", "value AS event_text"
+    wall_columns = settings.read_catalog(spark).live_columns(["timestamp"])
+    first_columns = TableLookup(wall_columns.selectExpr(*TABLE_ID, "columns[0].name AS name"))
+    before, after = (
+        f"from_json(value, 'payload STRUCT<{side}: MAP<STRING, STRING>>').payload.{side}[name]"
+        for side in ("before", "after")
+    )
+    wall_code = f"IF(name IS NULL, NULL, try_cast(IF(op = 'd', {before}, {after}) AS BIGINT))"
+    return first_columns.join(events, "left", spread_by="value").selectExpr(
+        *TABLE_ID, "op", "row_key", f"{wall_code} AS wall_code", "value AS event_text"
     )
 
 

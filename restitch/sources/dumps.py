@@ -35,8 +35,8 @@ class DumpRestore(FileRestore):
         rows, composites = super().read(spark, table), self._description(spark).get("composites", {})
         texts = {field.name for field in rows.schema if isinstance(field.dataType, StringType)}
         nested = (each for each in table.columns if each.name in texts and is_nested(each.type_name, composites))
-        parsed = {each.name: F.parse_json(F.expr(as_json(quoted(each.name), each.type_name, composites))) for each in nested}
-        return rows.withColumns(parsed)
+        documents = {each.name: as_json(quoted(each.name), each.type_name, composites) for each in nested}
+        return rows.withColumns({name: F.parse_json(F.expr(document)) for name, document in documents.items()})
 
     def time_zone(self, spark: SparkSession) -> str | None:
         """See `Restore.time_zone`."""

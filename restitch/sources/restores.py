@@ -140,8 +140,11 @@ def align(old: DataFrame, new: DataFrame, columns: Sequence[str] | None = None)
     if not retyped:
         return old, new
     targets = {name: _common_type(old_types[name], new_types[name]) for name in retyped}
-    old, new = (side.withColumns({name: _checked_cast(side, name, targets[name]) for name in retyped}) for side in (old, new))
-    return old, new
+
+    def converted(side: DataFrame) -> DataFrame:
+        return side.withColumns({name: _checked_cast(side, name, target) for name, target in targets.items()})
+
+    return converted(old), converted(new)
 
 
 def _common_type(old: T.DataType, new: T.DataType) -> T.DataType:

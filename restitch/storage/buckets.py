@@ -21,7 +21,8 @@ def bucketed_copy(rows: DataFrame, keys: Sequence[str], folder: SharedPath) -> D
     try:
         if not record.exists():
             buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            writer = rows.repartition(buckets, *map(quoted, keys)).write.bucketBy(buckets, list(keys)).sortBy(list(keys))
+            dealt = rows.repartition(buckets, *map(quoted, keys))
+            writer = dealt.write.bucketBy(buckets, list(keys)).sortBy(list(keys))
             writer.saveAsTable(name, format="parquet", path=(folder / name).uri())
             record.create_text(json.dumps({"files": name, "buckets": buckets}))
         stored, listed = json.loads(record.read_text()), ", ".join(map(quoted, keys))

@@ -119,7 +119,7 @@ class StoredTable:
 
 
 class KeyedTable(StoredTable):
-    """A `StoredTable` with one row per value of the expression ``key``, in which a step writes only the rows it changes."""
+    """A `StoredTable` with one row per value of an expression, in which a step writes only the rows it changes."""
 
     def __init__(self, spark: SparkSession, folder: str, key: Callable[[DataFrame], str]):
         """``key`` gives the expression for rows like those that it is passed."""
@@ -152,4 +152,5 @@ class KeyedTable(StoredTable):
 
     def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         key = F.expr(self._key(rows))
-        return rows.join(changed.select(key.alias("_changed")), key == F.col("_changed"), "left_anti").unionByName(changed)
+        untouched = rows.join(changed.select(key.alias("_changed")), key == F.col("_changed"), "left_anti")
+        return untouched.unionByName(changed)

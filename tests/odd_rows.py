@@ -168,10 +168,10 @@ def _tenant() -> dict[str, list[dict]]:
     # A chain, a loop with a row behind it, rows that are their own parent, and parents that are missing or repeated.
     family = [(1, None), (2, 1.0), (3, 2), (4, 5), (5, 4), (6, 5), (7, 7), (8, 8), (8, 3), (9, "1"), (10, 99)]
     ids_and_parents = [("id", "int8", None), ("parent", "int8", None)]
-    old_family, new_family = ([json.dumps({"id": id_, "parent": parent}) for id_, parent in own] for own in (
-        [(-1, None), (-2, -1), (-3, -2), (-4, -1), (-5, -1)],
-        [*family, (-4, 3), (-5, -1)],
-    ))
+    old_family, new_family = (
+        [json.dumps({"id": id_, "parent": parent}) for id_, parent in members]
+        for members in ([(-1, None), (-2, -1), (-3, -2), (-4, -1), (-5, -1)], [*family, (-4, 3), (-5, -1)])
+    )
     wider = [*id_and_value, ("due", "date", None), ("note", "text", None)]
     wider_rows = [
         json.dumps({"id": id_, 'a "b".c': value, "due": "1970-01-03", "note": None})
@@ -217,7 +217,8 @@ def _column_defaults() -> list[dict]:
 def _foreign_keys() -> list[dict]:
     keys = [([2], "family", [1])] * 2 + [([2], "wider", [1]), ([2, 1], "family", [1]), ([], "family", [])]
     keys += [([9], "family", [1]), ([2], "gone", [1]), ([1, 2], "repeats", [2, 1])]
-    rows = ((-number, "odd.tenant", "family", own, "odd.tenant", *other) for number, (own, *other) in enumerate(keys, 1))
+    tenant = "odd.tenant"
+    rows = ((-number, tenant, "family", own, tenant, *other) for number, (own, *other) in enumerate(keys, 1))
     return [dict(zip(FOREIGN_KEYS.names, row, strict=True)) for row in rows]
 
 

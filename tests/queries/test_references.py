@@ -58,7 +58,8 @@ def test_order_changes_across_tables(spark, tables):
         if not ready:
             break
         waves |= dict.fromkeys(ready, wave)
-    assert_rows(planning.order_changes_across_tables(spark, tables.folder), ((*each, waves.get(each)) for each in changes))
+    expected = ((*change, waves.get(change)) for change in changes)
+    assert_rows(planning.order_changes_across_tables(spark, tables.folder), expected)
 
 
 def test_the_joins_for_repeated_keys_see_only_the_contested_images(spark, tables, configure):

@@ -84,9 +84,9 @@ def test_stored_events_reach_each_later_broker_once_without_a_new_comparison(spa
     shop.store("old", "changed", NEW)
     (refused,) = lines(run(spark, shop, broker=folder_broker("nowhere://x")))
     assert refused.startswith("shop.changed: Error - stored but not delivered") and "Unrecognized filesystem" in refused
-    for destination in ("first", "first", "second"):
-        assert lines(run(spark, shop, broker=folder_broker(str(tmp_path / destination)))) == ["shop.changed: 3 rows sent"]
-        assert read_produced(spark, str(tmp_path / destination)).count() == 3
+    for destination in (f"{tmp_path}/first", f"{tmp_path}/first", f"{tmp_path}/second"):
+        assert lines(run(spark, shop, broker=folder_broker(destination))) == ["shop.changed: 3 rows sent"]
+        assert read_produced(spark, destination).count() == 3
 
 
 def test_a_run_that_stops_in_mid_delivery_delivers_the_rest_later(spark, shop):
@@ -117,7 +117,8 @@ def test_any_number_of_tables_passes_through_a_few_threads(spark, shop):
     names = [f"t{number:05}" for number in range(10_050)]
     for file in shop.folder.glob("cat_*.parquet"):
         rows = pq.read_table(file)
-        pq.write_table(pa.Table.from_pylist([row | {"table_name": n} for row in rows.to_pylist() for n in names], rows.schema), file)
+        copies = [row | {"table_name": name} for row in rows.to_pylist() for name in names]
+        pq.write_table(pa.Table.from_pylist(copies, rows.schema), file)
     assert for_each_table(spark, settings, lambda table: table.name) == names
 
 
@@ -156,7 +157,11 @@ def test_the_proof_has_a_verdict_for_every_table(spark, shop, tmp_path):
 
 @pytest.mark.parametrize(
     ("stored", "given", "used", "hours"),
-    [({"TimeZone": "Asia/Tokyo"}, None, "Asia/Tokyo", -9), ({"TimeZone": "Asia/Tokyo"}, "UTC", "UTC", 0), ({}, None, "UTC", 0)],
+    [
+        ({"TimeZone": "Asia/Tokyo"}, None, "Asia/Tokyo", -9),
+        ({"TimeZone": "Asia/Tokyo"}, "UTC", "UTC", 0),
+        ({}, None, "UTC", 0),
+    ],
 )
 def test_the_zone_of_the_new_restore_is_used_and_reported(spark, shop, stored, given, used, hours):
     old, new = ({"id": [1], "at": ["1970-01-01 00:00:00"], "flags": [text]} for text in ('"a"=>"1"', '"a"=>NULL'))
@@ -249,7 +254,8 @@ def test_tables_of_any_name_can_be_staged_and_compared(spark, shop, tmp_path):
         shop.add(name, old, NEW)
     assert cli.main(["stage", shop.settings_file(), str(tmp_path / "staged")], spark) == 0
     backfill = run(spark, shop, old={"kind": "tables", "schema_suffix": "_fdw"})
-    assert lines(backfill) == ["shop.Parcels: No differences", "shop.größe (alt): 3 rows sent", "shop.parcels: 3 rows sent"]
+    sent = ["shop.größe (alt): 3 rows sent", "shop.parcels: 3 rows sent"]
+    assert lines(backfill) == ["shop.Parcels: No differences", *sent]
 
 
 def test_the_tenants_command_isolates_failures_and_resumes(spark, shop, tmp_path, capsys):
@@ -261,7 +267,8 @@ def test_the_tenants_command_isolates_failures_and_resumes(spark, shop, tmp_path
     frame_of(spark, [(line, "shop", *row) for line, row in enumerate(rows)], ROW_IMAGES).write.parquet(images)
 
     for uri, outcome in (("nowhere://x", "Error - stored but not delivered"), *[(delivered, "1 rows sent")] * 2):
-        assert cli.main(["tenants", shop.settings_file(images=images, old=7, new=8, broker=folder_broker(uri))], spark) == 1
+        settings = shop.settings_file(images=images, old=7, new=8, broker=folder_broker(uri))
+        assert cli.main(["tenants", settings], spark) == 1
         edited, huge, narrow, same = capsys.readouterr().out.splitlines()[:4]
         assert edited.startswith(f"shop.edited: {outcome}") and huge.startswith("shop.huge: Error - an event of 1100")
         assert narrow == "shop.narrow: Error - image 2 lacks the columns v (unusable images: 1)"

@@ -54,7 +54,7 @@ def test_table_facts_are_broadcast_only_while_small(spark, configure, monkeypatc
 def test_the_largest_table_of_a_stream_is_spread(spark, configure, monkeypatch, tmp_path):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    images = spark.range(3000, numPartitions=1).selectExpr("id AS image_id", "'s' AS schema_name", "'hot' AS table_name")
+    images = spark.range(0, 3000, 1, 1).selectExpr("id AS image_id", "'s' AS schema_name", "'hot' AS table_name")
     images.write.parquet(str(tmp_path / "images"))
     facts = skew.TableLookup(frame_of(spark, [("s", "hot", 1)], "schema_name STRING, table_name STRING, fact INT"))
     joined = facts.join(spark.readStream.schema(images.schema).parquet(str(tmp_path / "images")))

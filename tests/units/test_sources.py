@@ -149,7 +149,10 @@ def test_pages_are_shared_out_across_the_leaves_of_a_table():
         ("_float8", {"[0:1][1:2]={{1.5,NULL},{NaN,-2e+30}}": [[1.5, None], ["NaN", -2e30]]}),
         ("hstore", {r'"k"=>"v, \"=>", "NULL"=>NULL, ""=>""': {"k": 'v, "=>', "NULL": None, "": ""}, "": {}}),
         ("spot", {r'("a ""b"" \\)",t)': {"name": 'a "b" \\)', "open": True}, "(,)": {"name": None, "open": None}}),
-        ("_spot", {r'{"(\"\",f)",NULL,"(NULL,)"}': [{"name": "", "open": False}, None, {"name": "NULL", "open": None}]}),
+        (
+            "_spot",
+            {r'{"(\"\",f)",NULL,"(NULL,)"}': [{"name": "", "open": False}, None, {"name": "NULL", "open": None}]},
+        ),
     ],
 )
 def test_the_databases_text_for_nested_values_becomes_json(spark, type_name, values):
