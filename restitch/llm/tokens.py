@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 from functools import cached_property
 from pathlib import Path
 
@@ -19,16 +20,21 @@ from restitch.llm.words import split_words
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 800_000
 _LONGEST_REMEMBERED = 32
+_MARKS = ".,;:!?"
+_LATIN_LETTERS = frozenset(filter(str.isalpha, map(chr, range(256))))
 _SPACING_PROBE = " It's 12 o'clock,  (naïve)\tcafé!\n\n- 3.5\r\n? \v東京\fend "
+_LETTERS_PROBE = ("a", "The", "Zyxwvutsr,", "MiXeD.", "it's!", "naïve?!", "e.g.", "x1y;:")
 
 
 class Encoder:
     """A tokenizer of the ``tokenizers`` library, loaded once in each worker.
 
-    If the tokenizer drops white space, as a probe shows, a text's ids are those of its words in turn. Each distinct
-    word is then encoded once and remembered, which is several times faster. Other tokenizers get whole texts.
+    Probes show which of two shortcuts leave its ids unchanged. If it drops white space, a text's ids are those of its
+    words in turn, so each distinct word is encoded once and remembered. If it also ignores case and cuts sentence
+    marks off letters, the variants of a word share that work, and plain letters go straight to its model. Any other
+    tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -42,8 +48,8 @@ class Encoder:
             return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
         words = split_words(texts)
         codes, distinct = words.encode()
-        known = self._remembered.get
-        ids = [known(word) or self._remember(word) for word in distinct.to_numpy(zero_copy_only=False)]
+        known, work_out = self._remembered.get, self._by_parts if self._splits_plain_letters else self._recall
+        ids = [known(word) or work_out(word) for word in distinct.to_numpy(zero_copy_only=False)]
         data, bounds = bytes_of(pa.array(ids, pa.large_binary()).take(codes))
         return data.view(ID_TYPE), bounds[words.offsets] // ID_TYPE.itemsize
 
@@ -56,18 +62,39 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
     @cached_property
     def _drops_white_space(self) -> bool:
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = " ".join([_SPACING_PROBE, *added])
+        probe = " ".join([_SPACING_PROBE, *self._added_tokens])
         return self._ids(probe) == b"".join(map(self._ids, probe.split()))
 
+    @cached_property
+    def _splits_plain_letters(self) -> bool:
+        agrees = all(self._by_parts(word) == self._ids(word) for word in [*_LETTERS_PROBE, *self._added_tokens])
+        self._remembered.clear()
+        return agrees
+
     def _ids(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
-
-    def _remember(self, word: str) -> bytes:
-        ids = self._ids(word)
+        return _packed(encoding.ids)
+
+    def _ids_of_letters(self, letters: str) -> bytes:
+        return _packed([token.id for token in self._tokenizer.model.tokenize(letters)])
+
+    def _by_parts(self, word: str) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if stem[-1:] not in _LATIN_LETTERS:
+            return self._recall(word)
+        ids = self._recall(stem.lower(), is_plain=True) if stem.isascii() and stem.isalpha() else self._recall(stem)
+        return ids + self._recall(word[len(stem) :]) if stem != word else ids
+
+    def _recall(self, word: str, is_plain: bool = False) -> bytes:
+        if (ids := self._remembered.get(word)) is not None:
+            return ids
+        ids = self._ids_of_letters(word) if is_plain else self._ids(word)
         if len(self._remembered) >= _REMEMBERED_WORDS:
             # Frequent words turn up early, so room is made among the latest.
             for _ in range(_REMEMBERED_WORDS // 4):
@@ -77,6 +104,10 @@ class Encoder:
         return ids
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def tokenize_into_pieces(documents: DataFrame, tokenizer_file: str | Path, end_id: int, max_length: int) -> DataFrame:
     """Encode each text, append ``end_id``, and cut the ids into pieces of ``max_length`` and one shorter rest.
 
