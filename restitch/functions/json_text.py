@@ -58,14 +58,16 @@ def allow_repeated_names(spark: SparkSession) -> None:
 
 
 def parse_strict(text: str) -> str:
-    """The variant for ``text``, or null unless it is exactly one JSON value.
+    """The variant for ``text``, or null unless it is exactly one JSON value."""
+    return _parse_sealed(readable(text))
 
-    A number that is too long for the parser becomes the nearest double, as any of over 38 digits does.
-    """
+
+def readable(text: str) -> str:
+    """The text with the nearest double in place of each number that is too long for Spark's JSON functions."""
     nearest = "replace(CAST(CAST(_piece AS DOUBLE) AS STRING), 'Infinity', '1e999')"
     shortened = _respell_numbers(text, f"IF(length(_piece) > {_LONGEST_NUMBER}, {nearest}, _piece)")
     is_suspect = f"octet_length({text}) > {_LONGEST_NUMBER} AND {text} RLIKE {literal(_MAYBE_TOO_LONG)}"
-    return _parse_sealed(f"IF({is_suspect}, {shortened}, {text})")
+    return f"IF({is_suspect}, {shortened}, {text})"
 
 
 def _parse_sealed(text: str) -> str:

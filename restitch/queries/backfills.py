@@ -50,7 +50,7 @@ def _backfill_with_wall_code(spark: SparkSession, settings: Settings) -> DataFra
     wall_columns = settings.read_catalog(spark).live_columns(["timestamp"])
     first_columns = TableLookup(wall_columns.selectExpr(*TABLE_ID, "columns[0].name AS name"))
     before, after = (
-        f"from_json(value, 'payload STRUCT<{side}: MAP<STRING, STRING>>').payload.{side}[name]"
+        f"from_json({json_text.readable('value')}, 'payload STRUCT<{side}: MAP<STRING, STRING>>').payload.{side}[name]"
         for side in ("before", "after")
     )
     wall_code = f"IF(name IS NULL, NULL, try_cast(IF(op = 'd', {before}, {after}) AS BIGINT))"

@@ -92,7 +92,7 @@ def encode_record(spark: SparkSession, data_dir: str) -> DataFrame:
                created_at BIGINT, updated_at BIGINT, last_login STRING, grace_period STRING, badge STRING"""
     return (
         with_computed(accounts.selectExpr("account_id", "struct(*) AS row"), image=encoded)
-        .selectExpr("account_id", f"from_json(image, '{shown}') AS fields", "image")
+        .selectExpr("account_id", f"from_json({json_text.readable('image')}, '{shown}') AS fields", "image")
         .select("account_id", "fields.*", "image")
     )
 

@@ -109,6 +109,7 @@ def _accounts() -> dict[str, list[dict]]:
     ]
     old = [{"account_id": -number, column: value} for number, (column, value, _) in enumerate(edits, 1)]
     new = [{"account_id": -number, column: value} for number, (column, _, value) in enumerate(edits, 1)]
+    new.append({"account_id": -(10**9), "attrs": "7" * 1_001, "created_at": WALL_TIMES[0], "badge": b"7"})
 
     periods = product([0, 1, -13, None], [0, -1, 1], [0, -1, 90_000_500_000, -(2**63)])
     opened = [
