@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from restitch.functions.sql import field_of
 from restitch.operators.changes import CHANGED_ROW
+from restitch.operators.skew import spread_join
 from restitch.storage.workspace import materialize, materialize_summing
 
-_JUMPS_PER_PASS = 3
 _PENDING = "IF(at_root, 0, 1)"
 
 
@@ -21,9 +18,9 @@ def order_by_parent(changes: DataFrame, id_column: str, parent_column: str) -> D
     The wave is the length of the chain of parents above a row that have the same op, and the root is where that
     chain ends. Inserts are safe by rising wave and deletes by falling wave. Rows on or below a loop get nulls.
 
-    Every row points at an ancestor, and each pass follows those pointers a few times and stores where that leads.
-    Their reach multiplies, so the number of passes grows with the logarithm of the depth. A pass rewrites only the
-    rows that have not found their root. When it finds no new ones, the rest are caught in loops.
+    Every row points at an ancestor, and each pass replaces that by the ancestor's own pointer. Their reach doubles, so
+    the number of passes grows with the logarithm of the depth. A pass rewrites only the rows that have not found their
+    root, and spreads those that share an ancestor. When it finds no new roots, the rest are caught in loops.
     """
     nodes = materialize(
         changes.where("op <> 'u'").selectExpr(
@@ -34,21 +31,18 @@ def order_by_parent(changes: DataFrame, id_column: str, parent_column: str) -> D
     parents = nodes.selectExpr("op", "id AS parent", "true AS has_parent")
     has_predecessor = "has_parent IS NOT NULL AND parent <> id"
     # A row without a parent is looked up under its own id, because nulls would all meet in one task.
-    linked = (
-        nodes.selectExpr("op", "id", "coalesce(parent, id) AS parent")
-        .join(parents, ["op", "parent"], "left")
-        .selectExpr(
-            "op",
-            "id",
-            f"IF({has_predecessor}, parent, id) AS ancestor",
-            f"IF({has_predecessor}, 1L, 0L) AS distance",
-            f"NOT ({has_predecessor}) AS at_root",
-        )
+    children = nodes.selectExpr("op", "id", "coalesce(parent, id) AS parent")
+    linked = spread_join(children, parents, ["op", "parent"], "id", "left").selectExpr(
+        "op",
+        "id",
+        f"IF({has_predecessor}, parent, id) AS ancestor",
+        f"IF({has_predecessor}, 1L, 0L) AS distance",
+        f"NOT ({has_predecessor}) AS at_root",
     )
     latest, pending = materialize_summing(linked, "hierarchy", _PENDING)
     settled = latest.limit(0)
     while pending:
-        advanced = reduce(_jump, [settled.union(latest)] * _JUMPS_PER_PASS, latest.where("NOT at_root"))
+        advanced = _jump(latest.where("NOT at_root"), settled.union(latest))
         settled = settled.union(latest.where("at_root"))
         latest, still_pending = materialize_summing(advanced, "hierarchy", _PENDING)
         if still_pending == pending:
@@ -60,8 +54,7 @@ def order_by_parent(changes: DataFrame, id_column: str, parent_column: str) -> D
 
 
 def _jump(pending: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Follow each pointer once more. Adaptive execution splits the rows of an ancestor that many share."""
-    above = everyone.selectExpr("op AS above_op", "id AS above_id", "struct(ancestor, distance, at_root) AS above")
-    return pending.join(above, F.expr("op = above_op AND ancestor = above_id")).selectExpr(
+    above = everyone.selectExpr("op", "id AS ancestor", "struct(ancestor, distance, at_root) AS above")
+    return spread_join(pending, above, ["op", "ancestor"], "id").selectExpr(
         "op", "id", "above.ancestor", "distance + above.distance AS distance", "above.at_root"
     )

@@ -67,6 +67,13 @@ def with_group_values(
     return salted.join(for_each_salt(values.where(having)), [key, "_salt"]).drop("_salt")
 
 
+def spread_join(rows: DataFrame, facts: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which any number may share a ``key``, to the ``facts`` about it. ``rows`` is read twice."""
+    salted = rows.select("*", salt(spread_by))
+    wanted = salted.groupBy(*key).agg(used_salts()).join(facts, list(key))
+    return salted.join(for_each_salt(wanted), [*key, "_salt"], how).drop("_salt")
+
+
 def repeat_rows(rows: DataFrame, copies: str, spread_by: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
     """Emit each row as often as its positive column ``copies`` says.
 

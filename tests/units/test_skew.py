@@ -70,3 +70,11 @@ def test_a_hot_group_gets_its_aggregate_and_is_spread(spark, configure):
     sized = skew.with_group_values(rows, "key", "id", size=F.count("*"))
     assert_rows(sized.groupBy("size").count(), [(5_000, 5_000), (1, 1_000)])
     assert largest_share(sized) < 0.25
+
+
+def test_the_rows_of_a_hot_key_are_joined_in_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(6_000).selectExpr("id", "IF(id < 5000, 0, id) AS key")
+    joined = skew.spread_join(rows, spark.range(5_500).selectExpr("id AS key", "true AS found"), ["key"], "id", "left")
+    assert_rows(joined.groupBy("found").count(), [(True, 5_500), (None, 500)])
+    assert largest_share(joined) < 0.25
