@@ -37,7 +37,7 @@ def spanning_stars(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, n
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of the links between ``node`` and ``other``, the smallest node that it reaches, as ``root``.
 
-    Every round is written to the shared folder, so a lost executor costs one round at most. The number of rounds
+    Every pass is written to the shared folder, so a lost executor costs one pass at most. The number of passes
     grows with the logarithm of the longest chain, and the links of a hub are spread over many tasks.
     """
     while True:

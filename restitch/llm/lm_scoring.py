@@ -92,9 +92,9 @@ def train_text_model(
 ) -> TextModel:
     """Count all tokens of the documents and train the network on each of them once.
 
-    Documents are dealt by hash to workers of about ``tokens_per_worker`` tokens. The workers of a round all start from
+    Documents are dealt by hash to workers of about ``tokens_per_worker`` tokens. The workers of a wave all start from
     the same network, and their results are averaged. One worker goes first, so that the others agree on what each
-    dimension means; every further round has eight times as many. The outcome does not depend on how the input is
+    dimension means; every further wave has eight times as many. The outcome does not depend on how the input is
     partitioned, apart from rounding.
 
     A null text is an empty one. A row repeated in id and text counts each time, but the network sees it once.
@@ -112,7 +112,7 @@ def train_text_model(
     dealt, first = sequences.withColumn("worker", F.pmod("draw", F.lit(max(workers, 1)))), 0
     while first < workers:
         following = first * _WORKERS_GROWTH + 1
-        network = _train_round(network, dealt.where(F.col("worker").between(first, following - 1)), training, seed)
+        network = _train_wave(network, dealt.where(F.col("worker").between(first, following - 1)), training, seed)
         first = following
     return TextModel(counts, tokens, distinct, vocabulary, network)
 
@@ -174,7 +174,7 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array) -> Columns:
     return {"symbols": from_bytes(symbols, tokens.offsets * _SYMBOL.itemsize, pa.binary())}
 
 
-def _train_round(network: Network, sequences: DataFrame, training: Training, seed: int) -> Network:
+def _train_wave(network: Network, sequences: DataFrame, training: Training, seed: int) -> Network:
     """Average the workers' results by their tokens. Tasks add up their own workers, and Spark adds up the tasks."""
     shared = sequences.sparkSession.sparkContext.broadcast(network)
 

@@ -60,7 +60,7 @@ def train_quality_model(
 
     Each class covariance is drawn by ``pooling`` toward that of both classes together, and then by ``shrinkage`` toward
     the variances of all texts. Training uses at most ``max_rows`` labelled rows, drawn evenly; it counts copies of a
-    text once and leaves out texts without words. Only sums of products reach the driver. Unless both labels occur,
+    text once and leaves out texts without words. Only sums of products are collected. Unless both labels occur,
     the model knows just the smoothed share of good texts, which is one half without any label.
     """
     partial_sums = map_chunks(labelled_texts(documents, labels, max_rows), _sum_products, "cell BIGINT, total DOUBLE")

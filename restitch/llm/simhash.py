@@ -25,7 +25,7 @@ from restitch.storage.workspace import materialize, materialize_summing
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SHARD_SIZE = 2**15
-# The tops of the trees are grown on the driver, from 256 fingerprints for each shard but never more than this.
+# The tops of the trees are grown from a collected sample: 256 fingerprints for each shard, and at most this many.
 MAX_SAMPLE = 2**22
 
 _SEED = 42

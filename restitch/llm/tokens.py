@@ -113,7 +113,7 @@ def tokenize_into_pieces(documents: DataFrame, tokenizer_file: str | Path, end_i
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens`` and ``ids``, which
     are bytes of `ID_TYPE`. A null or empty text gives one piece that holds just ``end_id``. The tokenizer file is read
-    on the driver and broadcast, so executors need no copy.
+    once and broadcast, so executors need no copy.
     """
     shared = documents.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 

@@ -129,7 +129,7 @@ def train_lexicon(
     """Add up to ``max_terms`` words and stems that mark toxic texts to the ``seed``, and fit all weights to the labels.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic. Training uses at most ``max_rows`` labelled rows, drawn
-    evenly, and counts copies of a text once; their matches are all that reaches the driver. Unless both labels occur,
+    evenly, and counts copies of a text once; their matches are all that is collected. Unless both labels occur,
     the seed is returned as it is.
     """
     examples = materialize(labelled_texts(documents, labels, max_rows), "toxicity-examples")
