@@ -31,7 +31,7 @@ _RAISED_BY_A_CHECK = re.compile(r"\[USER_RAISED_EXCEPTION\] (.*) SQLSTATE: \w+")
 
 
 def frame_of_records(spark: SparkSession, records: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
-    """Per-table results that the driver holds, as a DataFrame. A field that a record lacks is null."""
+    """The results of per-table jobs as a DataFrame. A field that a record lacks is null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schema))))
 
 
