@@ -4,8 +4,9 @@ A vector *lives* in its own cell of each table, and *visits* that cell and those
 compared with its residents by matrix products, in tiles of bounded size. A tile returns a count and a spanning link per
 vector, never pairs; so that counts add up, a pair belongs to the first table in which it meets.
 
-Two kinds of large group are never compared within themselves. Exact copies are one weighted vector. And vectors within
-half the threshold's angle of a common centre, a *core*, are all linked by the triangle inequality.
+Two kinds of hot group are never compared within themselves, which would take quadratic time. Exact copies are one
+weighted vector. And where a crowd of near copies would overflow a tile, those within half the threshold's angle of its
+centre, its *core*, are all linked by the triangle inequality.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ from restitch.storage.workspace import materialize, materialize_summing
 
 THRESHOLD = 0.95
 TILE_SIDE = 512
-# The centres of cores are looked for on the driver, among this many vectors.
+# The centres of cores are looked for in a collected sample of this many vectors.
 CORE_SAMPLE = 2_048
 
-_LEAST_IN_CORE = 4
+_LEAST_IN_CROWD = 4
 _HASHED_AT_ONCE = 256
 
 
@@ -63,7 +64,8 @@ def group_embeddings(
     nodes, count = materialize_summing(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors", "1")
 
     sample = bounded_sample(nodes.select("digest", "embedding"), "digest", core_sample, count).toArrow()
-    search = _Search(hashing, threshold, _find_centres(sample["embedding"].combine_chunks(), threshold))
+    crowd = max(_LEAST_IN_CROWD, tile_side * len(sample) / max(count, 1))
+    search = _Search(hashing, threshold, _find_centres(sample["embedding"].combine_chunks(), threshold, crowd))
     found = materialize(_links_in_cells(nodes, search, tile_side).union(_links_in_cores(nodes, search)), "vector-links")
 
     roots = connected_components(found.select("node", "other"))
@@ -96,13 +98,13 @@ def _unit_vectors(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
         yield which, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _find_centres(sample: pa.Array, threshold: float) -> dict[int, np.ndarray]:
-    """By length of vector, the mean directions of the groups that are large enough to show in the sample."""
+def _find_centres(sample: pa.Array, threshold: float, crowd: float) -> dict[int, np.ndarray]:
+    """By length of vector, the mean directions of the groups that have ``crowd`` members or more in the sample."""
     centres = {}
     for _, units in _unit_vectors(sample):
         close, found = units @ units.T >= threshold, []
         degrees = close.sum(axis=1)
-        while degrees.max() >= _LEAST_IN_CORE:
+        while degrees.max() >= crowd:
             members = close[degrees.argmax()].copy()
             found.append(units[members].mean(axis=0))
             degrees -= close[:, members].sum(axis=1)

@@ -73,6 +73,13 @@ def test_recall_against_brute_force_and_no_false_link(spark):
     assert sum(row.component_id == true[2] for row, true in zip(found, expected)) >= 0.99 * len(vectors)
 
 
+def test_a_hot_crowd_is_linked_completely_even_by_a_hash_that_would_miss_most_pairs(spark):
+    random = np.random.default_rng(3)
+    crowd = random.normal(size=64) + random.normal(size=(3_000, 64)) * 0.08
+    found = grouped(spark, crowd, hashing=LatticeHashing(tables=1, probes=0, width=0.5))
+    assert found == [(n, len(crowd) - 1, 0, n == 0) for n in range(len(crowd))]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-310, 1e-310]), (None, [2.0, 2.1])]
