@@ -100,8 +100,8 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> Columns:
     widths = np.minimum(words.counts, shingle_words)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
     firsts, text = ranges(words.offsets[:-1], counts), spaced.tobytes()
-    spans = zip(bounds[firsts].tolist(), (bounds[firsts + np.repeat(widths, counts)] - 1).tolist())
-    hashes = np.array([xxh64_intdigest(text[start:stop], _SEED) for start, stop in spans], "<u8")
+    spans = zip(memoryview(bounds[firsts]), memoryview(bounds[firsts + np.repeat(widths, counts)] - 1))
+    hashes = np.fromiter((xxh64_intdigest(text[start:stop], _SEED) for start, stop in spans), "<u8", len(firsts))
     return {"fingerprint": [_majority_bits(own) for own in np.split(hashes, offsets_of(counts)[1:-1])]}
 
 
