@@ -17,7 +17,7 @@ from restitch.jobs.verification import verify_output
 from restitch.queries.drills import StoppingOutbox
 from restitch.sinks.brokers import read_produced
 from restitch.sinks.faults import RunStopped, StoppingBroker
-from restitch.sources.schemas import ROW_IMAGES
+from restitch.sources.schemas import COLUMN_DEFAULTS, ROW_IMAGES
 from tests.compare import assert_rows, frame_of, rows_of
 from tests.plain.values import envelope
 from tests.units.shop import Shop
@@ -275,3 +275,19 @@ def test_the_tenants_command_isolates_failures_and_resumes(spark, shop, tmp_path
         assert same == "shop.same: No differences"
     assert read_produced(spark, delivered).count() == 1
     assert cli.main(["tenants", shop.settings_file(images=images, old=8, new=7)], spark) == 2
+
+
+def test_the_widened_command_reports_gained_columns_and_unusable_defaults(spark, shop, tmp_path, capsys):
+    defaults, rows = {"clocked": None, "constant": '"a"', "unwidened": '"a"'}, []
+    for name in defaults:
+        shop.add(name, None, NEW)
+        old = '{"id": 1, "v": "z"}' if name == "unwidened" else '{"id": 1}'
+        rows += [(name, 1, old), (name, 2, '{"id": 1, "v": "a"}'), (name, 2, '{"id": 2, "v": "b"}')]
+    images, declared = str(tmp_path / "images"), [("shop", name, 2, value) for name, value in defaults.items()]
+    frame_of(spark, [(line, "shop", *row) for line, row in enumerate(rows)], ROW_IMAGES).write.parquet(images)
+    frame_of(spark, declared, COLUMN_DEFAULTS).write.parquet(str(shop.folder / "cat_column_defaults.parquet"))
+
+    assert cli.main(["widened", shop.settings_file(images=images, old=1, new=2)], spark) == 1
+    printed = capsys.readouterr().out.splitlines()[:-1]
+    assert printed == ["shop.clocked: Error - no constant default for v", "shop.constant: 1 rows sent"]
+    assert rows_of(spark.read.json(f"{shop.output}/reports/*").select("gained_columns")) == [(["v"],)] * 2

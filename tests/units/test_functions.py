@@ -128,6 +128,19 @@ def test_extreme_documents_are_judged_rightly_up_to_the_stated_depth(spark):
     assert_rows(verdicts, ((text, *[text in valid] * 3) for text in valid + broken))
 
 
+@pytest.mark.parametrize(
+    ("document", "limit"),
+    [
+        ("repeat('[', n) || repeat(']', n)", 999),
+        ("""'{"' || repeat('x', n) || '":1}'""", 50_000),
+        ("""'"' || repeat('x', n) || '"'""", 20_000_000),
+    ],
+)
+def test_the_parsers_limits_are_as_documented(spark, document, limit):
+    texts = spark.range(limit, limit + 2).selectExpr("CAST(id AS INT) AS n").selectExpr("n", f"{document} AS text")
+    assert_rows(texts.where(f"{json_text.parse_strict('text')} IS NOT NULL").select("n"), [(limit,)])
+
+
 def test_numbers_are_canonical_exactly_by_value(spark):
     spellings = set()
     for sign, digits, power in product("+-", ["0", "1", "15", "9" * 37, "9" * 38, "9" * 39], range(-41, 42)):
