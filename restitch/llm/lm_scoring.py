@@ -23,10 +23,12 @@ from restitch.llm.frames import most_frequent
 from restitch.llm.log_bilinear import Network, Training
 from restitch.llm.tasks import Columns, map_batches, map_chunks, per_text, text_column
 from restitch.llm.words import Words, split_words
+from restitch.operators.skew import core_count
 from restitch.storage.workspace import materialize
 
 _SYMBOL = np.dtype("<u2")
 _WORKERS_GROWTH = 8
+_TASKS_PER_CORE = 4
 _PARTIAL_SCORES = "n_tokens BIGINT, n_known BIGINT, by_counts DOUBLE, by_network DOUBLE, rare ARRAY<STRING>"
 
 
@@ -109,11 +111,9 @@ def train_text_model(
     encoded = per_text(documents.sparkSession, partial(_encode, vocabulary), "symbols BINARY")["symbols"]
     draw = F.xxhash64("doc_id", "text").alias("draw")
     sequences = materialize(documents.select(draw, encoded.alias("symbols")), "token-sequences")
-    dealt, first = sequences.withColumn("worker", F.pmod("draw", F.lit(max(workers, 1)))), 0
-    while first < workers:
-        following = first * _WORKERS_GROWTH + 1
-        network = _train_wave(network, dealt.where(F.col("worker").between(first, following - 1)), training, seed)
-        first = following
+    dealt, first = sequences.withColumn("worker", F.pmod("draw", F.lit(max(workers, 1))).cast("int")), 0
+    while wave := range(first, min(first * _WORKERS_GROWTH + 1, workers)):
+        network, first = _train_wave(network, dealt, wave, training, seed), wave.stop
     return TextModel(counts, tokens, distinct, vocabulary, network)
 
 
@@ -174,14 +174,14 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array) -> Columns:
     return {"symbols": from_bytes(symbols, tokens.offsets * _SYMBOL.itemsize, pa.binary())}
 
 
-def _train_wave(network: Network, sequences: DataFrame, training: Training, seed: int) -> Network:
+def _train_wave(network: Network, sequences: DataFrame, workers: range, training: Training, seed: int) -> Network:
     """Average the workers' results by their tokens. Tasks add up their own workers, and Spark adds up the tasks."""
     shared = sequences.sparkSession.sparkContext.broadcast(network)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         weighted, tokens = np.zeros(shared.value.state.size), 0
-        for rows, workers in whole_groups(batches, "worker"):
-            for worker in (rows[part] for part in workers):
+        for rows, parts in whole_groups(batches, "worker"):
+            for worker in (rows[part] for part in parts):
                 data, bounds = bytes_of(worker["symbols"])
                 symbols, own_seed = data.view(_SYMBOL), seed + worker["worker"][0].as_py()
                 state = shared.value.trained_on(symbols, bounds // _SYMBOL.itemsize, training, own_seed)
@@ -190,7 +190,9 @@ def _train_wave(network: Network, sequences: DataFrame, training: Training, seed
         if tokens:
             yield {"place": np.arange(len(weighted)), "weighted": weighted, "tokens": np.full(len(weighted), tokens)}
 
-    ordered = sequences.repartition("worker").dropDuplicates(["worker", "draw"]).sortWithinPartitions("worker", "draw")
+    tasks = min(len(workers), _TASKS_PER_CORE * core_count(sequences.sparkSession))
+    dealt = sequences.where(F.col("worker").between(workers[0], workers[-1])).repartitionById(tasks, "worker")
+    ordered = dealt.distinct().sortWithinPartitions("worker", "draw")
     sums = map_batches(ordered, train, "place BIGINT, weighted DOUBLE, tokens BIGINT")
     means = sums.groupBy("place").agg(F.expr("CAST(sum(weighted) / sum(tokens) AS FLOAT) AS mean")).toArrow()
     if not len(means):

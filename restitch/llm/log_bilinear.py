@@ -14,8 +14,10 @@ from restitch.llm.arrays import owners_of, ranges
 
 _INITIAL_SCALE = 0.1
 _INITIAL_SQUARES = 1.0
+_PREDICTED_AT_ONCE = 2**13
 # Small enough for the scores of a batch to stay in the processor's cache.
-_SCORES_AT_ONCE = 2**17
+_SCORES_AT_ONCE = 2**15
+_SAFE_LOG = 60
 
 
 @dataclass(frozen=True)
@@ -56,13 +58,11 @@ class Network:
         """The natural log probability of each symbol of several sequences, normalised over all symbols."""
         inputs, positions, outputs = self._split(self.state[0])
         histories, result = self._histories(symbols, offsets), np.empty(len(symbols))
-        step, ones = max(1, _SCORES_AT_ONCE // len(outputs)), np.ones(len(outputs), np.float32)
-        for start in range(0, len(symbols), step):
-            batch = slice(start, start + step)
-            scores = outputs @ _predict(inputs, positions, histories[batch])[1].T
-            scores -= scores.max(axis=0)
-            chosen = scores[symbols[batch], np.arange(scores.shape[1])]
-            result[batch] = chosen - np.log(ones @ np.exp(scores, out=scores))
+        for start in range(0, len(symbols), _PREDICTED_AT_ONCE):
+            batch = slice(start, start + _PREDICTED_AT_ONCE)
+            _, predicted = _predict(inputs, positions, histories[batch])
+            scores = np.einsum("ij,ij->i", predicted, outputs.take(symbols[batch], axis=0))
+            result[batch] = np.minimum(scores - _log_normalisers(predicted, outputs), 0)
         return result
 
     def trained_on(self, symbols: np.ndarray, offsets: np.ndarray, training: Training, seed: int) -> np.ndarray:
@@ -121,10 +121,26 @@ def _predict(inputs: np.ndarray, positions: np.ndarray, histories: np.ndarray) -
     return seen, np.column_stack([seen @ positions, np.ones(len(seen), seen.dtype)])
 
 
+def _log_normalisers(predicted: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the log of the sum of all symbols' exponentiated scores."""
+    columns, ones = np.ascontiguousarray(outputs.T), np.ones(len(outputs), np.float32)
+    step, sums = max(1, _SCORES_AT_ONCE // len(outputs)), np.empty(len(predicted), np.float32)
+    # Contrastive training keeps the sums near one, so the slower form that cannot overflow is only a fallback.
+    with np.errstate(over="ignore", divide="ignore"):
+        for start in range(0, len(predicted), step):
+            scores = predicted[start : start + step] @ columns
+            sums[start : start + step] = np.exp(scores, out=scores) @ ones
+        logs = np.log(sums)
+    extreme = np.abs(logs) > _SAFE_LOG
+    logs[extreme] = np.logaddexp.reduce(predicted[extreme] @ columns, axis=1)
+    return logs
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    width = table.shape[1]
-    np.add.at(table.ravel(), (rows.astype(np.intp)[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    """Add each row of ``values`` to its row of ``table``. Unlike ``np.add.at``, this is as fast on unpickled arrays."""
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
+    table += np.bincount(cells.ravel(), values.ravel(), table.size).reshape(table.shape)

@@ -50,6 +50,14 @@ def test_the_network_learns_order_and_stays_normalised():
     assert chances.sum() == pytest.approx(1, abs=1e-5) and chances[3] > 0.9
 
 
+@pytest.mark.parametrize("shift", [-200, 200])
+def test_probabilities_do_not_mind_scores_beyond_the_range_of_floats(shift):
+    network, symbols, offsets = Network.untrained(np.arange(1.0, 5.0), 2, 3, seed=0), np.arange(4), np.array([0, 4])
+    expected = network.log_probabilities(symbols, offsets)
+    network._split(network.state[0])[2][:, -1] += shift
+    assert network.log_probabilities(symbols, offsets) == pytest.approx(expected, abs=1e-3)
+
+
 def test_counts_and_base_scores_are_exact_beyond_the_broadcast_words(spark, model):
     counts = Counter(token for _, text in TRAINING for token in [*plain_words(text), None])
     rows = [*TRAINING[55:], (500, prose(500, 20_000) + " unheard-of"), (500, "unheard-of")]
@@ -84,7 +92,8 @@ def test_training_does_not_depend_on_partitions(spark, model):
 
 def test_a_model_trained_on_nothing_scores_zero(spark):
     untaught = train_text_model(documents_of(spark, []))
-    assert score_texts(documents_of(spark, [(1, "a b")]), untaught).collect() == [(1, 3, 0, 0.0, 0.0)]
+    scores = score_texts(documents_of(spark, [(1, "a b")]), untaught).collect()
+    assert scores == [(1, 3, 0, 0, pytest.approx(0, abs=1e-6))]
 
 
 def test_the_model_beats_the_counts_on_held_out_documents(spark, data_root):
