@@ -20,8 +20,12 @@ from restitch.llm.words import split_words
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
-_REMEMBERED_WORDS = 800_000
+
+# Together these keep a worker near 200 MB.
+_CHUNK_BYTES = 2 * 2**20
+_REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 32
+
 _MARKS = ".,;:!?"
 _LATIN_LETTERS = frozenset(filter(str.isalpha, map(chr, range(256))))
 _SPACING_PROBE = " It's 12 o'clock,  (naïve)\tcafé!\n\n- 3.5\r\n? \v東京\fend "
@@ -131,4 +135,4 @@ def tokenize_into_pieces(documents: DataFrame, tokenizer_file: str | Path, end_i
             "ids": from_bytes(ids, offsets_of(lengths) * ID_TYPE.itemsize, pa.binary()),
         }
 
-    return map_chunks(documents.select("doc_id", text_column()), cut, _PIECES)
+    return map_chunks(documents.select("doc_id", text_column()), cut, _PIECES, _CHUNK_BYTES)
