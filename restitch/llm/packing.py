@@ -23,7 +23,7 @@ from restitch.llm.tokens import ID_TYPE
 from restitch.operators.skew import with_position
 
 _PLACE_COLUMNS = ("length", "first_rank", "last_rank", "first_sequence", "first_offset", "repeats")
-_PIECES_PER_BLOCK = 2_000
+_PIECES_PER_BLOCK = 250
 _MOST_BLOCKS = 2**16
 
 
