@@ -2,7 +2,7 @@
 
 A node of the tree is a range of shard numbers. It is cut along its widest dimension at the median by bytes, or, if
 it has an odd number of shards, at the quantile that gives each side its share. All nodes of a level are cut together,
-by a few aggregations over the narrow metadata; only one row per node reaches the driver.
+by a few aggregations over the narrow metadata; only one row per node is collected.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -159,15 +159,21 @@ def _measure(rows: DataFrame, names: Sequence[str]) -> tuple[tuple[Dimension, ..
     return tuple(Dimension(name, bounds.get(name)) for name in names), count, total or 0
 
 
-def _per_node(spark: SparkSession, facts: Sequence[Cut | _Search]) -> DataFrame:
-    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist([fact._asdict() for fact in facts])))
+def _with_facts(placed: DataFrame, facts: Sequence[Cut | _Search]) -> DataFrame:
+    """Add to each point the fields of its node's fact, or nulls. A single fact, as the root has, needs no join."""
+    if len(facts) == 1:
+        shard, *values = facts[0]
+        own = (F.when(F.col("shard") == shard, value) for value in values)
+        return placed.withColumns(dict(zip(facts[0]._fields[1:], own)))
+    table = placed.sparkSession.createDataFrame(pa.Table.from_pylist([fact._asdict() for fact in facts]))
+    return placed.join(F.broadcast(table), "shard", "left")
 
 
 def _descend(points: DataFrame, levels: Sequence[Sequence[Cut]]) -> DataFrame:
     """Add ``shard``: the first shard of the node that each point reaches."""
     placed = points.withColumn("shard", F.lit(0).cast("long"))
     for cuts in levels:
-        joined = placed.join(_per_node(points.sparkSession, cuts), "shard", "left")
+        joined = _with_facts(placed, cuts)
         placed = joined.selectExpr(*points.columns, "shard + IF(keys[CAST(axis AS INT)] > key, step, 0) AS shard")
     return placed
 
@@ -203,7 +209,7 @@ def _find_cuts(placed: DataFrame, searches: Sequence[_Search], slack: float) ->
 
 def _deciding_buckets(placed: DataFrame, searches: Sequence[_Search]) -> DataFrame:
     histogram = (
-        placed.join(_per_node(placed.sparkSession, searches), "shard")
+        _with_facts(placed, searches)
         .withColumn("key", F.expr("keys[CAST(axis AS INT)]"))
         .where("key BETWEEN low AND high")
         .groupBy("shard", "wanted", F.expr(f"(key - low) div ((high - low) div {_BUCKETS} + 1)"))
