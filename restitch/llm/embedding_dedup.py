@@ -26,6 +26,7 @@ from restitch.llm.components import connected_components, spanning_stars
 from restitch.llm.frames import bounded_sample
 from restitch.llm.lattice import LatticeHashing
 from restitch.llm.tasks import Columns, map_batches
+from restitch.llm.visits import VISIT, promising_visits
 from restitch.operators.skew import for_each_salt, salt, used_salts, with_group_values
 from restitch.storage.workspace import materialize, materialize_summing
 
@@ -66,7 +67,8 @@ def group_embeddings(
     sample = bounded_sample(nodes.select("digest", "embedding"), "digest", core_sample, count).toArrow()
     crowd = max(_LEAST_IN_CROWD, tile_side * len(sample) / max(count, 1))
     search = _Search(hashing, threshold, _find_centres(sample["embedding"].combine_chunks(), threshold, crowd))
-    found = materialize(_links_in_cells(nodes, search, tile_side).union(_links_in_cores(nodes, search)), "vector-links")
+    in_cells = _links_in_cells(nodes, count, search, tile_side)
+    found = materialize(in_cells.union(_links_in_cores(nodes, search)), "vector-links")
 
     roots = connected_components(found.select("node", "other"))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -137,20 +139,18 @@ class _Search:
                 inside = batch.take(which[cores >= 0])
                 yield {"node": inside["node"], "copies": inside["copies"], "core": cores[cores >= 0]}
 
-    def visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for part in (batch.slice(start, _HASHED_AT_ONCE) for start in range(0, len(batch), _HASHED_AT_ONCE)):
-                for which, units in _unit_vectors(part["embedding"]):
-                    cells = self.hashing.cells(units)
-                    vector, table, probe = (index.ravel() for index in np.indices(cells.shape))
-                    cores = self.cores_of(units)[vector]
-                    yield {
-                        "cell": cells.ravel(),
-                        "node": part["node"].take(which[vector]),
-                        "table": table.astype(np.int16),
-                        "lives": probe == 0,
-                        "core": pa.array(cores, mask=cores < 0),
-                    }
+    def visits(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The `VISIT` of each vector to each of its cells."""
+        found = []
+        for part in (batch.slice(start, _HASHED_AT_ONCE) for start in range(0, len(batch), _HASHED_AT_ONCE)):
+            for which, units in _unit_vectors(part["embedding"]):
+                cells = self.hashing.cells(units).T
+                probe, table, _ = np.indices(cells.shape, sparse=True)
+                visits = np.zeros(cells.shape, VISIT)
+                visits["cell"], visits["table"], visits["lives"] = cells, table, probe == 0
+                visits["node"], visits["core"] = part["node"].to_numpy()[which], self.cores_of(units)
+                found.append(visits.ravel())
+        return np.concatenate(found)
 
     def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, _ in whole_groups(batches, "tile"):
@@ -200,11 +200,11 @@ def _links_in_cores(nodes: DataFrame, search: _Search) -> DataFrame:
     return sized.selectExpr("node", "size - copies AS links", "other")
 
 
-def _links_in_cells(nodes: DataFrame, search: _Search, tile_side: int) -> DataFrame:
+def _links_in_cells(nodes: DataFrame, count: int, search: _Search, tile_side: int) -> DataFrame:
     """Count the visits of each cell without the vectors, and fetch those only for the cells where two can meet."""
-    schema = "cell BIGINT, node BIGINT, table SMALLINT, lives BOOLEAN, core BIGINT"
+    total = count * search.hashing.tables * (1 + search.hashing.probes)
     visits = with_group_values(
-        map_batches(nodes.select("node", "embedding"), search.visits, schema),
+        materialize(promising_visits(nodes.select("node", "embedding"), search.visits, total), "visits"),
         "cell",
         "node",
         having="residents > 0 AND visitors > 1",
