@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from restitch.llm.arrays import whole_groups
+from restitch.llm.arrays import offsets_of, slices, whole_groups
 from restitch.llm.components import connected_components, spanning_stars
 from restitch.llm.frames import bounded_sample
 from restitch.llm.lattice import LatticeHashing
@@ -37,6 +37,8 @@ CORE_SAMPLE = 2_048
 
 _LEAST_IN_CROWD = 4
 _HASHED_AT_ONCE = 256
+# Most tiles hold two or three vectors, so neighbouring ones share a matrix product of up to this many rows.
+_COMPARED_AT_ONCE = 256
 
 
 def group_embeddings(
@@ -158,26 +160,19 @@ class _Search:
                 names = ["tile", "node", "copies", "table", "lives", "visits"]
                 columns = [batch[name].to_numpy(zero_copy_only=False)[which] for name in names]
                 rows = np.asarray(np.rec.fromarrays([*columns, self.cores_of(units)], names=[*names, "core"]))
-                edges = np.flatnonzero(rows["tile"][1:] != rows["tile"][:-1]) + 1
-                results = map(self._compare_tile, np.split(rows, edges), np.split(units, edges))
+                sizes = np.unique(rows["tile"], return_counts=True)[1]
+                edges = offsets_of(sizes)[[part.stop for part in slices(sizes, _COMPARED_AT_ONCE)][:-1]]
+                results = map(self._compare_tiles, np.split(rows, edges), np.split(units, edges))
                 if found := [result for result in results if result is not None]:
                     yield dict(zip(("node", "links", "other"), np.concatenate(found, axis=1)))
 
-    def _compare_tile(self, rows: np.ndarray, units: np.ndarray) -> np.ndarray | None:
-        """For the vectors with links that belong to this tile: node, linked rows, and a node of the same group."""
-        visitors, residents = np.flatnonzero(rows["visits"]), np.flatnonzero(rows["lives"])
-        party = np.where(rows["core"] < 0, rows["node"], -1 - rows["core"])
-        close = (units[visitors] @ units[residents].T >= self.threshold) & (party[visitors, None] != party[residents])
-        if not close.any():
+    def _compare_tiles(self, rows: np.ndarray, units: np.ndarray) -> np.ndarray | None:
+        """For the vectors with links that belong to these tiles: node, linked rows, and a node of the same group."""
+        paired, places = np.unique(self._close_pairs(rows, units), return_inverse=True)
+        if not len(paired):
             return None
-        visitor, resident = (side[index] for side, index in zip((visitors, residents), np.nonzero(close)))
-
-        *earlier, own = self.hashing.cells(units, int(rows["table"][0]) + 1).swapaxes(0, 1)
-        for cells in earlier:
-            is_new = ~(_calls_on(cells, visitor, resident) | _calls_on(cells, resident, visitor))
-            visitor, resident = visitor[is_new], resident[is_new]
-        is_first = ~_calls_on(own, resident, visitor) | (rows["node"][visitor] < rows["node"][resident])
-        visitor, resident = visitor[is_first], resident[is_first]
+        rows = rows[paired]
+        visitor, resident = self._first_meetings(rows, units[paired], *places.reshape(2, -1))
 
         links, other = np.zeros(len(rows), np.int64), np.arange(len(rows))
         np.add.at(links, visitor, rows["copies"][resident])
@@ -186,6 +181,28 @@ class _Search:
         other[leaves] = hubs
         return np.stack([rows["node"], links, rows["node"][other]])[:, links > 0]
 
+    def _close_pairs(self, rows: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """The visitors and residents that share a tile and reach the threshold, unless they share a core too."""
+        visitors, residents = np.flatnonzero(rows["visits"]), np.flatnonzero(rows["lives"])
+        tile, party = rows["tile"], np.where(rows["core"] < 0, rows["node"], -1 - rows["core"])
+        meet = (tile[visitors, None] == tile[residents]) & (party[visitors, None] != party[residents])
+        visitor, resident = np.nonzero(meet & (units[visitors] @ units[residents].T >= self.threshold))
+        return np.stack([visitors[visitor], residents[resident]])
+
+    def _first_meetings(
+        self, rows: np.ndarray, units: np.ndarray, visitor: np.ndarray, resident: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that met in no earlier table. Of two vectors that visit each other, the smaller node counts."""
+        last_table = int(rows["table"].max())
+        cells = self.hashing.cells(units, last_table + 1)
+        for table in range(last_table):
+            has_met = _calls_on(cells[:, table], visitor, resident) | _calls_on(cells[:, table], resident, visitor)
+            is_new = ~has_met | (rows["table"][visitor] <= table)
+            visitor, resident = visitor[is_new], resident[is_new]
+        own = cells[np.arange(len(rows)), rows["table"]]
+        is_first = ~_calls_on(own, resident, visitor) | (rows["node"][visitor] < rows["node"][resident])
+        return visitor[is_first], resident[is_first]
+
 
 def _calls_on(cells: np.ndarray, visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
     """For pairs of rows, whether the first visits the cell in which the second lives."""
