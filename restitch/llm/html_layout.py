@@ -65,10 +65,11 @@ class Block:
 
 @dataclass(slots=True)
 class Line:
-    """The text between two block boundaries, how many of its characters lie outside links, and its number of tags."""
+    """The text between two block boundaries, how many characters lie outside links, and its links and tags."""
 
     text: str
     unlinked: int
+    links: int
     tags: int
     block: Block
 
@@ -102,7 +103,7 @@ class _LayoutReader(HTMLParser):
         self._open = [_Open("", self._page, hidden=False, linked=False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._linked = self._tags = 0
+        self._linked = self._links = self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _FRAME:
@@ -139,7 +140,9 @@ class _LayoutReader(HTMLParser):
         self._end_block(self._page)
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        outer, marks = self._open[-1], _furniture_marks(tag, attributes)
+        outer = self._open[-1]
+        # In a listing, a class such as "comment" colours the code.
+        marks = frozenset() if outer.block.tag == "pre" else _furniture_marks(tag, attributes)
         hidden, block = tag in _NOT_READ or _is_invisible(attributes), outer.block
         if tag in _BLOCKS:
             in_article = block.in_article or tag in ("article", "main") or attributes.get("role") == "main"
@@ -150,6 +153,7 @@ class _LayoutReader(HTMLParser):
             # Plain formatting changes nothing, and its end tag must not close a block that began inside it.
             return
         linked = "href" in attributes if tag == "a" else outer.linked
+        self._links += tag == "a" and linked and not hidden
         self._open.append(_Open(tag, block, outer.hidden or hidden, linked))
         self._open_tags[tag] += 1
 
@@ -170,15 +174,17 @@ class _LayoutReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, max(len(text) - self._linked, 0), self._tags, self._open[-1].block))
+            unlinked = max(len(text) - self._linked, 0)
+            self.lines.append(Line(text, unlinked, self._links, self._tags, self._open[-1].block))
             self._tags = 0
         self._parts.clear()
-        self._linked = 0
+        self._linked = self._links = 0
 
 
 def _furniture_marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     marks = FURNITURE & {tag}
-    for attribute in attributes.keys() & {"class", "id", "role"}:
+    # A heading's id is usually made of its words, as in "related-work".
+    for attribute in attributes.keys() & ({"class", "role"} if tag in HEADINGS else {"class", "id", "role"}):
         for name in attributes[attribute].split():
             words = [word.lower() for word in _NAME_WORD.findall(name)]
             if _DESCRIBING_WORDS.isdisjoint(words):

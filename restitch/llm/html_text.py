@@ -96,10 +96,17 @@ def _readable_lines(lines: Sequence[Line], blocks: Sequence[Block]) -> np.ndarra
     furniture = _cover((block for block in blocks if block.marks and is_furniture(block)), len(lines))
     worded = [line.unlinked >= _MIN_UNLINKED_SHARE * len(line.text) or line.block.tag == "h1" for line in lines]
     readable = np.array(worded, bool) & ~furniture
+    readable |= _links_amid_text(readable, lines) & ~furniture
     in_article = readable & np.array([line.block.in_article for line in lines], bool)
     return in_article if in_article.any() else readable
 
 
+def _links_amid_text(readable: np.ndarray, lines: Sequence[Line]) -> np.ndarray:
+    """A paragraph or heading that is a single link is no menu if there is text right before and after it."""
+    around = np.pad(readable, 1)
+    return around[:-2] & around[2:] & np.array([line.links <= 1 and line.block.tag in PROSE for line in lines], bool)
+
+
 def _element_around(weights: np.ndarray, lines: Sequence[Line], blocks: Sequence[Block]) -> Block | None:
     """The article that holds most of the dense text; failing that, the innermost container that is a whole.
 
