@@ -15,7 +15,7 @@ from restitch.jobs.concurrency import Result, map_concurrently
 from restitch.jobs.outbox import Outbox, TableResult
 from restitch.jobs.report import OP_COUNTS, frame_of_records, main_message, undelivered_message, write_report
 from restitch.jobs.settings import Settings
-from restitch.operators.diff import diff_table
+from restitch.operators.diff import diff_by_unique_key, diff_table, has_hot_key
 from restitch.operators.events import EventOptions, to_events, with_table
 from restitch.plans.spec import TABLE_ID, TableSpec
 from restitch.sinks.batches import number_batches, refuse_oversized
@@ -109,9 +109,16 @@ def table_changes(spark: SparkSession, settings: Settings, table: TableSpec) ->
     """The typed changes of one table between the two restores.
 
     A comparison by a unique key passes over each side several times, so a side that is slow to read is first
-    copied to Parquet.
+    copied to Parquet. Nothing enforces a primary key in files; where one has piled up in a damaged restore, the
+    same changes are found without joining the pile to itself.
     """
-    sides = zip(read_pair(spark, settings.old, settings.new, table), (settings.old, settings.new), strict=True)
+    restores = (settings.old, settings.new)
+    pair = read_pair(spark, *restores, table)
+    is_checked = table.keys and table.key_is_primary and not any(restore.is_slow for restore in restores)
+    if is_checked and has_hot_key(*pair, table.keys, table.json_columns):
+        log.warning("%s: the primary key is null or repeated", table.full_name)
+        return diff_by_unique_key(*pair, table.keys, table.json_columns)
+    sides = zip(pair, restores, strict=True)
     rereads = table.keys and table.value_names and not table.key_is_primary
     old, new = (materialize(rows, "landed") if rereads and restore.is_slow else rows for rows, restore in sides)
     return diff_table(old, new, table, settings.null_safe_keys)

@@ -18,6 +18,9 @@ from restitch.operators.skew import repeat_rows
 from restitch.plans.spec import TableSpec
 from restitch.storage.workspace import materialize
 
+# A key with ten thousand rows is all but certain to occur twice in this share of them.
+_HOT_KEY_SAMPLE = 0.001
+
 
 def diff_table(old: DataFrame, new: DataFrame, table: TableSpec, null_safe_keys: bool = False) -> DataFrame:
     """Compare a table in the way that suits its key, or its lack of one."""
@@ -139,10 +142,16 @@ def match_rows(
 
 def keys_repeat(old: DataFrame, new: DataFrame, keys: Sequence[str], json_columns: Collection[str] = ()) -> bool:
     """Whether a key without nulls occurs twice on one side. Runs a job over the key columns alone."""
-    join_keys = _join_keys(RowEquality(new, json_columns), keys)
-    both = old.selectExpr(*join_keys.values(), "0 AS side").union(new.selectExpr(*join_keys.values(), "1 AS side"))
-    filled = both.where(" AND ".join(f"{name} IS NOT NULL" for name in join_keys))
-    return not filled.groupBy(*join_keys, "side").count().where("count > 1").isEmpty()
+    both = _keys_by_side(old, new, keys, json_columns)
+    return _any_row_repeats(both.where(f"NOT {_has_null(both.columns)}"))
+
+
+def has_hot_key(old: DataFrame, new: DataFrame, keys: Sequence[str], json_columns: Collection[str] = ()) -> bool:
+    """Whether one key, null or not, seems to hold enough rows to stall a task of `diff_by_primary_key`.
+
+    Scans the key columns and shuffles only a sample of them, so it may choose a plan but never a result.
+    """
+    return _any_row_repeats(_keys_by_side(old, new, keys, json_columns).sample(_HOT_KEY_SAMPLE, seed=0))
 
 
 def count_copies(old: DataFrame, new: DataFrame, json_columns: Collection[str] = ()) -> DataFrame:
@@ -218,6 +227,15 @@ def _diff_repeated_keys(
     return _expand_pairs(pairs, equality)
 
 
+def _keys_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str], json_columns: Collection[str]) -> DataFrame:
+    values = _join_keys(RowEquality(new, json_columns), keys).values()
+    return old.selectExpr(*values, "0 AS side").union(new.selectExpr(*values, "1 AS side"))
+
+
+def _any_row_repeats(rows: DataFrame) -> bool:
+    return not rows.groupBy(*rows.columns).count().where("count > 1").isEmpty()
+
+
 def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, with their columns in the same order."""
     names = [quoted(name) for name in keys]

@@ -42,6 +42,12 @@ def lines(backfill):
     return sorted(line for (line,) in rows_of(backfill.report.select("report_line")))
 
 
+def test_a_pile_of_rows_under_one_primary_key_is_not_joined_to_itself(spark, shop):
+    ids, values = [7] * 300_000, ["same"] * 300_000
+    shop.add("damaged", *({"id": ids + side["id"], "v": values + side["v"]} for side in (OLD, NEW)))
+    assert lines(run(spark, shop)) == ["shop.damaged: 3 rows sent"]
+
+
 def test_failing_tables_publish_nothing_and_stop_nobody(spark, shop):
     shop.add("absent", None, NEW)
     shop.add("changed", OLD, NEW)

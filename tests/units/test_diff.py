@@ -89,6 +89,18 @@ def test_copies_under_one_key_are_not_paired_up(spark):
     assert rows_of(changes.groupBy("op").count()) == [("u", 300_000)]
 
 
+@pytest.mark.parametrize(("key", "is_hot"), [("id", False), ("7", True), ("NULL", True)])
+def test_a_key_that_holds_a_third_of_the_rows_is_hot(spark, key, is_hot):
+    sound = spark.range(90_000)
+    assert diff.has_hot_key(sound, sound.selectExpr(f"IF(id % 3 = 0, {key}, id) AS id"), ["id"]) == is_hot
+
+
+def test_both_keyed_comparisons_agree_on_null_and_repeated_keys(spark):
+    old = frame_of(spark, [(None, "a"), (1, "a"), (1, "a"), (1, "b"), (2, "a"), (2, "a")], SCHEMA)
+    new = frame_of(spark, [(None, "a"), (1, "a"), (1, "c"), (3, "a"), (3, "a")], SCHEMA)
+    assert_rows(diff.diff_by_unique_key(old, new, ["id"]), rows_of(diff.diff_by_primary_key(old, new, ["id"])))
+
+
 @pytest.mark.parametrize("table", [PRIMARY, KEYLESS], ids=["primary key", "no key"])
 def test_each_side_is_scanned_once(spark, tmp_path, table):
     frame_of(spark, [(1, "a"), (2, "b")], SCHEMA).write.parquet(str(tmp_path / "rows"))
