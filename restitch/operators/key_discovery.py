@@ -6,13 +6,14 @@ and testing all of them on the whole data at once, which either proves them or y
 et al., "Hitting Set Enumeration with Partial Information for Unique Column Combination Discovery" (2020).
 
 Values are hashed once. Most sets are then refuted by rows that lie in the same chunk, which takes no shuffle; only
-the sets that survive this are shuffled, to be proved on all rows.
+the sets that survive this are shuffled, to be proved on all rows by as many tasks as their hashes need.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from restitch.functions.comparison import RowEquality
 from restitch.functions.sql import any_of, field_of, literal, struct_of
-from restitch.storage.workspace import materialize
+from restitch.operators.skew import core_count
+from restitch.storage.workspace import materialize_summing
 
 ColumnSet = frozenset[int]
 
@@ -29,6 +31,9 @@ ColumnSet = frozenset[int]
 SETS_PER_PASS = 16
 SETS_PER_LOCAL_PASS = 256
 
+# About this many hashes are counted in one task's memory, however large the table is.
+HASHES_PER_TASK = 500_000
+
 _HALVES = ("high", "low")
 
 # Groups of agreeing rows looked at per refuted set. One is enough to make progress; more save passes.
@@ -52,7 +57,8 @@ def discover_keys(restores: Sequence[DataFrame], json_columns: Collection[str] =
         for number, half in enumerate(_HALVES)
         for place, name in enumerate(names)
     )
-    cells, places = materialize(rows.selectExpr("restore", *hashed), "cell-hashes"), frozenset(range(len(names)))
+    cells, row_count = materialize_summing(rows.selectExpr("restore", *hashed), "cell-hashes", "1")
+    places = frozenset(range(len(names)))
     candidates = {frozenset([place]) for place in places}
     unrefuted: set[ColumnSet] = set()
     proven: set[ColumnSet] = set()
@@ -62,14 +68,16 @@ def discover_keys(restores: Sequence[DataFrame], json_columns: Collection[str] =
 
     # Nearly equal rows rule out the most, so the first pass looks for those, leaving out a few columns at a time.
     batch = [places.difference(range(skip, len(names), SETS_PER_PASS)) for skip in sorted(places)[:SETS_PER_PASS]]
-    candidates = rule_out(_differences(cells, len(names), batch))
+    nearby = _local_differences(cells, len(names), batch)
+    batch = [columns for columns in batch if all(columns & difference for difference in nearby)]
+    candidates = rule_out(nearby | _differences(cells, row_count, len(names), batch))
     while candidates - proven:
         if batch := _smallest(candidates - unrefuted, SETS_PER_LOCAL_PASS):
             candidates = rule_out(_local_differences(cells, len(names), batch))
             unrefuted.update(batch)
         else:
             batch = _smallest(candidates - proven, SETS_PER_PASS)
-            candidates = rule_out(_differences(cells, len(names), batch))
+            candidates = rule_out(_differences(cells, row_count, len(names), batch))
             proven |= candidates.intersection(batch)
     return _describe(rows, names, proven)
 
@@ -103,19 +111,29 @@ def _local_differences(cells: DataFrame, width: int, column_sets: Sequence[Colum
     return {frozenset(example.varying) for example in closest_pairs.collect()}
 
 
-def _differences(cells: DataFrame, width: int, column_sets: Sequence[ColumnSet]) -> set[ColumnSet]:
+def _differences(cells: DataFrame, row_count: int, width: int, column_sets: Sequence[ColumnSet]) -> set[ColumnSet]:
     """For each set that is not unique, the columns that vary within some groups of rows that agree on it.
 
     Groups are found by shuffling 128-bit hashes alone. A bounded number of them is then looked up in the rows.
+    The sets must have survived `_local_differences`: then a group has at most one row per chunk, so none is hot, and
+    counting before the shuffle would only fill memory.
     """
-    hashes = (
+    if not column_sets:
+        return set()
+    hashes = [
         struct_of({half: " ^ ".join(["0L", *(f"{half}{place}" for place in places)]) for half in _HALVES})
         for places in column_sets
-    )
+    ]
     members = cells.selectExpr("*", f"posexplode(array({', '.join(hashes)})) AS (set_no, hash)").select("*", "hash.*")
     group = ["set_no", "restore", *_HALVES]
+    # Each set has a scan of its own, so that a task buffers one record per row that it reads.
+    scans = (cells.selectExpr("restore", f"{no} AS set_no", f"{each} AS hash") for no, each in enumerate(hashes))
+    tasks = max(core_count(cells.sparkSession), ceil(row_count * len(hashes) / HASHES_PER_TASK))
     examples = (
-        members.groupBy(*group)
+        reduce(DataFrame.union, scans)
+        .select("set_no", "restore", "hash.*")
+        .repartition(tasks, *_HALVES)
+        .groupBy(*group)
         .count()
         .where("count > 1")
         .groupBy("set_no", F.expr(f"pmod(low, {_EXAMPLES_PER_SET})"))

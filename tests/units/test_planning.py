@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from restitch.operators import key_discovery
 from restitch.operators.diff import diff_as_bags, diff_table
 from restitch.operators.edit_pairing import learn_edits, pair_edits
 from restitch.operators.key_discovery import discover_keys
@@ -39,6 +40,39 @@ def test_a_key_is_discovered_among_more_columns_than_one_pass_takes(spark):
     assert_rows(discover_keys([rows]), [("ones,tens", 2, False)])
 
 
+@pytest.mark.parametrize("size", [2_000, 6_000])
+def test_a_larger_table_is_proved_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr(key_discovery, "HASHES_PER_TASK", 200, raising=False)
+    # Only the first and the last row agree on `nearly`, and no chunk holds both.
+    rows = spark.range(0, size, 1, 2).selectExpr("id", f"id % {size - 1} AS nearly")
+    context, group = spark.sparkContext, f"keys of {size} rows"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert_rows(discover_keys([rows]), [("id", 1, False)])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= 2 * size / 200
+
+
+def test_a_set_on_which_most_rows_agree_is_never_shuffled(spark, monkeypatch):
+    shuffled, differences = set(), key_discovery._differences
+
+    def recorded(*arguments):
+        shuffled.update(arguments[-1])
+        return differences(*arguments)
+
+    monkeypatch.setattr(key_discovery, "_differences", recorded)
+    assert_rows(discover_keys([spark.range(0, 100, 1, 2).selectExpr("id", "0 AS constant")]), [("id", 1, False)])
+    assert shuffled == {frozenset([0])}
+
+
+@pytest.mark.parametrize(("values", "keys"), [([1], 1), ([1, 2], 1), ([1] * 50, 0)])
+def test_a_single_column_is_a_key_unless_a_value_repeats(spark, values, keys):
+    assert_rows(discover_keys([frame_of(spark, zip(values), "a INT")]), [("a", 1, False)] * keys)
+
+
 @pytest.mark.parametrize("key_count", [1, 15, 16, 19])
 def test_few_keys_still_fill_every_range(spark, key_count):
     rows = [(f"key {key:02}",) for key in range(key_count) for _ in range(2 if key < 9 else 1)]
