@@ -2,6 +2,9 @@
 
 Rows that refer to each other are never paired. Both sides are reduced to a *target*, the digest of a referenced table,
 its columns and their values, so a row that millions refer to costs no more than any other.
+
+Keys, changes and ties grow with the database, but their files are small enough for Spark to broadcast millions of rows.
+The joins between them therefore ask to be merged.
 """
 
 from __future__ import annotations
@@ -15,17 +18,20 @@ from restitch.functions import json_text
 from restitch.operators.images import with_members
 from restitch.operators.skew import TableLookup, with_group_values
 from restitch.plans.spec import TABLE_ID
-from restitch.storage.workspace import materialize, new_folder, write_table
+from restitch.storage.workspace import materialize_summing, new_folder, write_table
 
 _CHANGE = ["before_id", "after_id"]
 
+# Ties have a fixed width, and this many take under 2 MB. A pass over no more may save two shuffles by broadcasting.
+BROADCAST_TIES = 10_000
+
 
 def usable_foreign_keys(foreign_keys: DataFrame, live_columns: DataFrame) -> DataFrame:
     """The keys whose two lists are equally long, not empty and all live, with their ``names`` and ``ref_names``."""
     for side in ("", "ref_"):
         columns = live_columns.toDF(*(side + name for name in TABLE_ID), "columns")
         names = f"transform({side}attnums, n -> get(filter(columns, c -> c.attnum = n), 0).name) AS {side}names"
-        joined = foreign_keys.join(columns, [side + name for name in TABLE_ID])
+        joined = foreign_keys.join(columns.hint("merge"), [side + name for name in TABLE_ID])
         foreign_keys = joined.selectExpr("* EXCEPT (columns)", names)
     return foreign_keys.where("size(names) = size(ref_names) AND size(names) > 0").where(
         "forall(names || ref_names, name -> name IS NOT NULL)"
@@ -79,28 +85,31 @@ def order_by_references(changes: DataFrame, targets: DataFrame) -> DataFrame:
     sides = changes.selectExpr(*_CHANGE, "op", "stack(2, false, before_id, true, after_id) AS (is_new, image_id)")
     waits, blocks = "is_new = (constraint_id IS NOT NULL)", "is_new = (constraint_id IS NULL)"
     ties = (
-        sides.join(targets, "image_id")
+        sides.join(targets.hint("merge"), "image_id")
         .where("constraint_id IS NOT NULL OR op <> 'u'")
         .groupBy(F.struct(*_CHANGE).alias("change"), F.struct("target", "is_new").alias("knot"))
         .agg(F.expr(f"bool_or({waits}) AS waits"), F.expr(f"bool_or({blocks}) AS blocks"))
     )
-    ties, folder = materialize(ties, "ties"), new_folder(changes.sparkSession, "waves")
+    ties, left = materialize_summing(ties, "ties", "1")
+    folder = new_folder(changes.sparkSession, "waves")
     for wave in count():
         tallies = Observation()
-        judged = _judge(ties).observe(tallies, F.count_if("is_held_up").alias("held_up"), F.count("*").alias("ties"))
+        judged = _judge(ties, left).observe(tallies, F.count_if("is_held_up").alias("held_up"))
         ties = write_table(judged, f"{folder}/wave={wave}").where("is_held_up").drop("is_held_up")
-        if tallies.get["held_up"] in (0, tallies.get["ties"]):
+        if tallies.get["held_up"] in (0, left):
             break
+        left = tallies.get["held_up"]
 
     passes = changes.sparkSession.read.schema(f"{judged.schema.toDDL()}, wave INT").parquet(folder)
     last = passes.groupBy("change").agg(F.expr("max(struct(wave, is_held_up)) AS last"))
-    return changes.join(last, F.struct(*_CHANGE) == F.col("change"), "left").selectExpr(
+    return changes.join(last.hint("merge"), F.struct(*_CHANGE) == F.col("change"), "left").selectExpr(
         *changes.columns, "IF(last.is_held_up, NULL, coalesce(last.wave, 0)) AS wave"
     )
 
 
-def _judge(ties: DataFrame) -> DataFrame:
+def _judge(ties: DataFrame, tie_count: int) -> DataFrame:
     """Mark all ties of the changes that wait for another. A change has few ties, so its window is small."""
-    counted = with_group_values(ties, "knot", "change", blockers=F.count_if("blocks"))
+    few_rows = tie_count <= BROADCAST_TIES
+    counted = with_group_values(ties, "knot", "change", few_rows=few_rows, blockers=F.count_if("blocks"))
     is_held_up = "bool_or(waits AND blockers > CAST(blocks AS INT)) OVER (PARTITION BY change)"
     return counted.selectExpr("change", "knot", "waits", "blocks", f"{is_held_up} AS is_held_up")

@@ -56,15 +56,17 @@ def for_each_salt(groups: DataFrame) -> DataFrame:
 
 
 def with_group_values(
-    rows: DataFrame, key: str, spread_by: str, *, having: str = "true", **aggregates: Column
+    rows: DataFrame, key: str, spread_by: str, *, having: str = "true", few_rows: bool = False, **aggregates: Column
 ) -> DataFrame:
     """Add to each row aggregates over the rows with its never-null ``key``, and keep the groups that pass ``having``.
 
-    A window would gather each group in one task. Here the rows of a group are dealt out by ``spread_by``.
+    A window would gather each group in one task. Here the rows of a group are dealt out by ``spread_by``. Both sides
+    of that join grow with the rows, so neither is broadcast unless the caller has counted only ``few_rows``.
     """
     salted = rows.select("*", salt(spread_by))
     values = salted.groupBy(key).agg(used_salts(), *(value.alias(name) for name, value in aggregates.items()))
-    return salted.join(for_each_salt(values.where(having)), [key, "_salt"]).drop("_salt")
+    copies = for_each_salt(values.where(having))
+    return salted.join(copies if few_rows else copies.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def spread_join(rows: DataFrame, facts: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:

@@ -1,7 +1,8 @@
 """Selection, keys and column roles for all tables of a database at once.
 
 A table's columns are gathered into one array, which PostgreSQL limits to 1,600 entries. Everything is then
-joined and grouped by table, so each catalog table is shuffled once however many tables there are.
+joined and grouped by table, so each catalog table is shuffled once however many tables there are. Columns and
+indexes are joined by merging, because they compress so well that Spark would broadcast millions of them.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ class Catalog:
 
     def table_columns(self) -> DataFrame:
         """`live_columns` for exactly the existing tables, with an empty array for a table without any."""
-        return self.tables.distinct().join(self.live_columns(), TABLE_ID, "left").selectExpr(
+        return self.tables.distinct().join(self.live_columns().hint("merge"), TABLE_ID, "left").selectExpr(
             *TABLE_ID, "coalesce(columns, array()) AS columns"
         )
 
@@ -71,7 +72,7 @@ class Catalog:
         """
         resolved = (
             self.table_columns()
-            .join(self.indexes.where("is_primary OR is_unique"), TABLE_ID, "left")
+            .join(self.indexes.where("is_primary OR is_unique").hint("merge"), TABLE_ID, "left")
             .selectExpr("*", "flatten(transform(attnums, n -> filter(columns, c -> c.attnum = n))) AS key")
             .selectExpr("*", "forall(key, c -> c.not_null) AS all_not_null")
         )

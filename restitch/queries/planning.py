@@ -87,7 +87,7 @@ def order_changes_across_tables(spark: SparkSession, data_dir: str) -> DataFrame
     """The changes of all exported tables, in waves that a replica which enforces their foreign keys accepts."""
     database, changes = Database(spark, data_dir), materialize(diff_auto(spark, data_dir), "image-changes")
     changed_ids = changes.selectExpr("explode(array_compact(array(before_id, after_id))) AS image_id")
-    changed = database.images().join(changed_ids, "image_id", "left_semi")
+    changed = database.images().join(changed_ids.hint("shuffle_hash"), "image_id", "left_semi")
     return order_by_references(changes, image_targets(changed, database.foreign_keys()))
 
 
