@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restitch.functions.comparison import RowEquality
-from restitch.functions.sql import field_of, quoted
+from restitch.functions.sql import field_of, quoted, struct_of
 from restitch.operators.changes import keep_changes, key_of
 from restitch.plans.spec import TableSpec
 
@@ -23,20 +23,28 @@ def restore_numbers(series: DataFrame) -> list[int]:
 
 
 def diff_series(series: DataFrame, table: TableSpec, restores: Sequence[int]) -> DataFrame:
-    """The changes from each of ``restores`` to the next, with ``key``, ``from_snap`` and ``to_snap``."""
-    by_key = "OVER (PARTITION BY key ORDER BY step)"
-    neighbours = _steps(series, table, restores).selectExpr(
+    """The changes from each of ``restores`` to the next, with ``key``, ``from_snap`` and ``to_snap``.
+
+    Rows cross the shuffle as plain columns, each column once. The structs are built after the window.
+    """
+    slots = _slots(table.column_names)
+    key_slots = {name: slots[name] for name in table.keys}
+    by_key = f"OVER (PARTITION BY {', '.join(key_slots.values())} ORDER BY step)"
+    earlier = struct_of({name: f"lag({slot}) {by_key}" for name, slot in slots.items()})
+    columns = (f"{quoted(name)} AS {slots[name]}" for name in _texts_last(series, table.column_names))
+    neighbours = _steps(series, restores, *columns).selectExpr(
         "*",
-        f"IF(lag(step) {by_key} = step - 1, lag(row) {by_key}, NULL) AS earlier",
+        f"IF(lag(step) {by_key} = step - 1, {earlier}, NULL) AS earlier",
         f"lead(step) {by_key} <=> step + 1 AS stays",
     )
-    arrival = "named_struct('to_step', step, 'before', earlier, 'after', row)"
-    departure = "named_struct('to_step', IF(stays, NULL, step + 1), 'before', row, 'after', NULL)"
-    pairs = neighbours.selectExpr("key", f"inline(array({arrival}, {departure}))").where(
+    row = struct_of(slots)
+    arrival = f"named_struct('to_step', step, 'before', earlier, 'after', {row})"
+    departure = f"named_struct('to_step', IF(stays, NULL, step + 1), 'before', {row}, 'after', NULL)"
+    pairs = neighbours.selectExpr(*key_slots.values(), f"inline(array({arrival}, {departure}))").where(
         f"to_step BETWEEN 1 AND {len(restores) - 1}"
     )
     return keep_changes(pairs, _equality(series, table)).selectExpr(
-        "key",
+        f"{struct_of(key_slots)} AS key",
         f"{_snap_at('to_step - 1', restores)} AS from_snap",
         f"{_snap_at('to_step', restores)} AS to_snap",
         "op",
@@ -72,7 +80,8 @@ def version_history(series: DataFrame, table: TableSpec, restores: Sequence[int]
     by_key = "OVER (PARTITION BY key ORDER BY step)"
     differs = _equality(series, table).differs("earlier", "row")
     starts = (
-        _steps(series, table, restores)
+        _steps(series, restores, f"{_row(table)} AS row")
+        .selectExpr(f"{key_of('row', table.keys)} AS key", "row", "step")
         .selectExpr(
             "*",
             f"lag(step) {by_key} AS earlier_step",
@@ -108,13 +117,21 @@ def next_versions(history: DataFrame, restore: DataFrame, number: int, table: Ta
     return pairs.where("op IS NOT NULL").selectExpr(f"inline(array({closed}, {opened}))").where("row IS NOT NULL")
 
 
-def _steps(series: DataFrame, table: TableSpec, restores: Sequence[int]) -> DataFrame:
-    """``key``, ``row`` and ``step``, the place of the row's restore among ``restores``, from 0."""
-    return (
-        series.where(F.col("snap").isin(list(restores)))
-        .selectExpr(f"{_row(table)} AS row", f"CAST(array_position({_numbers(restores)}, snap) - 1 AS INT) AS step")
-        .selectExpr(f"{key_of('row', table.keys)} AS key", "*")
-    )
+def _steps(series: DataFrame, restores: Sequence[int], *columns: str) -> DataFrame:
+    """``step``, the place of each row's restore among ``restores``, from 0, and the expressions ``columns``."""
+    step = f"CAST(array_position({_numbers(restores)}, snap) - 1 AS INT) AS step"
+    return series.where(F.col("snap").isin(list(restores))).selectExpr(step, *columns)
+
+
+def _slots(names: Sequence[str]) -> dict[str, str]:
+    """A neutral name for each column, since a table may have its own ``step`` or ``op``."""
+    return {name: f"c{place}" for place, name in enumerate(names)}
+
+
+def _texts_last(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    """The columns in an order that compresses better: Spark stores the content of texts at the end of a row."""
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    return sorted(names, key=lambda name: name in texts)
 
 
 def _snap_at(step: str, restores: Sequence[int]) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
@@ -45,3 +46,9 @@ def final_plan(frame: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution ended with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_columns(frame: DataFrame) -> list[list[str]]:
+    """For each shuffle that a DataFrame is planned to make, the names of the columns that cross it."""
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return [re.findall(r"(\w+)#\d+", inputs) for inputs in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
