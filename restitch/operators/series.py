@@ -58,16 +58,20 @@ def compose_changes(steps: DataFrame, table: TableSpec) -> DataFrame:
 
     ``op_path`` lists the ops in order of ``to_snap``. ``op`` leads from the first ``before`` to the last
     ``after``, and is null where the steps cancel out.
+
+    Changes are grouped by the key's columns, by which `diff_series` has already dealt them out. Grouping by
+    the struct would shuffle them again.
     """
     equality = RowEquality(steps.select("after.*"), table.json_columns)
+    key_slots = _slots(table.keys)
     return (
-        steps.groupBy("key")
+        steps.groupBy(*(F.expr(f"{field_of('key', name)} AS {slot}") for name, slot in key_slots.items()))
         .agg(
             F.expr("array_join(sort_array(collect_list(struct(to_snap, op))).op, '') AS op_path"),
             F.expr("min_by(before, to_snap) AS before"),
             F.expr("max_by(after, to_snap) AS after"),
         )
-        .selectExpr("*", f"{equality.op()} AS op")
+        .selectExpr(f"{struct_of(key_slots)} AS key", "op_path", "before", "after", f"{equality.op()} AS op")
     )
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from restitch.operators.series import diff_series
+from restitch.operators.series import compose_changes, diff_series
 from restitch.plans.spec import ColumnSpec, TableSpec
 from tests.compare import assert_rows, frame_of, shuffled_columns
 
@@ -11,13 +11,14 @@ SCHEMA = "op STRING, step INT, c0 STRING, snap INT"
 COLUMNS = (ColumnSpec("op", "text"), ColumnSpec("step", "int4"), ColumnSpec("c0", "text"))
 TABLE = TableSpec("s", "t", COLUMNS, ("step", "op"))
 RESTORES = [10, 20, 40]
+KEYS = {"filled key": ("k", 1), "partly null key": (None, 1), "null key": (None, None)}
 
 
 def series_of(spark, held, key=("k", 1)):
     return frame_of(spark, [(*key, text, snap) for snap, text in held], SCHEMA)
 
 
-@pytest.mark.parametrize("key", [("k", 1), (None, 1), (None, None)], ids=["filled key", "partly null key", "null key"])
+@pytest.mark.parametrize("key", KEYS.values(), ids=KEYS)
 @pytest.mark.parametrize(
     ("held", "expected"),
     [
@@ -45,3 +46,26 @@ def test_each_step_has_the_whole_rows_of_both_sides(spark, key, held, expected):
 def test_a_series_is_shuffled_once_as_plain_columns(spark):
     changes = diff_series(series_of(spark, [(10, "a")]), TABLE, RESTORES)
     assert shuffled_columns(changes) == [["step", "c1", "c0", "c2"]]
+
+
+@pytest.mark.parametrize("key", KEYS.values(), ids=KEYS)
+@pytest.mark.parametrize(
+    ("held", "expected"),
+    [
+        pytest.param([], [], id="no rows"),
+        pytest.param([(20, "a")], [("cd", None, None, None)], id="inserted and deleted"),
+        pytest.param([(10, None), (20, ""), (40, None)], [("uu", None, None, None)], id="changed back"),
+        pytest.param([(10, "a"), (40, "A")], [("dc", "a", "A", "u")], id="put back with other values"),
+        pytest.param([(10, "a"), (20, "a"), (20, "a"), (40, "a")], [("cd", None, None, None)], id="repeated row"),
+    ],
+)
+def test_the_steps_of_a_key_fold_into_one_change(spark, key, held, expected):
+    folded = compose_changes(diff_series(series_of(spark, held, key), TABLE, RESTORES), TABLE)
+    assert folded.columns == ["key", "op_path", "before", "after", "op"]
+    texts = folded.selectExpr("key.op", "key.step", "op_path", "before.c0 AS old", "after.c0 AS new", "op AS net_op")
+    assert_rows(texts, [(*key, *row) for row in expected])
+
+
+def test_folding_adds_nothing_to_the_shuffle_of_a_series(spark):
+    folded = compose_changes(diff_series(series_of(spark, [(10, "a")]), TABLE, RESTORES), TABLE)
+    assert shuffled_columns(folded) == [["step", "c1", "c0", "c2"]]
