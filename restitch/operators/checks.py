check_key_uniqueness: let short keys stand for themselves

Symptom: Counting repeated keys shuffled 21.1 MB for 16 MB of input.
Evidence: The largest exchange, 12 MB, carried 294,047 SHA-256 digests of 32 bytes, which do not compress, however short the keys behind them.
Fix: A key shorter than a digest is grouped by its canonical JSON text. Such rows compress well and would be merged into larger tasks, so key_uniqueness now runs at once, with a quarter of the session's advisory partition size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 463 -> 456 s, shuffle 0.56 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 1201 -> 1234 s, shuffle 3.40 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.05 GB, longest task 27 -> 42 s, peak JVM execution memory of a task 369 -> 218 MB; with hot keys, at 1 GB of input CPU 392 -> 411 s, shuffle 0.18 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -10,9 +10,13 @@ from restitch.functions.encoding import encode_text
 from restitch.functions.sql import literal, quoted, struct_of
 from restitch.operators.image_diff import digest_images
 from restitch.operators.images import column_texts, with_members
-from restitch.operators.skew import TableLookup
+from restitch.operators.skew import TableLookup, smaller_tasks
 from restitch.plans.catalog import Catalog
 from restitch.plans.spec import DATE_AND_TIME_TYPES, TABLE_ID
+from restitch.storage.workspace import materialize
+
+# A short key takes about a quarter of a digest's bytes in a shuffle, but nearly as much memory once it is grouped.
+_KEY_COMPRESSION = 4
 
 
 def describe_sides(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -51,8 +55,14 @@ def clock_change_rows(rows: DataFrame, column: str, zone: str) -> DataFrame:
 
 
 def key_uniqueness(images: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per keyed table and restore, how many of its JSON objects have no key or share one."""
-    digests = digest_images(images, catalog.table_plans().where("size(key) > 0")).where("is_object")
+    """Per keyed table and restore, how many of its JSON objects have no key or share one. Runs at once."""
+    with smaller_tasks(images.sparkSession, _KEY_COMPRESSION):
+        plans = catalog.table_plans().where("size(key) > 0")
+        digests = digest_images(images, plans, keys_only=True).where("is_object")
+        return materialize(_count_keys(digests), "key-counts")
+
+
+def _count_keys(digests: DataFrame) -> DataFrame:
     holders = digests.groupBy(*TABLE_ID, "snap", "key_digest").agg(F.expr("count(*) AS images"))
     return (
         holders.groupBy(*TABLE_ID, "snap")

@@ -19,29 +19,36 @@ from restitch.storage.workspace import materialize, materialize_summing
 # Equal images are numbered in blocks of 2^16 export lines, which bounds what one task has to sort.
 _BLOCK_BITS = 16
 
+_DIGEST_BYTES = 32
 
-def digest_images(images: DataFrame, table_plans: DataFrame) -> DataFrame:
+
+def digest_images(images: DataFrame, table_plans: DataFrame, keys_only: bool = False) -> DataFrame:
     """Reduce the images of the planned tables to what a comparison needs.
 
     Beside ``image_id``, ``snap`` and the table's name that is ``has_key``, ``key_digest`` (null without a key
     or with a null in it), ``row_digest`` and ``problem``, which says why an image is unusable, if it is.
+
+    With ``keys_only`` the last two are left out, and ``key_digest`` tells keys apart only within their table: a key
+    that is shorter than a digest stands for itself, and unlike a digest it compresses.
     """
     plans = table_plans.selectExpr(*TABLE_ID, "columns.name AS column_names", "key.name AS key_names")
     parsed = with_members(TableLookup(plans).join(images), json_text.parse_normalised("image"))
     missing = "array_except(column_names, map_keys(members))"
     key_is_filled = f"size(key_names) > 0 AND forall(key_names, name -> {json_text.is_present('members[name]')})"
-    return parsed.selectExpr(
+    key_digest = _text_or_digest("key_names") if keys_only else _digest("key_names")
+    digests = parsed.selectExpr(
         "image_id",
         *TABLE_ID,
         "snap",
         "members IS NOT NULL AS is_object",
         "size(key_names) > 0 AS has_key",
-        f"IF({key_is_filled}, {_digest('key_names')}, NULL) AS key_digest",
+        f"IF({key_is_filled}, {key_digest}, NULL) AS key_digest",
         f"{_digest('column_names')} AS row_digest",
         f"""CASE WHEN members IS NULL THEN 'is no JSON object'
                  WHEN size({missing}) > 0 THEN concat('lacks the columns ', array_join({missing}, ', '))
             END AS problem""",
     )
+    return digests.drop("row_digest", "problem") if keys_only else digests
 
 
 def _digest(names: str) -> str:
@@ -49,6 +56,11 @@ def _digest(names: str) -> str:
     return f"unhex(sha2(to_json({content}), 256))"
 
 
+def _text_or_digest(names: str) -> str:
+    text = f"to_json(transform({names}, name -> members[name]))"
+    return f"IF(octet_length({text}) < {_DIGEST_BYTES}, CAST({text} AS BINARY), {_digest(names)})"
+
+
 def failed_tables(digests: DataFrame) -> DataFrame:
     """The tables with an unusable image, each with a ``reason`` that names the first one."""
     return (

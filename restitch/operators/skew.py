@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,22 @@ def core_count(spark: SparkSession) -> int:
     return cores
 
 
+@contextmanager
+def smaller_tasks(spark: SparkSession, factor: int) -> Iterator[None]:
+    """For the jobs that the session runs meanwhile, divide the size up to which shuffle partitions are merged.
+
+    Adaptive execution goes by compressed size, so rows that compress well would crowd into the memory of few tasks.
+    """
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark.conf.get(setting)
+    usual_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(usual)
+    spark.conf.set(setting, max(usual_bytes // factor, 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def salt(spread_by: str) -> Column:
     """``_salt``: a small number that deals out the rows of a group, the same on every attempt of a task."""
     return F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int").alias("_salt")

@@ -78,3 +78,18 @@ def test_the_rows_of_a_hot_key_are_joined_in_many_tasks(spark, configure):
     joined = skew.spread_join(rows, spark.range(5_500).selectExpr("id AS key", "true AS found"), ["key"], "id", "left")
     assert_rows(joined.groupBy("found").count(), [(True, 5_500), (None, 500)])
     assert largest_share(joined) < 0.25
+
+
+def test_tasks_are_smaller_only_within_the_block(spark, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        }
+    )
+    keys = spark.range(100_000).selectExpr("-id AS key").distinct()
+    with pytest.raises(LookupError), skew.smaller_tasks(spark, 4):
+        assert largest_share(keys) < 0.6
+        raise LookupError
+    assert largest_share(keys) == 1
