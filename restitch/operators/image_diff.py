check_key_uniqueness: shuffle key fields, not whole images

Symptom: Once a catalog is too large to broadcast, every exported row is shuffled in full only to have its key read.
Evidence: With that path forced by a broadcast limit of 0, the JSON images made up 31 of 45.2 MB shuffled for 16 MB of input.
Fix: On that path images are parsed first and keep only the fields that are in some table's key. At most 10,000 such names are used; with more, images stay whole. Nothing more is broadcast, and small catalogs keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 463 -> 456 s, shuffle 0.56 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 1201 -> 1234 s, shuffle 3.40 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.05 GB, longest task 27 -> 42 s, peak JVM execution memory of a task 369 -> 218 MB; with hot keys, at 1 GB of input CPU 392 -> 411 s, shuffle 0.18 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restitch.functions import json_text
-from restitch.operators.images import with_members
+from restitch.operators.images import as_excerpts, with_members
 from restitch.operators.skew import TableLookup, for_each_salt, salt, used_salts, with_position
 from restitch.plans.spec import TABLE_ID
 from restitch.storage.workspace import materialize, materialize_summing
@@ -21,6 +21,9 @@ _BLOCK_BITS = 16
 
 _DIGEST_BYTES = 32
 
+# The names of key columns become part of the plan. If a catalog has more different ones, its images are left whole.
+_MOST_KEY_NAMES = 10_000
+
 
 def digest_images(images: DataFrame, table_plans: DataFrame, keys_only: bool = False) -> DataFrame:
     """Reduce the images of the planned tables to what a comparison needs.
@@ -29,10 +32,14 @@ def digest_images(images: DataFrame, table_plans: DataFrame, keys_only: bool = F
     or with a null in it), ``row_digest`` and ``problem``, which says why an image is unusable, if it is.
 
     With ``keys_only`` the last two are left out, and ``key_digest`` tells keys apart only within their table: a key
-    that is shorter than a digest stands for itself, and unlike a digest it compresses.
+    that is shorter than a digest stands for itself, and unlike a digest it compresses. Images that have to be
+    shuffled to meet their plans then leave behind the fields that are in no table's key.
     """
     plans = table_plans.selectExpr(*TABLE_ID, "columns.name AS column_names", "key.name AS key_names")
-    parsed = with_members(TableLookup(plans).join(images), json_text.parse_normalised("image"))
+    lookup, document = TableLookup(plans), json_text.parse_normalised("image")
+    if keys_only and lookup.shuffles_images and (names := lookup.distinct_items("key_names", _MOST_KEY_NAMES)):
+        images, document = as_excerpts(images, document, names), f"coalesce(excerpt, {document})"
+    parsed = with_members(lookup.join(images), document)
     missing = "array_except(column_names, map_keys(members))"
     key_is_filled = f"size(key_names) > 0 AND forall(key_names, name -> {json_text.is_present('members[name]')})"
     key_digest = _text_or_digest("key_names") if keys_only else _digest("key_names")

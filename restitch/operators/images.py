@@ -30,6 +30,22 @@ def with_members(images: DataFrame, parsed: str = json_text.parse_strict("image"
     return with_computed(images, members=json_text.members(parsed))
 
 
+def as_excerpts(images: DataFrame, parsed: str, names: Sequence[str]) -> DataFrame:
+    """Move ``image`` into ``excerpt``: a variant with only the fields in ``names``, or null if it is no JSON object.
+
+    An image that may hold an escaped surrogate stays unparsed in ``image``. Names that differ only in unpaired
+    ones make Spark fail the job, which an image that is dropped later must not do.
+    """
+    json_text.allow_repeated_names(images.sparkSession)
+    stays = r"(contains(image, '\\ud') OR contains(image, '\\uD'))"
+    kept = f"map_filter({json_text.members(parsed)}, (name, value) -> name IN {_listed(names)})"
+    return images.selectExpr(
+        "* EXCEPT (image)",
+        f"IF({stays}, NULL, to_variant_object({kept})) AS excerpt",
+        f"IF({stays}, image, NULL) AS image",
+    )
+
+
 def decode_images(images: DataFrame, columns: Sequence[ColumnSpec]) -> DataFrame:
     """Add ``record``: the named fields as a typed struct, or null if the image is no JSON object."""
     json_text.allow_repeated_names(images.sparkSession)

@@ -117,6 +117,16 @@ class TableLookup:
         self._facts, size = materialize_summing(per_table, "table-facts", "octet_length(to_json(struct(*)))")
         self._is_small = size <= BROADCAST_BYTES
 
+    @property
+    def shuffles_images(self) -> bool:
+        """Whether the facts are too large to be broadcast, so that `join` has to move the images."""
+        return not self._is_small
+
+    def distinct_items(self, fact: str, most: int) -> list | None:
+        """The different non-null items of the array ``fact`` over all tables, or None if there are over ``most``."""
+        items = self._facts.select(F.explode(fact)).dropna().distinct().take(most + 1)
+        return [item for (item,) in items] if len(items) <= most else None
+
     def join(self, images: DataFrame, how: str = "inner", spread_by: str = "image_id") -> DataFrame:
         """The images, or other rows that differ in the columns ``spread_by``, each with the facts about its table."""
         if self._is_small:

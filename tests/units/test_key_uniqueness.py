@@ -2,12 +2,14 @@
 
 import pytest
 
-from restitch.operators import skew
+from restitch.functions.json_text import parse_normalised
+from restitch.operators import image_diff, skew
 from restitch.operators.checks import key_uniqueness
 from restitch.operators.image_diff import digest_images
+from restitch.operators.images import as_excerpts
 from restitch.plans.catalog import Catalog
 from restitch.sources import schemas
-from tests.compare import assert_rows, frame_of
+from tests.compare import assert_rows, frame_of, shuffled_columns
 
 COLUMNS = ["id", "ID", "it's.odd", "note"]
 KEYS = {"single": [1], "upper": [2], "double": [3, 1], "keyless": []}
@@ -28,9 +30,11 @@ CASES = [
     ("single", with_ids('{"a": 1, "note": 2}', '{"note": 2, "a": 1.0}', '{"a": 1, "note": 3}'), (3, 0, 1, 1)),
     ("single", ["{}", '{"id": null}', '{"ID": 1}', '{"id": 2, "id": 1}', '{"id": 1}'], (5, 3, 1, 1)),
     ("single", [None, "", "null", "[1]", '{"id": 1} x', '{"id": 1, "note": '], None),
+    ("single", with_ids(r'"\ud83d\ude00"', '"\N{GRINNING FACE}"'), (2, 0, 1, 1)),
     ("upper", ['{"id": 1, "ID": 1}', '{"id": 1, "ID": 2}'], (2, 0, 0, 0)),
     ("double", [f'{{"it\'s.odd": {a}, "id": {b}}}' for a, b in [(1, 23), (12, 3), (1, 23), (1, "null")]], (4, 1, 1, 1)),
     ("keyless", with_ids(1, 1), None),
+    ("keyless", [r'{"\ud800": 1, "\ud801": 2}', r'{"\uD800": 1, "\uD801": 2}'], None),
     ("unknown", with_ids(1, 1), None),
     (None, with_ids(1, 1), None),
 ]
@@ -56,7 +60,8 @@ def images_of(spark, cases):
 
 @pytest.mark.parametrize("limit", [10**6, 0], ids=["small catalog", "large catalog"])
 @pytest.mark.parametrize("cases", [CASES, []], ids=["odd images", "no images"])
-def test_keys_are_counted_as_parsed_json(spark, monkeypatch, catalog, cases, limit):
+def test_keys_are_counted_as_parsed_json(spark, configure, monkeypatch, catalog, cases, limit):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
     monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
     expected = [("s", table, snap, *counts, not counts[2]) for snap, (table, _, counts) in enumerate(cases) if counts]
     assert_rows(key_uniqueness(images_of(spark, cases), catalog), expected)
@@ -66,3 +71,19 @@ def test_only_long_keys_are_digested(spark, catalog):
     images = images_of(spark, [("single", with_ids(7, f'"{LONG}"', "null"))])
     digests = digest_images(images, catalog.table_plans(), keys_only=True)
     assert_rows(digests.selectExpr("image_id", "length(key_digest)"), [(0, len("[7]")), (1, 32), (2, None)])
+
+
+@pytest.mark.parametrize(("most_names", "is_cut"), [(3, True), (2, False)])
+def test_images_are_cut_before_a_shuffle_while_key_names_are_few(spark, monkeypatch, catalog, most_names, is_cut):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(image_diff, "_MOST_KEY_NAMES", most_names)
+    images = images_of(spark, [(table, ['{"id": 1, "ID": 2, "it\'s.odd": 3, "note": 4}']) for table in KEYS])
+    digests = digest_images(images, catalog.table_plans(), keys_only=True)
+    assert any("excerpt" in names for names in shuffled_columns(digests)) == is_cut
+    assert_rows(digests.select("key_digest"), [(b"[1]",), (b"[2]",), (b"[3,1]",), (None,)])
+
+
+def test_an_excerpt_takes_the_place_of_its_image(spark):
+    images = images_of(spark, [("single", ['{"id": 1.0, "ID": 2, "note": 3}', '{"note": 3}', "[1]", None])])
+    excerpts = as_excerpts(images, parse_normalised("image"), ["id"]).selectExpr("image", "to_json(excerpt)")
+    assert_rows(excerpts, [(None, '{"id":1}'), (None, "{}"), (None, None), (None, None)])
