check_key_uniqueness: leave column types out of the catalog shuffle

Symptom: Looking up each table's key shuffled as much as counting the keys themselves.
Evidence: Gathering the columns by table wrote 5 of 13.0 MB, with each column's type twice and its precision, none of which helps to choose a key.
Fix: key_uniqueness plans from a catalog without types. The minimum partition size is lowered along with the advisory one, so that the lighter rows do not merge into larger tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 463 -> 456 s, shuffle 0.56 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 1201 -> 1234 s, shuffle 3.40 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.05 GB, longest task 27 -> 42 s, peak JVM execution memory of a task 369 -> 218 MB; with hot keys, at 1 GB of input CPU 392 -> 411 s, shuffle 0.18 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -57,7 +57,7 @@ def clock_change_rows(rows: DataFrame, column: str, zone: str) -> DataFrame:
 def key_uniqueness(images: DataFrame, catalog: Catalog) -> DataFrame:
     """Per keyed table and restore, how many of its JSON objects have no key or share one. Runs at once."""
     with smaller_tasks(images.sparkSession, _KEY_COMPRESSION):
-        plans = catalog.table_plans().where("size(key) > 0")
+        plans = catalog.without_types().table_plans().where("size(key) > 0")
         digests = digest_images(images, plans, keys_only=True).where("is_object")
         return materialize(_count_keys(digests), "key-counts")
 

@@ -26,6 +26,11 @@ _STREAM_SALTS = 32
 _SALT_WORDS = 4
 _SALTS = 64 * _SALT_WORDS
 
+_PARTITION_SIZES = (
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+
 
 def core_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy. Under dynamic allocation most of its cores may be yet to come."""
@@ -37,18 +42,19 @@ def core_count(spark: SparkSession) -> int:
 
 @contextmanager
 def smaller_tasks(spark: SparkSession, factor: int) -> Iterator[None]:
-    """For the jobs that the session runs meanwhile, divide the size up to which shuffle partitions are merged.
+    """For the jobs that the session runs meanwhile, divide the sizes up to which shuffle partitions are merged.
 
     Adaptive execution goes by compressed size, so rows that compress well would crowd into the memory of few tasks.
     """
-    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    usual = spark.conf.get(setting)
-    usual_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(usual)
-    spark.conf.set(setting, max(usual_bytes // factor, 1))
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    usual = {setting: spark.conf.get(setting) for setting in _PARTITION_SIZES}
     try:
+        for setting, size in usual.items():
+            spark.conf.set(setting, max(as_bytes(size) // factor, 1))
         yield
     finally:
-        spark.conf.set(setting, usual)
+        for setting, size in usual.items():
+            spark.conf.set(setting, size)
 
 
 def salt(spread_by: str) -> Column:

@@ -8,7 +8,7 @@ indexes are joined by merging, because they compress so well that Spark would br
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,14 @@ class Catalog:
         counted = listed.groupBy(*TABLE_ID).agg(F.expr("size(collect_set(pubname)) AS publication_count"))
         return counted.join(self.tables, TABLE_ID, "left_semi")
 
+    def without_types(self) -> Catalog:
+        """The same tables, columns and keys, with each column's type and precision unknown.
+
+        Spark cannot prune the fields of gathered columns, so it would read and shuffle types even if nothing uses them.
+        """
+        unknown = {"type_name": F.lit(None).cast("string"), "time_precision": F.lit(None).cast("int")}
+        return replace(self, columns=self.columns.withColumns(unknown))
+
     def live_columns(self, source_types: Sequence[str] | None = None) -> DataFrame:
         """Per table with any, ``columns``: its user columns that are not dropped, in order.
 

@@ -1,6 +1,9 @@
 """The check of declared keys, by its counts and by what it shuffles. All images are made up, the damaged ones too."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from restitch.functions.json_text import parse_normalised
 from restitch.operators import image_diff, skew
@@ -87,3 +90,12 @@ def test_an_excerpt_takes_the_place_of_its_image(spark):
     images = images_of(spark, [("single", ['{"id": 1.0, "ID": 2, "note": 3}', '{"note": 3}', "[1]", None])])
     excerpts = as_excerpts(images, parse_normalised("image"), ["id"]).selectExpr("image", "to_json(excerpt)")
     assert_rows(excerpts, [(None, '{"id":1}'), (None, "{}"), (None, None), (None, None)])
+
+
+def test_the_types_of_columns_are_not_read(spark, catalog):
+    refusal = F.raise_error("a type was read")
+    columns = catalog.columns.repartition(2).withColumns(
+        {"type_name": refusal.cast("string"), "time_precision": refusal.cast("int")}
+    )
+    counts = key_uniqueness(images_of(spark, [("single", with_ids(1, 1))]), replace(catalog, columns=columns))
+    assert_rows(counts, [("s", "single", 0, 2, 0, 1, 1, False)])

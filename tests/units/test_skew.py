@@ -84,7 +84,7 @@ def test_tasks_are_smaller_only_within_the_block(spark, configure):
     configure(
         {
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         }
     )
